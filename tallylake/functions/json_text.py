@@ -41,6 +41,11 @@ def member_as_text(text: Column, name: str) -> Column:
     return members_as_text(text, name)[name]
 
 
+def member_as_variant(text: Column, name: str) -> Column:
+    """One member of a valid JSON object with its JSON type and all its digits; null if it is missing."""
+    return F.try_variant_get(F.try_parse_json(text), f'$["{name}"]', "variant")
+
+
 def has_member(text: Column, name: str) -> Column:
     """Whether a JSON object names the member at all, even with the value null."""
     return F.array_contains(F.json_object_keys(text), name)

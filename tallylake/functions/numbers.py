@@ -12,15 +12,20 @@ MEAN = "decimal(21,2)"
 # Revenue bands: each label covers the amounts above its bound, up to and including the next bound.
 REVENUE_BANDS = {"small": 0, "medium": 50, "large": 200, "enterprise": 1000}
 
+_DOLLARS = r"^-?\d+(?:\.\d{1,2})?\z"
+_DECIMAL_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
-def price_from_json(value: Column) -> Column:
-    """A variant that holds a number or a string of digits, rounded half away from zero to cents.
 
-    Null for any other value and for amounts that do not fit a price.
+def price_from_json(text: Column, value: Column) -> Column:
+    """A JSON number or string of digits, rounded half away from zero to cents; null for anything else or on overflow.
+
+    ``text`` and ``value`` are the same member as text and as a variant. Text with up to two decimals
+    settles nearly every price. The variant is evaluated only for the rest, where the text may have
+    lost digits and does not tell the number 1e3 from the string.
     """
-    text = value.try_cast("string")
-    readable = text.rlike(r"^[+-]?\d+(?:\.\d+)?\z") | (F.schema_of_variant(value) == "DOUBLE")
-    return F.when(readable, text.try_cast(PRICE))
+    exact = value.try_cast("string")
+    readable = exact.rlike(r"^[+-]?\d+(?:\.\d+)?\z") | (F.schema_of_variant(value) == "DOUBLE")
+    return F.when(text.isNull() | text.rlike(_DOLLARS), text).when(readable, exact).try_cast(PRICE)
 
 
 def price_from_cents(text: Column) -> Column:
@@ -30,13 +35,13 @@ def price_from_cents(text: Column) -> Column:
 
 def price_from_dollars(text: Column) -> Column:
     """Dollars with up to two decimals as a price; null for other text and on overflow."""
-    return F.when(text.rlike(r"^-?\d+(?:\.\d{1,2})?\z"), text.try_cast(PRICE))
+    return F.when(text.rlike(_DOLLARS), text.try_cast(PRICE))
 
 
 def finite_double(text: Column) -> Column:
     """A decimal number with optional sign and exponent; null for NaN, infinities and other text."""
     value = text.try_cast("double")
-    return F.when(text.rlike(r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z") & (F.abs(value) < float("inf")), value)
+    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def total(amount: Column | str) -> Column:

@@ -38,9 +38,9 @@ def wall_clock(text: Column) -> Column:
 
 def utc_instant(text: Column) -> Column:
     """ISO text as an instant in UTC; null for other text. No zone means UTC, and a date alone midnight."""
-    offset = F.regexp_extract(text, r"[+-]\d\d:\d\d\z", 0)
-    shift = F.when(offset == "", "00:00").otherwise(offset).try_cast("interval hour to minute")
-    return wall_clock(text) - shift
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
+    direction = F.when(F.substring(text, -6, 1) == "+", 1).when(F.substring(text, -6, 4).like("-__:"), -1)
+    return wall_clock(text) - F.make_dt_interval(mins=F.zeroifnull(direction * (60 * hours + minutes)))
 
 
 def month_first_time(text: Column) -> Column:

@@ -28,9 +28,9 @@ def load_files(lake: Lake, source: Source, files: DataFrame) -> DataFrame:
 
 
 def replay_batches(lake: Lake, source: Source, files: DataFrame, batch_ids: Sequence[str] | None = None) -> DataFrame:
-    """Land the files of the chosen batches, or of all, once more. Only records that Bronze lacks are added."""
+    """``load_files`` once more for the chosen batches, or for all. Only records that Bronze lacks are added."""
     chosen = files if batch_ids is None else files.where(batch_id_of(F.col("relative_path")).isin(list(batch_ids)))
-    return land_files(lake, source, chosen)
+    return load_files(lake, source, chosen)
 
 
 def land_files(lake: Lake, source: Source, files: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from tallylake.operators.merge import upsert
 from tallylake.plans import control
-from tallylake.runtime.scratch import materialized
 from tallylake.sources.datasets import SCHEMAS
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import CURRENT_UTC_TIME, TableSpec
@@ -16,8 +15,8 @@ AUDIT = TableSpec(
     required=("batch_id",),
     defaults={
         "status": f"'{control.PENDING}'",
-        "record_count_loaded": "NULL",
-        "error_message": "NULL",
+        **dict.fromkeys(("source_name", "entity_name", "stage_path", "run_id", "error_message"), "NULL"),
+        **dict.fromkeys(("record_count_expected", "record_count_loaded"), "NULL"),
         "created_at": CURRENT_UTC_TIME,
         "updated_at": CURRENT_UTC_TIME,
     },
@@ -42,9 +41,9 @@ def update_batches(lake: Lake, updates: DataFrame) -> None:
     """Set the status of audited batches. Unknown batches are ignored.
 
     ``updates``: one row per batch with batch_id, status, record_count, error_message and called_at.
+    It is read twice, so it should be cheap or materialized.
     """
-    with materialized(updates) as held:
-        lake.table(AUDIT).rewrite(held.select("batch_id"), lambda audit: control.apply_updates(audit, held))
+    lake.table(AUDIT).rewrite(updates.select("batch_id"), lambda audit: control.apply_updates(audit, updates))
 
 
 def advance_bookmarks(lake: Lake, advances: DataFrame) -> None:

@@ -25,12 +25,18 @@ from tallylake.sources.declaration import Source
 from tallylake.sources.page_requests import Endpoint
 from tallylake.sources.stage import Stage
 from tallylake.storage.lake import Lake
+from tallylake.storage.table import TableSpec
 
+REQUEST_LOG = TableSpec("raw", "api_responses", api.REQUEST_LOG)
 SKIPPED = "SKIPPED"
 
 _PAGES_PER_SECTION = 200
 
 
+class InvalidBookmark(ValueError):
+    """A stored bookmark is not a time, so there is no telling where the next extract should start."""
+
+
 @dataclass(frozen=True)
 class Delivery:
     """The batches of one cycle on their way from the stage to Bronze.
@@ -63,8 +69,9 @@ class Delivery:
         """Load the staged files into Bronze and close the batches. A batch whose files lack records fails."""
         if self.upload is None:
             return
-        files = stage_of(self.lake, self.source).uploaded_files(self.upload)
-        found = land_files(self.lake, self.source, lookup(files, self.batches.select("batch_id", "arrival"), "batch_id"))
+        files = stage_of(self.lake, self.source).uploaded_files(self.upload).drop("arrival")
+        in_order = lookup(files, self.batches.select("batch_id", "arrival"), "batch_id")
+        found = land_files(self.lake, self.source, in_order)
         staged, expected = F.zeroifnull("records_staged"), F.col("record_count")
         problem = F.when(staged != expected, F.format_string("the stage holds %d of %d records", staged, expected))
         checked = self.batches.join(found, "batch_id", "left").select("batch_id", problem.alias("problem"))
@@ -77,20 +84,20 @@ def stage_of(lake: Lake, source: Source) -> Stage:
 
 
 def with_audit_status(lake: Lake, batches: DataFrame) -> DataFrame:
-    """Add the status and record_count_loaded that the audit table holds for each of ``batches``."""
+    """Add the status and record_count_loaded that the audit table now holds for each of ``batches``."""
     audited = lake.table(AUDIT).read().join(batches.select("batch_id"), "batch_id", "left_semi")
-    return batches.join(audited.select("batch_id", "status", "record_count_loaded"), "batch_id", "left")
+    return materialize(batches.join(audited.select("batch_id", "status", "record_count_loaded"), "batch_id", "left"))
 
 
-def advance_past(lake: Lake, batches: DataFrame) -> None:
-    """Move each entity's bookmark past those of its ``batches`` that are complete, stopping at the first that is not."""
-    audited = with_audit_status(lake, batches)
+def advance_past(lake: Lake, audited: DataFrame) -> None:
+    """Move each entity's bookmark past its complete batches in ``audited``, stopping at the first that is not."""
     complete = F.col("status").eqNullSafe(control.COMPLETE)
+    if audited.where(complete).isEmpty():
+        return
     stops = audited.where(~complete).groupBy("entity_name").agg(F.min("arrival").alias("stop"))
     passed = lookup(audited.where(complete), stops, "entity_name").where("stop IS NULL OR arrival < stop")
-    advances = materialize(latest_per_key(passed, ["entity_name"], ["arrival"]))
-    if not advances.isEmpty():
-        advance_bookmarks(lake, advances.withColumn("called_at", moment(utc_now())))
+    advances = latest_per_key(passed, ["entity_name"], ["arrival"])
+    advance_bookmarks(lake, advances.withColumn("called_at", moment(utc_now())))
 
 
 def ingest_table(
@@ -118,13 +125,13 @@ def ingest_table(
         )
     )
     records = extracts.extract_window(rows, marks, source, clock).withColumn("batch_id", batch_id)
-    delivery = Delivery.stage(lake, source, entities.dropna(subset=["batch_id"]), as_records(records, source))
-    delivery.land()
+    Delivery.stage(lake, source, entities.dropna(subset=["batch_id"]), as_records(records, source)).land()
+    audited = with_audit_status(lake, entities)
     if advance:
-        advance_past(lake, delivery.batches)
+        advance_past(lake, audited)
 
     without_batch = F.when(F.col("extract_mode") == extracts.INVALID, control.FAILED).otherwise(SKIPPED)
-    return with_audit_status(lake, entities).join(bookmarks.read(), "entity_name", "left").select(
+    return audited.join(bookmarks.read(), "entity_name", "left").select(
         "entity_name",
         F.coalesce("status", without_batch).alias("status"),
         F.col("record_count").alias("record_count_expected"),
@@ -139,22 +146,27 @@ def as_records(rows: DataFrame, source: Source) -> DataFrame:
     return records.withColumn("position", F.xxhash64("record"))
 
 
-def pull_api(lake: Lake, endpoint: Endpoint, entities: list[str], connections: int = api.DEFAULT_CONNECTIONS) -> DataFrame:
-    """Fetch each entity's pages after its stored bookmark and return the request log.
+def pull_api(
+    lake: Lake, endpoint: Endpoint, entities: list[str], connections: int = api.DEFAULT_CONNECTIONS
+) -> DataFrame:
+    """Fetch each entity's pages after its stored bookmark, add the requests to the lake's log and return them.
 
-    Raises ValueError, before any request, if one of the bookmarks cannot be read.
+    Raises ``InvalidBookmark``, before any request, if one of the bookmarks cannot be read.
     """
     named = lake.spark.range(1).select(F.explode(F.lit(sorted(set(entities)))).alias("entity_name"))
     modes = extracts.with_extract_modes(named, lake.table(BOOKMARKS).read().where(F.col("entity_name").isin(entities)))
     if invalid := modes.where(F.col("extract_mode") == extracts.INVALID).first():
-        raise ValueError(f"The bookmark of {invalid.entity_name} is not a time: {invalid.last_watermark!r}")
+        raise InvalidBookmark(f"The bookmark of {invalid.entity_name} is not a time: {invalid.last_watermark!r}")
     wanted = modes.select(
         F.concat(F.lit(f"run-{uuid.uuid4().hex}-"), "entity_name").alias("run_id"),
         "entity_name",
         iso_text(F.col("since_utc")).alias("since"),
         extracts.page_size().alias("per_page"),
     )
-    return api.pull(endpoint, wanted, connections)
+    log = lake.table(REQUEST_LOG)
+    requests = api.pull(endpoint, wanted, connections, logged=log.read().count())
+    log.append(requests)
+    return requests
 
 
 def stage_runs(lake: Lake, source: Source, pull: pages.Pull) -> Delivery:
@@ -174,7 +186,7 @@ def ingest_requests(lake: Lake, source: Source, requests: DataFrame) -> DataFram
     """
     pull = pages.read_log(requests)
     stage_runs(lake, source, pull).land()
-    advance_past(lake, _run_batches(pull))
+    advance_past(lake, with_audit_status(lake, _run_batches(pull)))
     return pull.runs
 
 

@@ -99,7 +99,7 @@ def adjust_revenue(lake: Lake, silver: Table) -> Table:
 
 
 def model_tables(lake: Lake) -> dict[str, DataFrame]:
-    """The written Silver and Gold tables by name. Raises LookupError if one has not been built."""
+    """The written Silver and Gold tables by name. Raises ``MissingTable`` if one has not been built."""
     return {spec.name: lake.read(spec.layer, spec.name) for spec in (TICKETS.silver, DIM_EVENTS, FACT_REVENUE)}
 
 

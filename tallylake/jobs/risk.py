@@ -31,7 +31,7 @@ def train(lake: Lake, tickets: DataFrame) -> None:
 
 
 def score(lake: Lake, tickets: DataFrame) -> DataFrame:
-    """Add each ticket's ``risk`` by the stored model. Raises LookupError if none has been trained."""
+    """Add each ticket's ``risk`` by the stored model. Raises ``MissingTable`` if none has been trained."""
     base_rate = lake.read(MODEL.layer, MODEL.name).first().base_rate
     model = lake.table(MODEL)
     parts = model.head().notes

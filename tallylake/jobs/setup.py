@@ -1,4 +1,4 @@
-"""Setting up a lake from the pipeline's existing tables."""
+"""Setting up a lake from the pipeline's existing tables, and keeping it in shape."""
 
 from functools import partial
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.jobs.control import AUDIT, BOOKMARKS
+from tallylake.jobs.ingest import REQUEST_LOG
 from tallylake.operators.merge import stack
 from tallylake.runtime.threads import together
 from tallylake.sources import datasets
@@ -42,6 +43,12 @@ def attach(lake: Lake, data_dir: str, spec: TableSpec) -> None:
         table.attach(datasets.location(data_dir, spec.name))
 
 
+def compact(lake: Lake) -> None:
+    """Merge the small folders of the tables that gain one with every ingest cycle or Silver run."""
+    for spec in (TICKETS.bronze, TICKETS.landed_keys, TICKETS.silver, TICKETS.rejects, AUDIT, REQUEST_LOG):
+        lake.table(spec).compact()
+
+
 def inventory(lake: Lake) -> DataFrame:
     """The row count and newest row of each state table, read by layer and name."""
     return stack(

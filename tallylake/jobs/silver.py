@@ -1,16 +1,12 @@
 """Refreshing Silver from Bronze, in full or by increments."""
 
-from dataclasses import dataclass
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.times import week_of
-from tallylake.operators.merge import high_water_mark, newer_than, stack
+from tallylake.functions.times import day_of, week_of
+from tallylake.operators.merge import high_water_mark, newer_than
 from tallylake.plans import silver
 from tallylake.runtime.scratch import materialized, split_by
-from tallylake.runtime.threads import together
 from tallylake.sources.declaration import Source
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import Table, TableSpec
@@ -22,82 +18,68 @@ class UnreadableRecord(ValueError):
     """A strict refresh met a record whose values cannot be read."""
 
 
-@dataclass(frozen=True)
-class SilverRun:
-    """One refresh: the high-water ``mark`` that it started from, and the table's versions ``before`` and ``after``."""
-
-    table: Table
-    key: str
-    mark: datetime | None
-    before: int
-    after: int
-
-    def counts(self) -> DataFrame:
-        """One row: how many rows the run ``inserted`` and ``updated``, and the ``silver_rows`` that it left."""
-        merged = newer_than(self.table.read(self.after, without=self.before), "loaded_at", self.mark)
-        replaced = self.table.read(self.before, without=self.after).select(self.key, F.lit(True).alias("known"))
-        return merged.join(replaced.distinct(), self.key, "left").agg(
-            F.count_if(F.col("known").isNull()).alias("inserted"),
-            F.count("known").alias("updated"),
-            self.table.read(self.after).agg(F.count("*")).scalar().alias("silver_rows"),
-        )
-
-
-def refresh_silver(lake: Lake, source: Source, full_refresh: bool = False, strict: bool = False) -> SilverRun:
+def refresh_silver(lake: Lake, source: Source, full_refresh: bool = False, strict: bool = False) -> Table:
     """Merge the Bronze rows loaded after Silver's newest row, or rebuild the table if asked to or if it is missing.
 
     Increments follow load time, so a backdated record enters however late it is. Records that
-    cannot be typed go to quarantine; with ``strict`` an unreadable one stops the run before any write.
+    cannot be typed go to quarantine; with ``strict`` an unreadable one stops the run before any change.
     """
-    bronze, table = lake.table(source.bronze), lake.table(source.silver)
-    before, bronze_version = table.head(), bronze.head().version
+    bronze, table, quarantine = (lake.table(spec) for spec in (source.bronze, source.silver, source.rejects))
     rebuild = full_refresh or not table.exists()
+    # Bronze folders that an earlier run has read hold nothing new, so they are not even listed.
+    already_read, latest = 0 if rebuild else table.head().notes.get("bronze_version", 0), bronze.head().version
+    if latest == already_read and not rebuild:
+        return table
     mark = None if rebuild else high_water_mark(table.read(), "loaded_at")
-    # Bronze folders that an earlier run has read hold nothing after the mark, so they are not even listed.
-    already_read = 0 if rebuild else before.notes.get("bronze_version", 0)
-    pending = newer_than(bronze.read(bronze_version, without=already_read), "loaded_at", mark)
-    if strict and (row := silver.unreadable_rows(pending, source).first()):
-        raise UnreadableRecord(f"{row.reason} in batch {row.batch_id}, file {row.source_file}")
-
-    def merge() -> None:
-        rows, notes = silver.silver_rows(pending, source), {"bronze_version": bronze_version}
+    pending = newer_than(bronze.read(latest, without=already_read), "loaded_at", mark)
+
+    is_reject, record = F.col("reason").isNotNull(), source.record_column
+    with materialized(silver.triage(pending, source).withColumn(record, F.when(is_reject, F.col(record)))) as rows:
+        if strict and (row := rows.where(silver.is_unreadable(source)).first()):
+            raise UnreadableRecord(f"{row.reason} in batch {row.batch_id}, file {row.source_file}")
+        delta, rejects = rows.where(~is_reject), rows.where(is_reject).select(*quarantine.schema.names)
+        # The quarantine goes first: once Silver has moved on, no later run reads these rows again.
         if rebuild:
-            table.replace(rows, notes)
-        elif bronze_version > already_read:
-            with materialized(rows) as delta:
-                table.upsert(delta, source.key, notes)
-
-    together(lake.spark, merge, lambda: quarantine_rejects(lake, source, restart=rebuild))
-    return SilverRun(table, source.key, mark, before.version, table.head().version)
+            quarantine.replace(rejects)
+            table.replace(delta, {"bronze_version": latest})
+        else:
+            quarantine.append(rejects.exceptAll(newer_than(quarantine.read(), "loaded_at", mark)))
+            table.upsert(delta, source.key, {"bronze_version": latest})
+    return table
 
 
-def quarantine_rejects(lake: Lake, source: Source, restart: bool = False) -> Table:
-    """Bring the quarantine up to date, so that it holds every Bronze row that cannot enter Silver."""
-    rejects = lake.table(source.rejects)
-    rejects.follow(lake.table(source.bronze), lambda rows: silver.rejected_rows(rows, source), restart)
-    return rejects
+def rebuild_quarantine(lake: Lake, source: Source) -> Table:
+    """Replace the quarantine with all Bronze rows that cannot enter Silver, leaving Silver as it is."""
+    quarantine = lake.table(source.rejects)
+    quarantine.replace(silver.rejected_rows(lake.table(source.bronze).read(), source))
+    return quarantine
 
 
 def import_by_week(lake: Lake, source: Source, history: DataFrame) -> Table:
-    """Bring old Bronze rows into the lake one week of load time at a time, refreshing Silver after each.
+    """Fill an empty lake with old Bronze rows, one week of load time at a time, refreshing Silver after each.
 
     This keeps each merge small when a long history is migrated, and a stopped import goes on with
     the week that it had reached. Rows without a load time belong to no week and are left out.
-    Returns the log, which has one row for each week that this call imported.
+    Returns the log, which has one row per week.
     """
     bronze, log = lake.table(source.bronze), lake.table(TableSpec("orch", f"imported_{source.entity}", _IMPORT_LOG))
-    entries = [log.read(version=0)]
-    if last_week := bronze.head().notes.get("imported_week"):
-        refresh_silver(lake, source)
-    dated = history.withColumn("week", week_of(F.col("loaded_at")).cast("string")).where(F.col("week") > (last_week or ""))
-    with split_by(dated, "week") as weeks:
+    dated = history.withColumn("week", week_of(F.col("loaded_at")).cast("string"))
+    with split_by(dated.where(F.col("week") > log.head().notes.get("week", "")), "week") as weeks:
         for monday, rows in weeks.items():
-            before = bronze.head().version
-            bronze.append(rows, {"imported_week": monday})
-            week = {
-                "week_start": F.lit(monday).cast("date"),
-                "bronze_rows": bronze.read(without=before).agg(F.count("*")).scalar(),
-            }
-            entries.append(refresh_silver(lake, source).counts().withColumns(week))
-    log.replace(stack(entries))
+            if bronze.head().notes.get("week") != monday:
+                bronze.append(rows, {"week": monday})
+            log.append(_log_entry(monday, rows, refresh_silver(lake, source).read(), log.read()), {"week": monday})
     return log
+
+
+def _log_entry(monday: str, arrived: DataFrame, table: DataFrame, earlier_entries: DataFrame) -> DataFrame:
+    """The table grew by what was inserted, and its other rows of this week took the place of older ones."""
+    week_start = F.lit(monday).cast("date")
+    size = table.agg(
+        F.count("*").alias("silver_rows"), F.count_if(day_of(F.col("loaded_at")) >= week_start).alias("merged")
+    )
+    inserted = F.col("silver_rows") - earlier_entries.agg(F.zeroifnull(F.sum("inserted"))).scalar()
+    entry = size.withColumns(
+        {"week_start": week_start, "bronze_rows": arrived.agg(F.count("*")).scalar(), "inserted": inserted}
+    )
+    return entry.withColumn("updated", F.col("merged") - F.col("inserted"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.runtime.scratch import checkpoint
-from tallylake.runtime.sizing import fits_broadcast
+from tallylake.runtime.sizing import fits_broadcast, shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.tallylake.hotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
@@ -21,9 +21,8 @@ def hot_keys(rows: DataFrame, key: Column) -> DataFrame | None:
 
     Keys are counted on a sample. That decides only how rows are laid out, never which are returned.
     """
-    conf = rows.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    hot_rows = int(conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    partitions = shuffle_partitions(rows)
+    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.sample(fraction, seed=0).groupBy(key.alias("hot_key")).count()
     hot = checkpoint(counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(2 * partitions))

@@ -5,11 +5,14 @@ stands for every such pattern that one typo could have come from. Equal patterns
 by construction, and each pattern needs to keep only one name.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.dedupe import first_per_key
+from tallylake.operators.dedupe import top_per_key
 from tallylake.operators.skew import lookup
+from tallylake.runtime.sizing import shuffle_partitions
 
 # In shorter text one changed letter is too often another word.
 MIN_LENGTH_FOR_TYPO = 8
@@ -22,7 +25,7 @@ def match_titles(titles: DataFrame, names: DataFrame) -> DataFrame:
 
     A title matches if, up to the end of one of its words, it is the name with at most one character
     dropped, added, changed or swapped with the next. Digits are never typos, since they tell the
-    parts of a series apart. The least ``suffix_length`` wins, then the fewest ``typos``.
+    parts of a series apart. The least sum of ``suffix_length`` and ``typos`` wins, then the fewest typos.
     """
     name = F.col("name")
     as_named = _with_patterns(names, "name", lambda before, this, after: [_unless_digit(this, before, _MASK, after)])
@@ -35,7 +38,8 @@ def match_titles(titles: DataFrame, names: DataFrame) -> DataFrame:
         (F.length("title") - F.length("stem")).alias("suffix_length"),
         (F.col("stem") != name).cast("int").alias("typos"),
     )
-    return first_per_key(scored, ["scope", "title"], ["suffix_length", "typos", "name"])
+    order = [F.col("suffix_length") + F.col("typos"), "typos", "name"]
+    return top_per_key(scored, ["scope", "title"], order, 1, "rank").drop("rank")
 
 
 def _stems(titles: DataFrame, names: DataFrame) -> DataFrame:
@@ -49,13 +53,15 @@ def _stems(titles: DataFrame, names: DataFrame) -> DataFrame:
     return possible.select("scope", title, F.left(title, length).alias("stem"))
 
 
-def _with_patterns(rows: DataFrame, column: str, patterns_at) -> DataFrame:
+def _with_patterns(rows: DataFrame, column: str, patterns_at: Callable[..., list[Column]]) -> DataFrame:
     """One row per ``pattern``: the text itself, and those that ``patterns_at`` makes around each of its characters."""
     text, position = F.col(column), F.col("position")
     last = F.when(F.length(text) >= MIN_LENGTH_FOR_TYPO, F.length(text) + 1).otherwise(0)
     around = F.left(text, position - 1), F.substr(text, position, F.lit(1)), F.substr(text, position + 1)
     patterns = F.when(position == 0, F.array(text)).otherwise(F.array_compact(F.array(*patterns_at(*around))))
-    spelt = rows.withColumn("position", F.explode(F.sequence(F.lit(0), last))).withColumn("text", F.explode(patterns))
+    # Each row grows a hundredfold here, so the rows are dealt out first instead of being packed by their present size.
+    dealt = rows.repartition(shuffle_partitions(rows), *rows.columns)
+    spelt = dealt.withColumn("position", F.explode(F.sequence(F.lit(0), last))).withColumn("text", F.explode(patterns))
     return spelt.select(*rows.columns, F.struct("scope", "text").alias("pattern"))
 
 

@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.numbers import total_or_zero
 from tallylake.functions.text import batch_id_of
 from tallylake.functions.times import moment
 from tallylake.operators.dedupe import first_per_key, latest_per_key
-from tallylake.operators.merge import newer_than, stack
+from tallylake.operators.merge import narrow_to, newer_than, stack
 from tallylake.operators.skew import lookup
 from tallylake.plans import control, documents, extracts, silver
 from tallylake.plans.gold import earns_revenue
@@ -69,7 +69,7 @@ def backlog(bronze: DataFrame, mark: datetime | None) -> DataFrame:
 def change_feed(bronze: DataFrame, tickets: DataFrame, mark: datetime | None) -> DataFrame:
     """What merging the Bronze rows after ``mark`` does to each ticket: insert, update or leave unchanged."""
     compared = sorted(field.column for field in TICKETS.fields if field.column != TICKETS.key)
-    pending = silver.silver_rows(newer_than(bronze, "loaded_at", mark), TICKETS)
+    pending = silver.latest_versions(newer_than(bronze, "loaded_at", mark), TICKETS)
     delta = materialize(pending.where(F.col("ticket_id").isNotNull()))
     pairs = lookup(tickets, delta.select("ticket_id", F.struct(*compared).alias("new")), "ticket_id", "inner")
     differing = (F.when(F.bool_or(~F.col(name).eqNullSafe(F.col("new")[name])), name) for name in compared)
@@ -100,12 +100,14 @@ def missed_tickets(bronze: DataFrame, tickets: DataFrame, mark: datetime | None)
 def discarded_updates(files: DataFrame, bronze: DataFrame) -> DataFrame:
     """The staged records whose status or price differs from the version that Bronze already holds."""
     source = TICKETS.narrowed("ticket_status")
-    staged = silver.valid_versions(documents.flatten(files, source.record_column), source).select(
-        "source_file", "record_no", "ticket_id", F.col("ticket_status").alias("new_status"), F.col("price").alias("new_price")
-    )
-    kept = silver.latest_versions(bronze, source).select(
-        "ticket_id", F.col("ticket_status").alias("kept_status"), F.col("price").alias("kept_price")
-    )
+
+    def compared(side: str) -> list[Column]:
+        return [F.col("ticket_id"), F.col("ticket_status").alias(f"{side}_status"), F.col("price").alias(f"{side}_price")]
+
+    records = silver.valid_versions(documents.flatten(files, source.record_column), source)
+    staged = materialize(records.select("source_file", "record_no", *compared("new")))
+    resent = narrow_to(spread(bronze), source.record_key(), staged.select("ticket_id"))
+    kept = silver.latest_versions(resent, source).select(*compared("kept"))
     return (
         lookup(staged, kept, "ticket_id", "inner")
         .where("new_status IS DISTINCT FROM kept_status OR new_price IS DISTINCT FROM kept_price")
@@ -141,17 +143,14 @@ def reused_ids(bronze: DataFrame) -> DataFrame:
 
 def row_fates(bronze: DataFrame) -> DataFrame:
     """Per batch, how many Bronze rows are rejected, superseded, excluded by status or counted in Gold."""
-    received = (
-        silver.type_records(bronze, TICKETS.narrowed())
-        .groupBy("batch_id")
-        .agg(F.count("*").alias("rows"), F.count("reason").alias("rejected"))
-    )
-    kept = silver.latest_versions(bronze, TICKETS.narrowed("ticket_status"))
-    entries = stack([received, kept.select("batch_id", "price", earns_revenue().alias("sold"))])
-    return entries.groupBy("batch_id").agg(
+    received = bronze.groupBy("batch_id").agg(F.count("*").alias("rows"))
+    sold = F.when(F.col("reason").isNull(), earns_revenue()).alias("sold")
+    survivors = silver.triage(bronze, TICKETS.narrowed("ticket_status")).select("batch_id", "reason", "price", sold)
+    batches = stack([received, survivors]).groupBy("batch_id")
+    return batches.agg(
         F.sum("rows").alias("bronze_rows"),
-        F.sum("rejected").alias("rejected_rows"),
-        (F.sum("rows") - F.sum("rejected") - F.count("sold")).alias("superseded_rows"),
+        F.count("reason").alias("rejected_rows"),
+        (F.sum("rows") - F.count("reason") - F.count("sold")).alias("superseded_rows"),
         F.count_if(~F.col("sold")).alias("excluded_rows"),
         F.count_if("sold").alias("counted_rows"),
         total_or_zero(F.when(F.col("sold"), F.col("price"))).alias("counted_revenue"),

@@ -1,13 +1,13 @@
 """From Bronze to Silver: typing records, rejecting unreadable ones and keeping each key's latest version."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.binding import with_pinned
-from tallylake.functions.json_text import has_member, parse_object
+from tallylake.functions.json_text import has_member, member_as_variant, members_as_text
 from tallylake.operators.dedupe import latest_per_key
 from tallylake.runtime.sizing import spread
-from tallylake.sources.declaration import Field, Source
+from tallylake.sources.declaration import Source
 
 
 def type_records(bronze: DataFrame, source: Source) -> DataFrame:
@@ -16,18 +16,17 @@ def type_records(bronze: DataFrame, source: Source) -> DataFrame:
     A missing or null member is a null value, not a reason; so is a key that is present but null.
     """
     record, members = F.col(source.record_column), F.col("_members")
-    wire_types = {field.member: field.kind.wire_type for field in source.fields}
-    parsed = with_pinned(spread(bronze), _members=parse_object(record, wire_types))
+    parsed = with_pinned(spread(bronze), _members=members_as_text(record, *(field.member for field in source.fields)))
 
     fallible = [field for field in source.fields if field.kind.decode]
-    decoded = with_pinned(parsed, **{field.column: field.kind.decode(members[field.member]) for field in fallible})
-    texts = {field.column: members[field.member] for field in source.fields if not field.kind.decode}
+    values = {f.column: f.kind.decode(members[f.member], member_as_variant(record, f.member)) for f in fallible}
+    texts = {field.column: members[field.member] for field in source.fields if field not in fallible}
 
     reason = F.when(members.isNull(), "not_object")
     reason = reason.when(members[source.key].isNull() & ~has_member(record, source.key), f"no_{source.key}")
     for field in fallible:
-        reason = reason.when(F.col(field.column).isNull() & _has_value(members, field), field.reject_reason)
-    return decoded.withColumns({**texts, "reason": reason}).drop("_members")
+        reason = reason.when(F.col(field.column).isNull() & members[field.member].isNotNull(), field.reject_reason)
+    return with_pinned(parsed, **values).withColumns({**texts, "reason": reason}).drop("_members")
 
 
 def valid_versions(bronze: DataFrame, source: Source) -> DataFrame:
@@ -40,21 +39,26 @@ def rejected_rows(bronze: DataFrame, source: Source) -> DataFrame:
     return type_records(bronze, source.narrowed()).where(F.col("reason").isNotNull()).select(*bronze.columns, "reason")
 
 
-def unreadable_rows(bronze: DataFrame, source: Source) -> DataFrame:
-    """The rejected rows that have a key: real records that Silver would lose, as opposed to noise in the feed."""
-    return rejected_rows(bronze, source).where(F.col("reason").isin([field.reject_reason for field in source.fields]))
+def is_unreadable(source: Source) -> Column:
+    """Whether a row's ``reason`` is a bad value: a real record that Silver would lose, not just noise in the feed."""
+    return F.col("reason").isin([field.reject_reason for field in source.fields])
 
 
 def latest_versions(bronze: DataFrame, source: Source) -> DataFrame:
-    """Each key's latest valid version, still with its Bronze columns. Null keys form one group."""
-    return latest_per_key(valid_versions(bronze, source), [source.key], source.version_order)
+    """Each key's latest valid version, in the columns of the Silver table. Null keys form one group."""
+    latest = latest_per_key(valid_versions(bronze, source), [source.key], source.version_order)
+    return latest.select(*source.silver_columns)
 
 
-def silver_rows(bronze: DataFrame, source: Source) -> DataFrame:
-    """``latest_versions`` in the columns of the Silver table."""
-    return latest_versions(bronze, source).select(*source.silver_columns)
+def triage(bronze: DataFrame, source: Source) -> DataFrame:
+    """The rows of ``type_records`` that are a latest version or a reject, so that one parse serves both.
 
-
-def _has_value(members: Column, field: Field) -> Column:
-    member = members[field.member]
-    return member.isNotNull() & ~F.is_variant_null(member) if field.kind.wire_type == "variant" else member.isNotNull()
+    The rejects of an input partition form a group of their own in which all rows tie for first place.
+    """
+    valid = F.col("reason").isNull()
+    typed = type_records(bronze, source).withColumns(
+        {"_reject_group": F.when(~valid, F.spark_partition_id()), "_copy": F.monotonically_increasing_id()}
+    )
+    order = [F.when(valid, F.col(name)).desc_nulls_last() for name in (*source.version_order, "_copy")]
+    ranked = typed.withColumn("_rank", F.rank().over(Window.partitionBy(source.key, "_reject_group").orderBy(*order)))
+    return ranked.where(F.col("_rank") == 1).drop("_reject_group", "_copy", "_rank")

@@ -1,9 +1,10 @@
 """From the stage to Bronze: inspecting staged files, loading them, auditing the load and replaying it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.text import batch_id_of
 from tallylake.jobs import bronze, seen_keys
 from tallylake.jobs.control import AUDIT
 from tallylake.plans import control, documents
@@ -113,9 +114,8 @@ def batch_replay(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     states = {"rows_before": table.read()}
     bronze.land_files(lake, TICKETS, files)
     states["rows_after_load"] = table.read()
-    report = bronze.replay_batches(lake, TICKETS, files).drop("files")
-    states["rows_after_replay"] = table.read()
-    return control.with_row_counts(report, **states)
+    counted = control.with_row_counts(bronze.replay_batches(lake, TICKETS, files), **states)
+    return counted.select("batch_id", "records_staged", *states, F.col("record_count").alias("rows_after_replay"))
 
 
 BATCH_REPLAY_SQL = f"""
@@ -127,10 +127,10 @@ FROM {_LOADED_BATCHES}
 def stream_bronze_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load files as the stage's change feed announces them, and return the ticket ids that were new to Bronze."""
     lake = open_lake(spark, data_dir, lake, TICKETS.bronze, AUDIT)
-    table, changes = lake.table(TICKETS.bronze), stream(spark, data_dir, "stage_changes")
-    before = table.head().version
-    arrivals.load_announced_files(lake, TICKETS, changes, lambda: read(spark, data_dir, "stage_files")).awaitTermination()
-    added = table.read(without=before).groupBy(TICKETS.record_key().alias("ticket_id"), "source_file", "batch_id")
+    changes, staged_files = stream(spark, data_dir, "stage_changes"), partial(read, spark, data_dir, "stage_files")
+    arrivals.load_announced_files(lake, TICKETS, changes, staged_files).awaitTermination()
+    since_start = lake.table(TICKETS.bronze).read(without=1)
+    added = since_start.groupBy(TICKETS.record_key().alias("ticket_id"), "source_file", "batch_id")
     return added.agg(F.count("*").alias("rows_landed")).where(F.col("ticket_id").isNotNull())
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.jobs.control import AUDIT, BOOKMARKS, advance_bookmarks, register_batches, update_batches
 from tallylake.plans import control
 from tallylake.queries.workspace import open_lake
+from tallylake.runtime.scratch import materialized
 from tallylake.sources.datasets import read, stream
 from tallylake.storage.lake import Lake
 from tallylake.streaming import monitors
@@ -46,7 +47,8 @@ QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY called_at, call_no) =
 def batch_status_update(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Apply the logged update calls and return the audit table. A null keeps an old count but clears an old error."""
     lake = open_lake(spark, data_dir, lake, AUDIT)
-    update_batches(lake, control.final_updates(read(spark, data_dir, "control_calls")))
+    with materialized(control.final_updates(read(spark, data_dir, "control_calls"))) as updates:
+        update_batches(lake, updates)
     return lake.table(AUDIT).read()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.jobs import models
 from tallylake.jobs.silver import refresh_silver
+from tallylake.operators.merge import high_water_mark
 from tallylake.plans import gold
 from tallylake.queries import sql_parts as sql
 from tallylake.queries.silver import STREAM_SILVER_UPSERT_SQL
@@ -59,9 +60,10 @@ MODEL_RUN_SQL = f"SELECT * FROM {sql.revenue(sql.MERGED_SILVER)}"
 def late_arrival_restatement(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge new Bronze rows, adjust the written revenue table, and return the already reported figures that changed."""
     lake = open_lake(spark, data_dir, lake, TICKETS.bronze, TICKETS.silver)
-    before = models.adjust_revenue(lake, lake.table(TICKETS.silver)).read()
-    run = refresh_silver(lake, TICKETS)
-    return gold.restated_revenue(before, models.adjust_revenue(lake, run.table).read(), reported_until=run.mark)
+    silver = lake.table(TICKETS.silver)
+    before, reported_until = models.adjust_revenue(lake, silver).read(), high_water_mark(silver.read(), "loaded_at")
+    refresh_silver(lake, TICKETS)
+    return gold.restated_revenue(before, models.adjust_revenue(lake, silver).read(), reported_until)
 
 
 LATE_ARRIVAL_RESTATEMENT_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.jobs.setup import copy_in
-from tallylake.jobs.silver import import_by_week, quarantine_rejects, refresh_silver
+from tallylake.jobs.silver import import_by_week, rebuild_quarantine, refresh_silver
 from tallylake.plans import silver
 from tallylake.queries import sql_parts as sql
 from tallylake.queries.workspace import open_lake
@@ -23,7 +23,7 @@ TYPED_TICKETS_SQL = f"SELECT {sql.SILVER_COLUMNS} FROM {sql.typed()}"
 
 def bronze_rejects(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Quarantine the Bronze rows that cannot enter Silver, and return them with their reasons."""
-    return quarantine_rejects(open_lake(spark, data_dir, lake, TICKETS.bronze), TICKETS).read()
+    return rebuild_quarantine(open_lake(spark, data_dir, lake, TICKETS.bronze), TICKETS).read()
 
 
 BRONZE_REJECTS_SQL = f"""
@@ -34,7 +34,7 @@ SELECT batch_id, ticket_data, source_file, loaded_at, reason FROM {sql.judged("r
 def silver_full_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None, strict: bool = False) -> DataFrame:
     """Rebuild Silver from all of Bronze with each ticket's latest version. ``strict`` stops at an unreadable record."""
     lake = open_lake(spark, data_dir, lake, TICKETS.bronze)
-    return refresh_silver(lake, TICKETS, full_refresh=True, strict=strict).table.read()
+    return refresh_silver(lake, TICKETS, full_refresh=True, strict=strict).read()
 
 
 SILVER_FULL_REFRESH_SQL = f"SELECT {sql.SILVER_COLUMNS} FROM {sql.latest()}"
@@ -44,7 +44,7 @@ def silver_incremental(spark: SparkSession, data_dir: str, lake: Lake | None = N
     """Merge the Bronze rows loaded since the last run into the stored Silver table, and return that table."""
     lake = open_lake(spark, data_dir, lake, TICKETS.bronze)
     copy_in(lake, data_dir, TICKETS.silver)
-    return refresh_silver(lake, TICKETS).table.read()
+    return refresh_silver(lake, TICKETS).read()
 
 
 SILVER_INCREMENTAL_SQL = f"SELECT * FROM {sql.MERGED_SILVER}"

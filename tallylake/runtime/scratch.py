@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from tallylake.runtime.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -36,12 +39,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet.
+    """Compute ``rows`` once into Parquet. The copy lasts until the end of the enclosing ``tidy`` block, if any.
 
     Unlike a checkpoint, the copy can be read column by column and has a measured size,
     so a later join knows whether it may be broadcast.
     """
-    return _copy(rows, new_folder(rows.sparkSession))
+    folder = new_folder(rows.sparkSession)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return _copy(rows, folder)
+
+
+@contextmanager
+def tidy() -> Iterator[None]:
+    """Remove on exit what was materialized within the block, so that a long-running application leaves nothing."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 @contextmanager

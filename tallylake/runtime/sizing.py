@@ -16,6 +16,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small for Spark to split, ahead of costly per-row work such as JSON parsing.
 

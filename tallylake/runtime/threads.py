@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,5 +16,5 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -27,6 +27,11 @@ REQUEST_LOG = SCHEMAS["api_responses"]
 DEFAULT_CONNECTIONS = 8
 
 
+def is_live(address: str) -> bool:
+    """Whether an address is that of a running API and not the path of a recorded request log."""
+    return address.startswith(("http://", "https://"))
+
+
 def read_api(
     spark: SparkSession,
     address: str,
@@ -40,7 +45,7 @@ def read_api(
     An http(s) ``address`` is called with the bearer ``token``. Any other address is a recorded
     request log in Parquet, which answers with its runs that match the arguments given.
     """
-    if not address.startswith(("http://", "https://")):
+    if not is_live(address):
         log = spark.read.schema(REQUEST_LOG).parquet(escape_glob(address))
         for column, wanted in {"entity_name": entity, "since": since, "per_page": page_size}.items():
             log = log if wanted is None else log.where(F.col(column) == wanted)
@@ -54,16 +59,17 @@ def read_api(
     return pull(Endpoint(address, token), extract)
 
 
-def pull(endpoint: Endpoint, extracts: DataFrame, connections: int = DEFAULT_CONNECTIONS) -> DataFrame:
+def pull(endpoint: Endpoint, extracts: DataFrame, connections: int = DEFAULT_CONNECTIONS, logged: int = 0) -> DataFrame:
     """Fetch every page of ``extracts`` (run_id, entity_name, since, per_page) on the executors.
 
     First pages tell how many more there are, and those are fetched by at most ``connections``
     tasks at a time. If a source has grown meanwhile, further waves fetch its new last pages.
+    Request numbers go on from the ``logged`` requests of earlier pulls.
     """
     wanted = extracts.select("run_id", "entity_name", "since", "per_page", F.lit(1).alias("page_no"))
-    log = _fetch(endpoint, wanted, connections, logged=0)
+    log = _fetch(endpoint, wanted, connections, logged)
     while not (wanted := checkpoint(pages.outstanding_pages(log))).isEmpty():
-        log = log.unionByName(_fetch(endpoint, wanted, connections, logged=log.count()))
+        log = log.unionByName(_fetch(endpoint, wanted, connections, logged + log.count()))
     return log
 
 

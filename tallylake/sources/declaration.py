@@ -19,22 +19,21 @@ class Kind:
     Attributes:
         sql_type: The column's type in Silver.
         json_type: The JSON type that the source is expected to send.
-        wire_type: The type as which the JSON member is parsed.
-        decode: Turns the parsed member into the value, or null if it is unreadable. Text needs none.
+        decode: Turns the member, given as text and as a variant, into the value or, if it is
+            unreadable, into null. The variant costs a second parse where it is used. Text needs none.
         encode: Turns a source table's value into what is written as JSON.
     """
 
     sql_type: str
     json_type: str = "string"
-    wire_type: str = "string"
-    decode: Callable[[Column], Column] | None = None
+    decode: Callable[[Column, Column], Column] | None = None
     encode: Callable[[Column], Column] = lambda value: value
 
 
 TEXT = Kind("string")
-INTEGER = Kind("bigint", "number", decode=lambda text: text.try_cast("bigint"))
-MONEY = Kind(PRICE, "number", wire_type="variant", decode=price_from_json)
-TIME = Kind("timestamp_ntz", decode=wall_clock, encode=iso_text)
+INTEGER = Kind("bigint", "number", decode=lambda text, _: text.try_cast("bigint"))
+MONEY = Kind(PRICE, "number", decode=price_from_json)
+TIME = Kind("timestamp_ntz", decode=lambda text, _: wall_clock(text), encode=iso_text)
 
 
 @dataclass(frozen=True)

@@ -45,22 +45,23 @@ class Stage:
         return upload
 
     def uploaded_files(self, upload: str) -> DataFrame:
-        """The files of one upload, with the columns of ``read_folder``."""
-        return self._read([upload]).drop("upload")
+        """The files of one upload, with the columns of ``read_folder`` and an ``arrival`` that a batch's files share."""
+        return self._read([upload])
 
     def files(self) -> DataFrame:
-        """The current files of every batch, with the columns of ``read_folder``."""
+        """The current files of every batch, with the columns of ``uploaded_files``."""
         files = self._read([marker.split("/")[0] for marker in self.folder.glob("*/_SUCCESS")])
-        latest = files.groupBy("batch_id").agg(F.max("upload").alias("latest"))
-        current = lookup(files, latest, "batch_id", "inner").where(F.col("upload") == F.col("latest"))
-        return current.select(*files.columns).drop("upload")
+        latest = files.groupBy("batch_id").agg(F.max("arrival").alias("latest"))
+        current = lookup(files, latest, "batch_id", "inner").where(F.col("arrival") >= F.col("latest"))
+        return current.select(*files.columns)
 
     def _read(self, uploads: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
         found = reader.load([escape_glob(f"{self.folder.path}/{upload}") for upload in uploads])
         # A part keeps its relative path when it is uploaded again, which is how Bronze recognises it.
         files = _described(found, F.regexp_extract("path", f"({BATCH_MARKER}[^/]+/part=[^/]+)/[^/]+$", 1))
-        return files.withColumn("upload", F.element_at(F.split("path", "/"), -4))
+        upload = F.element_at(F.split("path", "/"), -4).alias("upload")
+        return files.withColumn("arrival", F.struct(upload, "batch_id"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,10 @@ from tallylake.storage.table import Table, TableSpec, read_commit
 LAYERS = ("raw", "bronze", "silver", "gold", "orch")
 
 
+class MissingTable(LookupError):
+    """A table was asked for that has not been written."""
+
+
 class Lake:
     """Tables at ``<root>/<layer>/<name>``, on any file system that Spark can reach."""
 
@@ -36,10 +40,16 @@ class Lake:
         """The declared table, whether or not it exists yet."""
         return Table(self.spark, self.path(spec.layer, spec.name), spec)
 
+    def create_views(self) -> None:
+        """Make the current version of every table a temporary view ``<layer>_<name>``, for use in SQL."""
+        for found in Folder(self.spark, self.root).glob("*/*/commits"):
+            layer, name, _ = found.split("/")
+            self.read(layer, name).createOrReplaceTempView(f"`{layer}_{name}`")
+
     def read(self, layer: str | None, name: str) -> DataFrame:
         """The rows of an existing table, found by name alone."""
         path = self.path(layer, name)
         schema = read_commit(Folder(self.spark, path)).schema
         if schema is None:
-            raise LookupError(f"There is no table at {path}")
+            raise MissingTable(f"There is no table at {path}")
         return self.table(TableSpec(layer, name, schema)).read()

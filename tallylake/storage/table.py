@@ -20,10 +20,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallylake.operators import merge
 from tallylake.runtime.files import Folder, escape_glob
+from tallylake.runtime.sizing import estimated_bytes
 
 Notes = Mapping[str, Any]
 
@@ -124,10 +125,7 @@ class Table:
         ``keys`` has some of the table's columns; null equals null. Other folders stay as they are.
         """
         head = self.head()
-        touched = self._folders_holding(keys, head.folders)
-        stored = self._scan(sorted(touched))
-        kept = [name for name in head.folders if name not in touched]
-        self._commit(head, [*kept, *self._write(change(stored))], notes)
+        self._swap(head, self._folders_holding(keys, head.folders), change, notes)
 
     def upsert(self, delta: DataFrame, key: str, notes: Notes | None = None) -> None:
         """Replace the rows whose key is in ``delta`` and insert the rest of it. A null key matches nothing.
@@ -137,23 +135,30 @@ class Table:
         keys = delta.select(key).where(F.col(key).isNotNull())
         self.rewrite(keys, lambda stored: merge.upsert(stored, delta.select(*stored.columns), key), notes)
 
-    def follow(self, upstream: "Table", derive: Callable[[DataFrame], DataFrame], restart: bool = False) -> None:
-        """Append ``derive`` of the rows that the append-only ``upstream`` has gained since the last call.
+    def follow(self, upstream: "Table", derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Append ``derive`` of the rows that the append-only ``upstream`` has written since the last call."""
+        seen, latest = self.head().notes.get("upstream_version", 0), upstream.head().version
+        if latest > seen:
+            self.append(derive(upstream.read(latest, without=seen)), {"upstream_version": latest})
 
-        With ``restart``, derive the whole table anew.
-        """
-        seen = 0 if restart else self.head().notes.get("upstream_version", 0)
-        latest = upstream.head().version
-        if restart or latest > seen:
-            write = self.replace if restart else self.append
-            write(derive(upstream.read(latest, without=seen)), {"upstream_version": latest})
+    def compact(self, below_bytes: int = 64 << 20) -> None:
+        """Merge the small folders that frequent loads leave behind. Rows and notes stay the same."""
+        head = self.head()
+        small = {name for name in head.folders if estimated_bytes(self._scan([name])) < below_bytes}
+        if len(small) > 1:
+            self._swap(head, small, lambda rows: rows.hint("rebalance"))
+
+    def _swap(
+        self, head: Commit, folders: set[str], change: Callable[[DataFrame], DataFrame], notes: Notes | None = None
+    ) -> None:
+        kept = [name for name in head.folders if name not in folders]
+        self._commit(head, [*kept, *self._write(change(self._scan(sorted(folders))))], notes)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return self.spark.range(1).selectExpr(*(_typed("NULL", column) for column in self.schema)).limit(0)
         paths = (escape_glob(f"{self.folder.path}/{name}" if _is_own(name) else name) for name in folders)
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+        return self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _folders_holding(self, keys: DataFrame, folders: Sequence[str]) -> set[str]:
         if not folders:
@@ -180,15 +185,12 @@ class Table:
         return self.folder.glob(f"{name}/period=*")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        columns = []
-        for column in self.schema:
-            name = column.name
-            value = F.expr(self.spec.defaults[name]) if name in self.spec.defaults.keys() - given else F.col(name)
-            if name in self.spec.required:
-                value = F.coalesce(value, F.raise_error(f"{self.spec.name}.{name} must not be null"))
-            columns.append(value.cast(column.dataType).alias(name))
-        return rows.select(*columns)
+        values = {**self.spec.defaults, **{name: f"`{name}`" for name in rows.columns}}
+        if missing := set(self.schema.names) - set(values):
+            raise ValueError(f"Rows for {self.spec.name} lack the columns {sorted(missing)}")
+        for name in self.spec.required:
+            values[name] = f"coalesce({values[name]}, raise_error('{self.spec.name}.{name} must not be null'))"
+        return rows.selectExpr(*(_typed(values[column.name], column) for column in self.schema))
 
     def _commit(self, head: Commit, folders: list[str], notes: Notes | None = None) -> None:
         commit = Commit(head.version + 1, self.spec.schema, folders, {**head.notes, **(notes or {})})
@@ -196,6 +198,10 @@ class Table:
             self.folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
 
 
+def _typed(value: str, column: StructField) -> str:
+    return f"CAST({value} AS {column.dataType.simpleString()}) AS `{column.name}`"
+
+
 def _is_own(folder: str) -> bool:
     """Whether the table wrote this folder. An attached data set is listed by its full address instead."""
     return folder.startswith("data/")

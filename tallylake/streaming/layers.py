@@ -10,7 +10,6 @@ from tallylake.jobs.models import adjust_revenue
 from tallylake.operators.merge import upsert_latest
 from tallylake.plans import silver
 from tallylake.runtime.scratch import materialized
-from tallylake.runtime.threads import together
 from tallylake.sources.declaration import Source
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import Table
@@ -46,16 +45,11 @@ def keep_revenue(lake: Lake, bronze: DataFrame, every: str | None = None) -> Str
     return runner.start(lake, f"live_{TICKETS.entity}", bronze, apply, every)
 
 
-def _merge(lake: Lake, source: Source, rows: DataFrame, epoch: int) -> None:
-    table, rejects, key = live_silver(lake, source), live_rejects(lake, source), source.key
-
-    def upsert(notes) -> None:
-        versions = silver.latest_versions(rows, source).where(F.col(key).isNotNull())
-        with materialized(versions.select(*table.schema.names)) as delta:
-            table.rewrite(delta.select(key), lambda stored: upsert_latest(stored, delta, key, source.version_order), notes)
-
-    together(
-        lake.spark,
-        lambda: runner.once(table, epoch, upsert),
-        lambda: runner.once(rejects, epoch, lambda notes: rejects.append(silver.rejected_rows(rows, source), notes)),
-    )
+def _merge(lake: Lake, source: Source, bronze: DataFrame, epoch: int) -> None:
+    table, quarantine, key = live_silver(lake, source), live_rejects(lake, source), source.key
+    with materialized(silver.triage(bronze, source)) as rows:
+        is_reject = F.col("reason").isNotNull()
+        runner.once(quarantine, epoch, lambda notes: quarantine.append(rows.where(is_reject), notes))
+        # Keeping the latest version gives the same table however often it is applied.
+        delta = rows.where(~is_reject & F.col(key).isNotNull()).select(*table.schema.names)
+        table.rewrite(delta.select(key), lambda stored: upsert_latest(stored, delta, key, source.version_order))

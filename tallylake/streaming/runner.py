@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallylake.runtime.scratch import tidy
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import Notes, Table
 
@@ -17,7 +18,7 @@ def start(
     Progress is kept in the lake under ``name``, beside the tables that it describes.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(tidy()(apply)).trigger(**trigger)
     return writer.option("checkpointLocation", lake.path("orch", f"streams/{name}")).start()
 
 

@@ -1,20 +1,26 @@
 """Comparing DataFrames with each other and with DuckDB, and writing small tables."""
 
+import json
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallylake.runtime.files import Folder
 from tallylake.sources.datasets import SCHEMAS
 
 DUCKDB_TYPES = {"varchar": "string", "varchar[]": "array<string>", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -37,7 +43,8 @@ def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """Rows as a DataFrame. ``schema`` is DDL or a data set's name, and a dict may leave out its null columns."""
-    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping | tuple]]) -> str:
@@ -75,6 +82,36 @@ def assert_rows(result: DataFrame, expected: DataFrame | Iterable[tuple]) -> Non
     assert agree, f"{len(extra)} unexpected rows, such as {extra[:4]}; {len(missing)} missing, such as {missing[:4]}"
 
 
+def record(ticket_id, **members) -> str:
+    """A ticket record as JSON text: a confirmed VIP ticket unless ``members`` say otherwise."""
+    usual = {"event_id": "E1", "event_name": "Alpha", "venue": "Hall", "category": "VIP", "price": 10}
+    usual |= {"currency": "USD", "status": "confirmed", "purchase_timestamp": "2025-06-02T09:00:00+00:00"}
+    return json.dumps({"ticket_id": ticket_id, **usual, **members})
+
+
+def document(*records: str) -> str:
+    return f'{{"data": [{", ".join(records)}]}}'
+
+
+class Stop(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stopped_before_commit(table_name: str, occurrence: int = 1) -> Iterator[None]:
+    """Expect the block to end when it has written files for a table but not yet committed them."""
+    publish, seen = Folder.publish_text, count(1)
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table_name}") and next(seen) == occurrence:
+            raise Stop("stopped for the test")
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped for the test"):
+            yield
+
+
 def values(rows: DataFrame, column: str) -> list:
     return sorted((row[0] for row in rows.select(column).collect()), key=lambda value: (value is None, value))
 
