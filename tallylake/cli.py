@@ -16,6 +16,7 @@ from tallylake import queries
 from tallylake.functions.times import utc_now
 from tallylake.jobs import bronze, ingest, models, setup
 from tallylake.jobs.silver import UnreadableRecord
+from tallylake.operators.checks import ChecksFailed
 from tallylake.plans import control, pages
 from tallylake.runtime.scratch import tidy
 from tallylake.runtime.session import build_session
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with tidy():
             options.run(Lake(spark, options.lake) if "lake" in options else spark, options)
-    except (StepFailed, MissingTable, UnreadableRecord, ingest.InvalidBookmark, models.ChecksFailed) as error:
+    except (StepFailed, MissingTable, UnreadableRecord, ingest.InvalidBookmark, ChecksFailed) as error:
         print(f"failed: {error}", file=sys.stderr)
         return 1
     return 0
@@ -97,7 +98,15 @@ def _test(lake: Lake, _options: Namespace) -> None:
 
 def _compact(lake: Lake, _options: Namespace) -> None:
     """Merge the small folders that frequent loads leave behind."""
-    setup.compact(lake)
+    for table in lake.tables():
+        table.compact()
+
+
+def _unused(lake: Lake, options: Namespace) -> None:
+    """List the folders that no recent version of a table reads. Run it while no job is writing."""
+    for table in lake.tables():
+        for path in table.unused_folders(options.keep_versions):
+            print(path)
 
 
 def _sql(lake: Lake, options: Namespace) -> None:
@@ -156,6 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     command("test", _test)
     command("compact", _compact)
 
+    add = command("unused", _unused)
+    add("--keep-versions", type=int, default=100, help="how many versions of each table stay readable")
+
     add = command("sql", _sql)
     add("statement")
 

@@ -15,6 +15,9 @@ from tallylake.functions.binding import let
 _END, _ERROR = "__end_of_text", "__error"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
+# The JSON type for each type of variant. All others are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
 # Text that may hold a number with more digits than a double keeps.
 _LONG_DECIMAL = r"\.(?:\d{7}|(?<=\d{10}\.))"
 
@@ -84,18 +87,9 @@ def element_texts(text: Column, member: str, elements: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, object, array or null."""
-
-    def name(spark_type: Column) -> Column:
-        return (
-            F.when(spark_type == "STRING", "string")
-            .when(spark_type == "BOOLEAN", "boolean")
-            .when(spark_type == "VOID", "null")
-            .when(spark_type.startswith("OBJECT"), "object")
-            .when(spark_type.startswith("ARRAY"), "array")
-            .when(spark_type.isNotNull(), "number")
-        )
-
-    return let(F.schema_of_variant(value), name)
+    names = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.when(value.isNotNull(), F.coalesce(names[spark_type], F.lit("number")))
 
 
 def json_integer(value: Column) -> Column:

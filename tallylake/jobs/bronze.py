@@ -5,6 +5,7 @@ which is what makes retries, redeliveries and replays safe.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -41,10 +42,15 @@ def land_files(lake: Lake, source: Source, files: DataFrame) -> DataFrame:
     """
     if "arrival" not in files.columns:
         files = files.withColumn("arrival", F.struct("last_modified", "relative_path"))
-    with materialized(documents.unpack(files, source.key)) as unpacked:
+    with ExitStack() as scratch:
+        unpacked, landed = together(
+            lake.spark,
+            lambda: scratch.enter_context(materialized(documents.unpack(files, source.key))),
+            lambda: index_keys(lake, source).read(),
+        )
         _, _, batches = together(
             lake.spark,
-            lambda: _append(lake, source, documents.new_records(unpacked, index_keys(lake, source).read())),
+            lambda: _append(lake, source, documents.new_records(unpacked, landed)),
             lambda: quarantine_files(lake, source, documents.files_of(unpacked)),
             lambda: materialize(documents.batches_of(unpacked)),
         )
@@ -89,7 +95,7 @@ def close_batches(lake: Lake, source: Source, batches: DataFrame) -> DataFrame:
 
 def _append(lake: Lake, source: Source, records: DataFrame) -> None:
     bronze = lake.table(source.bronze)
-    # Silver reads rows strictly after its newest load time, so a load must be later than the last even if the clock is not.
+    # Silver reads only rows after its newest load time, so load times must rise even if the clock goes back.
     last_load = datetime.fromisoformat(bronze.head().notes.get("loaded_at", datetime.min.isoformat()))
     loaded_at = max(utc_now(), last_load + timedelta(microseconds=1))
     rows = records.withColumnsRenamed({"record": source.record_column, "relative_path": "source_file"})

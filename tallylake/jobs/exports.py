@@ -17,8 +17,8 @@ ALL_TICKETS = TableSpec("silver", "all_tickets", f"platform string, {TICKETS.fie
 UNKEYED_DELIVERIES = TableSpec(
     "silver",
     "rejected_platform_tickets",
-    "delivery_no bigint, platform string, ticket_no bigint, listing_id string, title string, place string, tier string, "
-    "amount string, status string, sold_at string, attendee_email_hash string, loaded_at timestamp_ntz",
+    "delivery_no bigint, platform string, ticket_no bigint, listing_id string, title string, place string, "
+    "tier string, amount string, status string, sold_at string, attendee_email_hash string, loaded_at timestamp_ntz",
 )
 
 

@@ -1,15 +1,13 @@
 """Running the ticket models in order, and testing the tables that they wrote."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallylake.functions.times import utc_now
 from tallylake.jobs.ingest import ingest_requests
 from tallylake.jobs.silver import refresh_silver
-from tallylake.operators.checks import REPORT_SCHEMA, Suite, check_report
+from tallylake.operators.checks import REPORT_SCHEMA, CheckResult, Suite, run_suite
 from tallylake.operators.merge import stack
 from tallylake.plans import gold
 from tallylake.runtime.scratch import materialized
@@ -23,28 +21,6 @@ MODEL_LAYERS = ("silver", "gold")
 CHECK_REPORT = TableSpec("orch", "check_report", REPORT_SCHEMA)
 
 
-class ChecksFailed(RuntimeError):
-    """Data checks failed, so nothing downstream should use the tables."""
-
-
-@dataclass(frozen=True)
-class CheckResult:
-    """The ``report`` with one row per check, and a description of each check that ``failed``."""
-
-    report: DataFrame
-    failed: tuple[str, ...]
-
-    @property
-    def passed(self) -> bool:
-        """Whether every check passed."""
-        return not self.failed
-
-    def require_passed(self) -> None:
-        """Raise ``ChecksFailed`` unless every check passed."""
-        if self.failed:
-            raise ChecksFailed("; ".join(self.failed))
-
-
 def run_models(
     lake: Lake,
     layers: Collection[str] = MODEL_LAYERS,
@@ -106,10 +82,8 @@ def model_tables(lake: Lake) -> dict[str, DataFrame]:
 def run_checks(lake: Lake, suite: Suite = CHECKS) -> CheckResult:
     """Run every check on the written tables, whatever fails, and store the report."""
     table = lake.table(CHECK_REPORT)
-    table.replace(check_report(model_tables(lake), suite))
-    report = table.read()
-    description = F.format_string("%s.%s %s: %d", "table_name", "column_name", "check_name", "failures")
-    return CheckResult(report, tuple(sorted(row[0] for row in report.where("NOT passed").select(description).collect())))
+    table.replace(run_suite(model_tables(lake), suite).report)
+    return CheckResult(table.read())
 
 
 def _silver(lake: Lake) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.times import day_of, week_of
 from tallylake.operators.merge import high_water_mark, newer_than
+from tallylake.operators.skew import lookup
 from tallylake.plans import silver
 from tallylake.runtime.scratch import materialized, split_by
 from tallylake.sources.declaration import Source
@@ -37,13 +38,13 @@ def refresh_silver(lake: Lake, source: Source, full_refresh: bool = False, stric
     with materialized(silver.triage(pending, source).withColumn(record, F.when(is_reject, F.col(record)))) as rows:
         if strict and (row := rows.where(silver.is_unreadable(source)).first()):
             raise UnreadableRecord(f"{row.reason} in batch {row.batch_id}, file {row.source_file}")
-        delta, rejects = rows.where(~is_reject), rows.where(is_reject).select(*quarantine.schema.names)
+        delta, rejects = rows.where(~is_reject), rows.where(is_reject)
         # The quarantine goes first: once Silver has moved on, no later run reads these rows again.
         if rebuild:
             quarantine.replace(rejects)
             table.replace(delta, {"bronze_version": latest})
         else:
-            quarantine.append(rejects.exceptAll(newer_than(quarantine.read(), "loaded_at", mark)))
+            quarantine.append(_of_other_loads(rejects, newer_than(quarantine.read(), "loaded_at", mark)))
             table.upsert(delta, source.key, {"bronze_version": latest})
     return table
 
@@ -72,6 +73,12 @@ def import_by_week(lake: Lake, source: Source, history: DataFrame) -> Table:
     return log
 
 
+def _of_other_loads(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``rows`` whose load of a file has no row in ``known``, which a stopped run may have written already."""
+    load = F.struct("batch_id", "source_file", "loaded_at").alias("load")
+    return lookup(rows.select("*", load), known.select(load).distinct(), "load", "left_anti")
+
+
 def _log_entry(monday: str, arrived: DataFrame, table: DataFrame, earlier_entries: DataFrame) -> DataFrame:
     """The table grew by what was inserted, and its other rows of this week took the place of older ones."""
     week_start = F.lit(monday).cast("date")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 from typing import ClassVar
 
@@ -58,6 +58,33 @@ Check = RowCheck | Unique
 Suite = Mapping[str, Sequence[Check]]
 
 
+class ChecksFailed(RuntimeError):
+    """Data checks failed, so nothing downstream should use the tables."""
+
+
+@dataclass(frozen=True)
+class CheckResult:
+    """The ``report`` with one row per check, and the overall verdict."""
+
+    report: DataFrame
+
+    @cached_property
+    def failed(self) -> tuple[str, ...]:
+        """A description of each check that failed."""
+        description = F.format_string("%s.%s %s: %d", "table_name", "column_name", "check_name", "failures")
+        return tuple(sorted(row[0] for row in self.report.where("NOT passed").select(description).collect()))
+
+    @property
+    def passed(self) -> bool:
+        """Whether every check passed."""
+        return not self.failed
+
+    def require_passed(self) -> None:
+        """Raise ``ChecksFailed`` unless every check passed."""
+        if self.failed:
+            raise ChecksFailed("; ".join(self.failed))
+
+
 def of_kind(checks: Sequence[Check], kind: type) -> list:
     """The checks of one class."""
     return [check for check in checks if isinstance(check, kind)]
@@ -91,8 +118,8 @@ def repeated_values(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     )
 
 
-def check_report(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
-    """One row per check with its number of failures. All row checks of a table share one scan."""
+def run_suite(tables: Mapping[str, DataFrame], suite: Suite) -> CheckResult:
+    """Count the failures of every check, whatever fails. All row checks of a table share one scan."""
     parts = []
     for table, checks in suite.items():
         rows = tables[table]
@@ -100,12 +127,10 @@ def check_report(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
             parts.append(_outcomes(rows, table, [(check, F.count_if(check.fails())) for check in row_checks]))
         for check in of_kind(checks, Unique):
             parts.append(_outcomes(check.repeated_values(rows), table, [(check, F.count("*"))]))
-    return stack(parts).withColumn("passed", F.col("failures") == 0)
+    return CheckResult(stack(parts).withColumn("passed", F.col("failures") == 0))
 
 
 def _outcomes(rows: DataFrame, table: str, counts: Sequence[tuple[Check, Column]]) -> DataFrame:
-    outcomes = (
-        F.struct(F.lit(check.column).alias("column_name"), F.lit(check.name).alias("check_name"), count.alias("failures"))
-        for check, count in counts
-    )
-    return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.lit(table).alias("table_name"), F.inline("outcomes"))
+    outcomes = (F.struct(F.lit(table), F.lit(check.column), F.lit(check.name), count) for check, count in counts)
+    counted = rows.agg(F.array(*outcomes).alias("outcomes"))
+    return counted.select(F.inline("outcomes").alias("table_name", "column_name", "check_name", "failures"))

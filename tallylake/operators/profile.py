@@ -11,7 +11,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """
     names = rows.columns
     is_string = F.lit([data_type == "string" for _, data_type in rows.dtypes])[F.col("position")]
-    cells = rows.select(F.posexplode(F.array(*(rows[name].cast("string") for name in names))).alias("position", "value"))
+    texts = F.array(*(rows[name].cast("string") for name in names))
+    cells = rows.select(F.posexplode(texts).alias("position", "value"))
     # One weightless row per column keeps every column in the profile of an empty table.
     columns = rows.sparkSession.range(0, len(names), 1, 1).select(F.col("id").cast("int").alias("position"))
     counts = cells.groupBy("position", "value").count().unionByName(columns, allowMissingColumns=True)

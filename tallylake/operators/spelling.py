@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.dedupe import top_per_key
 from tallylake.operators.skew import lookup
+from tallylake.runtime.scratch import materialize
 from tallylake.runtime.sizing import shuffle_partitions
 
 # In shorter text one changed letter is too often another word.
@@ -29,7 +30,7 @@ def match_titles(titles: DataFrame, names: DataFrame) -> DataFrame:
     """
     name = F.col("name")
     as_named = _with_patterns(names, "name", lambda before, this, after: [_unless_digit(this, before, _MASK, after)])
-    owners = as_named.groupBy("pattern").agg(F.min(name).alias("name"))
+    owners = materialize(as_named.groupBy("pattern").agg(F.min(name).alias("name")))
     candidates = lookup(_with_patterns(_stems(titles, names), "stem", _typo_origins), owners, "pattern", "inner")
     scored = candidates.select(
         "scope",

@@ -18,7 +18,7 @@ from tallylake.runtime.scratch import materialize
 SIZE_LIMIT = 3.5
 # The chance that an entity with regular arrivals gets any false silence over its whole history.
 FALSE_SILENCE_CHANCE = 0.05
-# The batches needed to learn from; an hour with fewer falls back on a wider group.
+# The batches needed to learn from. Sizes fall back on ever wider groups, up to all entities; silences are not judged.
 MIN_BATCHES = 30
 
 _WEEK_HOURS = 168
@@ -48,16 +48,16 @@ def batch_anomalies(audit: DataFrame) -> DataFrame:
 
 
 def learn_rhythm(batches: DataFrame) -> DataFrame:
-    """Per entity with enough batches and ``hour_of_week``: the quartiles of its log sizes, and its arrival ``rate``.
+    """Per entity and ``hour_of_week``: the quartiles of its log sizes, and its arrival ``rate``.
 
     ``due_before`` and ``due_per_week`` add up the rates of the week's earlier hours and of all of them.
     """
     hour_of_week = F.col("hour_of_week")
     calendar = {"hour": hour_of_week % 24, "weekday": F.floor(hour_of_week / 24)}
     placed = batches.withColumn("hour_of_week", _hour_of_week()).withColumns(calendar)
+    quartiles = F.when(F.count(_log_size()) >= MIN_BATCHES, F.percentile_approx(_log_size(), [0.25, 0.5, 0.75]))
 
     def learn(name: str, *keys: str) -> DataFrame:
-        quartiles = F.when(F.count(_log_size()) >= MIN_BATCHES, F.percentile_approx(_log_size(), [0.25, 0.5, 0.75]))
         weeks = F.greatest(F.max(_hours()) - F.min(_hours()), F.lit(_WEEK_HOURS)) / _WEEK_HOURS
         facts = F.struct(F.count("*").alias("batches"), quartiles.alias("quartiles"), weeks.alias("weeks"))
         return placed.groupBy("entity_name", *keys).agg(facts.alias(name))
@@ -67,7 +67,6 @@ def learn_rhythm(batches: DataFrame) -> DataFrame:
 
     hours = (
         learn("overall")
-        .where(F.col("overall.batches") >= MIN_BATCHES)
         .withColumn("hour_of_week", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
         .withColumns(calendar)
         .join(learn("daily", "weekday"), ["entity_name", "weekday"], "left")
@@ -76,10 +75,11 @@ def learn_rhythm(batches: DataFrame) -> DataFrame:
         .withColumn("rate", F.col("overall.batches") / F.col("overall.weeks") * share("daily", 7) * share("hourly", 24))
     )
     week = Window.partitionBy("entity_name")
+    overall_quartiles = F.coalesce("overall.quartiles", batches.agg(quartiles).scalar())
     return hours.select(
         F.struct("entity_name", "hour_of_week").alias("slot"),
-        F.coalesce("own.quartiles", "hourly.quartiles", "overall.quartiles").alias("quartiles"),
-        F.col("overall.quartiles").alias("overall_quartiles"),
+        F.coalesce("own.quartiles", "hourly.quartiles", overall_quartiles).alias("quartiles"),
+        overall_quartiles.alias("overall_quartiles"),
         F.col("overall.batches").alias("history"),
         "rate",
         (F.sum("rate").over(week.orderBy("hour_of_week")) - F.col("rate")).alias("due_before"),
@@ -102,7 +102,7 @@ def _unusual_sizes(batches: DataFrame, rhythm: DataFrame) -> DataFrame:
             F.col("created_at").alias("started_at"),
             F.col("created_at").alias("ended_at"),
             F.col("records").alias("observed"),
-            F.expm1(usual[1]).alias("expected"),
+            F.round(F.expm1(usual[1])).alias("expected"),
             score.alias("score"),
         )
     )
@@ -117,7 +117,8 @@ def _silences(batches: DataFrame, rhythm: DataFrame) -> DataFrame:
         + F.col("due_before")
         + (hours - F.floor(hours)) * F.col("rate")
     )
-    clocked = _with_rhythm(arrivals, rhythm).select("entity_name", "created_at", "history", due.alias("due"))
+    known = _with_rhythm(arrivals, rhythm.where(F.col("history") >= MIN_BATCHES))
+    clocked = known.select("entity_name", "created_at", "history", due.alias("due"))
     paced = with_running(clocked, "entity_name", "created_at", previous=max_before(F.struct("created_at", "due")))
     missed = F.col("due") - F.col("previous.due")
     return paced.where(missed > F.log(F.col("history") / FALSE_SILENCE_CHANCE)).select(

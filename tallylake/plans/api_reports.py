@@ -51,7 +51,7 @@ def coverage(runs: DataFrame) -> DataFrame:
     start, end = F.col("start"), F.col("end")
     windows = (
         runs.withColumns({"start": utc_instant(F.col("watermark_used")), "end": utc_instant(F.col("new_watermark"))})
-        .where(end > start)
+        .where((F.col("outcome") == pages.STAGED) & (end > start))
         .groupBy("entity_name", "start")
         .agg(F.max(end).alias("end"), F.count("*").alias("runs"))
     )

@@ -28,8 +28,8 @@ def attendee_estimates(tickets: DataFrame) -> DataFrame:
     grains = weeks.rollup("event_id", "week_start").agg(
         F.sum("rows").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("attendees")
     )
-    grain = F.when(F.col("event_id").isNull(), "all").when(F.col("week_start").isNull(), "event").otherwise("event_week")
-    return grains.where("row_count > 0").select(grain.alias("grain"), "*")
+    grain = F.when(F.col("event_id").isNull(), "all").when(F.col("week_start").isNull(), "event")
+    return grains.where("row_count > 0").select(grain.otherwise("event_week").alias("grain"), "*")
 
 
 def heavy_buyers(tickets: DataFrame, one_in: int = 1000) -> DataFrame:

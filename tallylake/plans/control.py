@@ -130,5 +130,8 @@ def batch_outcomes(lifecycle: DataFrame) -> DataFrame:
     deciding = first_per_key(updates.where(in_time).drop("registered_at"), ["batch_id"], _CALL_ORDER)
     outcome = F.when(F.col("status") == COMPLETE, "ready").when(F.col("status") == FAILED, "failed")
     return registered.join(deciding, "batch_id", "left").select(
-        "batch_id", "registered_at", outcome.otherwise("timed_out").alias("outcome"), F.col("called_at").alias("decided_at")
+        "batch_id",
+        "registered_at",
+        outcome.otherwise("timed_out").alias("outcome"),
+        F.col("called_at").alias("decided_at"),
     )

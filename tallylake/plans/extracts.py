@@ -51,8 +51,11 @@ def backfill_window(rows: DataFrame, source: Source, clock: datetime) -> DataFra
 
 def extract_window(rows: DataFrame, bookmarks: DataFrame, source: Source, clock: datetime) -> DataFrame:
     """Each entity's rows after its lower bound and up to ``clock``, led by ``entity_name`` and ``is_backfill``."""
-    members = (field.member for field in source.fields)
-    return _flag_due(rows, bookmarks, source, clock).where("is_due").select("entity_name", "is_backfill", *members)
+    # The earliest of all bounds is a constant, which a source can apply before it returns any row.
+    bounds = F.least(F.min(utc_instant(F.col("last_watermark"))), moment(clock - BACKFILL_SPAN))
+    earliest = F.lit(bookmarks.agg(bounds.cast("string")).first()[0]).cast("timestamp_ntz")
+    due = _flag_due(rows.where(_within(source, earliest, clock)), bookmarks, source, clock).where("is_due")
+    return due.select("entity_name", "is_backfill", *(field.member for field in source.fields))
 
 
 def size_extracts(rows: DataFrame, bookmarks: DataFrame, source: Source, clock: datetime) -> DataFrame:

@@ -57,6 +57,11 @@ def read_log(requests: DataFrame) -> Pull:
     return Pull(pages, materialize(_run_outcomes(requests, pages)))
 
 
+def read_runs(requests: DataFrame) -> DataFrame:
+    """Only the ``runs`` of ``read_log``, which spares storing the records."""
+    return materialize(_run_outcomes(requests, materialize(intact_pages(requests).drop("data"))))
+
+
 def is_transient(status: Column) -> Column:
     """Whether a request with this HTTP status is tried again."""
     return status.isNull() | (status == RATE_LIMITED) | (status >= FIRST_SERVER_ERROR)
@@ -130,10 +135,12 @@ def _run_ends(pages: DataFrame) -> DataFrame:
         F.struct(F.when(continues, page_no + 1).otherwise(1).alias("page_no"), unknown),
         F.struct(F.lit(1).cast("bigint").alias("page_no"), unknown),
     )
-    slots = pages.select("run_id", F.inline(named)).groupBy("run_id", "page_no").agg(F.max(continues).alias("continues"))
+    slots = pages.select("run_id", F.inline(named))
     complete = continues.isNotNull()
     return (
-        slots.where(~continues.eqNullSafe(True))
+        slots.groupBy("run_id", "page_no")
+        .agg(F.max(continues).alias("continues"))
+        .where(~continues.eqNullSafe(True))
         .groupBy("run_id")
         .agg(
             F.min(F.when(complete, page_no).otherwise(page_no - 1)).alias("pages_read"),

@@ -23,9 +23,9 @@ def count_mismatches(bronze: DataFrame, audit: DataFrame) -> DataFrame:
     counted = bronze.groupBy("batch_id").agg(F.count("*").alias("bronze_rows"))
     compared = counted.join(control.audited_counts(audit), "batch_id", "left").fillna({"audit_rows": 0})
     audited = F.col("audited_count")
-    finding = F.when(F.col("audit_rows") == 0, "unregistered").when(audited.isNull(), "no_count").otherwise("miscounted")
+    finding = F.when(F.col("audit_rows") == 0, "unregistered").when(audited.isNull(), "no_count")
     return compared.where(~audited.eqNullSafe(F.col("bronze_rows"))).select(
-        "batch_id", "bronze_rows", "audit_rows", audited, finding.alias("finding")
+        "batch_id", "bronze_rows", "audit_rows", audited, finding.otherwise("miscounted").alias("finding")
     )
 
 
@@ -44,7 +44,8 @@ def orphan_batches(files: DataFrame, changes: DataFrame, audit: DataFrame) -> Da
         F.when(F.col("announced_files") < F.col("files"), "unannounced"),
         F.when(F.col("files").isNull() & ~F.col("closed"), "no_file"),
     )
-    return batches.select("batch_id", F.explode(F.array_compact(findings)).alias("finding"), "files").fillna({"files": 0})
+    finding = F.explode(F.array_compact(findings)).alias("finding")
+    return batches.select("batch_id", finding, "files").fillna({"files": 0})
 
 
 def lineage(tickets: DataFrame, audit: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def change_feed(bronze: DataFrame, tickets: DataFrame, mark: datetime | None) ->
 
 
 def missed_tickets(bronze: DataFrame, tickets: DataFrame, mark: datetime | None) -> DataFrame:
-    """The tickets whose latest Bronze version is not after ``mark``, yet is ``absent`` from Silver or ``stale`` there."""
+    """The tickets whose latest Bronze version is not after ``mark``, yet is ``absent`` or ``stale`` in Silver."""
     loaded_at, silver_loaded_at = F.col("loaded_at"), F.col("silver_loaded_at")
     versions = silver.valid_versions(bronze, TICKETS.narrowed()).where(F.col("ticket_id").isNotNull())
     latest = latest_per_key(versions, ["ticket_id"], ["loaded_at", "batch_id"])
@@ -93,16 +94,19 @@ def missed_tickets(bronze: DataFrame, tickets: DataFrame, mark: datetime | None)
     stored = tickets.groupBy("ticket_id").agg(F.max(loaded_at).alias("silver_loaded_at"), F.lit(True).alias("stored"))
     is_newer = F.coalesce(loaded_at > silver_loaded_at, loaded_at.isNotNull())
     finding = F.when(F.col("stored").isNull(), "absent").when(is_newer, "stale").alias("finding")
-    found = behind.join(stored, "ticket_id", "left").select("ticket_id", finding, "batch_id", loaded_at, silver_loaded_at)
-    return found.where(F.col("finding").isNotNull())
+    return (
+        behind.join(stored, "ticket_id", "left")
+        .select("ticket_id", finding, "batch_id", loaded_at, silver_loaded_at)
+        .where(F.col("finding").isNotNull())
+    )
 
 
 def discarded_updates(files: DataFrame, bronze: DataFrame) -> DataFrame:
     """The staged records whose status or price differs from the version that Bronze already holds."""
     source = TICKETS.narrowed("ticket_status")
 
-    def compared(side: str) -> list[Column]:
-        return [F.col("ticket_id"), F.col("ticket_status").alias(f"{side}_status"), F.col("price").alias(f"{side}_price")]
+    def compared(side: str) -> list[Column | str]:
+        return ["ticket_id", F.col("ticket_status").alias(f"{side}_status"), F.col("price").alias(f"{side}_price")]
 
     records = silver.valid_versions(documents.flatten(files, source.record_column), source)
     staged = materialize(records.select("source_file", "record_no", *compared("new")))

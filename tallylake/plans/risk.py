@@ -47,7 +47,8 @@ def base_rate(settled: DataFrame) -> float:
 
 def loss_counts(settled: DataFrame, key: str) -> DataFrame:
     """The settled and the lost tickets of each non-null ``key``."""
-    return settled.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("tickets"), F.count_if("was_lost").alias("lost"))
+    by_key = settled.dropna(subset=[key]).groupBy(key)
+    return by_key.agg(F.count("*").alias("tickets"), F.count_if("was_lost").alias("lost"))
 
 
 def fit(settled: DataFrame, history: LossHistory) -> LogisticRegressionModel | None:
@@ -73,7 +74,11 @@ def _with_features(tickets: DataFrame, history: LossHistory, own_tickets: Column
     seen, lost = F.zeroifnull("tickets") - own_tickets, F.zeroifnull("lost") - own_lost
     rate = (lost + _PRIOR_TICKETS * history.base_rate) / (seen + _PRIOR_TICKETS)
     rows = tickets.withColumns(
-        {"hour": F.hour("purchase_timestamp").cast("string"), "log_price": F.log1p(F.abs("price")), "unpriced": F.isnull("price")}
+        {
+            "hour": F.hour("purchase_timestamp").cast("string"),
+            "log_price": F.log1p(F.abs("price")),
+            "unpriced": F.isnull("price"),
+        }
     )
     for key, counts in history.counts.items():
         record = {f"{key}_log_odds": F.log(rate / (1 - rate)), f"{key}_volume": F.log1p(seen)}

@@ -29,9 +29,10 @@ def cast_outcomes(export: DataFrame) -> DataFrame:
     def cell(name: str, value: Column) -> Column:
         text = F.col(name)
         outcome = F.when(text.isNull(), "missing").when(F.trim(text) == "", "blank").when(value.isNotNull(), "cast")
-        return F.struct(F.lit(name).alias("column_name"), outcome.otherwise("rejected").alias("outcome"), text.alias("text"))
+        return F.struct(F.lit(name), outcome.otherwise("rejected"), text.alias("text"))
 
-    cells = export.select("row_no", F.inline(F.array(*(cell(name, value) for name, value in lenient_casts().items()))))
+    per_column = F.array(*(cell(name, value) for name, value in lenient_casts().items()))
+    cells = export.select("row_no", F.inline(per_column).alias("column_name", "outcome", "text"))
     return cells.groupBy("column_name", "outcome").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("text").alias("distinct_texts"),

@@ -78,7 +78,8 @@ def api_extract_to_stage(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 API_EXTRACT_TO_STAGE_SQL = f"""{_RUNS}
 SELECT run_id, outcome, pages_read, record_count, new_watermark,
-    if(outcome = 'staged', printf('%016x-%s', (began::HUGEINT + {1 << 63})::UBIGINT, sha256(run_id)[:16]), NULL) AS batch_id
+    if(outcome = 'staged', printf('%016x-%s', (began::HUGEINT + {1 << 63})::UBIGINT, sha256(run_id)[:16]), NULL)
+        AS batch_id
 FROM runs
 """
 
@@ -132,7 +133,7 @@ FROM runs LEFT JOIN ids USING (run_id) WHERE outcome = 'staged' GROUP BY ALL
 
 def extract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each entity's successful extract windows into spans, so that the gaps between them show."""
-    return api_reports.coverage(_pull(spark, data_dir).staged_runs())
+    return api_reports.coverage(pages.read_runs(_requests(spark, data_dir)))
 
 
 EXTRACT_COVERAGE_SQL = f"""{_RUNS},
@@ -142,7 +143,8 @@ windows AS (
     FROM runs WHERE outcome = 'staged' AND ends > starts),
 opened AS (
     SELECT *, coalesce(starts > max(ends) OVER (
-        PARTITION BY entity_name ORDER BY starts, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
+        PARTITION BY entity_name ORDER BY starts, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ), true) AS opens
     FROM windows),
 spans AS (
     SELECT entity_name, min(starts) AS covered_from, max(ends) AS covered_to, count(*) AS runs

@@ -16,6 +16,8 @@ from tallylake.storage.lake import Lake
 from tallylake.streaming import arrivals
 from tallylake.tickets import TICKETS
 
+_LISTED_MEMBERS = ("ticket_id", "event_id", "event_name", "status")
+
 
 def stage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged files with their batch, full path, size and upload time."""
@@ -42,12 +44,12 @@ STAGE_FILE_VALIDATION_SQL = f"SELECT relative_path, verdict, len(records) AS rec
 def flatten_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest the staged documents into one row per record, with its file and batch."""
     records = documents.flatten(read(spark, data_dir, "stage_files"))
-    return documents.with_members(records, "ticket_id", "event_id", "event_name", "status")
+    return documents.with_members(records, *_LISTED_MEMBERS)
 
 
 FLATTEN_ENVELOPES_SQL = f"""
 SELECT source_file, record_no, batch_id,
-    {", ".join(f"{sql.member('ticket_data', name)} AS {name}" for name in ("ticket_id", "event_id", "event_name", "status"))}
+    {", ".join(f"{sql.member('ticket_data', name)} AS {name}" for name in _LISTED_MEMBERS)}
 FROM {sql.STAGED_RECORDS}
 """
 

@@ -37,7 +37,8 @@ def batch_register(spark: SparkSession, data_dir: str, lake: Lake | None = None)
 BATCH_REGISTER_SQL = """
 SELECT * FROM batch_audit
 UNION ALL
-SELECT batch_id, source_name, entity_name, stage_path, run_id, 'UPLOADED', record_count, NULL, called_at, called_at, NULL
+SELECT batch_id, source_name, entity_name, stage_path, run_id, 'UPLOADED', record_count, NULL,
+    called_at, called_at, NULL
 FROM control_calls ANTI JOIN batch_audit USING (batch_id)
 WHERE call_kind = 'register' AND batch_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY called_at, call_no) = 1
@@ -112,7 +113,8 @@ SELECT r.batch_id, registered_at,
     CASE status WHEN 'BRONZE_COMPLETE' THEN 'ready' WHEN 'FAILED' THEN 'failed' ELSE 'timed_out' END AS outcome,
     called_at AS decided_at
 FROM registered r
-LEFT JOIN control_calls c ON c.batch_id = r.batch_id AND call_kind = 'update' AND status IN ('BRONZE_COMPLETE', 'FAILED')
+LEFT JOIN control_calls c ON c.batch_id = r.batch_id AND call_kind = 'update'
+    AND status IN ('BRONZE_COMPLETE', 'FAILED')
     AND called_at BETWEEN registered_at AND registered_at + INTERVAL 600 SECOND
 QUALIFY row_number() OVER (PARTITION BY r.batch_id ORDER BY called_at, call_no) = 1
 """

@@ -18,8 +18,8 @@ def ticket_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TICKET_VERSION_HISTORY_SQL = f"""
-SELECT ticket_id, row_number() OVER timeline AS version_no, event_id, category, price, ticket_status, purchase_timestamp,
-    loaded_at AS valid_from, lead(loaded_at) OVER timeline AS valid_to
+SELECT ticket_id, row_number() OVER timeline AS version_no, event_id, category, price, ticket_status,
+    purchase_timestamp, loaded_at AS valid_from, lead(loaded_at) OVER timeline AS valid_to
 FROM (
     SELECT *, (event_id, category, price, ticket_status, purchase_timestamp) AS state
     FROM {sql.latest(per="ticket_id, loaded_at")} WHERE ticket_id IS NOT NULL AND loaded_at IS NOT NULL

@@ -41,7 +41,8 @@ def layer_setup(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
 
 
 LAYER_SETUP_SQL = """
-SELECT 'bronze' AS layer, 'raw_tickets' AS table_name, count(*) AS row_count, max(loaded_at) AS newest_at FROM raw_tickets
+SELECT 'bronze' AS layer, 'raw_tickets' AS table_name, count(*) AS row_count, max(loaded_at) AS newest_at
+FROM raw_tickets
 UNION ALL SELECT 'silver', 'fact_tickets', count(*), max(loaded_at) FROM fact_tickets
 UNION ALL SELECT 'orch', 'batch_audit', count(*), max(updated_at) FROM batch_audit
 UNION ALL SELECT 'orch', 'watermarks', count(*), max(updated_at) FROM watermarks
@@ -69,7 +70,8 @@ extract_{number} AS (
         AND purchase_timestamp > coalesce(since_utc, TIMESTAMP '{clock}' - INTERVAL 7 DAY)),
 ids_{number} AS (SELECT ticket_id FROM ids_{number - 1} UNION SELECT ticket_id FROM extract_{number}),
 marks_{number} AS (
-    SELECT entity_name, extract_mode, count(lands) AS record_count_expected, count(*) FILTER (lands) AS record_count_loaded,
+    SELECT entity_name, extract_mode, count(lands) AS record_count_expected,
+        count(*) FILTER (lands) AS record_count_loaded,
         if({moves}, '{clock.isoformat()}+00:00', m.last_watermark) AS last_watermark,
         if({moves}, TIMESTAMP '{clock}', m.since_utc) AS since_utc
     FROM (SELECT entity_name, extract_mode, last_watermark, since_utc FROM marks_{number - 1}) m
@@ -117,7 +119,7 @@ INGEST_RESTART_SQL = f"""{_BEFORE_CYCLES}
 def new_source_by_config(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, clocks: Sequence[datetime] = CLICKSTREAM_CLOCKS
 ) -> DataFrame:
-    """Ingest a clickstream through the same jobs as tickets, by declaring it. Returns its Silver rows and their cycle."""
+    """Ingest a clickstream through the same jobs as tickets, by declaring it. Returns Silver with cycles."""
     lake, clicks = open_lake(spark, data_dir, lake), read(spark, data_dir, "events")
     for number, clock in enumerate(clocks, start=1):
         ingest_table(lake, CLICKSTREAM, clicks, clock, run_id=str(number))
@@ -131,8 +133,10 @@ NEW_SOURCE_BY_CONFIG_SQL = """
 WITH first_cycle AS (SELECT * FROM events WHERE ts > TIMESTAMP '2024-01-01' AND ts <= TIMESTAMP '2024-01-08'),
 second_cycle AS (
     SELECT * FROM events ANTI JOIN first_cycle USING (event_id)
-    WHERE ts > if(EXISTS (FROM first_cycle), TIMESTAMP '2024-01-08', TIMESTAMP '2024-01-25') AND ts <= TIMESTAMP '2024-02-01')
+    WHERE ts > if(EXISTS (FROM first_cycle), TIMESTAMP '2024-01-08', TIMESTAMP '2024-01-25')
+        AND ts <= TIMESTAMP '2024-02-01')
 SELECT event_id, ts, user_id, event_type, cycle_no
 FROM (SELECT *, 1 AS cycle_no FROM first_cycle UNION ALL SELECT *, 2 FROM second_cycle)
-QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ts DESC, user_id DESC NULLS LAST, event_type DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY event_id ORDER BY ts DESC, user_id DESC NULLS LAST, event_type DESC NULLS LAST) = 1
 """

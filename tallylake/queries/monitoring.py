@@ -75,8 +75,9 @@ WITH members AS (
     FROM (FROM raw_tickets WHERE json_type({sql.as_json("ticket_data")}) = 'OBJECT'), json_each(ticket_data) m)
 SELECT member_name, json_type, count(*) AS row_count, count(DISTINCT batch_id) AS batches,
     min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
-    (json_type = 'number' AND member_name = 'price') OR (json_type = 'string' AND member_name IN ('ticket_id', 'event_id',
-        'event_name', 'venue', 'category', 'currency', 'status', 'purchase_timestamp', 'attendee_email_hash')) AS is_expected
+    (json_type = 'number' AND member_name = 'price')
+        OR (json_type = 'string' AND member_name IN ('ticket_id', 'event_id', 'event_name', 'venue', 'category',
+            'currency', 'status', 'purchase_timestamp', 'attendee_email_hash')) AS is_expected
 FROM members GROUP BY 1, 2
 """
 
@@ -105,7 +106,8 @@ def stream_load_monitor(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 
 STREAM_LOAD_MONITOR_SQL = f"""
-SELECT time_bucket(INTERVAL 5 MINUTE, loaded_at) AS window_start, count(*) AS bronze_rows, count(reason) AS rejected_rows,
+SELECT time_bucket(INTERVAL 5 MINUTE, loaded_at) AS window_start, count(*) AS bronze_rows,
+    count(reason) AS rejected_rows,
     count(*) FILTER (reason IS NULL AND (ticket_id IS NULL OR event_id IS NULL)) AS null_key_rows,
     count(*) FILTER (reason IS NULL AND ({" OR ".join(UNACCEPTED_SQL.values())})) AS unaccepted_rows
 FROM {sql.judged("raw_tickets")} WHERE loaded_at IS NOT NULL GROUP BY 1

@@ -40,11 +40,11 @@ def _repeats_sql(table: str, column: str) -> str:
 
 
 def _report_sql() -> str:
-    failing = [
-        *((t, column, "not_null", f"built_{t} WHERE {column} IS NULL") for t in _NOT_NULL for column in _NOT_NULL[t]),
-        *((t, column, "unique", _repeats_sql(t, column)) for t, column in _UNIQUE),
-        *(("fact_tickets", c, "accepted_values", f"built_fact_tickets WHERE {UNACCEPTED_SQL[c]}") for c in UNACCEPTED_SQL),
-    ]
+    failing = [(table, column, "unique", _repeats_sql(table, column)) for table, column in _UNIQUE]
+    for table, columns in _NOT_NULL.items():
+        failing += [(table, column, "not_null", f"built_{table} WHERE {column} IS NULL") for column in columns]
+    for column, condition in UNACCEPTED_SQL.items():
+        failing.append(("fact_tickets", column, "accepted_values", f"built_fact_tickets WHERE {condition}"))
     return " UNION ALL ".join(
         f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name,
             count(*) AS failures, count(*) = 0 AS passed FROM {rows}"""
@@ -52,19 +52,32 @@ def _report_sql() -> str:
     )
 
 
-def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the 15 declared checks on Silver and on the Gold models built from it, with the failures of each."""
-    return checks.check_report(_models(spark, data_dir), CHECKS)
+def contract_report(spark: SparkSession, data_dir: str, must_pass: bool = False) -> DataFrame:
+    """Run the 15 declared checks on Silver and on the Gold models built from it, with the failures of each.
+
+    With ``must_pass``, any failure raises ``ChecksFailed`` once all checks have run.
+    """
+    result = checks.run_suite(_models(spark, data_dir), CHECKS)
+    if must_pass:
+        result.require_passed()
+    return result.report
 
 
 CONTRACT_REPORT_SQL = f"{_models_sql('fact_tickets')} {_report_sql()}"
 
 
-def tested_full_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Rebuild Silver and Gold from Bronze and test the written tables. ``blocked`` tells downstream work to wait."""
+def tested_full_refresh(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, must_pass: bool = False
+) -> DataFrame:
+    """Rebuild Silver and Gold from Bronze, test the written tables and summarise the checks per table.
+
+    ``blocked`` tells downstream work to wait. With ``must_pass`` it is raised as ``ChecksFailed`` instead.
+    """
     lake = open_lake(spark, data_dir, lake, TICKETS.bronze)
     models.run_models(lake, full_refresh=True)
     result = models.run_checks(lake)
+    if must_pass:
+        result.require_passed()
     sizes = stack(
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, rows in models.model_tables(lake).items()
@@ -93,7 +106,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_NOT_NULL_SQL = " UNION ALL ".join(
-    f"SELECT '{column}' AS column_name, * FROM fact_tickets WHERE {column} IS NULL" for column in _NOT_NULL["fact_tickets"]
+    f"SELECT '{column}' AS column_name, * FROM fact_tickets WHERE {column} IS NULL"
+    for column in _NOT_NULL["fact_tickets"]
 )
 
 
@@ -116,7 +130,8 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_ACCEPTED_VALUES_SQL = " UNION ALL ".join(
-    f"SELECT '{column}' AS column_name, {column} AS found_value, ticket_id, batch_id FROM fact_tickets WHERE {condition}"
+    f"SELECT '{column}' AS column_name, {column} AS found_value, ticket_id, batch_id "
+    f"FROM fact_tickets WHERE {condition}"
     for column, condition in UNACCEPTED_SQL.items()
 )
 
@@ -129,7 +144,8 @@ def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 SILVER_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count,
         count(DISTINCT {column}) AS distinct_count,
-        (SELECT coalesce(max(n), 0) FROM (SELECT count({column}) AS n FROM fact_tickets GROUP BY {column})) AS top_count,
+        (SELECT coalesce(max(n), 0) FROM (SELECT count({column}) AS n FROM fact_tickets GROUP BY {column}))
+            AS top_count,
         max(length({column}::VARCHAR)) FILTER (typeof({column}) = 'VARCHAR') AS max_length
     FROM fact_tickets"""
     for column in TICKETS.silver_columns

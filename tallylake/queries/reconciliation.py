@@ -6,6 +6,7 @@ from tallylake.operators.merge import high_water_mark
 from tallylake.plans import reconciliation
 from tallylake.queries import sql_parts as sql
 from tallylake.sources.datasets import read
+from tallylake.tickets import TICKETS
 
 
 def batch_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,8 @@ def batch_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BATCH_COUNT_MISMATCHES_SQL = """
 SELECT b.batch_id, bronze_rows, count(a.batch_id) AS audit_rows, max(record_count_loaded) AS audited_count,
-    CASE WHEN audit_rows = 0 THEN 'unregistered' WHEN audited_count IS NULL THEN 'no_count' ELSE 'miscounted' END AS finding
+    CASE WHEN audit_rows = 0 THEN 'unregistered' WHEN audited_count IS NULL THEN 'no_count'
+        ELSE 'miscounted' END AS finding
 FROM (SELECT batch_id, count(*) AS bronze_rows FROM raw_tickets GROUP BY 1) b
 LEFT JOIN batch_audit a ON a.batch_id = b.batch_id
 GROUP BY 1, 2 HAVING audited_count IS DISTINCT FROM bronze_rows
@@ -23,7 +25,7 @@ GROUP BY 1, 2 HAVING audited_count IS DISTINCT FROM bronze_rows
 
 
 def stage_audit_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the batches that can never complete: staged but unregistered or unannounced, or registered without a file."""
+    """Find the batches that can never complete: unregistered, unannounced, or registered without a file."""
     tables = (read(spark, data_dir, name) for name in ("stage_files", "stage_changes", "batch_audit"))
     return reconciliation.orphan_batches(*tables)
 
@@ -50,7 +52,8 @@ WITH first_rows AS (
     SELECT * FROM batch_audit
     QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY created_at NULLS LAST, run_id NULLS LAST,
         source_name NULLS LAST, entity_name NULLS LAST, stage_path NULLS LAST) = 1)
-SELECT ticket_id, t.batch_id, loaded_at, a.batch_id IS NOT NULL AS registered, run_id, source_name, entity_name, stage_path
+SELECT ticket_id, t.batch_id, loaded_at, a.batch_id IS NOT NULL AS registered,
+    run_id, source_name, entity_name, stage_path
 FROM fact_tickets t LEFT JOIN first_rows a ON a.batch_id = t.batch_id
 """
 
@@ -74,11 +77,12 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.change_feed(bronze, tickets, high_water_mark(tickets, "loaded_at"))
 
 
-_COMPARED = "attendee_email_hash category currency event_id event_name price purchase_timestamp ticket_status venue".split()
+_COMPARED = sorted(set(TICKETS.silver_columns) - {"ticket_id", "batch_id", "loaded_at"})
 
 SILVER_CHANGE_FEED_SQL = f"""
 SELECT ticket_id, batch_id,
-    CASE WHEN replaced_rows = 0 THEN 'insert' WHEN changed_columns = '' THEN 'unchanged' ELSE 'update' END AS change_type,
+    CASE WHEN replaced_rows = 0 THEN 'insert' WHEN changed_columns = '' THEN 'unchanged'
+        ELSE 'update' END AS change_type,
     replaced_rows, changed_columns
 FROM (
     SELECT d.ticket_id, d.batch_id, count(t.ticket_id) AS replaced_rows,
@@ -102,7 +106,8 @@ SELECT b.ticket_id,
         WHEN loaded_at > coalesce(silver_loaded_at, '-infinity') THEN 'stale' END AS finding,
     batch_id, loaded_at, silver_loaded_at
 FROM {sql.latest()} b
-LEFT JOIN (SELECT ticket_id, max(loaded_at) AS silver_loaded_at FROM fact_tickets GROUP BY 1) s ON s.ticket_id = b.ticket_id
+LEFT JOIN (SELECT ticket_id, max(loaded_at) AS silver_loaded_at FROM fact_tickets GROUP BY 1) s
+    ON s.ticket_id = b.ticket_id
 WHERE b.ticket_id IS NOT NULL AND coalesce(loaded_at, '-infinity') <= {sql.MARK} AND finding IS NOT NULL
 """
 
@@ -121,7 +126,7 @@ WHERE kept_status IS DISTINCT FROM new_status OR kept_price IS DISTINCT FROM new
 
 
 def unextracted_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the source's backdated tickets that lie behind the bookmark, are not in Bronze and will never be extracted."""
+    """Find the backdated tickets that lie behind the bookmark, are not in Bronze and will never be extracted."""
     tables = (read(spark, data_dir, name) for name in ("source_tickets", "watermarks", "raw_tickets"))
     return reconciliation.unextracted(*tables)
 

@@ -72,7 +72,8 @@ def top_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_EVENTS_BY_DAY_SQL = f"""
-SELECT revenue_date, (row_number() OVER (PARTITION BY revenue_date ORDER BY total_revenue DESC, event_id))::INT AS rank_no,
+SELECT revenue_date,
+    (row_number() OVER (PARTITION BY revenue_date ORDER BY total_revenue DESC, event_id))::INT AS rank_no,
     event_id, total_tickets, total_revenue,
     total_revenue::DOUBLE / nullif(sum(total_revenue) OVER (PARTITION BY revenue_date), 0) AS revenue_share
 FROM {_EVENT_DAYS} QUALIFY rank_no <= 10

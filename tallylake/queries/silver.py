@@ -31,7 +31,9 @@ SELECT batch_id, ticket_data, source_file, loaded_at, reason FROM {sql.judged("r
 """
 
 
-def silver_full_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None, strict: bool = False) -> DataFrame:
+def silver_full_refresh(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, strict: bool = False
+) -> DataFrame:
     """Rebuild Silver from all of Bronze with each ticket's latest version. ``strict`` stops at an unreadable record."""
     lake = open_lake(spark, data_dir, lake, TICKETS.bronze)
     return refresh_silver(lake, TICKETS, full_refresh=True, strict=strict).read()

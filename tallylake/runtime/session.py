@@ -1,10 +1,9 @@
-"""A Spark session with the settings that the library is tuned for."""
+"""A Spark session with the settings that the library is tuned for. No result depends on any of them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results depend on none of these; they affect only speed and housekeeping.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -13,6 +12,14 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One ingest cycle generates more classes than the default of 100, so each cycle would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine: a collector made for throughput, and no checksum file beside every data file.
+LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 
@@ -22,6 +29,7 @@ def build_session(cores: int | None = None, settings: Mapping[str, str] | None =
     if cores is not None:
         builder = (
             builder.master(f"local[{cores}]")
+            .config(map=LOCAL_SETTINGS)
             .config("spark.sql.shuffle.partitions", cores)
             .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
         )

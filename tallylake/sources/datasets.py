@@ -47,11 +47,14 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(location(folder, name)))
 
 
-def stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The named data set as a stream, which picks up files as they are added."""
+def stream(spark: SparkSession, folder: str, name: str, micro_batch_bytes: int = 1 << 40) -> DataFrame:
+    """The named data set as a stream, which picks up files as they are added.
+
+    A backlog is taken in pieces of ``micro_batch_bytes``, so a failure repeats only one piece.
+    """
     # The file source takes a plain path for a folder; a glob lets the data set be a single file too.
     pattern = f"{escape_glob(folder.rstrip('/'))}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", micro_batch_bytes).parquet(pattern)
 
 
 def location(folder: str, name: str) -> str:

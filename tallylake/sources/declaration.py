@@ -111,7 +111,8 @@ class Source:
 
     def entity_name(self) -> Column:
         """The feed that a row of the source's table belongs to."""
-        return F.col(self.entity_column) if self.entity_column else F.lit(self.entity)
+        # Spark would fold a plain constant into the join with the bookmarks and lose the join key.
+        return F.col(self.entity_column) if self.entity_column else F.explode(F.array(F.lit(self.entity)))
 
     def record_text(self) -> Column:
         """A row of the source's table as a JSON record."""

@@ -4,7 +4,7 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -31,17 +31,20 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
     for name, value in headers.items():
         request.add_unredirected_header(name, value)
     try:
-        try:
-            response = urllib.request.urlopen(request, timeout=timeout)
-        except HTTPError as error:
-            response = error
-        with response:
-            wait = response.headers.get("Retry-After", "").strip()
-            return Answer(response.status, int(wait) if wait.isdecimal() else None, response.read().decode(errors="replace"))
+        with _open(request, timeout) as response:
+            wait, body = response.headers.get("Retry-After", "").strip(), response.read().decode(errors="replace")
+            return Answer(response.status, int(wait) if wait.isdecimal() else None, body)
     except (OSError, HTTPException):
         return Answer()
 
 
+def _open(request: urllib.request.Request, timeout: float) -> HTTPResponse | HTTPError:
+    try:
+        return urllib.request.urlopen(request, timeout=timeout)
+    except HTTPError as error_response:
+        return error_response
+
+
 @dataclass(frozen=True)
 class Endpoint:
     """A paged API.

@@ -45,7 +45,7 @@ class Stage:
         return upload
 
     def uploaded_files(self, upload: str) -> DataFrame:
-        """The files of one upload, with the columns of ``read_folder`` and an ``arrival`` that a batch's files share."""
+        """The files of one upload: the columns of ``read_folder``, and an ``arrival`` that is equal within a batch."""
         return self._read([upload])
 
     def files(self) -> DataFrame:

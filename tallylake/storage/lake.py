@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.runtime.files import Folder
 from tallylake.runtime.scratch import new_folder
-from tallylake.storage.table import Table, TableSpec, read_commit
+from tallylake.storage.table import FIRST_COMMIT, Table, TableSpec, read_commit
 
 # Staged files, raw records, typed rows, reports, and the tables that steer the ingest.
 LAYERS = ("raw", "bronze", "silver", "gold", "orch")
@@ -40,16 +40,23 @@ class Lake:
         """The declared table, whether or not it exists yet."""
         return Table(self.spark, self.path(spec.layer, spec.name), spec)
 
-    def create_views(self) -> None:
-        """Make the current version of every table a temporary view ``<layer>_<name>``, for use in SQL."""
-        for found in Folder(self.spark, self.root).glob("*/*/commits"):
-            layer, name, _ = found.split("/")
-            self.read(layer, name).createOrReplaceTempView(f"`{layer}_{name}`")
-
-    def read(self, layer: str | None, name: str) -> DataFrame:
-        """The rows of an existing table, found by name alone."""
+    def open(self, layer: str | None, name: str) -> Table:
+        """An existing table, found by name alone. Raises ``MissingTable`` if there is none."""
         path = self.path(layer, name)
-        schema = read_commit(Folder(self.spark, path)).schema
-        if schema is None:
+        head = read_commit(Folder(self.spark, path))
+        if head.schema is None:
             raise MissingTable(f"There is no table at {path}")
-        return self.table(TableSpec(layer, name, schema)).read()
+        return self.table(TableSpec(layer, name, head.schema, period=head.period))
+
+    def read(self, layer: str | None, name: str) -> DataFrame:
+        """The current rows of an existing table."""
+        return self.open(layer, name).read()
+
+    def tables(self) -> list[Table]:
+        """Every existing table."""
+        return [self.open(*found.split("/")[:2]) for found in Folder(self.spark, self.root).glob(f"*/*/{FIRST_COMMIT}")]
+
+    def create_views(self) -> None:
+        """Make the current version of every table a temporary view ``<layer>_<name>``, for use in SQL."""
+        for table in self.tables():
+            table.read().createOrReplaceTempView(f"`{table.spec.layer}_{table.spec.name}`")

@@ -18,7 +18,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -61,6 +61,7 @@ class Commit:
 
     version: int = 0
     schema: str | None = None
+    period: str | None = None
     folders: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
 
@@ -80,6 +81,9 @@ def _commit_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
+FIRST_COMMIT = _commit_name(1)
+
+
 class Table:
     """Reads and changes the table declared by ``spec`` at ``path``."""
 
@@ -95,7 +99,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self.folder.has(_commit_name(1))
+        return self.folder.has(FIRST_COMMIT)
 
     def read(self, version: int | None = None, without: int = 0) -> DataFrame:
         """The rows of the latest or given version, less the folders that it shares with version ``without``.
@@ -117,7 +121,7 @@ class Table:
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace all rows and all notes. ``rows`` may be computed from the table itself."""
-        self._commit(Commit(self.head().version), self._write(rows), notes)
+        self._commit(Commit(self.head().version), self._write(rows, keep_empty=True), notes)
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
         """Replace the folders that hold any of ``keys`` by ``change`` of their rows.
@@ -148,6 +152,19 @@ class Table:
         if len(small) > 1:
             self._swap(head, small, lambda rows: rows.hint("rebalance"))
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The paths that none of the last ``keep_versions`` versions reads: replaced rows and stopped writes.
+
+        They are listed for the operator to delete. A write in progress looks like a stopped one.
+        """
+        latest = self.head().version
+        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
+        used = {name for version in {*kept, latest} for name in read_commit(self.folder, version).folders}
+        used_writes = {name.partition("/period=")[0] for name in used}
+        writes = [name for name in self.folder.glob("data/*") if name not in used_writes]
+        periods = [name for name in self.folder.glob("data/*/period=*") if name.rpartition("/")[0] in used_writes]
+        return [f"{self.folder.path}/{name}" for name in writes + periods if name not in used]
+
     def _swap(
         self, head: Commit, folders: set[str], change: Callable[[DataFrame], DataFrame], notes: Notes | None = None
     ) -> None:
@@ -171,14 +188,13 @@ class Table:
         in_attached = bool(found.difference(folders))
         return {name for name in folders if (name in found if _is_own(name) else in_attached)}
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, keep_empty: bool = False) -> list[str]:
         name = f"data/{uuid.uuid4().hex}"
         path = f"{self.folder.path}/{name}"
         rows = self._conform(rows)
         if self.spec.period is None:
-            written = Observation()
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-            return [name] if written.get["rows"] else []
+            rows.write.parquet(path)
+            return [name] if keep_empty or not self._scan([name]).isEmpty() else []
         # Rebalancing gathers small periods into few files and splits a hot period over many tasks.
         filed = rows.withColumn("period", F.expr(self.spec.period)).hint("rebalance", "period")
         filed.write.partitionBy("period").parquet(path)
@@ -193,7 +209,7 @@ class Table:
         return rows.selectExpr(*(_typed(values[column.name], column) for column in self.schema))
 
     def _commit(self, head: Commit, folders: list[str], notes: Notes | None = None) -> None:
-        commit = Commit(head.version + 1, self.spec.schema, folders, {**head.notes, **(notes or {})})
+        commit = Commit(head.version + 1, self.spec.schema, self.spec.period, folders, {**head.notes, **(notes or {})})
         if (commit.schema, commit.folders, commit.notes) != (head.schema, head.folders, head.notes):
             self.folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
 

@@ -1,6 +1,7 @@
 """Silver and Gold kept current from a stream of Bronze rows, whatever order the versions arrive in."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from tallylake.tickets import TICKETS
 
 
 def live_silver(lake: Lake, source: Source) -> Table:
-    """The streamed Silver table. It also keeps the Bronze columns that order versions, to judge later arrivals."""
+    """The streamed Silver table. It also keeps the Bronze columns that order versions, to rank later arrivals."""
     bronze = lake.table(source.bronze).schema
     deciding = (bronze[name] for name in source.version_order if name not in source.silver_columns)
-    schema = ", ".join([source.silver.schema, *(f"{column.name} {column.dataType.simpleString()}" for column in deciding)])
+    schema = source.silver.schema + "".join(f", {column.name} {column.dataType.simpleString()}" for column in deciding)
     return lake.table(replace(source.silver, name=f"live_{source.entity}", schema=schema))
 
 
@@ -32,7 +33,7 @@ def live_rejects(lake: Lake, source: Source) -> Table:
 
 def keep_silver(lake: Lake, source: Source, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the latest version of every non-null key in ``live_silver``."""
-    return runner.start(lake, f"live_{source.entity}", bronze, lambda rows, epoch: _merge(lake, source, rows, epoch), every)
+    return runner.start(lake, f"live_{source.entity}", bronze, partial(_merge, lake, source), every)
 
 
 def keep_revenue(lake: Lake, bronze: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -15,7 +15,9 @@ from tallylake.streaming.summaries import KeyedSummary
 BATCH_OUTCOMES = KeyedSummary(
     key="batch_id",
     facts=TableSpec(
-        "orch", "batch_calls", "batch_id string, call_kind string, status string, called_at timestamp_ntz, call_no bigint"
+        "orch",
+        "batch_calls",
+        "batch_id string, call_kind string, status string, called_at timestamp_ntz, call_no bigint",
     ),
     summary=TableSpec(
         "orch",
@@ -34,7 +36,7 @@ LOAD_WINDOWS = TableSpec(
 
 
 def watch_batches(lake: Lake, calls: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each registered batch's outcome current. A batch stands as ``timed_out`` until a call in time says otherwise."""
+    """Keep each registered batch's outcome current. It is ``timed_out`` until a call made in time says otherwise."""
     return BATCH_OUTCOMES.start(lake, control.lifecycle_calls(calls), every)
 
 

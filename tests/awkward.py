@@ -109,6 +109,9 @@ class Draws(random.Random):
     def records(self, pool: int) -> str:
         return "[" + ", ".join(self.record(pool) for _ in range(self.choice([0, 1, 3, 6]))) + "]"
 
+    def one_each(self, *pools: list) -> tuple:
+        return tuple(self.choice(pool) for pool in pools)
+
     def with_repeats(self, rows: list) -> list:
         rows = rows + self.choices(rows, k=len(rows) // 5)
         self.shuffle(rows)
@@ -119,6 +122,7 @@ def tables(seed: int) -> dict[str, list]:
     draw = Draws(seed)
     files = _stage_files(draw)
     paths = [path for path, _, _ in files] + ["batch_id=gone/tickets.json"]
+    actions = ["INSERT"] * 3 + ["DELETE", "insert"]
     return {
         "raw_tickets": _raw_tickets(draw, paths),
         "fact_tickets": _fact_tickets(draw),
@@ -130,9 +134,7 @@ def tables(seed: int) -> dict[str, list]:
         ),
         "api_responses": _api_responses(draw),
         "stage_files": files,
-        "stage_changes": draw.with_repeats(
-            [(draw.choice(paths), draw.choice(["INSERT"] * 3 + ["DELETE", "insert"]), draw.choice(TIMES[:3])) for _ in range(160)]
-        ),
+        "stage_changes": draw.with_repeats([draw.one_each(paths, actions, TIMES[:3]) for _ in range(160)]),
         "batch_audit": _batch_audit(draw),
         "control_calls": _control_calls(draw),
         "watermarks": [
@@ -169,7 +171,7 @@ def _fact_tickets(draw: Draws) -> list:
 def _stage_files(draw: Draws) -> list:
     texts = [f'{{"note": 1,\n "data": {draw.records(120)}}}\n' for _ in range(60)] + BROKEN_DOCUMENTS
     folders = [f"batch_id={batch}/" for batch in BATCHES] + ["", "manual/", "a/batch_id=x/batch_id=y/", "batch_id="]
-    return [(f"{draw.choice(folders)}f{number}.json", draw.choice(TIMES[:4]), text) for number, text in enumerate(texts)]
+    return [(f"{draw.choice(folders)}f{n}.json", draw.choice(TIMES[:4]), text) for n, text in enumerate(texts)]
 
 
 def _api_responses(draw: Draws) -> list:
@@ -186,7 +188,8 @@ def _api_responses(draw: Draws) -> list:
                 "current_server_time": draw.choice([f"{start + timedelta(hours=draw.randrange(4))}Z"] * 9 + [None]),
             }
             intact = f'{{"data": {draw.records(60)}, "meta": {json.dumps(meta)}}}'
-            failures = [draw.choice([None, 429, 429, 500, 503]) for _ in range(draw.choice([0] * 9 + [1, 1, 2, 2, 3, 4]))]
+            failed_attempts = draw.choice([0] * 9 + [1, 1, 2, 2, 3, 4])
+            failures = [draw.choice([None, 429, 429, 500, 503]) for _ in range(failed_attempts)]
             for status in [*failures, *draw.choice([[200]] * 18 + [[200, 200], [404, 200], [204]])]:
                 body = draw.choice([intact] * 30 + [intact[:-1], intact + "}", '{"data": []}', None])
                 time, wait = draw.choice(TIMES[:6]), draw.choice([0, 7, None])
@@ -199,7 +202,7 @@ def _batch_audit(draw: Draws) -> list:
     for _ in range(60):
         created = draw.choice([*TIMES[:3], None])
         delay = timedelta(seconds=600, microseconds=draw.choice([-1, 0, 1, 5]))
-        origin = [draw.choice(pool) for pool in (["api", None], ENTITIES, ["@landing/x", None], ["r1", "r2", None])]
+        origin = draw.one_each(["api", None], ENTITIES, ["@landing/x", None], ["r1", "r2", None])
         status = draw.choice(["PENDING", "UPLOADED", "BRONZE_COMPLETE", "BRONZE_COMPLETE", "FAILED", "failed", None])
         counts = [draw.choice([0, 20, 25, None, None]) for _ in range(2)]
         batch = draw.choice([*BATCHES[2:], *(f"only{number}" for number in range(15))])
@@ -232,7 +235,7 @@ def _vendor_records(draw: Draws) -> list:
     amounts = "0 50 50.01 200 1000 1000.01 +5 -5 1e3 1E-2 .5 5. 1e999 NaN Infinity $5 5,5 5d 0x10".split()
     times = [*TIME_TEXTS, *BAD_TIME_TEXTS, "06/09/2025", "03/09/2025 02:30:00", "13/01/2025", "02/30/2025", "6/9/2025"]
     return [
-        (number, draw.choice([*range(150), None]), draw.choice([*amounts, " 7 ", "\t7", " ", None]), draw.choice([*times, None]))
+        (number, *draw.one_each([*range(150), None], [*amounts, " 7 ", "\t7", " ", None], [*times, None]))
         for number in draw.sample(range(300), 300)
     ]
 
@@ -251,7 +254,7 @@ def _platform_tickets(draw: Draws) -> list:
         chained = f"Tour {listing + draw.randrange(2)}", "Cellar"
         label = chained if listing > 4 else (draw.choice(NAMES), draw.choice(VENUES))
         ticket = draw.choice([1, 1, 0, -1, 1234567, None, draw.randrange(99)]), draw.choice([str(listing)] * 9 + [None])
-        sale = (draw.choice(pool) for pool in (CATEGORIES, amounts, ["CONFIRMED", *STATUSES], times[platform], EMAILS))
+        sale = draw.one_each(CATEGORIES, amounts, ["CONFIRMED", *STATUSES], times[platform], EMAILS)
         rows.append((number, platform, *ticket, *label, *sale, TIMES[0]))
     return rows
 

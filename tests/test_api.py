@@ -80,9 +80,13 @@ def test_http_failures_become_answers(monkeypatch):
 
 def test_a_live_ingest_reads_to_the_end_and_moves_only_complete_feeds(lake):
     requests = ingest.pull_api(lake, endpoint(), ["steady", "growing", "flaky"])
-    runs = ingest.ingest_requests(lake, TICKETS, requests).select("entity_name", "outcome", "pages_read", "record_count")
-    assert_rows(runs, [("steady", "staged", 3, 1200), ("growing", "staged", 4, 1900), ("flaky", "failed", 1, 0)])
-    assert_rows(lake.table(BOOKMARKS).read().select("entity_name", "last_watermark"), [("steady", NOW), ("growing", NOW)])
+    runs = ingest.ingest_requests(lake, TICKETS, requests)
+    assert_rows(
+        runs.select("entity_name", "outcome", "pages_read", "record_count"),
+        [("steady", "staged", 3, 1200), ("growing", "staged", 4, 1900), ("flaky", "failed", 1, 0)],
+    )
+    bookmarks = lake.table(BOOKMARKS).read()
+    assert_rows(bookmarks.select("entity_name", "last_watermark"), [("steady", NOW), ("growing", NOW)])
     assert lake.table(TICKETS.bronze).read().count() == 3100
 
     again = ingest.pull_api(lake, endpoint(), ["steady"])

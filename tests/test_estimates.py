@@ -78,7 +78,8 @@ def test_risk_beats_the_category_rates_on_later_tickets_and_is_stored(spark, lak
     scored = estimates.cancellation_risk(spark, data_dir, lake)
     _, rates = run_sql(
         f"""SELECT category, avg((ticket_status <> 'confirmed')::INT) FROM fact_tickets
-        WHERE ticket_status IN ('confirmed', 'cancelled', 'refunded') AND purchase_timestamp < '{estimates.TRAINING_CUTOFF}'
+        WHERE ticket_status IN ('confirmed', 'cancelled', 'refunded')
+            AND purchase_timestamp < '{estimates.TRAINING_CUTOFF}'
         GROUP BY 1""",
         data_dir,
     )
@@ -126,7 +127,8 @@ def test_planted_anomalies_are_found_and_a_daily_rhythm_is_not(spark):
 
 
 def test_anomalies_are_rare(spark, data_dir):
-    assert monitoring.batch_volume_anomalies(spark, data_dir).count() <= 0.01 * read(spark, data_dir, "batch_audit").count()
+    findings = monitoring.batch_volume_anomalies(spark, data_dir)
+    assert findings.count() <= 0.01 * read(spark, data_dir, "batch_audit").count()
 
 
 def test_every_listing_gets_one_verdict(spark, data_dir):
@@ -137,12 +139,15 @@ def test_every_listing_gets_one_verdict(spark, data_dir):
 def test_corrupted_event_names_find_their_events(spark):
     """The listings are made up for the test, from real names with one typo, a suffix or both."""
     tickets, draw = read(spark, given_tables("sf0.1"), "fact_tickets"), random.Random(0)
+    events = sorted(tickets.select("event_id", F.trim("event_name"), "venue").dropna().distinct().collect())
     listings, expected = [], []
-    for number, (event_id, name, venue) in enumerate(sorted(tickets.select("event_id", F.trim("event_name"), "venue").dropna().distinct().collect())):
+    for number, (event_id, name, venue) in enumerate(events):
         typo = draw.choice([name[:2] + name[3:], f"{name[:2]}ß{name[2:]}", f"{name[:2]}ß{name[3:]}"])
-        titles = {"exact": f" {name}", "suffix": f"{name} (Late Show)", "misspelt": typo, "misspelt_with_suffix": f"{typo} | Live"}
+        titles = {"exact": f" {name}", "suffix": f"{name} (Late Show)"}
+        titles |= {"misspelt": typo, "misspelt_with_suffix": f"{typo} | Live"}
         kind = draw.choice([*titles, "unmatched"])
-        listings.append({"platform": "other", "listing_id": str(number), "title": titles.get(kind, f"Not {name}"), "place": venue})
+        title = titles.get(kind, f"Not {name}")
+        listings.append({"platform": "other", "listing_id": str(number), "title": title, "place": venue})
         expected.append((str(number), event_id if kind in titles else None, kind))
     matches = identity.match_listings(tickets, frame(spark, "platform_tickets", listings))
     assert_rows(matches.select("listing_id", "event_id", "match_kind"), expected)

@@ -41,8 +41,8 @@ def test_member_as_text(check):
 def test_text_must_be_exactly_one_json_value(check):
     objects = ["{}", ' {"a": [1]}\n']
     other_values = ["null", "5", '"a"', "[]", "[{}]"]
-    broken = ["", " ", "{} x", "{}{}", "{},{}", "{}]", "{}]}", '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":"\t"}']
-    broken += ['{"a": [1', '{"skipped": [1,,2], "a": 1}', '{"skipped": "\\x", "a": 1}', '{}],"x":[{}']
+    broken = ["", " ", "{} x", "{}{}", "{},{}", "{}]", "{}]}", '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}']
+    broken += ['{"a":"\t"}', '{"a": [1', '{"skipped": [1,,2], "a": 1}', '{"skipped": "\\x", "a": 1}', '{}],"x":[{}']
     check(json_text.is_json, dict.fromkeys(objects + other_values, True) | dict.fromkeys(broken, False))
     is_object = dict.fromkeys(objects, True) | dict.fromkeys(other_values + broken, False)
     check(lambda given: json_text.members_as_text(given, "a").isNotNull(), is_object)
@@ -68,7 +68,8 @@ def test_elements_keep_their_exact_values(spark, elements):
 
 def test_json_types(check):
     cases = {'"1"': "string", "1": "number", "1.5": "number", "1e3": "number", "false": "boolean", "null": "null"}
-    check(lambda given: json_text.json_type(json_text.parse_value(given)), cases | {"{}": "object", "[1]": "array", "x": None})
+    cases |= {"{}": "object", "[1]": "array", "x": None}
+    check(lambda given: json_text.json_type(json_text.parse_value(given)), cases)
 
 
 def test_prices_are_rounded_once_and_must_fit(check):
@@ -82,11 +83,13 @@ def test_prices_are_rounded_once_and_must_fit(check):
         "5e-3": "0.01",
         '"+007.125"': "7.13",
     }
-    unreadable = ["99999999.995", "1e8", "1e999", '"1e3"', '"1.0E3"', '" 1"', '"1\\n"', '""', '"$1"', "true", "[1]", "null"]
+    unreadable = ["99999999.995", "1e8", "1e999", "true", "[1]", "null"]
+    unreadable += ['"1e3"', '"1.0E3"', '" 1"', '"1\\n"', '""', '"$1"']
 
     def price(given):
         wrapped = F.format_string('{"p": %s}', given)
-        return numbers.price_from_json(json_text.member_as_text(wrapped, "p"), json_text.member_as_variant(wrapped, "p"))
+        member, exact = json_text.member_as_text(wrapped, "p"), json_text.member_as_variant(wrapped, "p")
+        return numbers.price_from_json(member, exact)
 
     check(price, {given: Decimal(value) for given, value in readable.items()} | dict.fromkeys(unreadable))
 
@@ -111,8 +114,8 @@ def test_wall_clock_drops_the_offset_and_instant_honours_it(check):
         "2025-03-09T02:30:00Z": at("2025-03-09 02:30"),
         "2024-02-29": at("2024-02-29"),
     }
-    invalid = ["2025-02-29", "2025-01-01T10:00", "2025-01-01T10:00:00+24:00", "2025-01-01Z", "2025-01-01\n", "today", ""]
-    check(times.utc_instant, cases | dict.fromkeys(invalid))
+    invalid = ["2025-02-29", "2025-01-01T10:00", "2025-01-01T10:00:00+24:00", "2025-01-01Z", "2025-01-01\n"]
+    check(times.utc_instant, cases | dict.fromkeys([*invalid, "today", ""]))
 
 
 def test_iso_text_has_six_decimals_or_none(check):
@@ -125,9 +128,11 @@ def test_iso_text_has_six_decimals_or_none(check):
 
 
 def test_time_arithmetic_rounds_down_also_before_1970(check):
-    check(lambda given: times.window_start(given, 300), {at("1969-12-31 23:59:59.9"): at("1969-12-31 23:55")}, "timestamp_ntz")
+    cases = {at("1969-12-31 23:59:59.9"): at("1969-12-31 23:55")}
+    check(lambda given: times.window_start(given, 300), cases, "timestamp_ntz")
+    start = times.moment(at("2025-03-09 01:00"))
     cases = {at("2025-03-09 00:59:59.5"): -1, at("2025-03-09 04:00:00.5"): 3 * 3600}
-    check(lambda given: times.whole_seconds_between(times.moment(at("2025-03-09 01:00")), given), cases, "timestamp_ntz")
+    check(lambda given: times.whole_seconds_between(start, given), cases, "timestamp_ntz")
 
 
 def test_a_zoned_moment_is_converted_to_utc(spark):

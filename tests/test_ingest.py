@@ -26,7 +26,8 @@ def landed_ids(lake):
 
 
 def test_the_bookmark_follows_the_clock_and_an_empty_extract_writes_nothing(lake, vendor_table):
-    assert_rows(ingest_table(lake, TICKETS, vendor_table, NOON), [("web", "BRONZE_COMPLETE", 2, 2, "2025-06-12T12:00:00+00:00")])
+    report = ingest_table(lake, TICKETS, vendor_table, NOON)
+    assert_rows(report, [("web", "BRONZE_COMPLETE", 2, 2, "2025-06-12T12:00:00+00:00")])
     report = ingest_table(lake, TICKETS, vendor_table, EVENING)
     assert_rows(report, [("web", "BRONZE_COMPLETE", 1, 1, "2025-06-12T18:00:00+00:00")])
 
@@ -38,7 +39,8 @@ def test_the_bookmark_follows_the_clock_and_an_empty_extract_writes_nothing(lake
 
 
 def test_no_stop_moves_the_bookmark_or_doubles_a_ticket(lake, vendor_table):
-    for table, occurrence in [("batch_audit", 1), ("raw_tickets", 1), ("batch_audit", 2), ("landed_tickets", 1), ("watermarks", 1)]:
+    stops = [("batch_audit", 1), ("raw_tickets", 1), ("batch_audit", 2), ("landed_tickets", 1), ("watermarks", 1)]
+    for table, occurrence in stops:
         with stopped_before_commit(table, occurrence):
             ingest_table(lake, TICKETS, vendor_table, NOON)
         assert not lake.table(BOOKMARKS).exists()

@@ -9,7 +9,8 @@ from tallylake.functions.times import utc_now
 from tallylake.jobs import models, setup
 from tallylake.jobs.bronze import land_files
 from tallylake.jobs.silver import UnreadableRecord, refresh_silver
-from tallylake.queries import gold
+from tallylake.operators.checks import ChecksFailed
+from tallylake.queries import gold, quality
 from tallylake.queries import silver as queries
 from tallylake.tickets import DIM_EVENTS, FACT_REVENUE, RUNNING_REVENUE, TICKETS
 from tests.support import assert_matches_sql, assert_rows, at, document, frame, record, stopped_before_commit, values
@@ -50,10 +51,11 @@ def test_a_worked_example_from_files_to_checks(spark, lake):
             (date(2025, 6, 2), "E1", "Alpha II", "VIP", 1, Decimal("120.00"), Decimal("120.00")),
         ],
     )
-    assert_rows(lake.table(DIM_EVENTS).read().select("event_key", "event_name"), [(1, "Alpha"), (2, "Alpha II"), (3, "Beta")])
+    dimension = lake.table(DIM_EVENTS).read()
+    assert_rows(dimension.select("event_key", "event_name"), [(1, "Alpha"), (2, "Alpha II"), (3, "Beta")])
     result = models.run_checks(lake)
     assert result.failed == ("dim_events.event_id unique: 1", "fact_tickets.category accepted_values: 1")
-    with pytest.raises(models.ChecksFailed):
+    with pytest.raises(ChecksFailed):
         result.require_passed()
 
 
@@ -74,7 +76,8 @@ def test_compacting_bronze_brings_nothing_back(lake, load):
     load("2025-06-02", record("T1"), record(None))
     load("2025-06-03", record("T2", price="junk"))
     refresh_silver(lake, TICKETS)
-    setup.compact(lake)
+    for table in lake.tables():
+        table.compact()
     assert values(refresh_silver(lake, TICKETS).read(), "ticket_id") == ["T1", None]
     assert values(lake.table(TICKETS.rejects).read(), "reason") == ["bad_price"]
 
@@ -109,6 +112,13 @@ def test_layers_can_be_run_one_at_a_time(lake, load):
         models.run_models(lake, ["platinum"])
 
 
+@pytest.mark.parametrize("query", [quality.contract_report, quality.tested_full_refresh])
+def test_a_caller_can_ask_to_be_stopped_by_failed_checks(spark, awkward_tables, empty_tables, query):
+    assert set(values(query(spark, empty_tables, must_pass=True), "failures")) == {0}
+    with pytest.raises(ChecksFailed, match="fact_tickets.currency accepted_values"):
+        query(spark, awkward_tables, must_pass=True)
+
+
 def test_adjusted_revenue_equals_a_full_rebuild(spark, lake, awkward_tables):
     assert not gold.late_arrival_restatement(spark, awkward_tables, lake).where("tickets_after = 0").isEmpty()
     assert_matches_sql(lake.table(RUNNING_REVENUE).read().drop("priced_tickets"), gold.MODEL_RUN_SQL, awkward_tables)

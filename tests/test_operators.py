@@ -73,7 +73,8 @@ def test_numbering_has_no_gaps_and_splits_identical_rows(skewed):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_numbering_restarts_in_each_group(spark):
-    rows = spark.range(0, 300, 1, 6).selectExpr("CASE WHEN id % 10 < 8 THEN 'hot' WHEN id % 10 = 8 THEN 'b' END AS g", "id")
+    group = "CASE WHEN id % 10 < 8 THEN 'hot' WHEN id % 10 = 8 THEN 'b' END AS g"
+    rows = spark.range(0, 300, 1, 6).selectExpr(group, "id")
     seen, expected = Counter(), []
     for group, number in sorted(rows.collect(), key=lambda row: -row.id):
         seen[group] += 1
@@ -84,11 +85,9 @@ def test_numbering_restarts_in_each_group(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_running_aggregates_carry_across_slices(spark):
     draw = random.Random(0)
-    rows = [
-        (draw.choice(["hot", "hot", None, f"k{draw.randrange(30)}"]), at("2025-01-01") + timedelta(seconds=second), value)
-        for second in draw.sample(range(900), 150)
-        for value in [draw.choice([None, *range(9)])]
-    ]
+    times = [at("2025-01-01") + timedelta(seconds=second) for second in draw.sample(range(900), 150)]
+    keys = ["hot"] * 60 + [None] * 30 + [f"k{number}" for number in range(30)]
+    rows = [(draw.choice(keys), time, draw.choice([None, *range(9)])) for time in times]
 
     def brute_force(key, time, value):
         before = [v for k, t, v in rows if k == key and t < time and v is not None]
@@ -107,8 +106,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(n, n + 1) for n in range(400)]
     star = [(1000, n) for n in range(1001, 1300)]
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2000, 2001)]
-    members = defaultdict(set)
-    for node, component in connected_components(frame(spark, "node int, neighbour int", [*chain, *star, *ring, (-1, -1)])).collect():
+    links, members = frame(spark, "node int, neighbour int", [*chain, *star, *ring, (-1, -1)]), defaultdict(set)
+    for node, component in connected_components(links).collect():
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(range(401)), set(range(1000, 1300)), {2000, 2001, 2002}]
 
@@ -116,7 +115,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 def test_a_full_bloom_filter_misses_no_key_and_rarely_errs(spark):
     keys = spark.range(40_000).selectExpr("id", "concat('T', id) AS key")
     blocks = 20_000 // bloom.KEYS_PER_BLOCK
-    probed = bloom.probe_filters(keys, "key", bloom.build_filter(keys.where("id < 20000"), "key", blocks), [blocks], "maybe")
+    full = bloom.build_filter(keys.where("id < 20000"), "key", blocks)
+    probed = bloom.probe_filters(keys, "key", full, [blocks], "maybe")
     hits = dict(probed.groupBy(F.col("id") < 20_000).agg(F.count_if("maybe")).collect())
     assert hits[True] == 20_000 and hits[False] < 100
 
@@ -139,9 +139,8 @@ def test_titles_match_despite_one_typo_and_a_suffix(spark):
     }
     unmatched = ["lntrn night", "lantern nightfall", "sessions vol. 2", "sessions vol. 12", "gale"]
     titles = [("hall", title) for title in [*expected, *unmatched]] + [("barn", "lantern night")]
-    matches = match_titles(
-        frame(spark, "scope string, title string", titles), frame(spark, "scope string, name string", [("hall", n) for n in names])
-    )
+    known = frame(spark, "scope string, name string", [("hall", name) for name in names])
+    matches = match_titles(frame(spark, "scope string, title string", titles), known)
     assert_rows(matches, [("hall", title, *match) for title, match in expected.items()])
 
 
@@ -149,4 +148,4 @@ def test_any_suite_of_checks_can_be_declared(spark):
     orders = frame(spark, "id int, size string", [(1, "S"), (1, "s"), (1, None), (None, "XL"), (None, "S")])
     suite = {"orders": [checks.Unique("id"), checks.NotNull("size"), checks.AcceptedValues("size", ("S", "s", "XL"))]}
     expected = [("id", "unique", 1, False), ("size", "not_null", 1, False), ("size", "accepted_values", 0, True)]
-    assert_rows(checks.check_report({"orders": orders}, suite).drop("table_name"), expected)
+    assert_rows(checks.run_suite({"orders": orders}, suite).report.drop("table_name"), expected)

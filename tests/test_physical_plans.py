@@ -32,13 +32,17 @@ def test_silver_parses_once_and_reduces_before_its_only_shuffle(table, build):
 
 def test_revenue_reads_six_columns_and_shuffles_only_partial_sums(table):
     plan = final_plan(gold.daily_revenue(table("fact_tickets")))
-    assert columns_read(plan) == [{"event_id", "event_name", "category", "price", "ticket_status", "purchase_timestamp"}]
+    needed = {"event_id", "event_name", "category", "price", "ticket_status", "purchase_timestamp"}
+    assert columns_read(plan) == [needed]
     assert plan.count("Exchange") == 1 and "partial_sum" in plan.split("Exchange")[1]
     assert "PushedFilters: [IsNotNull(ticket_status), Not(In(ticket_status" in plan
 
 
-def test_an_extract_shuffles_nothing(spark):
-    assert "Exchange hashpartitioning" not in final_plan(extracts.extract_window(spark, given_tables("sf0.001")))
+def test_an_extract_pushes_both_bounds_to_the_source_and_shuffles_nothing(spark):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(extracts.extract_window(spark, given_tables("sf0.001")))
+    assert "GreaterThan(purchase_timestamp" in plan and "LessThanOrEqual(purchase_timestamp" in plan
+    assert "Exchange hashpartitioning" not in plan
 
 
 @pytest.mark.parametrize("query", [reconciliation.batch_count_mismatches, reconciliation.bronze_backlog])

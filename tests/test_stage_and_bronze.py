@@ -139,9 +139,9 @@ def test_screening_never_misses_a_seen_id(spark, awkward_tables, empty_tables):
 def test_the_key_summary_grows_with_bronze(spark, lake):
     ids = spark.range(30_000).selectExpr("id", "cast(id AS string) AS ticket_id")
     assert seen_keys.screen(lake, TICKETS, ids).where("maybe_seen").isEmpty()
+    as_bronze = ["'b' AS batch_id", "to_json(struct(ticket_id)) AS ticket_data", "'f' AS source_file"]
     for loaded in ("id < 100", "id BETWEEN 100 AND 199", "id BETWEEN 200 AND 19999"):
-        rows = ids.where(loaded).selectExpr("'b' AS batch_id", "to_json(struct(ticket_id)) AS ticket_data", "'f' AS source_file")
-        lake.table(TICKETS.bronze).append(rows)
+        lake.table(TICKETS.bronze).append(ids.where(loaded).selectExpr(*as_bronze))
         summary = seen_keys.extend_summary(lake, TICKETS)
     flagged = values(seen_keys.screen(lake, TICKETS, ids).where("maybe_seen"), "id")
     assert flagged[:20_000] == list(range(20_000)) and len(flagged) < 20_050

@@ -108,6 +108,16 @@ def test_compaction_keeps_rows_and_notes(lake, sales):
     assert_rows(table.read(), ROWS)
 
 
+def test_replaced_periods_and_stopped_writes_are_listed_as_unused(table, sales):
+    monday = next(name for name in table.head().folders if name.endswith(str(MONDAY)))
+    table.upsert(sales(("a", MONDAY, 9)), "id")
+    assert table.unused_folders(keep_versions=2) == []
+    assert table.unused_folders(keep_versions=0) == [f"{table.folder.path}/{monday}"]
+    with stopped_before_commit("sales"):
+        table.append(sales(*ROWS))
+    assert len(table.unused_folders(keep_versions=2)) == 1
+
+
 def test_defaults_fill_missing_columns_but_not_stored_nulls(spark, lake):
     audit, start = lake.table(AUDIT), utc_now()
     audit.append(frame(spark, "batch_id string", [("new",)]))

@@ -39,8 +39,9 @@ def stopped_after_micro_batch():
 
         return start(lake, name, stream, apply_and_stop, every)
 
-    with patch.object(runner, "start", start_and_stop), pytest.raises(StreamingQueryException, match="stopped for the test"):
-        yield
+    with patch.object(runner, "start", start_and_stop):
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            yield
 
 
 @pytest.fixture
@@ -64,7 +65,12 @@ def feed(awkward_tables, tmp_path):
         (bronze.stream_new_files, bronze.STREAM_NEW_FILES_SQL, "stage_changes", ["file_uploads", "arrived_files"]),
         (silver.stream_silver_upsert, silver.STREAM_SILVER_UPSERT_SQL, "raw_tickets", ["live_tickets"] * 2),
         (gold.stream_revenue, gold.STREAM_REVENUE_SQL, "raw_tickets", ["live_tickets", "running_revenue"]),
-        (control.stream_batch_timeouts, control.STREAM_BATCH_TIMEOUTS_SQL, "control_calls", ["batch_calls", "batch_outcomes"]),
+        (
+            control.stream_batch_timeouts,
+            control.STREAM_BATCH_TIMEOUTS_SQL,
+            "control_calls",
+            ["batch_calls", "batch_outcomes"],
+        ),
         (monitoring.stream_load_monitor, monitoring.STREAM_LOAD_MONITOR_SQL, "raw_tickets", ["load_windows"] * 2),
     ],
     ids=["files", "silver", "revenue", "timeouts", "monitor"],
