@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tallylake.operators.skew import HOT_ROWS_SETTING
 from tallylake.runtime.session import build_session
 from tallylake.storage.lake import Lake
 from tests import awkward
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,13 +38,7 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: nothing is broadcast, nothing coalesced, and keys are hot early."""
-    changed = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        HOT_ROWS_SETTING: "3",
-    }
-    with settings(spark, changed):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

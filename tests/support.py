@@ -20,9 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallylake.operators.skew import HOT_ROWS_SETTING
 from tallylake.runtime.files import Folder
 from tallylake.sources.datasets import SCHEMAS
 
+# Small data takes the paths of large data: nothing is broadcast or coalesced, and a few rows make a key hot.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_ROWS_SETTING: "3",
+}
+
 DUCKDB_TYPES = {"varchar": "string", "varchar[]": "array<string>", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

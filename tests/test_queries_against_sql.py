@@ -3,12 +3,13 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallylake import queries
 from tallylake.queries import gold
-from tests.support import assert_matches_sql, given_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, given_tables
 
 
 def stated_queries():
@@ -25,21 +26,29 @@ def dimension_keys(spark, data_dir):
     return gold.dim_events(spark, data_dir).drop("created_at")
 
 
-each_query = pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-
-
-@each_query
-def test_on_given_tables(spark, query, statement):
-    data_dir = given_tables("sf0.001")
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
-
-
-@each_query
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables(spark, awkward_tables, query, statement):
-    assert_matches_sql(query(spark, awkward_tables), statement, awkward_tables)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_tables, query, statement):
-    assert_matches_sql(query(spark, empty_tables), statement, empty_tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_tables, empty_tables):
+    """Start all selected comparisons side by side, since on small tables each one mostly waits for Spark to plan."""
+    as_if_large = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(name, value)
+    places = {
+        "given": (spark, given_tables("sf0.01")),
+        "awkward": (as_if_large, awkward_tables),
+        "empty": (spark, empty_tables),
+    }
+
+    def compare(tables, query, statement):
+        session, data_dir = places[tables]
+        assert_matches_sql(query(session, data_dir), statement, data_dir)
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    selected = (item for item in request.session.items if item.module is request.module)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["given", "awkward", "empty"])
+@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
+def test_query_matches_its_sql(request, comparisons, query, statement, tables):
+    comparisons[request.node.name].result()
