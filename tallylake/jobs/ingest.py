@@ -23,7 +23,7 @@ from tallylake.runtime.scratch import materialize
 from tallylake.sources import api
 from tallylake.sources.declaration import Source
 from tallylake.sources.page_requests import Endpoint
-from tallylake.sources.stage import Stage
+from tallylake.sources.stage import Stage, in_any_order
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import TableSpec
 
@@ -96,7 +96,7 @@ def advance_past(lake: Lake, audited: DataFrame) -> None:
         return
     stops = audited.where(~complete).groupBy("entity_name").agg(F.min("arrival").alias("stop"))
     passed = lookup(audited.where(complete), stops, "entity_name").where("stop IS NULL OR arrival < stop")
-    advances = latest_per_key(passed, ["entity_name"], ["arrival"])
+    advances = latest_per_key(passed.dropna(subset=["new_watermark"]), ["entity_name"], ["arrival"])
     advance_bookmarks(lake, advances.withColumn("called_at", moment(utc_now())))
 
 
@@ -124,8 +124,9 @@ def ingest_table(
             F.col("entity_name").alias("arrival"),
         )
     )
-    records = extracts.extract_window(rows, marks, source, clock).withColumn("batch_id", batch_id)
-    Delivery.stage(lake, source, entities.dropna(subset=["batch_id"]), as_records(records, source)).land()
+    batches = entities.dropna(subset=["batch_id"])
+    extract = extracts.extract_window(rows, marks, source, clock).select("entity_name", source.record_text())
+    Delivery.stage(lake, source, batches, in_any_order(lookup(extract, batches, "entity_name", "inner"))).land()
     audited = with_audit_status(lake, entities)
     if advance:
         advance_past(lake, audited)
@@ -140,12 +141,6 @@ def ingest_table(
     )
 
 
-def as_records(rows: DataFrame, source: Source) -> DataFrame:
-    """Rows of a source's table, each with a ``batch_id``, in the form that ``Stage.upload`` takes."""
-    records = rows.select("batch_id", F.spark_partition_id().alias("section"), source.record_text().alias("record"))
-    return records.withColumn("position", F.xxhash64("record"))
-
-
 def pull_api(
     lake: Lake, endpoint: Endpoint, entities: list[str], connections: int = api.DEFAULT_CONNECTIONS
 ) -> DataFrame:

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.jobs.ingest import as_records, stage_of
+from tallylake.jobs.ingest import stage_of
 from tallylake.plans import documents, extracts, silver
 from tallylake.queries import sql_parts as sql
 from tallylake.queries.workspace import open_lake
 from tallylake.sources.datasets import read
+from tallylake.sources.stage import in_any_order
 from tallylake.storage.lake import Lake
 from tallylake.tickets import TICKETS
 
@@ -62,10 +63,14 @@ FROM (
 """
 
 
-def ordered_pages(spark: SparkSession, data_dir: str, per_page: int = extracts.PAGE_SIZE) -> DataFrame:
-    """Cut each entity's tickets into stable pages in purchase order, for a paged export."""
+def ordered_pages(
+    spark: SparkSession, data_dir: str, per_page: int = extracts.PAGE_SIZE, page_no: int | None = None
+) -> DataFrame:
+    """Cut each entity's tickets into stable pages in purchase order, for a paged export: all pages, or one."""
     tickets = read(spark, data_dir, "source_tickets").select("entity_name", "ticket_id", "purchase_timestamp")
     paged = extracts.paginate(tickets, TICKETS, per_page)
+    if page_no is not None:
+        paged = paged.where(F.col("page_no") == page_no)
     return paged.select("entity_name", "page_no", "position_no", "ticket_id", "purchase_timestamp")
 
 
@@ -87,7 +92,8 @@ def backfill_to_stage(
     """Stage the last seven days of all entities as one batch, and return the tickets as read back from its files."""
     stage = stage_of(open_lake(spark, data_dir, lake), TICKETS)
     week = extracts.backfill_window(read(spark, data_dir, "source_tickets"), TICKETS, clock)
-    upload = stage.upload(as_records(week.withColumn("batch_id", F.lit(batch_id)), TICKETS))
+    batch = {"batch_id": F.lit(batch_id), "record_count": F.lit(week.count())}
+    upload = stage.upload(in_any_order(week.select(TICKETS.record_text()).withColumns(batch)))
     records = documents.flatten(stage.uploaded_files(upload), TICKETS.record_column)
     members = (F.col(field.column).alias(field.member) for field in TICKETS.fields)
     return silver.type_records(records, TICKETS).select("batch_id", *members)

@@ -12,7 +12,8 @@ from tallylake.runtime.files import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Without dictionaries a copy is written in about 60% of the time, and its size is closer to its size in memory.
-_QUICK_PARQUET = {"parquet.enable.dictionary": "false"}
+# Small row groups bound what a reader holds at once when rows are whole documents.
+_QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.size": str(32 << 20)}
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 

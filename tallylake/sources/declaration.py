@@ -115,9 +115,9 @@ class Source:
         return F.col(self.entity_column) if self.entity_column else F.explode(F.array(F.lit(self.entity)))
 
     def record_text(self) -> Column:
-        """A row of the source's table as a JSON record."""
+        """A row of the source's table as the JSON text ``record``."""
         members = (field.kind.encode(F.col(field.member)).alias(field.member) for field in self.fields)
-        return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+        return F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).alias("record")
 
     def record_key(self) -> Column:
         """The key of a Bronze row as text; null if its record has none."""

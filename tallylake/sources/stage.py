@@ -13,6 +13,7 @@ from tallylake.runtime.files import Folder, escape_glob
 
 DOCUMENT_BYTES = 8 << 20
 
+_RECORDS_PER_SECTION = 20_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -64,6 +65,17 @@ class Stage:
         return files.withColumn("arrival", F.struct(upload, "batch_id"))
 
 
+def in_any_order(records: DataFrame) -> DataFrame:
+    """Give a place to records whose order does not matter. Each carries the ``record_count`` of its batch.
+
+    The number of sections follows that count, so a small batch becomes one file and a large one many.
+    """
+    # The input partition separates identical records, and stays the same when a task is retried.
+    position = F.xxhash64("record", F.spark_partition_id())
+    sections = F.ceil(F.col("record_count") / _RECORDS_PER_SECTION)
+    return records.withColumn("position", position).withColumn("section", F.pmod("position", sections))
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files that another tool has put under ``folder``, one row each.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallylake.operators import merge
+from tallylake.operators.skew import lookup
 from tallylake.runtime.files import Folder, escape_glob
 from tallylake.runtime.sizing import estimated_bytes
 
@@ -30,7 +31,7 @@ Notes = Mapping[str, Any]
 
 CURRENT_UTC_TIME = "convert_timezone('UTC', localtimestamp())"
 
-_FOLDER_OF_FILE = r"/(data/[0-9a-f]{32}(?:/period=[^/]+)?)/[^/]+$"
+_FOLDER_OF_FILE = "'data/' || replace(substring_index(_metadata.file_path, '/data/', -1), '/' || _metadata.file_name)"
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ class Table:
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
         """Replace the folders that hold any of ``keys`` by ``change`` of their rows.
 
-        ``keys`` has some of the table's columns; null equals null. Other folders stay as they are.
+        ``keys`` has distinct rows of some of the table's columns; null equals null. Other folders stay as they are.
         """
         head = self.head()
         self._swap(head, self._folders_holding(keys, head.folders), change, notes)
@@ -180,11 +181,10 @@ class Table:
     def _folders_holding(self, keys: DataFrame, folders: Sequence[str]) -> set[str]:
         if not folders:
             return set()
-        folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1).alias("_folder")
-        located = self._scan(folders).select(*keys.columns, folder).distinct().alias("stored")
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in keys.columns]
-        matches = located.join(keys.alias("wanted"), same_key, "left_semi")
-        found = {row[0] for row in matches.select("_folder").distinct().collect()}
+        key = F.struct(*keys.columns).alias("key")
+        located = self._scan(folders).select(key, F.expr(_FOLDER_OF_FILE).alias("folder"))
+        matches = lookup(located, keys.select(key), "key", "left_semi")
+        found = {row.folder for row in matches.select("folder").distinct().collect()}
         in_attached = bool(found.difference(folders))
         return {name for name in folders if (name in found if _is_own(name) else in_attached)}
 

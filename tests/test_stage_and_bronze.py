@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallylake.functions.times import utc_now
 from tallylake.jobs import bronze, seen_keys
@@ -11,7 +12,7 @@ from tallylake.jobs.control import AUDIT
 from tallylake.plans import documents
 from tallylake.queries import bronze as queries
 from tallylake.queries import control
-from tallylake.sources.stage import Stage, read_folder
+from tallylake.sources.stage import Stage, in_any_order, read_folder
 from tallylake.tickets import TICKETS
 from tests.support import assert_rows, at, document, frame, given_tables, record, run_sql, values
 
@@ -41,6 +42,15 @@ def test_a_large_batch_becomes_bounded_documents_in_order(spark, tmp_path, recor
     assert all(file.batch_id == "007" and start <= file.last_modified <= utc_now() for file in files)
 
 
+def test_the_number_of_files_follows_the_batch_size_and_not_the_input_partitions(spark, tmp_path):
+    rows = spark.range(0, 50_050, 1, 30).selectExpr("if(id % 1001 = 0, 'small', 'copies') AS batch_id")
+    sized = rows.selectExpr("batch_id", "'{}' AS record", "if(batch_id = 'small', 50, 50000) AS record_count")
+    stage = Stage(spark, str(tmp_path))
+    files = documents.validate_files(stage.uploaded_files(stage.upload(in_any_order(sized))))
+    per_batch = files.groupBy("batch_id").agg(F.count("*"), F.sum("record_count"))
+    assert_rows(per_batch, [("small", 1, 50), ("copies", 3, 50_000)])
+
+
 def test_a_second_upload_replaces_only_its_own_batch(spark, tmp_path, records):
     stage = Stage(spark, str(tmp_path), document_bytes=300)
     assert staged_ids(stage.files()) == []
