@@ -15,7 +15,9 @@ def pseudonym(text: Column, digits: int = 16) -> Column:
 def business_key(prefix: Column, time: Column, number: Column) -> Column:
     """``<prefix>-<yyyyMMdd>-<number>`` with at least six digits; null for a null piece or a negative number."""
     day = F.translate(time.cast("date").cast("string"), "-", "")
-    return F.when(number >= 0, F.concat(prefix, F.lit("-"), day, F.format_string("-%06d", number)))
+    digits = number.cast("string")
+    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(6)), "0")
+    return F.when(number >= 0, F.concat(prefix, F.lit("-"), day, F.lit("-"), padded))
 
 
 def label_key(text: Column) -> Column:

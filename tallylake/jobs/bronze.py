@@ -15,8 +15,8 @@ from tallylake.functions.text import batch_id_of
 from tallylake.functions.times import moment, utc_now
 from tallylake.jobs.control import update_batches
 from tallylake.plans import control, documents
+from tallylake.plans.silver import with_record_key
 from tallylake.runtime.scratch import materialize, materialized
-from tallylake.runtime.sizing import spread
 from tallylake.runtime.threads import together
 from tallylake.sources.declaration import Source
 from tallylake.storage.lake import Lake
@@ -60,8 +60,7 @@ def land_files(lake: Lake, source: Source, files: DataFrame) -> DataFrame:
 def index_keys(lake: Lake, source: Source) -> Table:
     """Bring the table of landed keys up to date with Bronze. Each Bronze row is parsed for it only once."""
     index = lake.table(source.landed_keys)
-    key = source.record_key().alias("record_key")
-    index.follow(lake.table(source.bronze), lambda rows: spread(rows).select(key, "source_file"))
+    index.follow(lake.table(source.bronze), lambda rows: with_record_key(rows, source))
     return index
 
 

@@ -4,10 +4,9 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.binding import with_pinned
 from tallylake.functions.times import moment
 from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.skew import lookup
@@ -29,14 +28,12 @@ def newer_than(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame
     return rows if mark is None else rows.where(F.col(column) > moment(mark))
 
 
-def narrow_to(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Drop early the rows whose ``key`` is not in the one column of ``wanted``, if that takes no shuffle.
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop early the rows that match none of ``keys``, if that takes no shuffle.
 
-    It only saves work ahead of a real join: where ``wanted`` is too large to broadcast, all rows are returned.
+    It only saves work ahead of a real join: where ``keys`` are too many to broadcast, all rows are returned.
     """
-    if not fits_broadcast(wanted):
-        return rows
-    return with_pinned(rows, _key=key).join(F.broadcast(wanted.toDF("_key")), "_key", "left_semi").drop("_key")
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
 def absent_from(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:

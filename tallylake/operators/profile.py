@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.runtime.sizing import spread
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, the count of the commonest value and the longest string.
@@ -12,7 +14,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     names = rows.columns
     is_string = F.lit([data_type == "string" for _, data_type in rows.dtypes])[F.col("position")]
     texts = F.array(*(rows[name].cast("string") for name in names))
-    cells = rows.select(F.posexplode(texts).alias("position", "value"))
+    cells = spread(rows, names[0]).select(F.posexplode(texts).alias("position", "value"))
     # One weightless row per column keeps every column in the profile of an empty table.
     columns = rows.sparkSession.range(0, len(names), 1, 1).select(F.col("id").cast("int").alias("position"))
     counts = cells.groupBy("position", "value").count().unionByName(columns, allowMissingColumns=True)

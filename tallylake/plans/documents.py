@@ -37,7 +37,8 @@ def announcements(changes: DataFrame) -> DataFrame:
 def open_documents(files: DataFrame) -> DataFrame:
     """Add each file's ``batch_id``, its ``verdict`` and, if that is ``ok``, the ``elements`` of its data array."""
     text = F.col("file_text")
-    opened = with_pinned(spread(files), elements=parse_object(text, {"data": "array<string>"})["data"])
+    elements = parse_object(text, {"data": "array<string>"})["data"]
+    opened = with_pinned(spread(files, "relative_path"), elements=elements)
     verdict = (
         F.when(F.col("elements").isNotNull(), GOOD)
         .when(text == "", "zero_bytes")

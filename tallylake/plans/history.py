@@ -48,9 +48,9 @@ def revenue_at_closes(bronze: DataFrame, closes: Sequence[date]) -> DataFrame:
     A ticket keeps one version per close, the latest one loaded since the close before. That
     version stands until the next close that brings another.
     """
-    all_closes = F.lit(sorted({close.isoformat() for close in closes})).cast("array<date>")
-    first_close = F.get(F.filter(all_closes, lambda close: day_of(F.col("loaded_at")) < close), 0)
-    known = bronze.withColumn("first_close", first_close).where(F.col("first_close").isNotNull())
+    in_order, load_day = sorted(set(closes)), day_of(F.col("loaded_at"))
+    first_close = F.coalesce(*(F.when(load_day < close, close) for close in in_order))
+    known = bronze.where(load_day < in_order[-1]).withColumn("first_close", first_close)
     versions = valid_versions(known, TICKETS.narrowed("ticket_status"))
     standing = latest_per_key(versions, ["ticket_id", "first_close"], TICKETS.version_order).withColumn(
         "replaced_at", F.lead("first_close").over(Window.partitionBy("ticket_id").orderBy("first_close"))
@@ -61,7 +61,7 @@ def revenue_at_closes(bronze: DataFrame, closes: Sequence[date]) -> DataFrame:
         .agg(F.count("*").alias("tickets"), F.sum("price").alias("revenue"))
     )
     return (
-        spans.withColumn("as_of", F.explode(all_closes))
+        spans.withColumn("as_of", F.explode(F.lit(in_order)))
         .where("as_of >= first_close AND (replaced_at IS NULL OR as_of < replaced_at)")
         .groupBy("as_of", "revenue_date")
         .agg(F.sum("tickets").alias("total_tickets"), total("revenue").alias("total_revenue"))

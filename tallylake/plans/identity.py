@@ -69,9 +69,13 @@ def match_listings(tickets: DataFrame, deliveries: DataFrame) -> DataFrame:
 def _labels(rows: DataFrame) -> DataFrame:
     """Each listing's normalised ``title`` and ``place``, with its ``tickets`` and one spelling ``as_written``."""
     spellings = rows.where(F.col("listing_id").isNotNull()).groupBy("platform", "listing_id", "title", "place").count()
-    keys = (label_key(F.col(name)).alias(name) for name in ("title", "place"))
-    return spellings.groupBy("platform", "listing_id", *keys).agg(
-        F.sum("count").alias("tickets"), F.min(F.struct("title", "place")).alias("as_written")
+    labelled = with_pinned(
+        spellings.select("platform", "listing_id", "count", F.struct("title", "place").alias("as_written")),
+        title=label_key(F.col("as_written.title")),
+        place=label_key(F.col("as_written.place")),
+    )
+    return labelled.groupBy("platform", "listing_id", "title", "place").agg(
+        F.sum("count").alias("tickets"), F.min("as_written").alias("as_written")
     )
 
 

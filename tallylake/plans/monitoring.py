@@ -70,7 +70,8 @@ def freshness(bronze: DataFrame, audit: DataFrame, now: datetime) -> DataFrame:
 def member_inventory(bronze: DataFrame, source: Source) -> DataFrame:
     """Every top-level member and JSON type in Bronze: how often and since when it occurs, and if it is declared."""
     members = F.try_variant_get(parse_value(F.col(source.record_column)), "$", "map<string, variant>")
-    found = spread(bronze).select("batch_id", "loaded_at", F.explode(members).alias("member_name", "value"))
+    member = F.explode(members).alias("member_name", "value")
+    found = spread(bronze, source.record_column).select("batch_id", "loaded_at", member)
     inventory = found.groupBy("member_name", json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("batch_id").alias("batches"),
@@ -86,7 +87,7 @@ def purchase_instants(bronze: DataFrame) -> DataFrame:
     members = parse_object(F.col(TICKETS.record_column), {"ticket_id": "string", "purchase_timestamp": "variant"})
     given = F.col("members.purchase_timestamp")
     texts = (
-        with_pinned(spread(bronze), members=members)
+        with_pinned(spread(bronze, TICKETS.record_column), members=members)
         .where(json_type(given) == "string")
         .select("batch_id", "members.ticket_id", given.cast("string").alias("given_text"))
     )

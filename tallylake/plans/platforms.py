@@ -13,6 +13,7 @@ from tallylake.functions.times import day_first_time, epoch_millis_time
 from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.skew import lookup
 from tallylake.plans.gold import earns_revenue
+from tallylake.runtime.sizing import spread
 from tallylake.tickets import TICKETS
 
 PRIMARY = "primary"
@@ -36,7 +37,8 @@ PLATFORM_CURRENCY = "USD"
 
 def normalize(deliveries: DataFrame) -> DataFrame:
     """Add Silver's ticket columns to each delivery and drop its clear email. What cannot be read is null."""
-    timed = with_pinned(deliveries, purchase_timestamp=_by_platform(lambda p: p.read_time(F.col("sold_at"))))
+    sold_at = _by_platform(lambda platform: platform.read_time(F.col("sold_at")))
+    timed = with_pinned(spread(deliveries, "delivery_no"), purchase_timestamp=sold_at)
     prefix = _by_platform(lambda platform: F.lit(platform.key_prefix))
     return timed.withColumns(
         {
@@ -82,7 +84,8 @@ def events_across_platforms(combined: DataFrame) -> DataFrame:
     )
     keys = {"name_key": label_key(F.col("event_name")), "venue_key": label_key(F.col("venue"))}
     return (
-        spellings.withColumns(keys)
+        with_pinned(spellings, **keys)
+        .dropna(subset=list(keys))
         .groupBy(*keys)
         .agg(
             # At most one entry for each of PLATFORMS and one for the primary source.
@@ -91,7 +94,6 @@ def events_across_platforms(combined: DataFrame) -> DataFrame:
             F.sum("tickets").alias("total_tickets"),
             total_or_zero("revenue").alias("total_revenue"),
         )
-        .dropna(subset=list(keys))
     )
 
 

@@ -14,7 +14,6 @@ from tallylake.operators.skew import lookup
 from tallylake.plans import control, documents, extracts, silver
 from tallylake.plans.gold import earns_revenue
 from tallylake.runtime.scratch import materialize
-from tallylake.runtime.sizing import spread
 from tallylake.tickets import TICKETS
 
 
@@ -110,7 +109,7 @@ def discarded_updates(files: DataFrame, bronze: DataFrame) -> DataFrame:
 
     records = silver.valid_versions(documents.flatten(files, source.record_column), source)
     staged = materialize(records.select("source_file", "record_no", *compared("new")))
-    resent = narrow_to(spread(bronze), source.record_key(), staged.select("ticket_id"))
+    resent = narrow_to(silver.with_record_key(bronze, source), staged.select(F.col("ticket_id").alias("record_key")))
     kept = silver.latest_versions(resent, source).select(*compared("kept"))
     return (
         lookup(staged, kept, "ticket_id", "inner")
@@ -122,7 +121,7 @@ def discarded_updates(files: DataFrame, bronze: DataFrame) -> DataFrame:
 def unextracted(source_rows: DataFrame, bookmarks: DataFrame, bronze: DataFrame) -> DataFrame:
     """The source's tickets that lie behind their entity's bookmark and are not in Bronze."""
     behind = extracts.behind_bookmark(source_rows, bookmarks, TICKETS).where(F.col("ticket_id").isNotNull())
-    landed = spread(bronze).select(TICKETS.record_key().alias("ticket_id")).distinct()
+    landed = silver.with_record_key(bronze, TICKETS).select(F.col("record_key").alias("ticket_id")).distinct()
     missing = lookup(behind, landed, "ticket_id", "left_anti")
     return missing.select("entity_name", "ticket_id", "event_id", "price", "purchase_timestamp", "since_utc")
 

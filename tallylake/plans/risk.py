@@ -55,7 +55,7 @@ def fit(settled: DataFrame, history: LossHistory) -> LogisticRegressionModel | N
     """Fit the regression on the tickets that ``history`` was counted from. None if there are none."""
     label = F.col("was_lost").cast("int")
     # A ticket's own outcome is taken out of its history, or the history would give the answer away.
-    features = _with_features(spread(settled), history, own_tickets=F.lit(1), own_lost=label)
+    features = _with_features(spread(settled, "purchase_timestamp"), history, own_tickets=F.lit(1), own_lost=label)
     examples = checkpoint(features.select("features", label.alias("label")))
     if examples.isEmpty():
         return None

@@ -13,6 +13,7 @@ from tallylake.functions.times import week_of
 from tallylake.operators.dedupe import top_per_key
 from tallylake.operators.skew import lookup
 from tallylake.plans.gold import current_events, sold_tickets
+from tallylake.runtime.scratch import checkpoint
 from tallylake.tickets import LOST_STATUSES, STATUSES
 
 
@@ -87,7 +88,7 @@ def sales_curves(tickets: DataFrame) -> DataFrame:
 
 def best_sellers(tickets: DataFrame, count: int = 10) -> DataFrame:
     """Each day's ``count`` events with the most revenue, and their share of the whole day."""
-    days = event_days(tickets)
+    days = checkpoint(event_days(tickets))
     best = top_per_key(days, ["revenue_date"], [F.desc("total_revenue"), "event_id"], count, "rank_no")
     day_totals = days.groupBy("revenue_date").agg(F.sum("total_revenue").cast("double").alias("day_revenue"))
     share = F.try_divide(F.col("total_revenue").cast("double"), "day_revenue").alias("revenue_share")
@@ -115,13 +116,14 @@ def revenue_drops(tickets: DataFrame, drop: Decimal = Decimal("0.4")) -> DataFra
     Every day with revenue looks a week ahead, which also finds days without any sale.
     """
     week_after = Window.partitionBy("event_id").orderBy(F.unix_date("revenue_date")).rangeBetween(7, 7)
-    pairs = event_days(tickets).select(
+    days = checkpoint(event_days(tickets))
+    pairs = days.select(
         "event_id",
         F.date_add("revenue_date", 7).alias("revenue_date"),
         F.zeroifnull(F.max("total_revenue").over(week_after)).cast(TOTAL).alias("total_revenue"),
         F.col("total_revenue").alias("previous_revenue"),
     )
-    last_day = sold_tickets(tickets).where("event_id IS NOT NULL").agg(F.max("revenue_date")).scalar()
+    last_day = days.agg(F.max("revenue_date")).scalar()
     now, before = F.col("total_revenue"), F.col("previous_revenue")
     drops = pairs.where((before > 0) & (now <= before * F.lit(1 - drop)) & (F.col("revenue_date") <= last_day))
     return drops.withColumn("lost_revenue", (before - now).cast(TOTAL))

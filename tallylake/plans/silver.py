@@ -10,13 +10,19 @@ from tallylake.runtime.sizing import spread
 from tallylake.sources.declaration import Source
 
 
+def with_record_key(bronze: DataFrame, source: Source) -> DataFrame:
+    """Add each row's ``record_key`` as text, whether or not the rest of its record is readable."""
+    return with_pinned(spread(bronze, source.record_column), record_key=source.record_key())
+
+
 def type_records(bronze: DataFrame, source: Source) -> DataFrame:
     """Add the source's typed columns to every row, and the ``reason`` why it cannot enter Silver, if any.
 
     A missing or null member is a null value, not a reason; so is a key that is present but null.
     """
     record, members = F.col(source.record_column), F.col("_members")
-    parsed = with_pinned(spread(bronze), _members=members_as_text(record, *(field.member for field in source.fields)))
+    declared = members_as_text(record, *(field.member for field in source.fields))
+    parsed = with_pinned(spread(bronze, source.record_column), _members=declared)
 
     fallible = [field for field in source.fields if field.kind.decode]
     values = {f.column: f.kind.decode(members[f.member], member_as_variant(record, f.member)) for f in fallible}

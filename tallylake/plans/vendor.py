@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.numbers import band, finite_double
 from tallylake.functions.times import month_first_time, utc_instant
 from tallylake.operators.dedupe import first_per_key
+from tallylake.runtime.sizing import spread
 
 
 def lenient_casts() -> dict[str, Column]:
@@ -32,7 +33,7 @@ def cast_outcomes(export: DataFrame) -> DataFrame:
         return F.struct(F.lit(name), outcome.otherwise("rejected"), text.alias("text"))
 
     per_column = F.array(*(cell(name, value) for name, value in lenient_casts().items()))
-    cells = export.select("row_no", F.inline(per_column).alias("column_name", "outcome", "text"))
+    cells = spread(export, "row_no").select("row_no", F.inline(per_column).alias("column_name", "outcome", "text"))
     return cells.groupBy("column_name", "outcome").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("text").alias("distinct_texts"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallylake.jobs import bronze, seen_keys
 from tallylake.jobs.control import AUDIT
 from tallylake.plans import control, documents
+from tallylake.plans.silver import with_record_key
 from tallylake.queries import sql_parts as sql
 from tallylake.queries.workspace import open_lake
 from tallylake.runtime.scratch import materialize
@@ -131,9 +132,13 @@ def stream_bronze_load(spark: SparkSession, data_dir: str, lake: Lake | None = N
     lake = open_lake(spark, data_dir, lake, TICKETS.bronze, AUDIT)
     changes, staged_files = stream(spark, data_dir, "stage_changes"), partial(read, spark, data_dir, "stage_files")
     arrivals.load_announced_files(lake, TICKETS, changes, staged_files).awaitTermination()
-    since_start = lake.table(TICKETS.bronze).read(without=1)
-    added = since_start.groupBy(TICKETS.record_key().alias("ticket_id"), "source_file", "batch_id")
-    return added.agg(F.count("*").alias("rows_landed")).where(F.col("ticket_id").isNotNull())
+    after_first_version = lake.table(TICKETS.bronze).read(without=1)
+    return (
+        with_record_key(after_first_version, TICKETS)
+        .where(F.col("record_key").isNotNull())
+        .groupBy(F.col("record_key").alias("ticket_id"), "source_file", "batch_id")
+        .agg(F.count("*").alias("rows_landed"))
+    )
 
 
 STREAM_BRONZE_LOAD_SQL = f"""

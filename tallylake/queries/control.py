@@ -14,7 +14,8 @@ from tallylake.streaming import monitors
 def watermark_advance(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Apply the logged advance calls and return the bookmark table. Each entity's last call wins."""
     lake = open_lake(spark, data_dir, lake, BOOKMARKS)
-    advance_bookmarks(lake, control.final_advances(read(spark, data_dir, "control_calls")))
+    with materialized(control.final_advances(read(spark, data_dir, "control_calls"))) as advances:
+        advance_bookmarks(lake, advances)
     return lake.table(BOOKMARKS).read()
 
 
@@ -30,7 +31,8 @@ SELECT * FROM moved UNION ALL SELECT * FROM watermarks ANTI JOIN moved USING (en
 def batch_register(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Apply the logged register calls and return the audit table. A retried call adds no second row."""
     lake = open_lake(spark, data_dir, lake, AUDIT)
-    register_batches(lake, control.first_registrations(read(spark, data_dir, "control_calls")))
+    with materialized(control.first_registrations(read(spark, data_dir, "control_calls"))) as registrations:
+        register_batches(lake, registrations)
     return lake.table(AUDIT).read()
 
 

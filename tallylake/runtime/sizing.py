@@ -1,9 +1,15 @@
-"""Decisions that depend on how large Spark expects a DataFrame to be. None of them runs a job."""
+"""Decisions that depend on how large Spark expects a DataFrame to be."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallylake.runtime.files import escape_glob
 
-_SPLITTABLE_BYTES_PER_CORE = 4 << 20
 _WORTH_A_TASK_BYTES = 256 << 10
+_WORTH_COUNTING_BYTES = 16 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,12 +27,25 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small for Spark to split, ahead of costly per-row work such as JSON parsing.
+def spread(rows: DataFrame, by: str) -> DataFrame:
+    """Deal out an input that would leave half the cores idle, ahead of costly per-row work such as JSON parsing.
 
-    Larger inputs already reach every core and are returned as they are, without a shuffle.
+    Spark cannot split a Parquet row group. An input with enough of them, as any large one has,
+    is returned as it is and not shuffled. Rows are dealt ``by`` the hash of a varied column and of
+    their input partition, which needs no sort and does not gather identical rows from several tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SPLITTABLE_BYTES_PER_CORE else rows
+    if tasks < 2 or size >= cores * _ROW_GROUP_BYTES or 2 * _busy_tasks(rows, size) > tasks:
+        return rows
+    return rows.repartition(tasks, by, F.spark_partition_id())
+
+
+def _busy_tasks(rows: DataFrame, size: int) -> int:
+    """How many of the tasks that read ``rows`` get any. For Parquet this reads only the footers."""
+    files = rows.inputFiles()
+    if size < _WORTH_COUNTING_BYTES or not all(file.endswith(".parquet") for file in files):
+        return len(files)
+    paths = [escape_glob(unquote(file)) for file in files]
+    scan = rows.sparkSession.read.parquet(*paths) if paths else rows
+    return scan.select(F.spark_partition_id()).distinct().count()

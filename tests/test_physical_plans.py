@@ -1,7 +1,10 @@
 """Properties of the physical plans that decide whether a query holds up on large data."""
 
+import random
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,7 +60,13 @@ def test_a_small_batch_filters_the_stored_keys_before_they_are_shuffled(spark, t
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan.split("FileScan")[0].split("Exchange hashpartitioning")[-1])
 
 
-def test_only_inputs_too_small_to_split_are_dealt_out(spark):
-    small, large = spark.range(0, 200_000, 1, 1), spark.range(10**9)
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(large) is large
+@pytest.mark.parametrize(("row_group_size", "shuffled"), [(40_000, True), (1_000, False)])
+def test_only_an_input_with_too_few_row_groups_is_dealt_out(spark, tmp_path, row_group_size, shuffled):
+    noise, path = random.Random(0), str(tmp_path / "20 MB.parquet")
+    pq.write_table(pa.table({"blob": [noise.randbytes(500) for _ in range(40_000)]}), path, row_group_size)
+    rows = spark.read.parquet(path)
+    assert (spread(rows, "blob") is not rows) == shuffled
+
+
+def test_tiny_and_huge_inputs_are_not_dealt_out(spark):
+    assert all(spread(rows, "id") is rows for rows in (spark.range(10), spark.range(10**12)))
