@@ -13,7 +13,7 @@ from tallylake.plans import gold
 from tallylake.runtime.scratch import materialized
 from tallylake.runtime.threads import together
 from tallylake.sources.declaration import Source
-from tallylake.storage.lake import Lake
+from tallylake.storage.lake import Lake, MissingTable
 from tallylake.storage.table import Table, TableSpec
 from tallylake.tickets import API_TICKETS, CHECKS, DIM_EVENTS, FACT_REVENUE, RUNNING_REVENUE, TICKETS
 
@@ -32,6 +32,8 @@ def run_models(
     if unknown := set(layers) - set(MODEL_LAYERS):
         raise ValueError(f"There are no models in {sorted(unknown)}; choose from {MODEL_LAYERS}")
     if "silver" in layers:
+        if not lake.table(source.bronze).exists():
+            raise MissingTable(f"{lake.root} has no Bronze table to build Silver from")
         refresh_silver(lake, source, full_refresh, strict)
     if "gold" in layers:
         together(lake.spark, lambda: rebuild_dimension(lake), lambda: rebuild_revenue(lake))
@@ -39,6 +41,7 @@ def run_models(
 
 def run_flow(lake: Lake, requests: DataFrame) -> CheckResult:
     """Take the runs of an API request log through the stage, Bronze, Silver and Gold, and test the result."""
+    lake.table(API_TICKETS.bronze).create()
     ingest_requests(lake, API_TICKETS, requests)
     run_models(lake, source=API_TICKETS)
     return run_checks(lake)

@@ -111,6 +111,11 @@ class Table:
         shared = set(read_commit(self.folder, without).folders)
         return self._scan([name for name in read_commit(self.folder, version).folders if name not in shared])
 
+    def create(self) -> None:
+        """Create the table without rows, unless it exists."""
+        if not self.exists():
+            self._commit(Commit(), [])
+
     def attach(self, path: str) -> None:
         """Start the table from an existing Parquet data set, which is neither copied nor ever changed."""
         self._commit(Commit(), [Folder(self.spark, path).uri()])

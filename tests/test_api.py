@@ -2,10 +2,12 @@
 
 import io
 import json
+from collections import defaultdict
 from email.message import Message
+from functools import partial
 from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
-from urllib.parse import parse_qsl, urlsplit
+from urllib.parse import parse_qsl, unquote, urlsplit
 
 import pytest
 
@@ -17,7 +19,7 @@ from tallylake.sources import api
 from tallylake.sources.datasets import location
 from tallylake.sources.page_requests import Answer, Endpoint, http_get
 from tallylake.tickets import DIM_EVENTS, TICKETS
-from tests.support import assert_matches_sql, assert_rows, frame, record, stopped_before_commit, values
+from tests.support import assert_matches_sql, assert_rows, frame, given_tables, record, stopped_before_commit, values
 
 ADDRESS, TOKEN = "https://vendor.invalid/v1/{entity}", "made-up-token"
 LOOK_BACK, NOW = "2025-06-01T00:00:00+00:00", "2025-06-08T00:00:00+00:00"
@@ -96,6 +98,29 @@ def test_a_live_ingest_reads_to_the_end_and_moves_only_complete_feeds(lake):
     assert values(log, "request_no") == list(range(1, 14))
 
 
+def test_the_live_reader_reaches_the_recorded_outcomes_when_given_the_recorded_answers(spark):
+    recorded = api.read_api(spark, location(given_tables("sf0.01"), "api_responses"))
+    answers = defaultdict(list)
+    for row in recorded.distinct().orderBy("request_no").collect():
+        answers[row.run_id, row.page_no].append(Answer(row.http_status, row.retry_after, row.response_body))
+
+    def replay(url, _headers, _timeout):
+        parts = urlsplit(url)
+        left = answers[unquote(parts.path.rsplit("/", 1)[1]), int(dict(parse_qsl(parts.query))["page"])]
+        return left.pop(0) if left else Answer()
+
+    extracts = recorded.selectExpr("run_id", "run_id AS entity_name", "since", "per_page").dropDuplicates(["run_id"])
+    live = api.pull(Endpoint(ADDRESS, get=replay, sleep=lambda _seconds: None), extracts)
+    outcome = ["run_id", "outcome", "pages_read", "record_count", "new_watermark"]
+    assert_rows(pages.read_runs(live).select(outcome), pages.read_runs(recorded).select(outcome))
+
+
+def test_an_http_address_is_read_with_the_given_token_bookmark_and_page_size(spark, monkeypatch):
+    monkeypatch.setattr(api, "Endpoint", partial(Endpoint, get=vendor))
+    requests = api.read_api(spark, ADDRESS, TOKEN, since=NOW, page_size=25, entity="steady")
+    assert_rows(requests.select("entity_name", "since", "per_page", "http_status"), [("steady", NOW, 25, 200)])
+
+
 def test_a_refused_token_fails_the_run_at_once(lake):
     requests = ingest.pull_api(lake, endpoint(token="wrong"), ["steady"])
     assert values(requests, "http_status") == [401]

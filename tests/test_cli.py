@@ -14,7 +14,7 @@ def test_a_day_in_the_life_of_a_lake(spark, lake, tmp_path, capsys):
         ticket | {"ticket_id": "T2", "category": "Early Bird", "purchase_timestamp": at("2025-06-13")},
     ]
     data_dir = write_tables(tmp_path / "tables", {"source_tickets": sales})
-    assert main(["test", lake.root]) == 1
+    assert main(["run", lake.root]) == main(["test", lake.root]) == 1
     assert main(["setup", lake.root, data_dir]) == 0
     for clock, test_status in [("2025-06-12", 0), ("2025-06-14", 1)]:
         assert main(["ingest-table", lake.root, location(data_dir, "source_tickets"), "--clock", clock]) == 0
@@ -23,11 +23,19 @@ def test_a_day_in_the_life_of_a_lake(spark, lake, tmp_path, capsys):
     assert "fact_tickets.category accepted_values: 1" in capsys.readouterr().err
 
     assert main(["compact", lake.root]) == 0
+    assert main(["unused", lake.root, "--keep-versions", "1"]) == 0
+    assert "bronze/raw_tickets/data/" in capsys.readouterr().out
     assert main(["replay", lake.root]) == 0
     assert main(["sql", lake.root, "SELECT concat(count(*), ' rows') FROM bronze_raw_tickets"]) == 0
     assert "2 rows" in capsys.readouterr().out
 
 
+def test_failed_runs_fail_the_command_but_the_others_still_land(spark, lake, awkward_tables, capsys):
+    assert main(["ingest-api", lake.root, location(awkward_tables, "api_responses")]) == 1
+    assert "have the outcome failed" in capsys.readouterr().err
+    assert not lake.read("bronze", "raw_tickets").isEmpty()
+
+
 def test_a_query_is_found_by_name(spark, awkward_tables, tmp_path):
     assert main(["query", "contract_report", awkward_tables, "--output", str(tmp_path / "report")]) == 0
     assert spark.read.parquet(str(tmp_path / "report")).count() == 15

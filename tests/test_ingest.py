@@ -1,15 +1,18 @@
 """The ingest cycle over a source's table: what it writes, and how it recovers."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tallylake.jobs.control import AUDIT, BOOKMARKS
 from tallylake.jobs.ingest import ingest_table
-from tallylake.sources.declaration import Field, Source
+from tallylake.jobs.silver import refresh_silver
+from tallylake.queries.extracts import ordered_pages
+from tallylake.sources.declaration import MONEY, TIME, Field, Source
 from tallylake.sources.stage import Stage
 from tallylake.tickets import TICKETS
-from tests.support import assert_rows, at, frame, stopped_before_commit, values
+from tests.support import assert_rows, at, frame, stopped_before_commit, values, write_tables
 
 NOON, EVENING = at("2025-06-12 12:00"), at("2025-06-12 18:00")
 
@@ -57,6 +60,23 @@ def test_a_batch_whose_files_lack_records_fails_and_holds_the_bookmark(lake, ven
     assert values(lake.table(AUDIT).read(), "error_message") == ["the stage holds 1 of 2 records"]
 
 
+def test_a_declared_source_reaches_silver_in_daily_folders(spark, lake):
+    fields = (Field("order no"), Field("placed_at", TIME), Field("sum", MONEY, rename="total"))
+    orders = Source("shop", "orders", key="order no", time="placed_at", fields=fields, period="day")
+    rows = [("A", at("2025-06-10 09:00"), Decimal("1.50")), ("B", NOON, None)]
+    ingest_table(lake, orders, frame(spark, "`order no` string, placed_at timestamp_ntz, sum decimal(9,2)", rows), NOON)
+    silver = refresh_silver(lake, orders)
+    assert_rows(silver.read().select("order no", "placed_at", "total"), rows)
+    assert [name.rpartition("=")[2] for name in silver.head().folders] == ["2025-06-10", "2025-06-12"]
+
+
+def test_a_single_page_can_be_asked_for(spark, tmp_path):
+    rows = [{"entity_name": "web", "ticket_id": key, "purchase_timestamp": NOON} for key in "EDCBA"]
+    data_dir = write_tables(tmp_path, {"source_tickets": rows})
+    pages = [values(ordered_pages(spark, data_dir, per_page=2, page_no=number), "ticket_id") for number in (2, 3, 4)]
+    assert pages == [["C", "D"], ["E"], []]
+
+
 def test_a_source_must_declare_its_key_and_time():
     with pytest.raises(ValueError, match="placed_at"):
         Source("shop", "orders", key="order_id", time="placed_at", fields=(Field("order_id"),))
