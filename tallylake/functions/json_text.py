@@ -73,8 +73,12 @@ def element_texts(text: Column, member: str, elements: Column) -> Column:
 
     Reading as strings is fast and keeps the order of members, but it drops the quotes of a string
     element and passes decimals through a double. The rare documents where either could change a
-    value are read again as variants, which keep every value exactly.
+    value are read again as variants, which keep such elements exactly.
     """
+
+    def faithful(as_string: Column, exact: Column) -> Column:
+        return F.when(exact.startswith("{") & ~exact.rlike(_LONG_DECIMAL), as_string).otherwise(exact)
+
     at_risk = (
         F.exists(elements, lambda element: element.isNull() | ~element.startswith("{"))
         | text.contains('"{')
@@ -82,7 +86,7 @@ def element_texts(text: Column, member: str, elements: Column) -> Column:
         | text.rlike(_LONG_DECIMAL)
     )
     exact = F.transform(parse_object(text, {member: "array<variant>"})[member], lambda element: F.to_json(element))
-    return F.when(elements.isNotNull() & at_risk, exact).otherwise(elements)
+    return F.when(elements.isNotNull() & at_risk, F.zip_with(elements, exact, faithful)).otherwise(elements)
 
 
 def json_type(value: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.text import batch_id_of
 from tallylake.functions.times import moment, utc_now
 from tallylake.jobs.control import update_batches
+from tallylake.operators.merge import high_water_mark, stack
 from tallylake.plans import control, documents
 from tallylake.plans.silver import with_record_key
 from tallylake.runtime.scratch import materialize, materialized
@@ -43,14 +44,15 @@ def land_files(lake: Lake, source: Source, files: DataFrame) -> DataFrame:
     if "arrival" not in files.columns:
         files = files.withColumn("arrival", F.struct("last_modified", "relative_path"))
     with ExitStack() as scratch:
-        unpacked, landed = together(
+        unpacked, landed, loaded_at = together(
             lake.spark,
             lambda: scratch.enter_context(materialized(documents.unpack(files, source.key))),
             lambda: index_keys(lake, source).read(),
+            lambda: _next_load_time(lake, source),
         )
         _, _, batches = together(
             lake.spark,
-            lambda: _append(lake, source, documents.new_records(unpacked, landed)),
+            lambda: _append(lake, source, documents.new_records(unpacked, landed), loaded_at),
             lambda: quarantine_files(lake, source, documents.files_of(unpacked)),
             lambda: materialize(documents.batches_of(unpacked)),
         )
@@ -92,10 +94,18 @@ def close_batches(lake: Lake, source: Source, batches: DataFrame) -> DataFrame:
     return outcomes
 
 
-def _append(lake: Lake, source: Source, records: DataFrame) -> None:
+def _next_load_time(lake: Lake, source: Source) -> datetime:
+    """Now, or just after the last load if the clock is behind it. Silver never reads a row stamped any earlier."""
     bronze = lake.table(source.bronze)
-    # Silver reads only rows after its newest load time, so load times must rise even if the clock goes back.
-    last_load = datetime.fromisoformat(bronze.head().notes.get("loaded_at", datetime.min.isoformat()))
-    loaded_at = max(utc_now(), last_load + timedelta(microseconds=1))
+    if noted := bronze.head().notes.get("loaded_at"):
+        last_load = datetime.fromisoformat(noted)
+    else:
+        taken_over = stack(table.read().select("loaded_at") for table in (bronze, lake.table(source.silver)))
+        last_load = high_water_mark(taken_over, "loaded_at") or datetime.min
+    return max(utc_now(), last_load + timedelta(microseconds=1))
+
+
+def _append(lake: Lake, source: Source, records: DataFrame, loaded_at: datetime) -> None:
     rows = records.withColumnsRenamed({"record": source.record_column, "relative_path": "source_file"})
-    bronze.append(rows.withColumn("loaded_at", moment(loaded_at)), {"loaded_at": loaded_at.isoformat()})
+    stamped = rows.withColumn("loaded_at", moment(loaded_at))
+    lake.table(source.bronze).append(stamped, {"loaded_at": loaded_at.isoformat()})

@@ -1,43 +1,55 @@
 """Training and storing the cancellation model, and scoring later tickets with the stored one."""
 
 import uuid
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylake.plans import risk
 from tallylake.runtime.threads import together
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import Table, TableSpec
 
-# Its notes name the current regression and the versions of the history tables that belong to it.
-MODEL = TableSpec("gold", "risk_model", "base_rate double")
+# One row: the stored regression, if there was anything to learn from, and the history tables that belong to it.
+MODEL = TableSpec("gold", "risk_model", "base_rate double, regression string, history_versions array<int>")
 
 
 def train(lake: Lake, tickets: DataFrame) -> None:
     """Learn from the settled ones among ``tickets``. The new model takes over only once all its parts are stored."""
     settled = risk.with_outcome(tickets).dropna(subset=["was_lost"])
-    tables = {key: _history_table(lake, key) for key in risk.HISTORY_KEYS}
-    writes = (lambda key=key: tables[key].replace(risk.loss_counts(settled, key)) for key in tables)
-    base_rate, *_ = together(lake.spark, lambda: risk.base_rate(settled), *writes)
+    counting = (partial(_store_history, lake, settled, key) for key in risk.HISTORY_KEYS)
+    base_rate, *versions = together(lake.spark, partial(risk.base_rate, settled), *counting)
 
-    regression = risk.fit(settled, risk.LossHistory(base_rate, {key: table.read() for key, table in tables.items()}))
-    model, name = lake.table(MODEL), None
-    if regression is not None:
-        name = f"regressions/{uuid.uuid4().hex}"
-        regression.save(f"{model.folder.path}/{name}")
-    parts = {"regression": name, "histories": {key: table.head().version for key, table in tables.items()}}
-    model.replace(lake.spark.range(0, 1, 1, 1).selectExpr(f"{base_rate!r}D AS base_rate"), parts)
+    name = None
+    if regression := risk.fit(settled, _history(lake, base_rate, versions)):
+        name = uuid.uuid4().hex
+        regression.save(_regression_path(lake, name))
+    parts = {"base_rate": F.lit(base_rate), "regression": F.lit(name), "history_versions": F.lit(versions)}
+    lake.table(MODEL).replace(lake.spark.range(1, numPartitions=1).withColumns(parts))
 
 
 def score(lake: Lake, tickets: DataFrame) -> DataFrame:
     """Add each ticket's ``risk`` by the stored model. Raises ``MissingTable`` if none has been trained."""
-    base_rate = lake.read(MODEL.layer, MODEL.name).first().base_rate
-    model = lake.table(MODEL)
-    parts = model.head().notes
-    counts = {key: _history_table(lake, key).read(version) for key, version in parts["histories"].items()}
-    regression = parts["regression"] and LogisticRegressionModel.load(f"{model.folder.path}/{parts['regression']}")
-    return risk.score(tickets, risk.LossHistory(base_rate, counts), regression)
+    base_rate, name, versions = lake.read(MODEL.layer, MODEL.name).first()
+    regression = LogisticRegressionModel.load(_regression_path(lake, name)) if name else None
+    return risk.score(tickets, _history(lake, base_rate, versions), regression)
+
+
+def _store_history(lake: Lake, settled: DataFrame, key: str) -> int:
+    table = _history_table(lake, key)
+    table.replace(risk.loss_counts(settled, key))
+    return table.head().version
+
+
+def _history(lake: Lake, base_rate: float, versions: list[int]) -> risk.LossHistory:
+    stored = zip(risk.HISTORY_KEYS, versions, strict=True)
+    return risk.LossHistory(base_rate, {key: _history_table(lake, key).read(version) for key, version in stored})
+
+
+def _regression_path(lake: Lake, name: str) -> str:
+    return f"{lake.path(MODEL.layer, MODEL.name)}/regressions/{name}"
 
 
 def _history_table(lake: Lake, key: str) -> Table:

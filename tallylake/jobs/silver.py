@@ -28,14 +28,16 @@ def refresh_silver(lake: Lake, source: Source, full_refresh: bool = False, stric
     bronze, table, quarantine = (lake.table(spec) for spec in (source.bronze, source.silver, source.rejects))
     rebuild = full_refresh or not table.exists()
     # Bronze folders that an earlier run has read hold nothing new, so they are not even listed.
-    already_read, latest = 0 if rebuild else table.head().notes.get("bronze_version", 0), bronze.head().version
+    already_read = 0 if rebuild else table.head().notes.get("bronze_version", 0)
+    latest = bronze.head().version
     if latest == already_read and not rebuild:
         return table
     mark = None if rebuild else high_water_mark(table.read(), "loaded_at")
     pending = newer_than(bronze.read(latest, without=already_read), "loaded_at", mark)
 
-    is_reject, record = F.col("reason").isNotNull(), source.record_column
-    with materialized(silver.triage(pending, source).withColumn(record, F.when(is_reject, F.col(record)))) as rows:
+    is_reject = F.col("reason").isNotNull()
+    text_of_rejects = {source.record_column: F.when(is_reject, F.col(source.record_column))}
+    with materialized(silver.triage(pending, source).withColumns(text_of_rejects)) as rows:
         if strict and (row := rows.where(silver.is_unreadable(source)).first()):
             raise UnreadableRecord(f"{row.reason} in batch {row.batch_id}, file {row.source_file}")
         delta, rejects = rows.where(~is_reject), rows.where(is_reject)

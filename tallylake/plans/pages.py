@@ -124,17 +124,13 @@ def outstanding_pages(requests: DataFrame) -> DataFrame:
 def _run_ends(pages: DataFrame) -> DataFrame:
     """Per run with an intact page: its ``pages_read`` and whether it is ``complete``.
 
-    Each page names itself and the page that has to come next, or else page 1. The lowest page so
-    named that does not continue is where reading stops. Two aggregations find it, so the pages of
-    a long run never meet in one task.
+    Each page names itself, the page after it and page 1. The lowest page so named that is missing
+    or does not continue is where reading stops. Two aggregations find it, so the pages of a long
+    run never meet in one task.
     """
     page_no, continues = F.col("page_no").cast("bigint"), F.col("continues")
-    unknown = F.lit(None).cast("boolean").alias("continues")
-    named = F.array(
-        F.struct(page_no.alias("page_no"), continues),
-        F.struct(F.when(continues, page_no + 1).otherwise(1).alias("page_no"), unknown),
-        F.struct(F.lit(1).cast("bigint").alias("page_no"), unknown),
-    )
+    pairs = [(page_no, continues), (page_no + 1, F.lit(None)), (F.lit(1), F.lit(None))]
+    named = F.array(*(F.struct(number.alias("page_no"), known.alias("continues")) for number, known in pairs))
     slots = pages.select("run_id", F.inline(named))
     complete = continues.isNotNull()
     return (

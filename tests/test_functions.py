@@ -66,6 +66,14 @@ def test_elements_keep_their_exact_values(spark, elements):
     assert [json.loads(item, parse_float=Decimal) for item in found] == json.loads(f"[{elements}]", parse_float=Decimal)
 
 
+def test_a_record_reads_the_same_whatever_else_its_document_holds(check):
+    def first_element(given):
+        return json_text.element_texts(given, "data", json_text.parse_object(given, {"data": "array<string>"}).data)[0]
+
+    documents = [f'{{"data": [{{"id": 1.0, "a": 2}}{rest}]}}' for rest in ("", ", null", ", 0.123456789")]
+    check(first_element, dict.fromkeys(documents, '{"id":1.0,"a":2}'))
+
+
 def test_json_types(check):
     cases = {'"1"': "string", "1": "number", "1.5": "number", "1e3": "number", "false": "boolean", "null": "null"}
     cases |= {"{}": "object", "[1]": "array", "x": None}

@@ -1,6 +1,6 @@
 """Silver and Gold as written tables: increments, quarantine, reruns and checks."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -72,6 +72,13 @@ def test_a_rerun_after_any_stop_gives_the_same_tables(spark, lake, awkward_table
     assert_rows(lake.table(TICKETS.rejects).read(), quarantined)
 
 
+def test_a_load_reaches_a_silver_table_that_was_stamped_by_a_clock_running_ahead(spark, lake):
+    stored = {"ticket_id": "T1", "batch_id": "b", "loaded_at": utc_now() + timedelta(hours=9)}
+    lake.table(TICKETS.silver).replace(frame(spark, "fact_tickets", [stored]))
+    land_files(lake, TICKETS, frame(spark, "stage_files", [("t.json", at("2025-06-03"), document(record("T2")))]))
+    assert values(refresh_silver(lake, TICKETS).read(), "ticket_id") == ["T1", "T2"]
+
+
 def test_compacting_bronze_brings_nothing_back(lake, load):
     load("2025-06-02", record("T1"), record(None))
     load("2025-06-03", record("T2", price="junk"))
