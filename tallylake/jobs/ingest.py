@@ -16,7 +16,7 @@ from tallylake.functions.times import iso_text, moment, utc_now
 from tallylake.jobs.bronze import close_batches, land_files
 from tallylake.jobs.control import AUDIT, BOOKMARKS, advance_bookmarks, register_batches
 from tallylake.operators.dedupe import latest_per_key
-from tallylake.operators.merge import absent_from
+from tallylake.operators.merge import absent_from, narrow_to
 from tallylake.operators.skew import lookup
 from tallylake.plans import control, extracts, pages
 from tallylake.runtime.scratch import materialize
@@ -85,8 +85,9 @@ def stage_of(lake: Lake, source: Source) -> Stage:
 
 def with_audit_status(lake: Lake, batches: DataFrame) -> DataFrame:
     """Add the status and record_count_loaded that the audit table now holds for each of ``batches``."""
-    audited = lake.table(AUDIT).read().join(batches.select("batch_id"), "batch_id", "left_semi")
-    return materialize(batches.join(audited.select("batch_id", "status", "record_count_loaded"), "batch_id", "left"))
+    own_rows = narrow_to(lake.table(AUDIT).read(), batches.select("batch_id"))
+    audited = latest_per_key(own_rows, ["batch_id"], ["updated_at"]).select("batch_id", "status", "record_count_loaded")
+    return materialize(batches.join(audited, "batch_id", "left"))
 
 
 def advance_past(lake: Lake, audited: DataFrame) -> None:
@@ -167,7 +168,7 @@ def pull_api(
 def stage_runs(lake: Lake, source: Source, pull: pages.Pull) -> Delivery:
     """Stage and register each complete, non-empty API run as a batch, unless that batch is already in Bronze."""
     landed = lake.table(AUDIT).read().where(F.col("status") == control.COMPLETE)
-    pending = pages.Pull(pull.pages, absent_from(pull.staged_runs(), landed, "batch_id"))
+    pending = pages.Pull(pull.pages, materialize(absent_from(pull.staged_runs(), landed, "batch_id")))
     records = pending.records().withColumns(
         {"section": F.expr(f"page_no div {_PAGES_PER_SECTION}"), "position": F.struct("page_no", "record_no")}
     )

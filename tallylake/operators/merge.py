@@ -39,12 +39,12 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def absent_from(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Insert-only merge: the ``candidates``, one per key, whose key no ``stored`` row has.
 
-    An anti join cannot broadcast its left side, so few candidates against a huge table would
-    shuffle that table. Narrowing it to the candidates' keys first lets Spark broadcast those
-    when they are few, and costs no further shuffle when they are many.
+    Few candidates filter a huge table before anything is shuffled. Against many, the stored keys
+    are deduplicated before their shuffle, so a hot one does no harm.
     """
-    taken = stored.select(key).distinct().join(candidates.select(key), key, "left_semi")
-    return candidates.join(taken, key, "left_anti").select(*candidates.columns)
+    taken = narrow_to(stored.select(key), candidates.select(key)).distinct().withColumn("_taken", F.lit(True))
+    # Spark may move an anti join below an aggregate and so undo that protection; it leaves an outer join in place.
+    return candidates.join(taken, key, "left").where(F.col("_taken").isNull()).select(*candidates.columns)
 
 
 def upsert(stored: DataFrame, delta: DataFrame, key: str) -> DataFrame:
@@ -54,5 +54,8 @@ def upsert(stored: DataFrame, delta: DataFrame, key: str) -> DataFrame:
 
 def upsert_latest(stored: DataFrame, delta: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """``upsert`` for versions that arrive in any order: a stored row gives way only to one greater in ``order``."""
-    contested, untouched = (stored.join(delta.select(key), key, how) for how in ("left_semi", "left_anti"))
-    return latest_per_key(delta.unionByName(contested), [key], order).unionByName(untouched)
+    version = F.struct(*order)
+    contested = stored.join(delta.select(key), key, "left_semi")
+    rivals = contested.select(F.col(key).alias("_rival_key"), version.alias("_rival"))
+    beaten = (F.col(key) == F.col("_rival_key")) & (version <= F.col("_rival"))
+    return upsert(stored, delta.join(rivals, beaten, "left_anti"), key)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.times import seconds_between
 from tallylake.operators.dedupe import first_per_key, latest_per_key
-from tallylake.operators.merge import absent_from, stack
+from tallylake.operators.merge import absent_from, narrow_to, stack
 from tallylake.operators.numbering import number_rows
 from tallylake.operators.skew import lookup
 
@@ -102,8 +102,8 @@ def with_row_counts(batches: DataFrame, **tables: DataFrame) -> DataFrame:
     """Add to ``batches``, one row each, a column per table with the number of its rows that carry their id."""
     counted = batches
     for name, rows in tables.items():
-        counts = rows.groupBy("batch_id").agg(F.count("*").alias(name))
-        counted = counted.join(counts.join(batches.select("batch_id"), "batch_id", "left_semi"), "batch_id", "left")
+        counts = narrow_to(rows, batches.select("batch_id")).groupBy("batch_id").agg(F.count("*").alias(name))
+        counted = counted.join(counts, "batch_id", "left")
     return counted.fillna(0, list(tables))
 
 

@@ -11,6 +11,7 @@ from tallylake.functions.json_text import element_texts, is_json, member_as_text
 from tallylake.functions.text import batch_id_of, file_name_of, stage_path
 from tallylake.operators.merge import absent_from
 from tallylake.operators.skew import lookup
+from tallylake.runtime.scratch import materialize
 from tallylake.runtime.sizing import spread
 
 GOOD = "ok"
@@ -104,7 +105,8 @@ def new_records(unpacked: DataFrame, landed: DataFrame) -> DataFrame:
     claim = F.coalesce(_claim("key", key), _claim("file", F.col("relative_path")))
     records = unpacked.where(F.col("record_no").isNotNull()).withColumn("claim", claim)
     held = landed.select(F.explode(F.array(_claim("key", key), _claim("file", F.col("source_file")))).alias("claim"))
-    open_claims = absent_from(records.groupBy("claim").agg(F.min("arrival").alias("winner")), held, "claim")
+    claims = records.groupBy("claim").agg(F.min("arrival").alias("winner"))
+    open_claims = materialize(absent_from(claims, held, "claim"))
     return lookup(records, open_claims, "claim", "inner").where(F.col("arrival") <= F.col("winner"))
 
 

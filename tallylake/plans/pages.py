@@ -83,7 +83,7 @@ def intact_pages(requests: DataFrame) -> DataFrame:
     attempts = allowed_attempts(distinct_requests(requests.select("request_no", "run_id", "page_no", "http_status")))
     deciding = attempts.where(~is_transient(status)).groupBy("run_id", "page_no").agg(F.min("request_no").alias("no"))
     answers = requests.where((status == OK) & (F.col("page_no") >= 1)).dropDuplicates(["request_no"])
-    decided = answers.join(deciding.select(F.col("no").alias("request_no")), "request_no", "left_semi")
+    decided = answers.join(deciding.select(F.col("no").alias("request_no")), "request_no")
     parsed = with_pinned(decided, page=parse_object(body, PAGE_BODY))
     total_pages = json_integer(meta["total_pages"])
     return parsed.where(F.col("page.data").isNotNull() & total_pages.isNotNull()).select(

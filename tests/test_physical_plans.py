@@ -60,6 +60,15 @@ def test_a_small_batch_filters_the_stored_keys_before_they_are_shuffled(spark, t
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan.split("FileScan")[0].split("Exchange hashpartitioning")[-1])
 
 
+@pytest.mark.parametrize("threshold", ["spark.sql", "spark.sql.adaptive"])
+def test_stored_keys_are_never_shuffled_before_they_are_deduplicated(spark, table, threshold):
+    batch = table("source_tickets").select("ticket_id").distinct()
+    with settings(spark, {f"{threshold}.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(absent_from(batch, table("fact_tickets"), "ticket_id"))
+    feeding_a_shuffle = re.findall(r"- Exchange hashpartitioning.*\n(.*)", plan)
+    assert feeding_a_shuffle and all("Aggregate" in step for step in feeding_a_shuffle)
+
+
 @pytest.mark.parametrize(("row_group_size", "shuffled"), [(40_000, True), (1_000, False)])
 def test_only_an_input_with_too_few_row_groups_is_dealt_out(spark, tmp_path, row_group_size, shuffled):
     noise, path = random.Random(0), str(tmp_path / "20 MB.parquet")
