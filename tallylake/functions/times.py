@@ -63,6 +63,11 @@ def from_epoch_micros(micros: Column) -> Column:
     return moment(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
 
 
+def without_zone(instant: Column | str) -> Column:
+    """A zoned Spark timestamp as the zone-less time that it is in UTC."""
+    return from_epoch_micros(F.unix_micros(instant))
+
+
 def iso_text(time: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss``, six decimals unless the fraction is zero, and ``+00:00``."""
     plain = F.translate(time.cast("string"), " ", "T")

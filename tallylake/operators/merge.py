@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import moment
-from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.skew import lookup
 from tallylake.runtime.sizing import fits_broadcast
 

@@ -1 +1,5 @@
-"""The pipeline's logic as functions from DataFrames to DataFrames. Nothing here changes a table."""
+"""The pipeline's logic as functions from DataFrames to DataFrames.
+
+Nothing here changes a table. A function that needs an intermediate result twice computes it at once
+into the shared scratch folder.
+"""

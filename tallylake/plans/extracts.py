@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.times import moment, utc_instant
+from tallylake.functions.times import iso_text, moment, utc_instant, without_zone
 from tallylake.operators.numbering import number_rows_within
 from tallylake.operators.skew import lookup
 from tallylake.sources.declaration import Source
@@ -46,7 +46,7 @@ def page_size() -> Column:
 
 def backfill_window(rows: DataFrame, source: Source, clock: datetime) -> DataFrame:
     """The rows of the look-back that ends at ``clock``, whatever their entity or bookmark."""
-    return rows.where(_within(source, moment(clock - BACKFILL_SPAN), clock))
+    return _between(rows, source, moment(clock - BACKFILL_SPAN), clock)
 
 
 def extract_window(rows: DataFrame, bookmarks: DataFrame, source: Source, clock: datetime) -> DataFrame:
@@ -54,7 +54,7 @@ def extract_window(rows: DataFrame, bookmarks: DataFrame, source: Source, clock:
     # The earliest of all bounds is a constant, which a source can apply before it returns any row.
     bounds = F.least(F.min(utc_instant(F.col("last_watermark"))), moment(clock - BACKFILL_SPAN))
     earliest = F.lit(bookmarks.agg(bounds.cast("string")).first()[0]).cast("timestamp_ntz")
-    due = _flag_due(rows.where(_within(source, earliest, clock)), bookmarks, source, clock).where("is_due")
+    due = _flag_due(_between(rows, source, earliest, clock), bookmarks, source, clock).where("is_due")
     return due.select("entity_name", "is_backfill", *(field.member for field in source.fields))
 
 
@@ -98,17 +98,28 @@ def _is_unset(bookmark: Column) -> Column:
     return bookmark.isNull() | (bookmark == "")
 
 
-def _within(source: Source, lower_bound: Column, clock: datetime) -> Column:
-    return (F.col(source.time) > lower_bound) & (F.col(source.time) <= moment(clock))
+def _within(source: Source, start: Column, end: Column) -> Column:
+    return (F.col(source.time) > start) & (F.col(source.time) <= end)
+
+
+def _between(rows: DataFrame, source: Source, start: Column, clock: datetime) -> DataFrame:
+    """The rows within constant bounds. These take the column's own type, zoned or not, so they can be pushed down."""
+    bounds = (iso_text(bound).cast(rows.schema[source.time].dataType) for bound in (start, moment(clock)))
+    return _in_utc(rows.where(_within(source, *bounds)))
+
+
+def _in_utc(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: without_zone(name) for name, kind in rows.dtypes if kind == "timestamp"})
 
 
 def _with_bookmark(rows: DataFrame, bookmarks: DataFrame, source: Source) -> DataFrame:
     text = F.col("last_watermark")
     marks = bookmarks.select("entity_name", _is_unset(text).alias("is_backfill"), utc_instant(text).alias("since_utc"))
-    named = rows.withColumn("entity_name", source.entity_name()).where(F.col("entity_name").isNotNull())
+    named = _in_utc(rows).withColumn("entity_name", source.entity_name()).where(F.col("entity_name").isNotNull())
     return lookup(named, marks, "entity_name").fillna({"is_backfill": True})
 
 
 def _flag_due(rows: DataFrame, bookmarks: DataFrame, source: Source, clock: datetime) -> DataFrame:
     lower_bound = F.when(F.col("is_backfill"), moment(clock - BACKFILL_SPAN)).otherwise(F.col("since_utc"))
-    return _with_bookmark(rows, bookmarks, source).withColumn("is_due", _within(source, lower_bound, clock))
+    is_due = _within(source, lower_bound, moment(clock))
+    return _with_bookmark(rows, bookmarks, source).withColumn("is_due", is_due)

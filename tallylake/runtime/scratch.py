@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.runtime.files import OwnFolder
+from tallylake.runtime.files import OwnFolder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -75,16 +75,19 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def split_by(rows: DataFrame, column: str) -> Iterator[dict[str, DataFrame]]:
     """``materialized``, as one DataFrame per value of ``column``, in order. Suits a few plain values such as dates."""
-    spark, schema = rows.sparkSession, rows.drop(column).schema
-    folder = new_folder(spark)
+    folder = new_folder(rows.sparkSession)
     try:
         rows.write.options(**_QUICK_PARQUET).partitionBy(column).parquet(folder.path)
         names = folder.glob(f"{column}=*")
-        yield {name.partition("=")[2]: spark.read.schema(schema).parquet(f"{folder.path}/{name}") for name in names}
+        yield {name.partition("=")[2]: _read_back(rows.drop(column), f"{folder.path}/{name}") for name in names}
     finally:
         folder.remove()
 
 
 def _copy(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.options(**_QUICK_PARQUET).parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return _read_back(rows, folder.path)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import BATCH_MARKER, batch_id_of
-from tallylake.functions.times import from_epoch_micros, utc_now
+from tallylake.functions.times import utc_now, without_zone
 from tallylake.operators.skew import lookup
 from tallylake.runtime.files import Folder, escape_glob
 
@@ -103,7 +103,7 @@ def _described(found: DataFrame, relative_path: Column) -> DataFrame:
         batch_id_of(relative_path).alias("batch_id"),
         "path",
         F.col("length").alias("size_bytes"),
-        from_epoch_micros(F.unix_micros("modificationTime")).alias("last_modified"),
+        without_zone("modificationTime").alias("last_modified"),
         F.col("content").cast("string").alias("file_text"),
     )
 

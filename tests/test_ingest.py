@@ -4,6 +4,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallylake.jobs.control import AUDIT, BOOKMARKS
 from tallylake.jobs.ingest import ingest_table
@@ -60,14 +61,15 @@ def test_a_batch_whose_files_lack_records_fails_and_holds_the_bookmark(lake, ven
     assert values(lake.table(AUDIT).read(), "error_message") == ["the stage holds 1 of 2 records"]
 
 
-def test_a_declared_source_reaches_silver_in_daily_folders(spark, lake):
+def test_a_declared_source_with_zoned_times_reaches_silver_in_utc_and_in_daily_folders(spark, lake):
     fields = (Field("order no"), Field("placed_at", TIME), Field("sum", MONEY, rename="total"))
     orders = Source("shop", "orders", key="order no", time="placed_at", fields=fields, period="day")
-    rows = [("A", at("2025-06-10 09:00"), Decimal("1.50")), ("B", NOON, None)]
-    ingest_table(lake, orders, frame(spark, "`order no` string, placed_at timestamp_ntz, sum decimal(9,2)", rows), NOON)
+    rows = [("A", at("2025-06-05 13:00"), Decimal("1.50")), ("B", NOON, None)]
+    table = frame(spark, "`order no` string, placed_at timestamp_ntz, sum decimal(9,2)", [*rows, ("C", EVENING, None)])
+    ingest_table(lake, orders, table.withColumn("placed_at", F.expr("timestamp(placed_at || 'Z')")), NOON)
     silver = refresh_silver(lake, orders)
     assert_rows(silver.read().select("order no", "placed_at", "total"), rows)
-    assert [name.rpartition("=")[2] for name in silver.head().folders] == ["2025-06-10", "2025-06-12"]
+    assert [name.rpartition("=")[2] for name in silver.head().folders] == ["2025-06-05", "2025-06-12"]
 
 
 def test_a_single_page_can_be_asked_for(spark, tmp_path):

@@ -158,12 +158,18 @@ def test_scratch_copies_lie_in_the_shared_folder_and_are_tidied_away(spark):
     with scratch.tidy():
         copies = [scratch.materialize(spark.range(3)), *together(spark, lambda: scratch.materialize(spark.range(3)))]
         files = [Path(copy.inputFiles()[0].removeprefix("file://")) for copy in copies]
-        assert all(file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
+        shared = scratch.shared_folder(spark).removeprefix("file:")
+        assert all(file.exists() and file.is_relative_to(shared) for file in files)
     assert not any(file.exists() for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+def session_on(master: str, setting: str | None) -> Mock:
+    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    return Mock(sparkContext=context, **{"conf.get.return_value": setting})
+
+
+def test_the_shared_folder_is_the_configured_one_and_only_a_local_session_may_lack_it():
+    assert scratch.shared_folder(session_on("yarn", "hdfs:///shared")) == "hdfs:///shared"
+    assert Path(scratch.shared_folder(session_on("local[2]", None))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+        scratch.shared_folder(session_on("yarn", None))

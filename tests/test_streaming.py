@@ -2,6 +2,7 @@
 
 import shutil
 from contextlib import contextmanager
+from itertools import chain
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from tallylake.jobs.control import AUDIT
 from tallylake.queries import bronze, control, gold, monitoring, silver
-from tallylake.streaming import layers, runner
+from tallylake.sources import datasets
+from tallylake.streaming import layers, monitors, runner
 from tallylake.streaming.arrivals import load_dropped_files
 from tallylake.tickets import TICKETS
 from tests.support import (
@@ -53,7 +55,9 @@ def feed(awkward_tables, tmp_path):
         (folder / f"{name}.parquet").mkdir()
         rows = pq.read_table(Path(awkward_tables) / f"{name}.parquet")
         for piece in range(count):
-            pq.write_table(rows[piece::count], folder / f"{name}.parquet" / f"{piece}.parquet")
+            # A running stream must never see half a file.
+            pq.write_table(rows[piece::count], tmp_path / "next.parquet")
+            (tmp_path / "next.parquet").rename(folder / f"{name}.parquet" / f"{piece}.parquet")
             yield str(folder)
 
     return pieces
@@ -104,6 +108,18 @@ def test_announced_files_land_once_however_the_feed_is_split(spark, lake, feed):
     assert set(values(with_bad_file, "status")) == {"FAILED"}
 
 
+def test_a_running_stream_keeps_its_table_current(spark, lake, feed):
+    pieces = feed("raw_tickets", 2)
+    data_dir = next(pieces)
+    query = monitors.watch_loads(lake, datasets.stream(spark, data_dir, "raw_tickets"), every="100 milliseconds")
+    try:
+        for _ in chain([data_dir], pieces):
+            query.processAllAvailable()
+            assert_matches_sql(lake.table(monitors.LOAD_WINDOWS).read(), monitoring.STREAM_LOAD_MONITOR_SQL, data_dir)
+    finally:
+        query.stop()
+
+
 def test_dropped_files_are_loaded_as_they_appear(spark, lake, tmp_path):
     lake.table(AUDIT).append(frame(spark, "batch_id string", [("007",), ("008",)]))
     arrivals = [
