@@ -25,6 +25,8 @@ from tallylake.sources.page_requests import Endpoint
 from tallylake.sources.stage import read_folder
 from tallylake.storage.lake import Lake, MissingTable
 from tallylake.streaming.arrivals import load_dropped_files
+from tallylake.streaming.layers import keep_revenue
+from tallylake.streaming.monitors import watch_loads
 from tallylake.tickets import API_TICKETS, TICKETS
 
 TOKEN_VARIABLE = "TALLYLAKE_API_TOKEN"
@@ -89,6 +91,18 @@ def _run(lake: Lake, options: Namespace) -> None:
     models.run_models(lake, layers, options.full_refresh, options.strict, API_TICKETS if options.last_sent else TICKETS)
 
 
+def _follow(lake: Lake, options: Namespace) -> None:
+    """Stream new Bronze rows into the live Silver table, the running revenue and the load monitor."""
+    landed = lake.open(TICKETS.bronze.layer, TICKETS.bronze.name)
+    streams = [keep_revenue(lake, landed, options.every), watch_loads(lake, landed, options.every)]
+    try:
+        while streams:
+            streams = [stream for stream in streams if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def _test(lake: Lake, _options: Namespace) -> None:
     """Run the data checks on Silver and Gold."""
     result = models.run_checks(lake)
@@ -162,6 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--strict", action="store_true", help="stop at an unreadable price or time instead of quarantining it")
     add("--last-sent", action="store_true", help="of a ticket's versions within one batch, keep the last one sent")
 
+    add = command("follow", _follow)
+    add("--every", help="keep running and look at this interval, such as '1 minute'")
+
     command("test", _test)
     command("compact", _compact)
 

@@ -14,7 +14,7 @@ keeps reading the version that it started with. Each table has one writer at a t
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -111,6 +111,21 @@ class Table:
         shared = set(read_commit(self.folder, without).folders)
         return self._scan([name for name in read_commit(self.folder, version).folders if name not in shared])
 
+    def stream_versions(self) -> DataFrame:
+        """A stream with one ``version`` per commit."""
+        return self.spark.readStream.schema("version int").json(
+            f"{escape_glob(self.folder.path)}/commits/*.json", multiLine=True
+        )
+
+    def read_appended(self, versions: Iterable[int]) -> DataFrame:
+        """The rows that these versions appended. One that replaced folders, as a compaction does, brings none."""
+        appended = set()
+        for version in versions:
+            before, after = (set(read_commit(self.folder, number).folders) for number in (version - 1, version))
+            if before <= after:
+                appended |= after - before
+        return self._scan(sorted(appended))
+
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():

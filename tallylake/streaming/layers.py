@@ -31,12 +31,12 @@ def live_rejects(lake: Lake, source: Source) -> Table:
     return lake.table(replace(source.rejects, name=f"rejected_live_{source.entity}"))
 
 
-def keep_silver(lake: Lake, source: Source, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_silver(lake: Lake, source: Source, bronze: runner.Feed, every: str | None = None) -> StreamingQuery:
     """Keep the latest version of every non-null key in ``live_silver``."""
     return runner.start(lake, f"live_{source.entity}", bronze, partial(_merge, lake, source), every)
 
 
-def keep_revenue(lake: Lake, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_revenue(lake: Lake, bronze: runner.Feed, every: str | None = None) -> StreamingQuery:
     """``keep_silver`` for tickets, adjusting the running revenue table after each micro-batch."""
 
     def apply(rows: DataFrame, epoch: int) -> None:

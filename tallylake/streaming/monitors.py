@@ -40,7 +40,7 @@ def watch_batches(lake: Lake, calls: DataFrame, every: str | None = None) -> Str
     return BATCH_OUTCOMES.start(lake, control.lifecycle_calls(calls), every)
 
 
-def watch_loads(lake: Lake, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+def watch_loads(lake: Lake, bronze: runner.Feed, every: str | None = None) -> StreamingQuery:
     """Add the rows of a Bronze stream to the counts of their five-minute windows."""
     table = lake.table(LOAD_WINDOWS)
     sums = [F.sum(name).alias(name) for name in LOAD_COUNTS]

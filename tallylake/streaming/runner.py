@@ -9,16 +9,26 @@ from tallylake.runtime.scratch import tidy
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import Notes, Table
 
+# A streaming DataFrame, or an existing append-only table whose rows arrive as they are committed.
+Feed = DataFrame | Table
+
 
 def start(
-    lake: Lake, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None
+    lake: Lake, name: str, feed: Feed, apply: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Feed ``stream`` to ``apply``, at intervals such as ``every="5 minutes"`` or else until it is drained.
+    """Pass ``feed`` to ``apply``, at intervals such as ``every="5 minutes"`` or else until it is drained.
 
     Progress is kept in the lake under ``name``, beside the tables that it describes.
     """
+    follows_table = isinstance(feed, Table)
+
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        with tidy():
+            apply(feed.read_appended(row.version for row in batch.collect()) if follows_table else batch, epoch)
+
+    stream = feed.stream_versions() if follows_table else feed
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(tidy()(apply)).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(each_batch).trigger(**trigger)
     return writer.option("checkpointLocation", lake.path("orch", f"streams/{name}")).start()
 
 

@@ -26,8 +26,10 @@ def test_a_day_in_the_life_of_a_lake(spark, lake, tmp_path, capsys):
     assert main(["unused", lake.root, "--keep-versions", "1"]) == 0
     assert "bronze/raw_tickets/data/" in capsys.readouterr().out
     assert main(["replay", lake.root]) == 0
-    assert main(["sql", lake.root, "SELECT concat(count(*), ' rows') FROM bronze_raw_tickets"]) == 0
-    assert "2 rows" in capsys.readouterr().out
+    assert main(["follow", lake.root]) == 0
+    for table in ("bronze_raw_tickets", "gold_running_revenue"):
+        assert main(["sql", lake.root, f"SELECT concat(count(*), ' rows') FROM {table}"]) == 0
+        assert "2 rows" in capsys.readouterr().out
 
 
 def test_failed_runs_fail_the_command_but_the_others_still_land(spark, lake, awkward_tables, capsys):

@@ -20,6 +20,7 @@ from tests.support import (
     Stop,
     assert_matches_sql,
     assert_rows,
+    at,
     document,
     frame,
     record,
@@ -120,6 +121,26 @@ def test_a_running_stream_keeps_its_table_current(spark, lake, feed):
         query.stop()
 
 
+def test_a_table_as_feed_delivers_committed_rows_once(spark, lake):
+    table = lake.table(TICKETS.bronze)
+
+    def land(text, time):
+        table.append(frame(spark, "raw_tickets", [("b", text, "f", at(time))]))
+
+    def counted_rows():
+        monitors.watch_loads(lake, table).awaitTermination()
+        return values(lake.table(monitors.LOAD_WINDOWS).read(), "bronze_rows")
+
+    land(record("T1"), "2025-06-02 10:00")
+    with stopped_before_commit("raw_tickets"):
+        land(record("T2"), "2025-06-02 10:01")
+    assert counted_rows() == [1]
+    land(record("T3"), "2025-06-02 10:02")
+    table.compact()
+    land(record("T4"), "2025-06-02 10:03")
+    assert counted_rows() == [3]
+
+
 def test_dropped_files_are_loaded_as_they_appear(spark, lake, tmp_path):
     lake.table(AUDIT).append(frame(spark, "batch_id string", [("007",), ("008",)]))
     arrivals = [
