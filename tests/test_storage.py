@@ -163,6 +163,13 @@ def test_scratch_copies_lie_in_the_shared_folder_and_are_tidied_away(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_a_failed_step_is_raised_only_after_the_others_have_ended(spark):
+    counted = []
+    with pytest.raises(ZeroDivisionError):
+        together(spark, lambda: 1 / 0, lambda: counted.append(spark.range(5).count()))
+    assert counted == [5]
+
+
 def session_on(master: str, setting: str | None) -> Mock:
     context = Mock(master=master, **{"getCheckpointDir.return_value": None})
     return Mock(sparkContext=context, **{"conf.get.return_value": setting})
