@@ -1,9 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,11 +56,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def tidy() -> Iterator[None]:
-    """Remove on exit what was materialized within the block, so that a long-running application leaves nothing."""
+def tidy() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove on exit what was materialized within the block, so that a long-running application leaves nothing.
+
+    The block is given a ``materialize`` for its result, whose copy outlasts the block.
+    """
+    outside = copy_context()
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        yield partial(outside.run, materialize)
 
 
 @contextmanager
