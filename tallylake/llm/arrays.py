@@ -61,8 +61,8 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return (sums[width:] - sums[:-width]) * _powers(pow(_BASE, -1, _MODULUS), len(sums) - width, first=_BASE)
 
 
-def token_hashes(texts: pa.Array, byte_classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every token, with A-Z lower-cased, and the offsets of each text's tokens.
+def token_hashes(texts: pa.Array, byte_classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of every token, with A-Z lower-cased, its length, and the offsets of each text's tokens.
 
     A token is a longest run of bytes of one class. Bytes of class 0 only separate tokens.
     """
@@ -74,7 +74,7 @@ def token_hashes(texts: pa.Array, byte_classes: np.ndarray) -> tuple[np.ndarray,
     edges = edge.nonzero()[0]
     tokens = classes[edges[:-1]].nonzero()[0]
     starts, ends = edges[tokens], edges[tokens + 1]
-    return scramble(_span_hashes(data, starts, ends)), np.searchsorted(starts, offsets)
+    return scramble(_span_hashes(data, starts, ends)), ends - starts, np.searchsorted(starts, offsets)
 
 
 def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

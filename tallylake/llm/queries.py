@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.llm.corpus import read
+from tallylake.llm.corpus import read, short_lived_shuffles
 from tallylake.llm.decontamination import find_leaks, flag_leaks
+from tallylake.llm.jaccard.join import similar_classes
 from tallylake.llm.language.identify import fit_languages, identify_languages
 from tallylake.llm.mixing import mix_sources
 from tallylake.llm.pii.pseudonyms import pseudonymize, session_key
 from tallylake.llm.quality.rules import fit_quality_rules, judge_quality
+from tallylake.llm.repeats.dedup import remove_repeats
+from tallylake.llm.scoring.cross_entropy import fit_models, score_documents
 from tallylake.llm.tokens.counts import count_tokens
+from tallylake.runtime.scratch import materialize
 
 CONTEXT_TOKENS = 1024
 
@@ -34,6 +38,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(documents, fit_quality_rules(documents, read(spark, data_dir, "labels")))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it repeats 100 or more earlier bytes, and a digest of what is left."""
+    return remove_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is too long for a context of 1,024 tokens."""
     counts = count_tokens(read(spark, data_dir, "documents"))
@@ -41,6 +56,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the least id that it reaches through 85% Jaccard similarity of four-word shingles."""
+    classes = similar_classes(read(spark, data_dir, "documents"), n=4, threshold=0.85)
+    return classes.select("document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "class_size")
+
+
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading plan for as many tokens as the corpus has, with flattened source shares: one row per draw."""
     drawn = mix_sources(read(spark, data_dir, "documents")).documents
@@ -51,3 +72,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds an item of ``benchmark``, as it is or with other parameters."""
     documents = read(spark, data_dir, "documents")
     return flag_leaks(documents, find_leaks(documents, read(spark, data_dir, "benchmark")))
+
+
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much more it is like the ones labelled good and not toxic than like the corpus."""
+    documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    with short_lived_shuffles(spark):
+        target = materialize(documents.join(good, "doc_id", "left_semi").select("text"))
+    return score_documents(documents, fit_models(target, documents))
