@@ -175,8 +175,8 @@ FORMATS = (
     # After a colon only a quoted value or one with a digit counts, since prose has "the secret: patience".
     Format("secret", r"[^\s\"']{6,}", _secret, _SECRET_NAME + r"(?:=|:(?= ?(?:[\"']|\S{0,64}[0-9])))[ \t]{0,8}[\"']?"),
     Format("iban", r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?)" + _END, _iban),
-    Format("card", _NO_FRACTION + r"[2-6][0-9]{12,18}" + _END, _card),
-    Format("card", r"[2-6][0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})" + _END, _card),
+    Format("card", _NO_FRACTION + r"[0-9]{13,19}" + _END, _card),
+    Format("card", r"[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})" + _END, _card),
     Format("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _END, _ssn),
     Format("ipv4", _NO_FRACTION + r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.[0-9])" + _END, _ipv4),
     Format("date", r"[0-9]{4}[/-][0-9]{2}[/-][0-9]{2}(?![0-9])|[0-9]{1,2}[/.][0-9]{1,2}[/.][0-9]{4}" + _END, _date),

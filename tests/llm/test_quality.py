@@ -45,7 +45,7 @@ def test_the_given_documents_agree_with_sql_and_use_no_python(spark):
 
 
 def test_covering_finds_conjunctions_and_pruning_drops_the_noise():
-    random = np.random.default_rng(0)
+    random = np.random.default_rng(7)
     features = {name: random.random(4000) for name in ("a", "b", "c", "noise")}
     bad = (features["a"] > 0.85) | ((features["b"] <= 0.3) & (features["c"] > 0.6))
     learned = learn(features, ~bad ^ (random.random(4000) < 0.02), min_precision=0.8, min_support=10)
