@@ -1,13 +1,17 @@
 """Refreshing Silver from Bronze, in full or by increments."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import day_of, week_of
 from tallylake.operators.merge import high_water_mark, newer_than
 from tallylake.operators.skew import lookup
 from tallylake.plans import silver
-from tallylake.runtime.scratch import materialized, split_by
+from tallylake.runtime.scratch import materialize, split_by, tidy
+from tallylake.runtime.threads import together
 from tallylake.sources.declaration import Source
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import Table, TableSpec
@@ -19,38 +23,48 @@ class UnreadableRecord(ValueError):
     """A strict refresh met a record whose values cannot be read."""
 
 
-def refresh_silver(lake: Lake, source: Source, full_refresh: bool = False, strict: bool = False) -> Table:
+def refresh_silver(
+    lake: Lake, source: Source, full_refresh: bool = False, strict: bool = False, start_from: DataFrame | None = None
+) -> Table:
     """Merge the Bronze rows loaded after Silver's newest row, or rebuild the table if asked to or if it is missing.
 
-    Increments follow load time, so a backdated record enters however late it is. Records that
-    cannot be typed go to quarantine; with ``strict`` an unreadable one stops the run before any change.
+    Increments follow load time, so a backdated record enters however late it is. Only the files that
+    hold a changed key are rewritten. Records that cannot be typed go to quarantine; with ``strict`` an
+    unreadable one stops the run before anything is merged. A missing table can ``start_from`` rows
+    that were kept elsewhere so far, which are written while Bronze is being parsed.
     """
     bronze, table, quarantine = (lake.table(spec) for spec in (source.bronze, source.silver, source.rejects))
-    rebuild = full_refresh or not table.exists()
+    taking_over = start_from is not None and not full_refresh and not table.exists()
+    rebuild = full_refresh or not (taking_over or table.exists())
     # Bronze folders that an earlier run has read hold nothing new, so they are not even listed.
     already_read = 0 if rebuild else table.head().notes.get("bronze_version", 0)
     latest = bronze.head().version
-    if latest == already_read and not rebuild:
+    if latest == already_read and not (rebuild or taking_over):
         return table
-    mark = None if rebuild else high_water_mark(table.read(), "loaded_at")
+    mark = None if rebuild else high_water_mark(start_from, "loaded_at") if taking_over else newest_load(table)
     pending = newer_than(bronze.read(latest, without=already_read), "loaded_at", mark)
 
-    is_reject = F.col("reason").isNotNull()
-    text_of_rejects = {source.record_column: F.when(is_reject, F.col(source.record_column))}
-    with materialized(silver.triage(pending, source).withColumns(text_of_rejects)) as rows:
-        if strict and (row := rows.where(silver.is_unreadable(source)).first()):
-            raise UnreadableRecord(f"{row.reason} in batch {row.batch_id}, file {row.source_file}")
-        delta, rejects = rows.where(~is_reject), rows.where(is_reject)
+    with tidy():
+        first_write = [partial(table.replace, start_from)] if taking_over else []
+        delta, rejects, newest = together(lake.spark, partial(_triage, pending, source, strict), *first_write)[0]
+        newest = newest or mark
+        notes = {"bronze_version": latest, "newest_load": newest and newest.isoformat()}
         # The quarantine goes first: once Silver has moved on, no later run reads these rows again.
         if rebuild:
             quarantine.replace(rejects)
-            table.replace(delta, {"bronze_version": latest})
+            table.replace(delta, notes)
         else:
             quarantine.append(_of_other_loads(rejects, newer_than(quarantine.read(), "loaded_at", mark)))
-            table.upsert(delta, source.key, {"bronze_version": latest})
+            table.upsert(delta, source.key, notes)
     return table
 
 
+def newest_load(table: Table) -> datetime | None:
+    """The greatest load time in a Silver table. Once a refresh has noted it, finding it takes no scan."""
+    noted = table.head().notes.get("newest_load")
+    return datetime.fromisoformat(noted) if noted else high_water_mark(table.read(), "loaded_at")
+
+
 def rebuild_quarantine(lake: Lake, source: Source) -> Table:
     """Replace the quarantine with all Bronze rows that cannot enter Silver, leaving Silver as it is."""
     quarantine = lake.table(source.rejects)
@@ -75,6 +89,16 @@ def import_by_week(lake: Lake, source: Source, history: DataFrame) -> Table:
     return log
 
 
+def _triage(pending: DataFrame, source: Source, strict: bool) -> tuple[DataFrame, DataFrame, datetime | None]:
+    """From one parse: each key's latest version, the rejects, and the newest load time among those versions."""
+    is_reject, seen = F.col("reason").isNotNull(), Observation()
+    judged = silver.triage(pending, source).observe(seen, F.max(F.when(~is_reject, F.col("loaded_at"))).alias("newest"))
+    rows = materialize(judged.withColumn(source.record_column, F.when(is_reject, F.col(source.record_column))))
+    if strict and (row := rows.where(silver.is_unreadable(source)).first()):
+        raise UnreadableRecord(f"{row.reason} in batch {row.batch_id}, file {row.source_file}")
+    return rows.where(~is_reject), rows.where(is_reject), seen.get["newest"]
+
+
 def _of_other_loads(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The ``rows`` whose load of a file has no row in ``known``, which a stopped run may have written already."""
     load = F.struct("batch_id", "source_file", "loaded_at").alias("load")

@@ -4,12 +4,14 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import moment
 from tallylake.operators.skew import lookup
-from tallylake.runtime.sizing import fits_broadcast
+from tallylake.runtime.sizing import fits_broadcast, is_tiny
+
+_LISTED_KEYS = 2000
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -28,11 +30,31 @@ def newer_than(rows: DataFrame, column: str, mark: datetime | None) -> DataFrame
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop early the rows that match none of ``keys``, if that takes no shuffle.
+    """Drop early the rows that match none of ``keys``, which has one column. Nothing is shuffled; null equals null.
 
-    It only saves work ahead of a real join: where ``keys`` are too many to broadcast, all rows are returned.
+    It only saves work ahead of a real join. A few keys become a filter that lets Parquet skip files
+    and pages, more are broadcast, and where they are too many for that, all rows are returned.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    if (listed := listed_keys(keys)) is not None:
+        return rows.where(listed)
+    if not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys.toDF("_key")), F.col(keys.columns[0]).eqNullSafe(F.col("_key")), "left_semi")
+
+
+def listed_keys(keys: DataFrame) -> Column | None:
+    """The filter for being one of ``keys``, which has one column of text, or None if they are too many to list."""
+    [(name, data_type)] = keys.dtypes
+    if data_type != "string" or not is_tiny(keys):
+        return None
+    first_rows = (keys.coalesce(1).distinct() if keys.inputFiles() else keys).take(_LISTED_KEYS + 1)
+    if len(first_rows) > _LISTED_KEYS:
+        return None
+    found = {row[0] for row in first_rows}
+    # One SQL text is built far quicker than a literal per key, and hex digits need no escaping.
+    literals = ", ".join(f"string(X'{key.encode().hex()}')" for key in sorted(found - {None}))
+    matches = F.expr(f"`{name}` IN ({literals})") if literals else F.lit(False)
+    return matches | F.col(name).isNull() if None in found else matches
 
 
 def absent_from(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:

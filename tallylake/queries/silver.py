@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.jobs.setup import copy_in
 from tallylake.jobs.silver import import_by_week, rebuild_quarantine, refresh_silver
 from tallylake.plans import silver
 from tallylake.queries import sql_parts as sql
@@ -45,8 +44,7 @@ SILVER_FULL_REFRESH_SQL = f"SELECT {sql.SILVER_COLUMNS} FROM {sql.latest()}"
 def silver_incremental(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge the Bronze rows loaded since the last run into the stored Silver table, and return that table."""
     lake = open_lake(spark, data_dir, lake, TICKETS.bronze)
-    copy_in(lake, data_dir, TICKETS.silver)
-    return refresh_silver(lake, TICKETS).read()
+    return refresh_silver(lake, TICKETS, start_from=read(spark, data_dir, "fact_tickets")).read()
 
 
 SILVER_INCREMENTAL_SQL = f"SELECT * FROM {sql.MERGED_SILVER}"

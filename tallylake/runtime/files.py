@@ -38,6 +38,24 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
         return sorted("/".join(status.getPath().toString().split("/")[-levels:]) for status in found)
 
+    def files(self) -> dict[str, int]:
+        """The size of every file at any depth, by name. Like Spark, it skips names that start with ``_`` or a dot."""
+        sizes, folders = {}, [("", self._root)]
+        for prefix, folder in folders:
+            for status in self._fs.listStatus(folder):
+                if (name := status.getPath().getName()).startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    folders.append((f"{prefix}{name}/", status.getPath()))
+                else:
+                    sizes[prefix + name] = status.getLen()
+        return sizes
+
+    def move(self, name: str, target: str) -> None:
+        """Give a file or folder the unused path ``target``, in an existing folder of the same file system."""
+        if not self._fs.rename(self._child(name), self._hadoop_path(target)):
+            raise OSError(f"{self.path}/{name} could not be moved to {target}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

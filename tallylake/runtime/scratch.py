@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.runtime.files import OwnFolder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PINNED_ROWS = 2000
 
 # Without dictionaries a copy is written in about 60% of the time, and its size is closer to its size in memory.
 # Small row groups bound what a reader holds at once when rows are whole documents.
@@ -55,6 +56,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _copy(rows, folder)
 
 
+def pin(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the few rows that steer a job, such as one per batch.
+
+    Up to ``PINNED_ROWS`` become part of the plan, so that filtering and listing them starts no job. More are written.
+    """
+    few = rows.limit(PINNED_ROWS + 1).toArrow()
+    return rows.sparkSession.createDataFrame(few, rows.schema) if len(few) <= PINNED_ROWS else materialize(rows)
+
+
 @contextmanager
 def tidy() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove on exit what was materialized within the block, so that a long-running application leaves nothing.

@@ -22,6 +22,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether ``rows`` are too few to be worth a second task."""
+    return estimated_bytes(rows) <= _WORTH_A_TASK_BYTES
+
+
+def unsplit(rows: DataFrame) -> DataFrame:
+    """Tiny ``rows`` as one partition, so that grouping them takes no shuffle. Others are returned as they are."""
+    return rows.coalesce(1) if is_tiny(rows) else rows
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's ``spark.sql.shuffle.partitions``."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -137,7 +137,7 @@ class Source:
     @property
     def landed_keys(self) -> TableSpec:
         """The key and file of every Bronze row, so that a load never has to parse Bronze again."""
-        return TableSpec("bronze", f"landed_{self.entity}", "record_key string, source_file string")
+        return TableSpec("bronze", f"landed_{self.entity}", "record_key string, source_file string", key="record_key")
 
     @property
     def bad_files(self) -> TableSpec:
@@ -160,6 +160,7 @@ class Source:
             f"{self.field_schema}, batch_id string, loaded_at timestamp_ntz",
             required=("batch_id",),
             period=day if self.period == "day" else f"trunc({day}, '{self.period}')",
+            key=self.key,
         )
 
     @property

@@ -46,7 +46,7 @@ class Lake:
         head = read_commit(Folder(self.spark, path))
         if head.schema is None:
             raise MissingTable(f"There is no table at {path}")
-        return self.table(TableSpec(layer, name, head.schema, period=head.period))
+        return self.table(TableSpec(layer, name, head.schema, period=head.period, key=head.key))
 
     def read(self, layer: str | None, name: str) -> DataFrame:
         """The current rows of an existing table."""

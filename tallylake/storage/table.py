@@ -2,7 +2,7 @@
 
 Plain Parquet has no merge, and overwriting a folder destroys the old rows before the new ones are
 safe. So Spark writes every change to a new folder, and a small commit file then lists the folders
-that make up the table::
+that make up the table, or the remaining files of a folder that has been partly replaced::
 
     <table>/data/<write>/[period=<date>/]part-*.parquet
     <table>/commits/<version>.json
@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -31,7 +31,11 @@ Notes = Mapping[str, Any]
 
 CURRENT_UTC_TIME = "convert_timezone('UTC', localtimestamp())"
 
-_FOLDER_OF_FILE = "'data/' || replace(substring_index(_metadata.file_path, '/data/', -1), '/' || _metadata.file_name)"
+# The most rows in one file of a table with a key, and so the most that changing one key rewrites.
+ROWS_PER_FILE_SETTING = "spark.tallylake.rowsPerFile"
+DEFAULT_ROWS_PER_FILE = 500_000
+
+_OWN_NAME_OF_FILE = "'data/' || substring_index(_metadata.file_path, '/data/', -1)"
 
 
 @dataclass(frozen=True)
@@ -44,8 +48,8 @@ class TableSpec:
         schema: Its columns as Spark DDL.
         required: Columns in which a null fails the write.
         defaults: SQL expressions for columns that written rows lack altogether.
-        period: A SQL expression for the date by which rows are filed in folders, so that an
-            update rewrites only the periods that it touches.
+        period: A SQL expression for the date by which rows are filed in folders.
+        key: The column by which rows are looked up. Files are sorted by it, so a lookup skips most of them.
     """
 
     layer: str | None
@@ -54,6 +58,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     period: str | None = None
+    key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,7 @@ class Commit:
     period: str | None = None
     folders: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
+    key: str | None = None
 
 
 def read_commit(folder: Folder, version: int | None = None) -> Commit:
@@ -103,13 +109,20 @@ class Table:
         return self.folder.has(FIRST_COMMIT)
 
     def read(self, version: int | None = None, without: int = 0) -> DataFrame:
-        """The rows of the latest or given version, less the folders that it shares with version ``without``.
+        """The rows of the latest or given version, less the files that it shares with version ``without``.
 
         So ``read(new, without=old)`` is what was written in between, and ``read(old, without=new)``
         is what that replaced. A table that does not exist reads as empty.
         """
-        shared = set(read_commit(self.folder, without).folders)
-        return self._scan([name for name in read_commit(self.folder, version).folders if name not in shared])
+        own, other = (set(read_commit(self.folder, number).folders) for number in (version, without))
+        own, other = own - other, other - own
+        split = {_parent(name) for name in own | other if _is_file(name)}
+        return self._scan(sorted(self._as_files(own, split) - self._as_files(other, split)))
+
+    def paths(self) -> list[str]:
+        """The full addresses of the folders and files that hold the current rows."""
+        root = self.folder.uri()
+        return [f"{root}/{name}" if _is_own(name) else name for name in self.head().folders]
 
     def stream_versions(self) -> DataFrame:
         """A stream with one ``version`` per commit."""
@@ -145,12 +158,12 @@ class Table:
         self._commit(Commit(self.head().version), self._write(rows, keep_empty=True), notes)
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
-        """Replace the folders that hold any of ``keys`` by ``change`` of their rows.
+        """Replace the files that hold any of ``keys`` by ``change`` of their rows.
 
-        ``keys`` has distinct rows of some of the table's columns; null equals null. Other folders stay as they are.
+        ``keys`` has distinct values of one of the table's columns; null equals null. Other files stay as they are.
         """
         head = self.head()
-        self._swap(head, self._folders_holding(keys, head.folders), change, notes)
+        self._swap(head, self._files_holding(keys, head.folders), change, notes)
 
     def upsert(self, delta: DataFrame, key: str, notes: Notes | None = None) -> None:
         """Replace the rows whose key is in ``delta`` and insert the rest of it. A null key matches nothing.
@@ -164,7 +177,8 @@ class Table:
         """Append ``derive`` of the rows that the append-only ``upstream`` has written since the last call."""
         seen, latest = self.head().notes.get("upstream_version", 0), upstream.head().version
         if latest > seen:
-            self.append(derive(upstream.read(latest, without=seen)), {"upstream_version": latest})
+            added = upstream.read_appended(range(seen + 1, latest + 1)) if seen else upstream.read(latest)
+            self.append(derive(added), {"upstream_version": latest})
 
     def compact(self, below_bytes: int = 64 << 20) -> None:
         """Merge the small folders that frequent loads leave behind. Rows and notes stay the same."""
@@ -181,16 +195,19 @@ class Table:
         latest = self.head().version
         kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
         used = {name for version in {*kept, latest} for name in read_commit(self.folder, version).folders}
-        used_writes = {name.partition("/period=")[0] for name in used}
-        writes = [name for name in self.folder.glob("data/*") if name not in used_writes]
-        periods = [name for name in self.folder.glob("data/*/period=*") if name.rpartition("/")[0] in used_writes]
-        return [f"{self.folder.path}/{name}" for name in writes + periods if name not in used]
+        partly_used = {"data", *(parent for name in used if _is_own(name) for parent in _parents(name))}
+        inside = (name for folder in sorted(partly_used) for name in self.folder.glob(f"{folder}/[^_.]*"))
+        return [f"{self.folder.path}/{name}" for name in inside if name not in used and name not in partly_used]
 
     def _swap(
-        self, head: Commit, folders: set[str], change: Callable[[DataFrame], DataFrame], notes: Notes | None = None
+        self, head: Commit, names: set[str], change: Callable[[DataFrame], DataFrame], notes: Notes | None = None
     ) -> None:
-        kept = [name for name in head.folders if name not in folders]
-        self._commit(head, [*kept, *self._write(change(self._scan(sorted(folders))))], notes)
+        kept = self._as_files(head.folders, {_parent(name) for name in names if _is_file(name)}) - names
+        self._commit(head, [*kept, *self._write(change(self._scan(sorted(names))))], notes)
+
+    def _as_files(self, names: Iterable[str], folders: set[str]) -> set[str]:
+        """``names``, with each of ``folders`` among them replaced by its files."""
+        return {x for name in names for x in (self.folder.glob(f"{name}/part-*") if name in folders else [name])}
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -198,27 +215,36 @@ class Table:
         paths = (escape_glob(f"{self.folder.path}/{name}" if _is_own(name) else name) for name in folders)
         return self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _folders_holding(self, keys: DataFrame, folders: Sequence[str]) -> set[str]:
+    def _files_holding(self, keys: DataFrame, folders: Sequence[str]) -> set[str]:
+        """An attached data set counts as one file."""
         if not folders:
             return set()
-        key = F.struct(*keys.columns).alias("key")
-        located = self._scan(folders).select(key, F.expr(_FOLDER_OF_FILE).alias("folder"))
-        matches = lookup(located, keys.select(key), "key", "left_semi")
-        found = {row.folder for row in matches.select("folder").distinct().collect()}
-        in_attached = bool(found.difference(folders))
-        return {name for name in folders if (name in found if _is_own(name) else in_attached)}
+        located = self._scan(folders).select(*keys.columns, F.expr(_OWN_NAME_OF_FILE).alias("_file"))
+        if (listed := merge.listed_keys(keys)) is not None:
+            matches = located.where(listed)
+        else:
+            key = F.struct(*keys.columns).alias("key")
+            matches = lookup(located.select(key, "_file"), keys.select(key), "key", "left_semi")
+        found, listed_names = {row[0] for row in matches.select("_file").distinct().collect()}, set(folders)
+        own = {name for name in found if {name, _parent(name)} & listed_names}
+        return own if own == found else own | {name for name in folders if not _is_own(name)}
 
     def _write(self, rows: DataFrame, keep_empty: bool = False) -> list[str]:
-        name = f"data/{uuid.uuid4().hex}"
-        path = f"{self.folder.path}/{name}"
-        rows = self._conform(rows)
-        if self.spec.period is None:
-            rows.write.parquet(path)
-            return [name] if keep_empty or not self._scan([name]).isEmpty() else []
-        # Rebalancing gathers small periods into few files and splits a hot period over many tasks.
-        filed = rows.withColumn("period", F.expr(self.spec.period)).hint("rebalance", "period")
-        filed.write.partitionBy("period").parquet(path)
-        return self.folder.glob(f"{name}/period=*")
+        name, rows, written = f"data/{uuid.uuid4().hex}", self._conform(rows), Observation()
+        periods = ["period"] if self.spec.period else []
+        if periods:
+            # Rebalancing gathers small periods into few files and splits a hot period over many tasks.
+            rows = rows.withColumn("period", F.expr(self.spec.period)).hint("rebalance", "period")
+        options = {}
+        if self.spec.key:
+            rows = rows.sortWithinPartitions(*periods, self.spec.key)
+            options["maxRecordsPerFile"] = self.spark.conf.get(ROWS_PER_FILE_SETTING, str(DEFAULT_ROWS_PER_FILE))
+        if not periods:
+            rows = rows.observe(written, F.count("*").alias("rows"))
+        rows.write.options(**options).partitionBy(*periods).parquet(f"{self.folder.path}/{name}")
+        if periods:
+            return self.folder.glob(f"{name}/period=*")
+        return [name] if keep_empty or written.get["rows"] else []
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         values = {**self.spec.defaults, **{name: f"`{name}`" for name in rows.columns}}
@@ -229,7 +255,8 @@ class Table:
         return rows.selectExpr(*(_typed(values[column.name], column) for column in self.schema))
 
     def _commit(self, head: Commit, folders: list[str], notes: Notes | None = None) -> None:
-        commit = Commit(head.version + 1, self.spec.schema, self.spec.period, folders, {**head.notes, **(notes or {})})
+        notes = {**head.notes, **(notes or {})}
+        commit = Commit(head.version + 1, self.spec.schema, self.spec.period, sorted(folders), notes, self.spec.key)
         if (commit.schema, commit.folders, commit.notes) != (head.schema, head.folders, head.notes):
             self.folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
 
@@ -241,3 +268,15 @@ def _typed(value: str, column: StructField) -> str:
 def _is_own(folder: str) -> bool:
     """Whether the table wrote this folder. An attached data set is listed by its full address instead."""
     return folder.startswith("data/")
+
+
+def _is_file(name: str) -> bool:
+    return _is_own(name) and name.endswith(".parquet")
+
+
+def _parent(name: str) -> str:
+    return name.rpartition("/")[0]
+
+
+def _parents(name: str) -> list[str]:
+    return [name[:end] for end, character in enumerate(name) if character == "/"]

@@ -15,9 +15,9 @@ from tallylake.runtime import scratch
 from tallylake.runtime.files import Folder
 from tallylake.runtime.threads import together
 from tallylake.storage.lake import LAYERS, Lake, MissingTable
-from tallylake.storage.table import TableSpec
+from tallylake.storage.table import ROWS_PER_FILE_SETTING, TableSpec
 from tallylake.tickets import TICKETS
-from tests.support import assert_rows, frame, stopped_before_commit, values
+from tests.support import assert_rows, frame, settings, stopped_before_commit, values
 
 SALES = TableSpec("silver", "sales", "id string, day date, amount int", period="day")
 MONDAY, TUESDAY = date(2025, 6, 2), date(2025, 6, 3)
@@ -36,13 +36,25 @@ def table(lake, sales):
     return table
 
 
-def test_an_upsert_rewrites_only_the_folders_of_its_keys(table, sales):
+def test_an_upsert_rewrites_only_the_files_of_its_keys(table, sales):
     before = set(table.read().inputFiles())
     table.upsert(sales(("a", TUESDAY, 9), ("d", None, 9), (None, MONDAY, 9)), "id")
     assert_rows(table.read(), [*ROWS[1:], ("a", TUESDAY, 9), ("d", None, 9), (None, MONDAY, 9)])
     assert [Path(file).parent.name for file in before - set(table.read().inputFiles())] == [f"period={MONDAY}"]
 
 
+def test_a_partly_replaced_folder_keeps_its_other_files(spark, lake, sales):
+    table = lake.table(replace(SALES, key="id"))
+    with settings(spark, {ROWS_PER_FILE_SETTING: "2"}):
+        table.replace(sales(*((key, MONDAY, 1) for key in "fbdace")))
+        table.upsert(sales(("c", MONDAY, 9)), "id")
+        table.upsert(sales(("f", MONDAY, 8)), "id")
+    assert values(table.read(), "amount") == [1, 1, 1, 1, 8, 9]
+    assert_rows(table.read(1, without=2).drop("day"), [("c", 1), ("d", 1)])
+    assert_rows(table.read(3, without=2).drop("day"), [("e", 1), ("f", 8)])
+    assert values(spark.read.parquet(*table.unused_folders(keep_versions=1)), "id") == ["c", "d", "e", "f"]
+
+
 def test_a_row_without_a_period_can_be_updated(table, sales):
     table.upsert(sales(("c", MONDAY, 9)), "id")
     assert values(table.read(), "amount") == [1, 2, 4, 9]
@@ -95,6 +107,7 @@ def test_a_follower_sees_each_row_once(lake, table, sales):
     ids.follow(table, lambda rows: rows.dropna(subset=["id"]))
     table.append(sales(("d", MONDAY, 5)))
     for _ in range(2):
+        table.compact()
         ids.follow(table, lambda rows: rows.dropna(subset=["id"]))
     assert values(ids.read(), "id") == ["a", "b", "c", "d"]
 
