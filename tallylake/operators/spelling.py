@@ -1,12 +1,10 @@
-"""Matching titles to names despite one typo and any suffix, by an equi-join instead of comparing pairs.
+"""Matching titles to names despite typos and a suffix, by an equi-join instead of comparing all pairs.
 
-A name stands for itself and for each copy of it with one character masked. The start of a title
-stands for every such pattern that one typo could have come from. Equal patterns are thus a match
-by construction, and each pattern needs to keep only one name.
+A name that is allowed k typos is cut into k + 1 segments, so one of them is untouched in any title that matches, and
+lies within k characters of its place (Li, Deng, Wang and Feng, "Pass-Join", 2011). One character is left out between
+segments, so that a swap cannot touch two. Titles meet names on such segments, and the edit distance then decides.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,65 +13,69 @@ from tallylake.operators.skew import lookup
 from tallylake.runtime.scratch import materialize
 from tallylake.runtime.sizing import shuffle_partitions
 
-# In shorter text one changed letter is too often another word.
-MIN_LENGTH_FOR_TYPO = 8
-
-_MASK = "\x00"
+# A name may have one typo for this many characters, to the nearest whole number.
+CHARACTERS_PER_TYPO = 9
 
 
 def match_titles(titles: DataFrame, names: DataFrame) -> DataFrame:
     """For each distinct (``scope``, ``title``) that has one, the best ``name`` within the same scope.
 
-    A title matches if, up to the end of one of its words, it is the name with at most one character
-    dropped, added, changed or swapped with the next. Digits are never typos, since they tell the
-    parts of a series apart. The least sum of ``suffix_length`` and ``typos`` wins, then the fewest typos.
+    A title matches if, up to the end of one of its words, it is the name with few enough characters
+    dropped, added, changed or moved. Digits are never typos, since they tell the parts of a series
+    apart. The rest of the title must be set off by punctuation or be shorter than the part that
+    matches. The least sum of ``suffix_length`` and ``typos`` wins, then the fewest typos.
     """
-    name = F.col("name")
-    as_named = _with_patterns(names, "name", lambda before, this, after: [_unless_digit(this, before, _MASK, after)])
-    owners = materialize(as_named.groupBy("pattern").agg(F.min(name).alias("name")))
-    candidates = lookup(_with_patterns(_stems(titles, names), "stem", _typo_origins), owners, "pattern", "inner")
+    name, stem = F.col("name"), F.col("stem")
+    names = names.select("scope", "name", F.length(name).alias("length")).distinct()
+    indexed = materialize(_with_segments(names, name, leeway=F.lit(0)).select("segment", "name"))
+    probes = _with_segments(_stems(titles, names), stem, leeway=_allowed_typos(F.col("length")))
+    candidates = probes.join(indexed, "segment").select("scope", "title", "stem", "name").distinct()
     scored = candidates.select(
         "scope",
         "title",
         name,
-        (F.length("title") - F.length("stem")).alias("suffix_length"),
-        (F.col("stem") != name).cast("int").alias("typos"),
-    )
+        (F.length("title") - F.length(stem)).alias("suffix_length"),
+        _typos(stem, name).alias("typos"),
+    ).where(F.col("typos") <= _allowed_typos(F.length(name)))
     order = [F.col("suffix_length") + F.col("typos"), "typos", "name"]
     return top_per_key(scored, ["scope", "title"], order, 1, "rank").drop("rank")
 
 
-def _stems(titles: DataFrame, names: DataFrame) -> DataFrame:
-    """Each start of a title that ends with a word and is about as long as some name in its scope."""
-    title, length = F.col("title"), F.col("length")
-    cuts = titles.withColumn("length", F.explode(F.sequence(F.lit(1), F.length(title))))
-    at_word_end = cuts.where(F.substr(title, length, F.lit(2)).rlike(r"^\S[^\p{L}\p{N}]?\z"))
-    near = names.select("scope", F.explode(F.sequence(F.length("name") - 1, F.length("name") + 1)).alias("length"))
-    size = F.struct("scope", "length").alias("size")
-    possible = lookup(at_word_end.select("*", size), near.select(size).distinct(), "size", "left_semi")
-    return possible.select("scope", title, F.left(title, length).alias("stem"))
+def _allowed_typos(length: Column) -> Column:
+    return F.round(length / CHARACTERS_PER_TYPO).cast("int")
 
 
-def _with_patterns(rows: DataFrame, column: str, patterns_at: Callable[..., list[Column]]) -> DataFrame:
-    """One row per ``pattern``: the text itself, and those that ``patterns_at`` makes around each of its characters."""
-    text, position = F.col(column), F.col("position")
-    last = F.when(F.length(text) >= MIN_LENGTH_FOR_TYPO, F.length(text) + 1).otherwise(0)
-    around = F.left(text, position - 1), F.substr(text, position, F.lit(1)), F.substr(text, position + 1)
-    patterns = F.when(position == 0, F.array(text)).otherwise(F.array_compact(F.array(*patterns_at(*around))))
-    # Each row grows a hundredfold here, so the rows are dealt out first instead of being packed by their present size.
-    dealt = rows.repartition(shuffle_partitions(rows), *rows.columns)
-    spelt = dealt.withColumn("position", F.explode(F.sequence(F.lit(0), last))).withColumn("text", F.explode(patterns))
-    return spelt.select(*rows.columns, F.struct("scope", "text").alias("pattern"))
+def _typos(text: Column, name: Column) -> Column:
+    """The edit distance, in which a moved character counts once: it is two edits, but none among sorted characters."""
+    distance = F.levenshtein(text, name)
+    unordered = F.levenshtein(*(F.array_join(F.sort_array(F.split(side, "")), "") for side in (text, name)))
+    return F.ceil((distance + F.least(distance, unordered)) / 2).cast("int")
 
 
-def _typo_origins(before: Column, this: Column, after: Column) -> list[Column]:
-    following, rest = F.left(after, F.lit(1)), F.substr(after, F.lit(2))
-    dropped = F.concat(before, F.lit(_MASK), this, after)
-    added = _unless_digit(this, before, "", after)
-    changed = _unless_digit(this, before, _MASK, after)
-    swapped = _unless_digit(F.concat(this, following), before, F.concat(following, this), rest)
-    return [dropped, added, changed, swapped]
+def _stems(titles: DataFrame, names: DataFrame) -> DataFrame:
+    """Each start of a title that may be followed by a suffix, with each ``length`` of a name that it could be."""
+    title, end = F.col("title"), F.col("end")
+    cuts = titles.withColumn("end", F.explode(F.sequence(F.lit(1), F.length(title))))
+    at_word_end = F.substr(title, end, F.lit(2)).rlike(r"^\S[^\p{L}\p{N}]?\z")
+    set_off = F.substr(title, end + 1, F.lit(2)).rlike(r"^ ?[^\p{L}\p{N} ]")
+    stems = cuts.where(at_word_end & (set_off | (2 * end > F.length(title))))
+    slack = _allowed_typos(2 * end)
+    sized = stems.withColumn("length", F.explode(F.sequence(end - slack, end + slack)))
+    near = sized.where(F.abs(F.col("length") - end) <= _allowed_typos(F.col("length")))
+    size = F.struct("scope", "length").alias("size")
+    possible = lookup(near.select("*", size), names.select(size).distinct(), "size", "left_semi")
+    return possible.select("scope", title, F.left(title, end).alias("stem"), "length")
 
 
-def _unless_digit(replaced: Column, before: Column, middle: Column | str, after: Column) -> Column:
-    return F.when(replaced.rlike(r"^\D+\z"), F.concat(before, F.lit(middle), after))
+def _with_segments(rows: DataFrame, text: Column, leeway: Column) -> DataFrame:
+    """A row per ``segment`` of a name of the row's ``length``, as ``text`` has it within ``leeway`` of its place."""
+    last, number = _allowed_typos(F.col("length")), F.col("number")
+    start, following = (F.floor(n * (F.col("length") + 1) / (last + 1)).cast("int") for n in (number, number + 1))
+    piece = F.substr(text, F.greatest(start + F.col("shift"), F.lit(0)) + 1, following - start - 1)
+    digits = F.regexp_replace(text, r"\D+", "")
+    # Each row grows many times over here, so the rows are dealt out first, not packed by their present size.
+    dealt = rows.repartition(shuffle_partitions(rows), *rows.columns)
+    numbered = dealt.withColumn("number", F.explode(F.sequence(F.lit(0), last)))
+    shifted = numbered.withColumn("shift", F.explode(F.sequence(-leeway, leeway)))
+    segment = F.struct("scope", "length", digits.alias("digits"), number, piece.alias("piece"))
+    return shifted.select(*rows.columns, segment.alias("segment"))

@@ -1,11 +1,17 @@
 """Unusual batch sizes and unusual silences, judged against each entity's own weekly rhythm.
 
-A size is compared with the median of the same weekday and hour, on a log scale and in units of a
-robust spread, so the outliers being looked for do not shift the yardstick. Arrivals are taken as
-a Poisson process whose rate follows the entity's hours and weekdays, so a quiet night is normal
-and the same pause at the evening peak is not.
+A size is compared with the usual one for its hour and weekday, on a log scale and in units of a
+robust spread, so the outliers being looked for do not shift the yardstick. A pause is measured in
+the batches that were due meanwhile, so a quiet night is normal and the same pause at the evening
+peak is not.
+
+Every entity is judged, and only by its own history. The less history there is, the more an hour
+leans on the entity as a whole, and the wider the tolerances are; nothing switches at any count.
 """
 
+import math
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,24 +24,28 @@ from tallylake.runtime.scratch import materialize
 SIZE_LIMIT = 3.5
 # The chance that an entity with regular arrivals gets any false silence over its whole history.
 FALSE_SILENCE_CHANCE = 0.05
-# The batches needed to learn from. Sizes fall back on ever wider groups, up to all entities; silences are not judged.
-MIN_BATCHES = 30
 
 _WEEK_HOURS = 168
 _HOURS_FROM_MONDAY_TO_EPOCH = 72
-_QUARTILE_RANGE_OF_NORMAL = 1.349
+_MEDIAN_DEVIATION_OF_NORMAL = 0.6745
 _MIN_SPREAD = 0.1
 
+# What is assumed before any batch is seen, and how many batches each assumption weighs.
+_PRIOR_SPREAD, _PRIOR_SPREAD_BATCHES = 0.5, 2
+_PRIOR_RANDOM_ARRIVALS = 10
+# However punctual a feed is, its longer pauses are taken to thin out no faster than this, in batches due.
+_MIN_PAUSE_SCALE = 0.25
 
-def batch_anomalies(audit: DataFrame) -> DataFrame:
-    """One row per ``large_batch``, ``small_batch`` or ``silence``.
+
+def batch_anomalies(registrations: DataFrame) -> DataFrame:
+    """One row per ``large_batch``, ``small_batch`` or ``silence`` among batches registered as in the audit table.
 
     For a batch, ``observed`` and ``expected`` count records and ``score`` is the signed distance in
     standard deviations. For a silence they count batches and ``score`` is -log10 of its chance.
     A silence that has not ended runs to the newest batch of any entity.
     """
     batches = materialize(
-        audit.groupBy("batch_id")
+        registrations.groupBy("batch_id")
         .agg(
             F.min("entity_name").alias("entity_name"),
             F.min("created_at").alias("created_at"),
@@ -43,57 +53,68 @@ def batch_anomalies(audit: DataFrame) -> DataFrame:
         )
         .dropna(subset=["entity_name", "created_at"])
     )
-    rhythm = materialize(learn_rhythm(batches))
-    return _unusual_sizes(batches, rhythm).unionByName(_silences(batches, rhythm))
+    return _unusual_sizes(batches).unionByName(_silences(batches, materialize(learn_rhythm(batches))))
 
 
 def learn_rhythm(batches: DataFrame) -> DataFrame:
-    """Per entity and ``hour_of_week``: the quartiles of its log sizes, and its arrival ``rate``.
+    """Per entity and ``hour_of_week``: its arrival ``rate`` and the entity's ``history`` in batches.
 
+    The rate is the mean rate times a factor for the hour and one for the weekday. A factor compares
+    the batches seen with the time for which that hour or weekday was observed, and is 1 if it never was.
     ``due_before`` and ``due_per_week`` add up the rates of the week's earlier hours and of all of them.
     """
-    hour_of_week = F.col("hour_of_week")
-    calendar = {"hour": hour_of_week % 24, "weekday": F.floor(hour_of_week / 24)}
-    placed = batches.withColumn("hour_of_week", _hour_of_week()).withColumns(calendar)
-    quartiles = F.when(F.count(_log_size()) >= MIN_BATCHES, F.percentile_approx(_log_size(), [0.25, 0.5, 0.75]))
-
-    def learn(name: str, *keys: str) -> DataFrame:
-        weeks = F.greatest(F.max(_hours()) - F.min(_hours()), F.lit(_WEEK_HOURS)) / _WEEK_HOURS
-        facts = F.struct(F.count("*").alias("batches"), quartiles.alias("quartiles"), weeks.alias("weeks"))
-        return placed.groupBy("entity_name", *keys).agg(facts.alias(name))
+    hour_of_week, hour = F.col("hour_of_week"), F.floor(_hours())
+    spans = batches.groupBy("entity_name").agg(
+        F.count("*").alias("history"), F.min(hour).alias("first"), F.max(hour).alias("last")
+    )
+    seen = batches.groupBy("entity_name", _hour_of_week().alias("hour_of_week")).count()
+    weeks_until = (F.floor((end - hour_of_week) / _WEEK_HOURS) for end in (F.col("last"), F.col("first") - 1))
+    mean_rate = F.col("history") / (F.col("last") - F.col("first") + 1)
+    hours = (
+        spans.withColumn("hour_of_week", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
+        .join(seen, ["entity_name", "hour_of_week"], "left")
+        .withColumn("if_even", mean_rate * operator.sub(*weeks_until))
+    )
 
-    def share(name: str, cells: int) -> Column:
-        return (F.zeroifnull(f"{name}.batches") + 0.5) / (F.col("overall.batches") + 0.5 * cells)
+    def factor(cell: Column) -> Column:
+        alike = Window.partitionBy("entity_name", cell)
+        return (F.sum(F.zeroifnull("count")).over(alike) + 0.5) / (F.sum("if_even").over(alike) + 0.5)
 
-    hours = (
-        learn("overall")
-        .withColumn("hour_of_week", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
-        .withColumns(calendar)
-        .join(learn("daily", "weekday"), ["entity_name", "weekday"], "left")
-        .join(learn("hourly", "hour"), ["entity_name", "hour"], "left")
-        .join(learn("own", "hour_of_week"), ["entity_name", "hour_of_week"], "left")
-        .withColumn("rate", F.col("overall.batches") / F.col("overall.weeks") * share("daily", 7) * share("hourly", 24))
+    rated = hours.repartition("entity_name").withColumn(
+        "rate", mean_rate * factor(hour_of_week % 24) * factor(F.floor(hour_of_week / 24))
     )
     week = Window.partitionBy("entity_name")
-    overall_quartiles = F.coalesce("overall.quartiles", batches.agg(quartiles).scalar())
-    return hours.select(
+    return rated.select(
         F.struct("entity_name", "hour_of_week").alias("slot"),
-        F.coalesce("own.quartiles", "hourly.quartiles", overall_quartiles).alias("quartiles"),
-        overall_quartiles.alias("overall_quartiles"),
-        F.col("overall.batches").alias("history"),
+        "history",
         "rate",
         (F.sum("rate").over(week.orderBy("hour_of_week")) - F.col("rate")).alias("due_before"),
         F.sum("rate").over(week).alias("due_per_week"),
     )
 
 
-def _unusual_sizes(batches: DataFrame, rhythm: DataFrame) -> DataFrame:
-    usual, overall = F.col("quartiles"), F.col("overall_quartiles")
-    # One hour's few batches can look narrow by chance, so the entity's overall spread is a floor.
-    spread = F.greatest(usual[2] - usual[0], overall[2] - overall[0]) / _QUARTILE_RANGE_OF_NORMAL
-    score = (_log_size() - usual[1]) / F.greatest(spread, F.lit(_MIN_SPREAD))
+def _unusual_sizes(batches: DataFrame) -> DataFrame:
+    """Explain each log size by the entity's median, then by its hour's and its weekday's, and judge what is left."""
+    left, n = F.col("left"), F.col("n")
+    rows = batches.where(F.col("records") >= 0).withColumn("left", F.log1p("records"))
+    for cell in (F.lit(0), _hour_of_week() % 24, F.floor(_hour_of_week() / 24)):
+        rows = rows.withColumn("cell", F.struct("entity_name", cell.alias("time")))
+        # One imagined batch that needs no explaining joins each cell, so a lone outlier cannot explain itself away.
+        imagined = rows.select("cell", F.lit(0.0)).distinct()
+        low, high = F.percentile_approx(left, 0.5), -F.percentile_approx(-left, 0.5)
+        effect = F.when(F.abs(low) < F.abs(high), low).otherwise(high).alias("effect")
+        effects = materialize(rows.select("cell", left).union(imagined).groupBy("cell").agg(effect))
+        rows = lookup(rows, effects, "cell", "inner").withColumn("left", left - F.col("effect")).drop("effect")
+
+    # The batches that are their cell's median say nothing about the spread.
+    typical = F.zeroifnull(F.percentile_approx(F.nullif(F.abs(left), F.lit(0.0)), 0.5)) / _MEDIAN_DEVIATION_OF_NORMAL
+    spreads = rows.groupBy("entity_name").agg(
+        F.least(typical, 2 * F.percentile_approx(F.abs(left), 0.8)).alias("spread"), F.count("*").alias("n")
+    )
+    own = F.greatest("spread", F.lit(_MIN_SPREAD))
+    score = F.try_divide(left, F.sqrt(F.try_divide(n * own**2 + _PRIOR_SPREAD_BATCHES * _PRIOR_SPREAD**2, n - 1)))
     return (
-        _with_rhythm(batches, rhythm)
+        lookup(rows, materialize(spreads), "entity_name", "inner")
         .where(F.abs(score) > SIZE_LIMIT)
         .select(
             "entity_name",
@@ -102,14 +123,19 @@ def _unusual_sizes(batches: DataFrame, rhythm: DataFrame) -> DataFrame:
             F.col("created_at").alias("started_at"),
             F.col("created_at").alias("ended_at"),
             F.col("records").alias("observed"),
-            F.round(F.expm1(usual[1])).alias("expected"),
+            F.round(F.expm1(F.log1p("records") - left)).alias("expected"),
             score.alias("score"),
         )
     )
 
 
 def _silences(batches: DataFrame, rhythm: DataFrame) -> DataFrame:
-    newest = batches.agg(F.max("created_at")).scalar().alias("created_at")
+    """Beyond the median pause, longer ones are taken to thin out exponentially, at a scale learned per entity.
+
+    Random arrivals have a scale of 1 and a timetable a smaller one. Since it is estimated from n
+    batches, the chance of an excess of x scales is (1 + x/n)^-n, which nears e^-x as n grows.
+    """
+    newest = batches.agg(F.max("created_at")).scalar()
     arrivals = batches.select("entity_name", "created_at").union(batches.select("entity_name", newest)).distinct()
     hours = _hours()
     due = (
@@ -117,11 +143,19 @@ def _silences(batches: DataFrame, rhythm: DataFrame) -> DataFrame:
         + F.col("due_before")
         + (hours - F.floor(hours)) * F.col("rate")
     )
-    known = _with_rhythm(arrivals, rhythm.where(F.col("history") >= MIN_BATCHES))
-    clocked = known.select("entity_name", "created_at", "history", due.alias("due"))
+    clocked = _with_rhythm(arrivals, rhythm).select("entity_name", "created_at", "history", due.alias("due"))
     paced = with_running(clocked, "entity_name", "created_at", previous=max_before(F.struct("created_at", "due")))
-    missed = F.col("due") - F.col("previous.due")
-    return paced.where(missed > F.log(F.col("history") / FALSE_SILENCE_CHANCE)).select(
+    pauses = materialize(paced.withColumn("missed", F.col("due") - F.col("previous.due")))
+
+    n, missed = F.col("history"), F.col("missed")
+    median, upper_quartile = (F.percentile_approx(missed, share) for share in (0.5, 0.75))
+    ended = pauses.where(F.col("created_at") < newest)
+    usual = ended.groupBy("entity_name").agg(median.alias("median"), (upper_quartile - median).alias("halving"))
+    own_scale = F.greatest(F.col("halving") / math.log(2), F.lit(_MIN_PAUSE_SCALE))
+    scale = (n * own_scale + _PRIOR_RANDOM_ARRIVALS) / (n + _PRIOR_RANDOM_ARRIVALS)
+    surprise = math.log(2) + n * F.log1p(F.greatest(missed - F.col("median"), F.lit(0)) / scale / n)
+    judged = lookup(pauses, materialize(usual), "entity_name", "inner")
+    return judged.where(surprise > F.log(n / FALSE_SILENCE_CHANCE)).select(
         "entity_name",
         F.lit("silence").alias("finding"),
         F.lit(None).cast("string").alias("batch_id"),
@@ -129,7 +163,7 @@ def _silences(batches: DataFrame, rhythm: DataFrame) -> DataFrame:
         F.col("created_at").alias("ended_at"),
         F.lit(0).cast("bigint").alias("observed"),
         missed.alias("expected"),
-        (missed / F.log(F.lit(10))).alias("score"),
+        (surprise / math.log(10)).alias("score"),
     )
 
 
@@ -145,7 +179,3 @@ def _hours() -> Column:
 
 def _hour_of_week() -> Column:
     return F.pmod(F.floor(_hours()), F.lit(_WEEK_HOURS)).cast("int")
-
-
-def _log_size() -> Column:
-    return F.log1p("records")

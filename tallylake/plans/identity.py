@@ -12,6 +12,9 @@ from tallylake.operators.spelling import match_titles
 from tallylake.plans.platforms import PRIMARY
 from tallylake.runtime.scratch import materialize
 
+# The scope of a listing without a venue. No venue's key is empty.
+_ANYWHERE = ""
+
 
 def identity_groups(tickets: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Group the listings that share a name and venue, directly or through any chain of renames and relistings."""
@@ -38,8 +41,10 @@ def match_listings(tickets: DataFrame, deliveries: DataFrame) -> DataFrame:
     ``match_kind`` is exact, suffix, misspelt, misspelt_with_suffix or unmatched. ``similarity`` is
     the share of the title that agrees with the event's name. A listing is matched by the best of
     its titles; of several events with one name and venue, the one with the most tickets is taken.
+    A title without a venue is matched among the events of all venues.
     """
-    known = _primary_labels(tickets).dropna(subset=["title", "place"])
+    places = F.explode(F.array_compact(F.array("place", F.lit(_ANYWHERE))))
+    known = _primary_labels(tickets).dropna(subset=["title"]).withColumn("place", places)
     events = materialize(
         top_per_key(known, ["title", "place"], [F.desc("tickets"), "listing_id"], 1, "rank").select(
             F.col("place").alias("scope"),
@@ -49,7 +54,7 @@ def match_listings(tickets: DataFrame, deliveries: DataFrame) -> DataFrame:
             F.col("as_written.place").alias("venue"),
         )
     )
-    listed = materialize(_labels(deliveries).withColumnRenamed("place", "scope"))
+    listed = materialize(_labels(deliveries).withColumnRenamed("place", "scope").fillna({"scope": _ANYWHERE}))
     matches = match_titles(listed.select("scope", "title").dropna().distinct(), events.select("scope", "name"))
     resolved = materialize(_lookup_by(matches, events, ("scope", "name"), "inner"))
 
@@ -61,7 +66,7 @@ def match_listings(tickets: DataFrame, deliveries: DataFrame) -> DataFrame:
             "similarity": 1 - (F.col("typos") + F.col("suffix_length")) / F.length("title"),
         }
     )
-    order = [F.desc_nulls_last("similarity"), F.desc("tickets"), "as_written"]
+    order = [F.desc_nulls_last("similarity"), F.col("scope") == _ANYWHERE, F.desc("tickets"), "as_written"]
     return top_per_key(scored, ["platform", "listing_id"], order, 1, "rank").select(
         "platform", "listing_id", "as_written.*", "event_id", "event_name", "venue", "match_kind", "similarity"
     )

@@ -62,6 +62,11 @@ def batch_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.batch_anomalies(read(spark, data_dir, "batch_audit"))
 
 
+def partner_feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``batch_volume_anomalies`` for the many partner feeds, each of which keeps a timetable of its own."""
+    return anomalies.batch_anomalies(read(spark, data_dir, "partner_batches"))
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members and JSON types found in Bronze, to spot new, renamed and retyped fields and when they began."""
     return monitoring.member_inventory(read(spark, data_dir, "raw_tickets"), TICKETS)

@@ -38,6 +38,9 @@ SCHEMAS = {
         "delivery_no bigint, platform string, ticket_no bigint, listing_id string, title string, place string, "
         "tier string, amount string, status string, sold_at string, buyer_email string, loaded_at timestamp_ntz"
     ),
+    "partner_batches": (
+        "entry_no bigint, batch_id string, entity_name string, record_count_expected bigint, created_at timestamp_ntz"
+    ),
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string",
 }
 

@@ -126,6 +126,41 @@ def test_planted_anomalies_are_found_and_a_daily_rhythm_is_not(spark):
     )
 
 
+def test_short_histories_are_judged_too_and_each_by_its_own_sizes(spark):
+    start = at("2025-05-05")
+    feeds = {"busy": [20] * 500, **{f"dead after {count}": [20] * count for count in (5, 29, 30)}}
+    audit = [(name, hour, size) for name, sizes in feeds.items() for hour, size in enumerate(sizes)]
+    audit += [("steady", hour, 9000) for hour in range(480, 500)] + [("lone", 499, 10**6)]
+    audit += [("spiked", hour, 5000 if hour == 490 else 50) for hour in range(488, 500)]
+    schema = "batch_id string, entity_name string, created_at timestamp_ntz, record_count_expected bigint"
+    rows = [(f"{name} {hour}", name, start + timedelta(hours=hour), size) for name, hour, size in audit]
+    assert_rows(
+        anomalies.batch_anomalies(frame(spark, schema, rows)).select("entity_name", "finding"),
+        [("spiked", "large_batch"), *((name, "silence") for name in feeds if name != "busy")],
+    )
+
+
+def test_partner_feeds_that_stopped_for_good_are_found(spark):
+    data_dir = given_tables("sf0.01")
+    findings = monitoring.partner_feed_anomalies(spark, data_dir).collect()
+    _, stopped = run_sql(
+        """SELECT entity_name, max(created_at) FROM partner_batches WHERE entity_name IS NOT NULL
+        GROUP BY 1 HAVING max(created_at) < (SELECT max(created_at) FROM partner_batches) - INTERVAL 10 DAY""",
+        data_dir,
+    )
+    silences = {(row.entity_name, row.started_at) for row in findings if row.finding == "silence"}
+    assert stopped and set(stopped) <= silences
+    assert len(findings) <= 0.02 * read(spark, data_dir, "partner_batches").count()
+
+
+def test_a_listing_without_a_venue_is_matched_by_its_title(spark):
+    tickets = frame(spark, "fact_tickets", [{"event_id": "E1", "event_name": "Macbeth", "venue": "Hall"}])
+    places = {"same": "hall", "none": None, "other": "Barn"}
+    listings = [{"platform": "p", "listing_id": key, "title": "Macbeth", "place": places[key]} for key in places]
+    matches = identity.match_listings(tickets, frame(spark, "platform_tickets", listings))
+    assert_rows(matches.select("listing_id", "event_id"), [("same", "E1"), ("none", "E1"), ("other", None)])
+
+
 def test_anomalies_are_rare(spark, data_dir):
     findings = monitoring.batch_volume_anomalies(spark, data_dir)
     assert findings.count() <= 0.01 * read(spark, data_dir, "batch_audit").count()

@@ -121,8 +121,9 @@ def test_a_full_bloom_filter_misses_no_key_and_rarely_errs(spark):
     assert hits[True] == 20_000 and hits[False] < 100
 
 
-def test_titles_match_despite_one_typo_and_a_suffix(spark):
+def test_titles_match_despite_typos_and_a_suffix(spark):
     names = ["lantern night", "lantern night encore", "sessions vol. 1", "gala", "ночь фонарей"]
+    names += ["hamilton", "macbeth", "summer jazz festival", "rock", "x"]
     expected = {
         "lantern night": ("lantern night", 0, 0),
         "lantrn night": ("lantern night", 0, 1),
@@ -135,9 +136,16 @@ def test_titles_match_despite_one_typo_and_a_suffix(spark):
         "lantern night: live": ("lantern night", 6, 0),
         "lantrn night encore (2025)": ("lantern night encore", 7, 1),
         "gala - official": ("gala", 11, 0),
+        "hamiltn": ("hamilton", 0, 1),
+        "macbeht": ("macbeth", 0, 1),
+        "mabceth": ("macbeth", 0, 1),
+        "sumer jazz festivl": ("summer jazz festival", 0, 2),
+        "summer jazz festival tickets": ("summer jazz festival", 8, 0),
+        "x": ("x", 0, 0),
         "ночь фонрей": ("ночь фонарей", 0, 1),
     }
     unmatched = ["lntrn night", "lantern nightfall", "sessions vol. 2", "sessions vol. 12", "gale"]
+    unmatched += ["rock climbing world championship final", "summer rock festival"]
     titles = [("hall", title) for title in [*expected, *unmatched]] + [("barn", "lantern night")]
     known = frame(spark, "scope string, name string", [("hall", name) for name in names])
     matches = match_titles(frame(spark, "scope string, title string", titles), known)
