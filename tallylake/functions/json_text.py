@@ -2,24 +2,32 @@
 
 Spark's parsers stop after the first complete value and ignore whatever follows, so two documents
 glued together would lose the second one silently. Text is therefore parsed inside a wrapper whose
-closing marker is reached only if the text is exactly one value.
+closing marker is reached only if the text is exactly one value. The marker is random, so no text can forge it.
+
+The parsers also respell what they return as text: 100.10 becomes 100.1. Where that matters, they
+only validate, and the text is cut out of the original.
 """
 
-from collections.abc import Mapping
+import secrets
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallylake.functions.binding import let
 
-_END, _ERROR = "__end_of_text", "__error"
+_END, _ERROR, _NUMBER = (f"__{name}_{secrets.token_hex(8)}" for name in ("end", "error", "number"))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
 # The JSON type for each type of variant. All others are numbers.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
-# Text that may hold a number with more digits than a double keeps.
-_LONG_DECIMAL = r"\.(?:\d{7}|(?<=\d{10}\.))"
+# Patterns for text that is known to be valid JSON. They never backtrack. A shallow value nests at most eight deep.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_PLAIN = r'[^"\[\]{}]*+'
+_SHALLOW_CONTAINER = rf"[\[{{]{_PLAIN}(?:(?:{_STRING}|" * 8 + "(?!)" + rf"){_PLAIN})*+[\]}}]" * 8
+_SHALLOW_VALUE = rf"(?>{_SHALLOW_CONTAINER}|{_STRING}|[\w.+-]++)"
+_NEXT_DECIMAL = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
 
 
 def parse_object(text: Column, members: Mapping[str, str]) -> Column:
@@ -34,9 +42,26 @@ def parse_object(text: Column, members: Mapping[str, str]) -> Column:
     return let(parsed, lambda it: F.when(it[_ERROR].isNull() & F.get(it["items"], 1)[_END], F.get(it["items"], 0)))
 
 
-def members_as_text(text: Column, *names: str) -> Column:
-    """A struct of the named members as text, or null unless ``text`` is one JSON object."""
-    return parse_object(text, dict.fromkeys(names, "string"))
+def members_as_text(text: Column, *names: str, as_doubles: Collection[str] = ()) -> Column:
+    """A struct of the named members as text, or null unless ``text`` is one JSON object.
+
+    Numbers keep their spelling. That takes a second parse of the rare texts with a decimal in a named
+    member, which members listed in ``as_doubles`` spare by having theirs spelt as doubles.
+    """
+    members, exact = dict.fromkeys(names, "string"), [name for name in names if name not in as_doubles]
+    decimals_quoted = F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_NUMBER}$2"')
+
+    def corrected(first: Column) -> Column:
+        def merged(second: Column) -> Column:
+            unquoted = (F.regexp_replace(second[name], f'"?{_NUMBER}([^"]*)"?', "$1").alias(name) for name in exact)
+            return F.struct(*unquoted, *(first[name].alias(name) for name in as_doubles))
+
+        may_be_respelt = F.concat_ws(" ", *(first[name] for name in exact)).rlike(r"\.\d|Infinity")
+        as_parsed = F.struct(*(first[name].alias(name) for name in (*exact, *as_doubles)))
+        again = let(parse_object(decimals_quoted, members), merged)
+        return F.when(first.isNull(), None).when(may_be_respelt, again).otherwise(as_parsed)
+
+    return let(parse_object(text, members), corrected)
 
 
 def member_as_text(text: Column, name: str) -> Column:
@@ -68,25 +93,17 @@ def parse_value(text: Column) -> Column:
     )
 
 
-def element_texts(text: Column, member: str, elements: Column) -> Column:
-    """The JSON text of each element of an array member, given that member read as ``array<string>``.
+def element_texts(text: Column, member: str, count: Column) -> Column:
+    """The ``count`` elements of an array member of a valid JSON object, each exactly as it is written.
 
-    Reading as strings is fast and keeps the order of members, but it drops the quotes of a string
-    element and passes decimals through a double. The rare documents where either could change a
-    value are read again as variants, which keep such elements exactly.
+    One pattern cuts out shallow elements. If it finds too few, the same cuts are found by counting brackets.
     """
-
-    def faithful(as_string: Column, exact: Column) -> Column:
-        return F.when(exact.startswith("{") & ~exact.rlike(_LONG_DECIMAL), as_string).otherwise(exact)
-
-    at_risk = (
-        F.exists(elements, lambda element: element.isNull() | ~element.startswith("{"))
-        | text.contains('"{')
-        | text.contains('"\\u007')
-        | text.rlike(_LONG_DECIMAL)
-    )
-    exact = F.transform(parse_object(text, {member: "array<variant>"})[member], lambda element: F.to_json(element))
-    return F.when(elements.isNotNull() & at_risk, F.zip_with(elements, exact, faithful)).otherwise(elements)
+    name = '"' + "".join(rf"(?:\Q{letter}\E|\\u(?i:{ord(letter):04x}))" for letter in member) + '"'
+    opening = rf"\A\s*+\{{\s*+(?:(?!{name}){_STRING}\s*+:\s*+{_SHALLOW_VALUE}\s*+,\s*+)*+{name}\s*+:\s*+\["
+    shallow = F.regexp_extract_all(text, F.lit(rf"\G(?:{opening}|\s*+,)\s*+({_SHALLOW_VALUE})"), 1)
+    named = F.filter(_children(F.regexp_replace(text, r"\A\s+", "")), lambda child: child.rlike(rf"\A{name}"))
+    deep = _children(F.regexp_replace(F.element_at(named, -1), rf"\A{name}\s*:\s*", ""))
+    return F.when(count.isNotNull(), let(shallow, lambda found: F.when(F.size(found) == count, found).otherwise(deep)))
 
 
 def json_type(value: Column) -> Column:
@@ -104,3 +121,17 @@ def json_integer(value: Column) -> Column:
 def is_json_true(value: Column) -> Column:
     """Whether a variant is the JSON literal ``true``. Never null."""
     return F.to_json(value).eqNullSafe("true")
+
+
+def _children(container: Column) -> Column:
+    """The texts between the outermost commas of an array or object. NUL, which JSON cannot hold, marks the cuts."""
+
+    def step(so_far: Column, token: Column) -> Column:
+        depth = so_far["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        is_cut = (so_far["depth"] == 0) | ((so_far["depth"] == 1) & token.isin(",", "]", "}"))
+        marked = F.concat(so_far["text"], F.when(is_cut, "\0").otherwise(token))
+        return F.struct(depth.alias("depth"), marked.alias("text"))
+
+    tokens = F.regexp_extract_all(container, F.lit(rf"(?s)(?!\A){_SHALLOW_VALUE}|\s++|."), 0)
+    marked = F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS text)"), step)["text"]
+    return F.regexp_extract_all(marked, F.lit(r"[^\s\x00](?:[^\x00]*[^\s\x00])?"), 0)

@@ -8,18 +8,19 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import batch_id_of
 from tallylake.functions.times import moment, utc_now
 from tallylake.jobs.control import update_batches
-from tallylake.operators.merge import high_water_mark, stack
+from tallylake.operators.merge import high_water_mark, narrow_to, stack
 from tallylake.plans import control, documents
 from tallylake.plans.silver import with_record_key
-from tallylake.runtime.scratch import materialize, materialized
+from tallylake.runtime.scratch import materialize, materialized, pin
 from tallylake.runtime.threads import together
 from tallylake.sources.declaration import Source
+from tallylake.sources.stage import Stage
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import Table
 
@@ -29,8 +30,15 @@ def load_files(lake: Lake, source: Source, files: DataFrame) -> DataFrame:
     return close_batches(lake, source, land_files(lake, source, files))
 
 
-def replay_batches(lake: Lake, source: Source, files: DataFrame, batch_ids: Sequence[str] | None = None) -> DataFrame:
-    """``load_files`` once more for the chosen batches, or for all. Only records that Bronze lacks are added."""
+def replay_batches(
+    lake: Lake, source: Source, files: Stage | DataFrame, batch_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """``load_files`` once more for the chosen batches, or for all. Only records that Bronze lacks are added.
+
+    ``files`` is a stage, of which only the chosen batches' folders are opened, or a table of files.
+    """
+    if isinstance(files, Stage):
+        return load_files(lake, source, files.files(batch_ids))
     chosen = files if batch_ids is None else files.where(batch_id_of(F.col("relative_path")).isin(list(batch_ids)))
     return load_files(lake, source, chosen)
 
@@ -43,17 +51,24 @@ def land_files(lake: Lake, source: Source, files: DataFrame) -> DataFrame:
     """
     if "arrival" not in files.columns:
         files = files.withColumn("arrival", F.struct("last_modified", "relative_path"))
+    seen = Observation()
+
+    def unpack() -> DataFrame:
+        any_bad = F.bool_or(F.col("verdict") != documents.GOOD).alias("any_bad")
+        return scratch.enter_context(materialized(documents.unpack(files, source.key).observe(seen, any_bad)))
+
+    def quarantine() -> None:
+        if seen.get["any_bad"] or lake.table(source.bad_files).exists():
+            quarantine_files(lake, source, documents.files_of(unpacked))
+
     with ExitStack() as scratch:
         unpacked, landed, loaded_at = together(
-            lake.spark,
-            lambda: scratch.enter_context(materialized(documents.unpack(files, source.key))),
-            lambda: index_keys(lake, source).read(),
-            lambda: _next_load_time(lake, source),
+            lake.spark, unpack, lambda: index_keys(lake, source).read(), lambda: _next_load_time(lake, source)
         )
         _, _, batches = together(
             lake.spark,
             lambda: _append(lake, source, documents.new_records(unpacked, landed), loaded_at),
-            lambda: quarantine_files(lake, source, documents.files_of(unpacked)),
+            quarantine,
             lambda: materialize(documents.batches_of(unpacked)),
         )
     return batches
@@ -76,20 +91,20 @@ def quarantine_files(lake: Lake, source: Source, verdicts: DataFrame) -> None:
     lake.table(source.bad_files).rewrite(verdicts.select("relative_path"), change)
 
 
-def close_batches(lake: Lake, source: Source, batches: DataFrame) -> DataFrame:
+def close_batches(lake: Lake, source: Source, batches: DataFrame, problems: DataFrame | None = None) -> DataFrame:
     """Mark each of ``batches`` complete, or failed while any of its files is in quarantine.
 
-    A batch also fails with the text in its optional ``problem`` column. Returns ``batches`` with
+    A batch also fails if ``problems`` has an error_message for its batch_id. Returns ``batches`` with
     their status, error_message and record_count, which counts all their rows in Bronze.
     """
-    problem = F.format_string("%s: %s", "relative_path", "verdict")
-    bad = lake.table(source.bad_files).read().groupBy("batch_id").agg(F.min(problem).alias("error_message"))
-    counted = control.with_row_counts(batches, record_count=lake.table(source.bronze).read())
-    checked = counted.join(bad, "batch_id", "left")
-    if "problem" in batches.columns:
-        checked = checked.withColumn("error_message", F.coalesce("error_message", "problem"))
+    bad_file = F.format_string("%s: %s", "relative_path", "verdict").alias("error_message")
+    in_bronze = narrow_to(lake.table(source.bronze).read(), batches.select("batch_id"))
+    in_quarantine = lake.table(source.bad_files).read().select("batch_id", bad_file)
+    errors = in_quarantine if problems is None else in_quarantine.unionByName(problems)
+    facts = stack([in_bronze.select("batch_id", F.lit(1).alias("row")), errors]).groupBy("batch_id")
+    totals = facts.agg(F.count("row").alias("record_count"), F.min("error_message").alias("error_message"))
     status = F.when(F.col("error_message").isNull(), control.COMPLETE).otherwise(control.FAILED)
-    outcomes = materialize(checked.withColumn("status", status))
+    outcomes = pin(batches.join(totals, "batch_id", "left").fillna({"record_count": 0}).withColumn("status", status))
     update_batches(lake, outcomes.withColumn("called_at", moment(utc_now())))
     return outcomes
 

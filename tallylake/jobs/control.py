@@ -1,9 +1,14 @@
 """Changing the batch audit and the bookmarks. Every call handles any number of batches or entities at once."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallylake.operators.merge import upsert
+from tallylake.operators.dedupe import latest_per_key
+from tallylake.operators.merge import stack
 from tallylake.plans import control
+from tallylake.runtime.sizing import unsplit
 from tallylake.sources.datasets import SCHEMAS
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import CURRENT_UTC_TIME, TableSpec
@@ -21,11 +26,15 @@ AUDIT = TableSpec(
         "updated_at": CURRENT_UTC_TIME,
     },
     period="trunc(cast(created_at as date), 'week')",
+    key="batch_id",
 )
 BOOKMARKS = TableSpec(
     "orch", "watermarks", SCHEMAS["watermarks"], required=("entity_name",), defaults={"updated_at": CURRENT_UTC_TIME}
 )
 
+# A table has one writer at a time, and sources that are ingested side by side share the audit.
+_audit_turn = Lock()
+
 
 def register_batches(lake: Lake, registrations: DataFrame) -> None:
     """Add an UPLOADED audit row for each batch that has none.
@@ -34,7 +43,8 @@ def register_batches(lake: Lake, registrations: DataFrame) -> None:
     record_count and called_at.
     """
     audit = lake.table(AUDIT)
-    audit.append(control.new_audit_rows(audit.read(), registrations))
+    with _audit_turn:
+        audit.append(control.new_audit_rows(audit.read(), registrations))
 
 
 def update_batches(lake: Lake, updates: DataFrame) -> None:
@@ -43,7 +53,8 @@ def update_batches(lake: Lake, updates: DataFrame) -> None:
     ``updates``: one row per batch with batch_id, status, record_count, error_message and called_at.
     It is read twice, so it should be cheap or materialized.
     """
-    lake.table(AUDIT).rewrite(updates.select("batch_id"), lambda audit: control.apply_updates(audit, updates))
+    with _audit_turn:
+        lake.table(AUDIT).rewrite(updates.select("batch_id"), lambda audit: control.apply_updates(audit, updates))
 
 
 def advance_bookmarks(lake: Lake, advances: DataFrame) -> None:
@@ -52,4 +63,5 @@ def advance_bookmarks(lake: Lake, advances: DataFrame) -> None:
     ``advances``: one row per entity with entity_name, new_watermark, batch_id and called_at.
     """
     bookmarks = lake.table(BOOKMARKS)
-    bookmarks.replace(upsert(bookmarks.read(), control.bookmark_rows(advances), "entity_name"))
+    versions = stack([bookmarks.read(), control.bookmark_rows(advances).withColumn("is_new", F.lit(True))])
+    bookmarks.replace(latest_per_key(unsplit(versions), ["entity_name"], ["is_new"]))

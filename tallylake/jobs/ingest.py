@@ -8,21 +8,23 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.text import batch_folder, pseudonym, stage_path
-from tallylake.functions.times import iso_text, moment, utc_now
+from tallylake.functions.text import pseudonym
+from tallylake.functions.times import day_of, iso_text, moment, utc_now
 from tallylake.jobs.bronze import close_batches, land_files
 from tallylake.jobs.control import AUDIT, BOOKMARKS, advance_bookmarks, register_batches
 from tallylake.operators.dedupe import latest_per_key
-from tallylake.operators.merge import absent_from, narrow_to
+from tallylake.operators.merge import absent_from, narrow_to, stack
 from tallylake.operators.skew import lookup
-from tallylake.plans import control, extracts, pages
-from tallylake.runtime.scratch import materialize
+from tallylake.plans import control, documents, extracts, pages
+from tallylake.plans.silver import with_record_key
+from tallylake.runtime.scratch import materialize, pin
+from tallylake.runtime.sizing import unsplit
 from tallylake.sources import api
 from tallylake.sources.declaration import Source
-from tallylake.sources.page_requests import Endpoint
+from tallylake.sources.page_requests import MAX_ATTEMPTS, Endpoint
 from tallylake.sources.stage import Stage, in_any_order
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import TableSpec
@@ -44,38 +46,36 @@ class Delivery:
     Attributes:
         batches: One row per batch: batch_id, entity_name, run_id, record_count, the new_watermark
             that it earns, and its place in the order of ``arrival``.
-        upload: The stage upload that holds their files, or None if there are no batches.
+        staged: The ids of those that have files on the stage.
     """
 
     lake: Lake
     source: Source
     batches: DataFrame
-    upload: str | None
+    staged: list[str]
 
     @classmethod
     def stage(cls, lake: Lake, source: Source, batches: DataFrame, records: DataFrame) -> "Delivery":
         """Register ``batches`` and then upload their ``records``, so that no load can overtake its audit row."""
         if batches.isEmpty():
-            return cls(lake, source, batches, None)
-        call = {
-            "source_name": F.lit(source.name),
-            "stage_path": stage_path(batch_folder(F.col("batch_id"))),
-            "called_at": moment(utc_now()),
-        }
-        register_batches(lake, batches.withColumns(call))
+            return cls(lake, source, batches, [])
+        register_uploads(lake, source, batches)
         return cls(lake, source, batches, stage_of(lake, source).upload(records))
 
-    def land(self) -> None:
-        """Load the staged files into Bronze and close the batches. A batch whose files lack records fails."""
-        if self.upload is None:
-            return
-        files = stage_of(self.lake, self.source).uploaded_files(self.upload).drop("arrival")
+    def land(self) -> DataFrame:
+        """Load the staged files into Bronze and close the batches. A batch whose files lack records fails.
+
+        Returns ``batches`` with the status and the loaded record_count that the audit now holds.
+        """
+        if self.batches.isEmpty():
+            return self.batches.withColumn("status", F.lit(control.COMPLETE))
+        files = stage_of(self.lake, self.source).files(self.staged).drop("arrival")
         in_order = lookup(files, self.batches.select("batch_id", "arrival"), "batch_id")
         found = land_files(self.lake, self.source, in_order)
-        staged, expected = F.zeroifnull("records_staged"), F.col("record_count")
+        staged, expected = F.zeroifnull(F.sum("records_staged")), F.sum("record_count")
         problem = F.when(staged != expected, F.format_string("the stage holds %d of %d records", staged, expected))
-        checked = self.batches.join(found, "batch_id", "left").select("batch_id", problem.alias("problem"))
-        close_batches(self.lake, self.source, checked)
+        problems = unsplit(stack([self.batches, found])).groupBy("batch_id").agg(problem.alias("error_message"))
+        return close_batches(self.lake, self.source, self.batches.drop("record_count"), problems)
 
 
 def stage_of(lake: Lake, source: Source) -> Stage:
@@ -83,11 +83,52 @@ def stage_of(lake: Lake, source: Source) -> Stage:
     return Stage(lake.spark, lake.path("raw", f"{source.entity}_stage"))
 
 
+def register_uploads(lake: Lake, source: Source, batches: DataFrame) -> None:
+    """Enter ``batches`` (batch_id, entity_name, run_id, record_count) in the audit, with their folders' addresses."""
+    call = {
+        "source_name": F.lit(source.name),
+        "stage_path": stage_of(lake, source).address(F.col("batch_id")),
+        "called_at": moment(utc_now()),
+    }
+    register_batches(lake, batches.withColumns(call))
+
+
+def stage_batches(lake: Lake, source: Source, records: DataFrame, run_id: str | None = None) -> Delivery:
+    """Register and upload ``records`` (batch_id, record) whose order within a batch does not matter."""
+    sizes = records.groupBy("batch_id").agg(F.count("*").alias("record_count"))
+    details = {"entity_name": F.lit(source.entity), "run_id": F.lit(run_id).cast("string")}
+    batches = pin(sizes.withColumns(details).withColumn("arrival", F.col("batch_id")))
+    return Delivery.stage(lake, source, batches, in_any_order(lookup(records, batches, "batch_id", "inner")))
+
+
+def stage_by_day(lake: Lake, source: Source, rows: DataFrame) -> Delivery:
+    """Register and upload the rows of a source's table as one batch per day, named yyyyMMdd or ``undated``."""
+    day = F.translate(day_of(F.col(source.time)).cast("string"), "-", "")
+    records = rows.select(F.coalesce(day, F.lit("undated")).alias("batch_id"), source.record_text())
+    return stage_batches(lake, source, records)
+
+
+def stage_report(lake: Lake, source: Source) -> DataFrame:
+    """Recount each audited batch of a source's stage: the records in its files, and those that they added to Bronze.
+
+    Columns: batch_id, status, records_staged, rows_landed and, of those, the keyless_landed.
+    """
+    stage = stage_of(lake, source)
+    audited = lake.table(AUDIT).read().where(F.col("stage_path") == stage.address(F.col("batch_id")))
+    landed = with_record_key(lake.table(source.bronze).read().where(F.col("record_no").isNotNull()), source)
+    return control.with_row_counts(
+        materialize(audited.select("batch_id", "status")),
+        records_staged=documents.flatten(stage.files()),
+        rows_landed=landed,
+        keyless_landed=landed.where(F.col("record_key").isNull()),
+    )
+
+
 def with_audit_status(lake: Lake, batches: DataFrame) -> DataFrame:
     """Add the status and record_count_loaded that the audit table now holds for each of ``batches``."""
     own_rows = narrow_to(lake.table(AUDIT).read(), batches.select("batch_id"))
     audited = latest_per_key(own_rows, ["batch_id"], ["updated_at"]).select("batch_id", "status", "record_count_loaded")
-    return materialize(batches.join(audited, "batch_id", "left"))
+    return pin(batches.join(audited, "batch_id", "left"))
 
 
 def advance_past(lake: Lake, audited: DataFrame) -> None:
@@ -95,8 +136,8 @@ def advance_past(lake: Lake, audited: DataFrame) -> None:
     complete = F.col("status").eqNullSafe(control.COMPLETE)
     if audited.where(complete).isEmpty():
         return
-    stops = audited.where(~complete).groupBy("entity_name").agg(F.min("arrival").alias("stop"))
-    passed = lookup(audited.where(complete), stops, "entity_name").where("stop IS NULL OR arrival < stop")
+    stop = F.min(F.when(~complete, F.col("arrival"))).over(Window.partitionBy("entity_name"))
+    passed = unsplit(audited).withColumn("stop", stop).where("stop IS NULL OR arrival < stop")
     advances = latest_per_key(passed.dropna(subset=["new_watermark"]), ["entity_name"], ["arrival"])
     advance_bookmarks(lake, advances.withColumn("called_at", moment(utc_now())))
 
@@ -114,8 +155,10 @@ def ingest_table(
     batch_id = F.concat_ws("-", F.lit(attempt), pseudonym(F.col("entity_name")))
     bookmarks = lake.table(BOOKMARKS)
     marks = bookmarks.read()
-    entities = materialize(
-        extracts.size_extracts(rows, marks, source, clock).select(
+    window = extracts.extract_window(rows, marks, source, clock)
+    extract = materialize(window.select("entity_name", source.record_text()))
+    entities = pin(
+        extracts.size_extracts(rows, marks, source, extract).select(
             "entity_name",
             "extract_mode",
             F.when(F.col("total") > 0, batch_id).alias("batch_id"),
@@ -126,14 +169,14 @@ def ingest_table(
         )
     )
     batches = entities.dropna(subset=["batch_id"])
-    extract = extracts.extract_window(rows, marks, source, clock).select("entity_name", source.record_text())
-    Delivery.stage(lake, source, batches, in_any_order(lookup(extract, batches, "entity_name", "inner"))).land()
-    audited = with_audit_status(lake, entities)
+    records = in_any_order(lookup(extract, batches, "entity_name", "inner"))
+    audited = Delivery.stage(lake, source, batches, records).land()
     if advance:
         advance_past(lake, audited)
 
     without_batch = F.when(F.col("extract_mode") == extracts.INVALID, control.FAILED).otherwise(SKIPPED)
-    return audited.join(bookmarks.read(), "entity_name", "left").select(
+    loaded = audited.select("entity_name", "status", F.col("record_count").alias("record_count_loaded"))
+    return entities.join(loaded, "entity_name", "left").join(bookmarks.read(), "entity_name", "left").select(
         "entity_name",
         F.coalesce("status", without_batch).alias("status"),
         F.col("record_count").alias("record_count_expected"),
@@ -157,7 +200,7 @@ def pull_api(
         F.concat(F.lit(f"run-{uuid.uuid4().hex}-"), "entity_name").alias("run_id"),
         "entity_name",
         iso_text(F.col("since_utc")).alias("since"),
-        extracts.page_size().alias("per_page"),
+        extracts.page_size(endpoint.page_size, endpoint.backfill_page_size).alias("per_page"),
     )
     log = lake.table(REQUEST_LOG)
     requests = api.pull(endpoint, wanted, connections, logged=log.read().count())
@@ -175,16 +218,23 @@ def stage_runs(lake: Lake, source: Source, pull: pages.Pull) -> Delivery:
     return Delivery.stage(lake, source, _run_batches(pending), records)
 
 
-def ingest_requests(lake: Lake, source: Source, requests: DataFrame) -> DataFrame:
+def ingest_requests(lake: Lake, source: Source, requests: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Stage and land the runs of a request log in the order in which they began, then move the bookmarks.
 
     Returns one row per run, as ``Pull.runs`` describes it.
     """
-    pull = pages.read_log(requests)
+    pull = pages.read_log(requests, max_attempts)
     stage_runs(lake, source, pull).land()
     advance_past(lake, with_audit_status(lake, _run_batches(pull)))
     return pull.runs
 
 
+def ingest_api(
+    lake: Lake, source: Source, endpoint: Endpoint, entities: list[str], connections: int = api.DEFAULT_CONNECTIONS
+) -> DataFrame:
+    """Run one cycle for the ``entities`` of a live API. Returns the rows of ``ingest_requests``."""
+    return ingest_requests(lake, source, pull_api(lake, endpoint, entities, connections), endpoint.max_attempts)
+
+
 def _run_batches(pull: pages.Pull) -> DataFrame:
     return pull.staged_runs().withColumn("arrival", F.col("batch_id"))

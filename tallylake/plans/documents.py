@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tallylake.functions.binding import with_pinned
 from tallylake.functions.json_text import element_texts, is_json, member_as_text, members_as_text, parse_object
 from tallylake.functions.text import batch_id_of, file_name_of, stage_path
-from tallylake.operators.merge import absent_from
+from tallylake.operators.merge import narrow_to, stack
 from tallylake.operators.skew import lookup
 from tallylake.runtime.scratch import materialize
-from tallylake.runtime.sizing import spread
+from tallylake.runtime.sizing import spread, unsplit
 
 GOOD = "ok"
 
@@ -90,7 +90,7 @@ def files_of(unpacked: DataFrame) -> DataFrame:
 
 def batches_of(unpacked: DataFrame) -> DataFrame:
     """Per ``batch_id``, the number of its ``files`` and of its ``records_staged``."""
-    return unpacked.groupBy("batch_id").agg(
+    return unsplit(unpacked.select("batch_id", "record_no")).groupBy("batch_id").agg(
         F.count_if(F.zeroifnull("record_no") == 0).alias("files"), F.count("record_no").alias("records_staged")
     )
 
@@ -104,9 +104,13 @@ def new_records(unpacked: DataFrame, landed: DataFrame) -> DataFrame:
     key = F.col("record_key")
     claim = F.coalesce(_claim("key", key), _claim("file", F.col("relative_path")))
     records = unpacked.where(F.col("record_no").isNotNull()).withColumn("claim", claim)
-    held = landed.select(F.explode(F.array(_claim("key", key), _claim("file", F.col("source_file")))).alias("claim"))
-    claims = records.groupBy("claim").agg(F.min("arrival").alias("winner"))
-    open_claims = materialize(absent_from(claims, held, "claim"))
+    # Each kind of claim is looked up by its own plain column, so that a small load skips most stored files.
+    paths = records.where(key.isNull()).select(F.col("relative_path").alias("source_file"))
+    held_keys = narrow_to(landed, records.select(key).dropna()).select(_claim("key", key).alias("claim"))
+    held = held_keys.union(narrow_to(landed, paths).select(_claim("file", F.col("source_file"))))
+    contest = stack([records.select("claim", "arrival"), held.withColumn("held", F.lit(True))])
+    claims = contest.groupBy("claim").agg(F.min("arrival").alias("winner"), F.count("held").alias("held"))
+    open_claims = materialize(claims.where("held = 0").drop("held"))
     return lookup(records, open_claims, "claim", "inner").where(F.col("arrival") <= F.col("winner"))
 
 
@@ -115,7 +119,7 @@ def _claim(kind: str, name: Column) -> Column:
 
 
 def _records() -> Column:
-    return element_texts(F.col("file_text"), "data", F.col("elements"))
+    return element_texts(F.col("file_text"), "data", F.array_size("elements"))
 
 
 def _text_if_bad() -> Column:

@@ -9,16 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import iso_text, moment, utc_instant, without_zone
+from tallylake.operators.merge import stack
 from tallylake.operators.numbering import number_rows_within
 from tallylake.operators.skew import lookup
 from tallylake.sources.declaration import Source
+from tallylake.sources.page_requests import BACKFILL_PAGE_SIZE, PAGE_SIZE
 
 INCREMENTAL, BACKFILL, INVALID = "incremental", "backfill", "invalid"
 
-# How far a feed without a bookmark looks back, and the records per page of each kind of extract.
+# How far a feed without a bookmark looks back.
 BACKFILL_SPAN = timedelta(days=7)
-PAGE_SIZE = 100
-BACKFILL_PAGE_SIZE = 500
 
 
 def entities_of(rows: DataFrame, source: Source) -> DataFrame:
@@ -32,16 +32,12 @@ def with_extract_modes(entities: DataFrame, bookmarks: DataFrame) -> DataFrame:
     No bookmark, or an empty one, means a backfill. An unreadable one is invalid instead, because
     a backfill would silently skip whatever lies between the lost bookmark and the look-back.
     """
-    text = F.col("last_watermark")
-    since = utc_instant(text)
-    mode = F.when(_is_unset(text), BACKFILL).when(since.isNotNull(), INCREMENTAL).otherwise(INVALID)
-    known = entities.join(bookmarks.select("entity_name", "last_watermark"), "entity_name", "full")
-    return known.withColumns({"extract_mode": mode, "since_utc": since})
+    return _with_mode(entities.join(bookmarks.select("entity_name", "last_watermark"), "entity_name", "full"))
 
 
-def page_size() -> Column:
+def page_size(incremental: int = PAGE_SIZE, backfill: int = BACKFILL_PAGE_SIZE) -> Column:
     """The page size for a row's ``extract_mode``."""
-    return F.when(F.col("extract_mode") == BACKFILL, BACKFILL_PAGE_SIZE).otherwise(PAGE_SIZE)
+    return F.when(F.col("extract_mode") == BACKFILL, backfill).otherwise(incremental)
 
 
 def backfill_window(rows: DataFrame, source: Source, clock: datetime) -> DataFrame:
@@ -53,20 +49,29 @@ def extract_window(rows: DataFrame, bookmarks: DataFrame, source: Source, clock:
     """Each entity's rows after its lower bound and up to ``clock``, led by ``entity_name`` and ``is_backfill``."""
     # The earliest of all bounds is a constant, which a source can apply before it returns any row.
     bounds = F.least(F.min(utc_instant(F.col("last_watermark"))), moment(clock - BACKFILL_SPAN))
-    earliest = F.lit(bookmarks.agg(bounds.cast("string")).first()[0]).cast("timestamp_ntz")
+    earliest = F.lit(bookmarks.coalesce(1).agg(bounds.cast("string")).first()[0]).cast("timestamp_ntz")
     due = _flag_due(_between(rows, source, earliest, clock), bookmarks, source, clock).where("is_due")
     return due.select("entity_name", "is_backfill", *(field.member for field in source.fields))
 
 
-def size_extracts(rows: DataFrame, bookmarks: DataFrame, source: Source, clock: datetime) -> DataFrame:
-    """``with_extract_modes`` for all entities, plus the ``total`` of rows that each would extract. One scan."""
-    totals = _flag_due(rows, bookmarks, source, clock).groupBy("entity_name").agg(F.count_if("is_due").alias("total"))
-    return with_extract_modes(totals, bookmarks).fillna({"total": 0})
+def size_extracts(rows: DataFrame, bookmarks: DataFrame, source: Source, extract: DataFrame) -> DataFrame:
+    """``with_extract_modes`` for all entities, plus each one's ``total`` of rows in ``extract``.
+
+    Of the source's ``rows``, only the column that names the entity is read.
+    """
+    mentions = [
+        rows.select(source.entity_name().alias("entity_name")).dropna(),
+        bookmarks.select("entity_name", "last_watermark"),
+        extract.select("entity_name", F.lit(True).alias("extracted")),
+    ]
+    facts = F.max("last_watermark").alias("last_watermark"), F.count("extracted").alias("total")
+    return _with_mode(stack(mentions).groupBy("entity_name").agg(*facts))
 
 
 def extract_summary(rows: DataFrame, bookmarks: DataFrame, source: Source, clock: datetime) -> DataFrame:
     """The lower bound, row total and paging of every extract that can run."""
-    sized = size_extracts(rows, bookmarks, source, clock).where(F.col("extract_mode") != INVALID)
+    extract = extract_window(rows, bookmarks, source, clock)
+    sized = size_extracts(rows, bookmarks, source, extract).where(F.col("extract_mode") != INVALID)
     return sized.withColumn("per_page", page_size()).select(
         "entity_name",
         F.coalesce("since_utc", moment(clock - BACKFILL_SPAN)).alias("watermark_used"),
@@ -94,6 +99,13 @@ def paginate(rows: DataFrame, source: Source, per_page: int = PAGE_SIZE) -> Data
     ).drop("row_no")
 
 
+def _with_mode(entities: DataFrame) -> DataFrame:
+    text = F.col("last_watermark")
+    since = utc_instant(text)
+    mode = F.when(_is_unset(text), BACKFILL).when(since.isNotNull(), INCREMENTAL).otherwise(INVALID)
+    return entities.withColumns({"extract_mode": mode, "since_utc": since})
+
+
 def _is_unset(bookmark: Column) -> Column:
     return bookmark.isNull() | (bookmark == "")
 

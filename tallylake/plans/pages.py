@@ -51,9 +51,9 @@ class Pull:
         return read.select("run_id", "batch_id", "page_no", F.posexplode("data").alias("record_no", "record"))
 
 
-def read_log(requests: DataFrame) -> Pull:
+def read_log(requests: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Pull:
     """Decide every page and run of a request log. Each page body is parsed once."""
-    pages = materialize(intact_pages(requests))
+    pages = materialize(intact_pages(requests, max_attempts))
     return Pull(pages, materialize(_run_outcomes(requests, pages)))
 
 
@@ -72,15 +72,16 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.drop("response_body").distinct()
 
 
-def allowed_attempts(requests: DataFrame) -> DataFrame:
+def allowed_attempts(requests: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """The requests of each page that the retry policy allows, with their ``attempt`` number."""
-    return top_per_key(requests, ["run_id", "page_no"], ["request_no"], MAX_ATTEMPTS, "attempt")
+    return top_per_key(requests, ["run_id", "page_no"], ["request_no"], max_attempts, "attempt")
 
 
-def intact_pages(requests: DataFrame) -> DataFrame:
+def intact_pages(requests: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """The pages whose deciding request succeeded with a well-formed body."""
     status, body, meta = F.col("http_status"), F.col("response_body"), F.col("page.meta")
-    attempts = allowed_attempts(distinct_requests(requests.select("request_no", "run_id", "page_no", "http_status")))
+    made = distinct_requests(requests.select("request_no", "run_id", "page_no", "http_status"))
+    attempts = allowed_attempts(made, max_attempts)
     deciding = attempts.where(~is_transient(status)).groupBy("run_id", "page_no").agg(F.min("request_no").alias("no"))
     answers = requests.where((status == OK) & (F.col("page_no") >= 1)).dropDuplicates(["request_no"])
     decided = answers.join(deciding.select(F.col("no").alias("request_no")), "request_no")
@@ -98,17 +99,17 @@ def intact_pages(requests: DataFrame) -> DataFrame:
         (is_json_true(meta["has_more"]) & (F.col("page_no") < total_pages)).alias("continues"),
         meta["watermark_used"].alias("watermark_used"),
         meta["current_server_time"].alias("server_time"),
-        element_texts(body, "data", F.col("page.data")).alias("data"),
+        element_texts(body, "data", F.array_size("page.data")).alias("data"),
     )
 
 
-def outstanding_pages(requests: DataFrame) -> DataFrame:
+def outstanding_pages(requests: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """The pages that unfinished runs have yet to request: run_id, entity_name, since, per_page and page_no.
 
     A backfill's later pages repeat the lower bound that its first page reports. Otherwise the
     bound would slide with the source's clock and shift records across page borders.
     """
-    pages = materialize(intact_pages(requests).drop("data"))
+    pages = materialize(intact_pages(requests, max_attempts).drop("data"))
     asked = requests.groupBy("run_id").agg(F.max("page_no").alias("pages_read"))
     unfinished = _run_ends(pages).join(asked, ["run_id", "pages_read"]).where(~F.col("complete"))
     last_pages = pages.join(unfinished.withColumnRenamed("pages_read", "page_no"), ["run_id", "page_no"])

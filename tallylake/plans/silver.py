@@ -21,10 +21,10 @@ def type_records(bronze: DataFrame, source: Source) -> DataFrame:
     A missing or null member is a null value, not a reason; so is a key that is present but null.
     """
     record, members = F.col(source.record_column), F.col("_members")
-    declared = members_as_text(record, *(field.member for field in source.fields))
+    fallible = [field for field in source.fields if field.kind.decode]
+    declared = members_as_text(record, *(f.member for f in source.fields), as_doubles=[f.member for f in fallible])
     parsed = with_pinned(spread(bronze, source.record_column), _members=declared)
 
-    fallible = [field for field in source.fields if field.kind.decode]
     values = {f.column: f.kind.decode(members[f.member], member_as_variant(record, f.member)) for f in fallible}
     texts = {field.column: members[field.member] for field in source.fields if field not in fallible}
 

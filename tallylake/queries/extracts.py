@@ -93,8 +93,8 @@ def backfill_to_stage(
     stage = stage_of(open_lake(spark, data_dir, lake), TICKETS)
     week = extracts.backfill_window(read(spark, data_dir, "source_tickets"), TICKETS, clock)
     batch = {"batch_id": F.lit(batch_id), "record_count": F.lit(week.count())}
-    upload = stage.upload(in_any_order(week.select(TICKETS.record_text()).withColumns(batch)))
-    records = documents.flatten(stage.uploaded_files(upload), TICKETS.record_column)
+    stage.upload(in_any_order(week.select(TICKETS.record_text()).withColumns(batch)))
+    records = documents.flatten(stage.files([batch_id]), TICKETS.record_column)
     members = (F.col(field.column).alias(field.member) for field in TICKETS.fields)
     return silver.type_records(records, TICKETS).select("batch_id", *members)
 

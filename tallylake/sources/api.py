@@ -17,11 +17,10 @@ from pyspark.sql.types import StructType
 from tallylake.functions.times import utc_now
 from tallylake.operators.numbering import number_rows
 from tallylake.plans import pages
-from tallylake.plans.extracts import BACKFILL_PAGE_SIZE, PAGE_SIZE
 from tallylake.runtime.files import escape_glob
 from tallylake.runtime.scratch import checkpoint, materialize
 from tallylake.sources.datasets import SCHEMAS
-from tallylake.sources.page_requests import Endpoint
+from tallylake.sources.page_requests import BACKFILL_PAGE_SIZE, PAGE_SIZE, Endpoint
 
 REQUEST_LOG = SCHEMAS["api_responses"]
 DEFAULT_CONNECTIONS = 8
@@ -68,7 +67,7 @@ def pull(endpoint: Endpoint, extracts: DataFrame, connections: int = DEFAULT_CON
     """
     wanted = extracts.select("run_id", "entity_name", "since", "per_page", F.lit(1).alias("page_no"))
     log = _fetch(endpoint, wanted, connections, logged)
-    while not (wanted := checkpoint(pages.outstanding_pages(log))).isEmpty():
+    while not (wanted := checkpoint(pages.outstanding_pages(log, endpoint.max_attempts))).isEmpty():
         log = log.unionByName(_fetch(endpoint, wanted, connections, logged + log.count()))
     return log
 

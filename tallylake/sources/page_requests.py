@@ -1,4 +1,4 @@
-"""Fetching one page of the API under the retry policy. This is the only code that runs in Python workers."""
+"""Fetching one page of the API under the retry policy. This code runs in Python workers."""
 
 import time
 import urllib.request
@@ -9,7 +9,11 @@ from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 
-# The retry policy: attempts per page, the base of the exponential wait in seconds, and the statuses that it acts on.
+# The records per page after a bookmark and on a backfill.
+PAGE_SIZE = 100
+BACKFILL_PAGE_SIZE = 500
+
+# The usual retry policy: attempts per page, the base of the exponential wait in seconds, and its statuses.
 MAX_ATTEMPTS = 3
 BACKOFF_BASE = 2
 OK = 200
@@ -53,6 +57,10 @@ class Endpoint:
         address: Its URL, in which ``{entity}`` stands for the feed's name.
         token: The bearer token. It is never logged and is not sent on after a redirect.
         timeout: Seconds to wait for one answer.
+        max_attempts: How often a page is requested at most.
+        backoff_base: After attempt n, the wait is this to the power of n, in seconds.
+        page_size: The records per page after a bookmark.
+        backfill_page_size: The records per page without one.
         get: Sends one request.
         sleep: Waits between attempts.
     """
@@ -60,6 +68,10 @@ class Endpoint:
     address: str
     token: str | None = field(default=None, repr=False)
     timeout: float = 60
+    max_attempts: int = MAX_ATTEMPTS
+    backoff_base: float = BACKOFF_BASE
+    page_size: int = PAGE_SIZE
+    backfill_page_size: int = BACKFILL_PAGE_SIZE
     get: Callable[[str, Mapping[str, str], float], Answer] = http_get
     sleep: Callable[[float], None] = time.sleep
 
@@ -69,21 +81,20 @@ class Endpoint:
         base = self.address.replace("{entity}", quote(entity, safe=""))
         url = f"{base}{'&' if '?' in base else '?'}{urlencode(query)}"
         headers = {"Authorization": f"Bearer {self.token}"} if self.token else {}
-        for attempt in range(1, MAX_ATTEMPTS + 1):
+        for attempt in range(1, self.max_attempts + 1):
             answer = self.get(url, headers, self.timeout)
             yield answer
             if not _is_transient(answer.http_status):
                 return
-            if pause := _pause(answer, attempt):
+            if pause := self._pause(answer, attempt):
                 self.sleep(pause)
 
+    def _pause(self, answer: Answer, attempt: int) -> float:
+        """A rate limit is honoured even after the last attempt, because the next page would run into it."""
+        if answer.http_status == RATE_LIMITED:
+            return self.backoff_base**attempt if answer.retry_after is None else answer.retry_after
+        return self.backoff_base**attempt if attempt < self.max_attempts else 0
+
 
 def _is_transient(status: int | None) -> bool:
     return status is None or status == RATE_LIMITED or status >= FIRST_SERVER_ERROR
-
-
-def _pause(answer: Answer, attempt: int) -> int:
-    """A rate limit is honoured even after the last attempt, because the next page would run into it."""
-    if answer.http_status == RATE_LIMITED:
-        return BACKOFF_BASE**attempt if answer.retry_after is None else answer.retry_after
-    return BACKOFF_BASE**attempt if attempt < MAX_ATTEMPTS else 0

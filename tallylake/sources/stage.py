@@ -1,28 +1,29 @@
 """The stage: batches as uncompressed ``{"data": [...]}`` documents on a shared file system."""
 
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.text import BATCH_MARKER, batch_id_of
+from tallylake.functions.text import BATCH_MARKER, batch_folder, batch_id_of
 from tallylake.functions.times import utc_now, without_zone
-from tallylake.operators.skew import lookup
-from tallylake.runtime.files import Folder, escape_glob
+from tallylake.runtime.files import Folder, OwnFolder, escape_glob
 
 DOCUMENT_BYTES = 8 << 20
 
 _RECORDS_PER_SECTION = 20_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_WRITTEN_FILE = re.compile(r"(?P<batch>[^/]+)/part-(?P<task>\d+)-.*c(?P<number>\d+)\.txt")
 
 
 class Stage:
-    """Batches under ``<root>/<upload>/batch_id=<id>/part=<n>/``, one document in each part.
+    """Batches in lasting folders ``<root>/batch_id=<id>/``, uploaded by this library or by another tool.
 
-    An upload counts only once all its files are written, and a batch consists of the files of its
-    latest upload. Uploading a batch again thus replaces all its files in one step, and a stopped
-    upload leaves the batch as it was.
+    An upload is written beside the stage, and each batch's folder is then moved in whole, so no reader
+    sees half a batch. A folder that is replaced is not deleted but kept under ``<root>_replaced/``.
     """
 
     def __init__(self, spark: SparkSession, root: str, document_bytes: int = DOCUMENT_BYTES):
@@ -30,39 +31,87 @@ class Stage:
         self.folder = Folder(spark, root)
         self.document_bytes = document_bytes
 
-    def upload(self, records: DataFrame) -> str:
-        """Write any number of batches in one job and return the name of the upload.
+    def address(self, batch_id: Column) -> Column:
+        """The full address of a batch's folder."""
+        return F.concat(F.lit(f"{self.folder.uri()}/"), batch_folder(batch_id))
 
-        ``records`` has ``batch_id``, the JSON text ``record``, and a place in the batch: a
-        ``section`` small enough for one task, and a ``position`` within it. Parts sort in that order.
-        """
-        upload = f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        (
-            _documents(records, self.document_bytes)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy("batch_id", "part")
-            .text(f"{self.folder.path}/{upload}", compression="none")
-        )
-        return upload
-
-    def uploaded_files(self, upload: str) -> DataFrame:
-        """The files of one upload: the columns of ``read_folder``, and an ``arrival`` that is equal within a batch."""
-        return self._read([upload])
+    def upload(self, records: DataFrame) -> list[str]:
+        """Write any number of batches in one job, each in place of its earlier files, and return their ids.
 
-    def files(self) -> DataFrame:
-        """The current files of every batch, with the columns of ``uploaded_files``."""
-        files = self._read([marker.split("/")[0] for marker in self.folder.glob("*/_SUCCESS")])
-        latest = files.groupBy("batch_id").agg(F.max("arrival").alias("latest"))
-        current = lookup(files, latest, "batch_id", "inner").where(F.col("arrival") >= F.col("latest"))
-        return current.select(*files.columns)
-
-    def _read(self, uploads: Sequence[str]) -> DataFrame:
+        ``records`` has ``batch_id``, the JSON text ``record``, and a place in the batch: a ``section``
+        small enough for one task, and a ``position`` within it. Files are numbered in that order, so
+        a batch that is uploaded again has the same file names, which is how Bronze recognises them.
+        """
+        draft = OwnFolder(self.spark, f"{self.folder.path}_drafts")
+        try:
+            writer = _documents(records, self.document_bytes).write.option("maxRecordsPerFile", 1)
+            writer.partitionBy("batch_id").text(draft.path, compression="none")
+            batches = _number_files(draft)
+            self._move_in(draft, batches)
+        finally:
+            draft.remove()
+        return [name.removeprefix(BATCH_MARKER) for name in batches]
+
+    def files(self, batch_ids: Sequence[str] | None = None) -> DataFrame:
+        """One row per file of the given batches, or of the whole stage. No other folder is listed or opened.
+
+        Columns: relative_path, batch_id, path, size_bytes, last_modified, file_text, and an ``arrival``
+        by which the files of a batch land together. Files are opened only if ``file_text`` is used.
+        """
+        folders = self._existing(batch_ids)
         reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-        found = reader.load([escape_glob(f"{self.folder.path}/{upload}") for upload in uploads])
-        # A part keeps its relative path when it is uploaded again, which is how Bronze recognises it.
-        files = _described(found, F.regexp_extract("path", f"({BATCH_MARKER}[^/]+/part=[^/]+)/[^/]+$", 1))
-        upload = F.element_at(F.split("path", "/"), -4).alias("upload")
-        return files.withColumn("arrival", F.struct(upload, "batch_id"))
+        found = self._described(reader.load([escape_glob(f"{self.folder.path}/{name}") for name in folders]))
+        return found.unionByName(self._empty_files(folders))
+
+    def empty_files(self) -> DataFrame:
+        """The rows of ``files``, without a time, for files of no bytes. Spark's file source gives none for them."""
+        return self._empty_files(self._existing(None))
+
+    def stream(self) -> DataFrame:
+        """``files`` as a stream that delivers each new path once. An empty file only starts a micro-batch."""
+        self.folder.create()
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
+        # By default the source would skip a file stamped a week before the newest one, as a restored file may be.
+        # A file is missing if its batch was replaced by a shorter one while the stream was stopped.
+        return self._described(reader.options(maxFileAge="36500d", ignoreMissingFiles=True).load(self.folder.path))
+
+    def replaced_folders(self) -> list[str]:
+        """The paths of the uploads that later ones have replaced, for the operator to delete."""
+        replaced = Folder(self.spark, f"{self.folder.path}_replaced")
+        return [f"{replaced.path}/{name}" for name in replaced.glob("*")]
+
+    def _move_in(self, draft: Folder, batches: list[str]) -> None:
+        replaced = Folder(self.spark, f"{self.folder.path}_replaced/{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+        self.folder.create()
+        for name in batches:
+            if self.folder.has(name):
+                replaced.create()
+                self.folder.move(name, f"{replaced.path}/{name}")
+            draft.move(name, f"{self.folder.path}/{name}")
+
+    def _existing(self, batch_ids: Sequence[str] | None) -> list[str]:
+        folders = [""] if batch_ids is None else [f"{BATCH_MARKER}{batch_id}/" for batch_id in sorted(set(batch_ids))]
+        return [name for name in folders if self.folder.has(name or ".")]
+
+    def _empty_files(self, folders: list[str]) -> DataFrame:
+        root = self.folder.uri()
+        listings = ((folder, Folder(self.spark, f"{self.folder.path}/{folder}").files()) for folder in folders)
+        paths = [f"{root}/{folder}{name}" for folder, sizes in listings for name, size in sizes.items() if not size]
+        rows = self.spark.range(1).select(F.explode(F.lit(paths).cast("array<string>")).alias("path"))
+        nothing = ("timestamp(NULL) AS modificationTime", "0L AS length", "X'' AS content")
+        return self._described(rows.limit(len(paths)).selectExpr("path", *nothing))
+
+    def _described(self, found: DataFrame) -> DataFrame:
+        relative_path = F.substr("path", F.lit(len(self.folder.uri()) + 2))
+        return found.select(
+            relative_path.alias("relative_path"),
+            batch_id_of(relative_path).alias("batch_id"),
+            "path",
+            F.col("length").alias("size_bytes"),
+            without_zone("modificationTime").alias("last_modified"),
+            F.col("content").cast("string").alias("file_text"),
+            batch_id_of(relative_path).alias("arrival"),
+        )
 
 
 def in_any_order(records: DataFrame) -> DataFrame:
@@ -76,48 +125,26 @@ def in_any_order(records: DataFrame) -> DataFrame:
     return records.withColumn("position", position).withColumn("section", F.pmod("position", sections))
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files that another tool has put under ``folder``, one row each.
-
-    Columns: relative_path, batch_id, path, size_bytes, last_modified and file_text.
-    Files are opened only if ``file_text`` is used.
-    """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(folder))
-    return _described(found, _path_within(spark, folder))
-
-
-def stream_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_folder`` as a stream that delivers each new path once."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    # By default the source would skip a file stamped a week before the newest one, as a restored file may be.
-    return _described(reader.option("maxFileAge", "36500d").load(folder), _path_within(spark, folder))
-
-
-def _path_within(spark: SparkSession, folder: str) -> Column:
-    return F.substr("path", F.lit(len(Folder(spark, folder).uri()) + 2))
-
-
-def _described(found: DataFrame, relative_path: Column) -> DataFrame:
-    return found.select(
-        relative_path.alias("relative_path"),
-        batch_id_of(relative_path).alias("batch_id"),
-        "path",
-        F.col("length").alias("size_bytes"),
-        without_zone("modificationTime").alias("last_modified"),
-        F.col("content").cast("string").alias("file_text"),
-    )
+def _number_files(draft: Folder) -> list[str]:
+    """Name the documents of each batch 00000000.json onwards, in the order written. Returns the batches' folders."""
+    batches = defaultdict(list)
+    for written in map(_WRITTEN_FILE.fullmatch, draft.glob(f"{BATCH_MARKER}*/part-*")):
+        batches[written["batch"]].append((int(written["task"]), int(written["number"]), written[0]))
+    for batch, files in batches.items():
+        for number, (*_, name) in enumerate(sorted(files)):
+            draft.move(name, f"{draft.path}/{batch}/{number:08}.json")
+    return list(batches)
 
 
 def _documents(records: DataFrame, document_bytes: int) -> DataFrame:
     """Pack each section's records into documents of at most ``document_bytes`` plus one record."""
     so_far = Window.partitionBy("batch_id", "section").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    placed = records.withColumn("end", F.sum(F.octet_length("record") + 1).over(so_far))
+    in_ranges = records.select("batch_id", "section", "position", "record").repartitionByRange("batch_id", "section")
+    placed = in_ranges.withColumn("end", F.sum(F.octet_length("record") + 1).over(so_far))
     packed = placed.groupBy("batch_id", "section", F.expr(f"`end` div {document_bytes}").alias("chunk")).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("end", "record")))["record"], ",").alias("data")
     )
     unsafe = F.raise_error(F.format_string("Batch id '%s' cannot be used as a folder name", "batch_id"))
-    return packed.select(
-        F.when(F.col("batch_id").rlike(r"^[\w.-]+\z"), F.col("batch_id")).otherwise(unsafe).alias("batch_id"),
-        F.format_string("%08d-%05d", "section", "chunk").alias("part"),
-        F.concat(F.lit('{"data":['), "data", F.lit("]}")).alias("value"),
-    )
+    document = F.when(F.col("batch_id").rlike(r"^[\w.-]+\z"), F.concat(F.lit('{"data":['), "data", F.lit("]}")))
+    in_order = packed.sortWithinPartitions("batch_id", "section", "chunk")
+    return in_order.select("batch_id", document.otherwise(unsafe).alias("value"))

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.text import batch_id_of
 from tallylake.jobs.bronze import load_files
+from tallylake.operators.merge import absent_from, narrow_to
 from tallylake.plans.documents import announcements
 from tallylake.runtime.scratch import materialized
 from tallylake.sources.declaration import Source
-from tallylake.sources.stage import stream_folder
+from tallylake.sources.stage import Stage
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import TableSpec
 from tallylake.streaming import runner
@@ -19,12 +20,13 @@ from tallylake.streaming.summaries import KeyedSummary
 
 FILE_REGISTER = KeyedSummary(
     key="relative_path",
-    facts=TableSpec("raw", "file_uploads", "relative_path string, changed_at timestamp_ntz"),
+    facts=TableSpec("raw", "file_uploads", "relative_path string, changed_at timestamp_ntz", key="relative_path"),
     summary=TableSpec(
         "raw",
         "arrived_files",
         "relative_path string, batch_id string, first_seen_at timestamp_ntz, uploads bigint",
         period="trunc(cast(first_seen_at as date), 'week')",
+        key="relative_path",
     ),
     summarize=lambda uploads: uploads.groupBy("relative_path").agg(
         batch_id_of(F.col("relative_path")).alias("batch_id"),
@@ -44,17 +46,22 @@ def load_announced_files(
 ) -> StreamingQuery:
     """Load the files that the change feed announces. ``staged_files`` reads the stage as it is at that moment."""
 
-    def load(announced: DataFrame, _epoch: int) -> None:
+    def load(announced: DataFrame, _epoch: runner.Epoch) -> None:
         with materialized(announced.select("relative_path").distinct()) as paths:
-            load_files(lake, source, staged_files().join(paths, "relative_path", "left_semi"))
+            load_files(lake, source, narrow_to(staged_files(), paths).join(paths, "relative_path", "left_semi"))
 
     return runner.start(lake, f"announced_{source.entity}", announcements(changes), load, every)
 
 
 def load_dropped_files(lake: Lake, source: Source, folder: str, every: str | None = None) -> StreamingQuery:
-    """Load each file that appears under ``folder``, for stages without a change feed. Files must appear whole."""
+    """Load each file that appears under ``folder``, for stages without a change feed. Files must appear whole.
 
-    def load(files: DataFrame, _epoch: int) -> None:
-        load_files(lake, source, files)
+    A file that is replaced under its old name is not new; replay its batch to load it.
+    """
+    stage = Stage(lake.spark, folder)
 
-    return runner.start(lake, f"dropped_{source.entity}", stream_folder(lake.spark, folder), load, every)
+    def load(files: DataFrame, _epoch: runner.Epoch) -> None:
+        empty = absent_from(stage.empty_files(), lake.table(source.bad_files).read(), "relative_path")
+        load_files(lake, source, files.unionByName(empty))
+
+    return runner.start(lake, f"dropped_{source.entity}", stage.stream(), load, every)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylake.jobs.models import adjust_revenue
 from tallylake.operators.merge import upsert_latest
 from tallylake.plans import silver
-from tallylake.runtime.scratch import materialized
+from tallylake.runtime.scratch import materialized, tidy
 from tallylake.sources.declaration import Source
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import Table
@@ -37,16 +37,21 @@ def keep_silver(lake: Lake, source: Source, bronze: runner.Feed, every: str | No
 
 
 def keep_revenue(lake: Lake, bronze: runner.Feed, every: str | None = None) -> StreamingQuery:
-    """``keep_silver`` for tickets, adjusting the running revenue table after each micro-batch."""
+    """``keep_silver`` for tickets, adjusting the running revenue table after each micro-batch.
 
-    def apply(rows: DataFrame, epoch: int) -> None:
+    The two share their progress, so revenue first catches up with what ``keep_silver`` has merged alone.
+    """
+    with tidy():
+        adjust_revenue(lake, live_silver(lake, TICKETS))
+
+    def apply(rows: DataFrame, epoch: runner.Epoch) -> None:
         _merge(lake, TICKETS, rows, epoch)
         adjust_revenue(lake, live_silver(lake, TICKETS))
 
     return runner.start(lake, f"live_{TICKETS.entity}", bronze, apply, every)
 
 
-def _merge(lake: Lake, source: Source, bronze: DataFrame, epoch: int) -> None:
+def _merge(lake: Lake, source: Source, bronze: DataFrame, epoch: runner.Epoch) -> None:
     table, quarantine, key = live_silver(lake, source), live_rejects(lake, source), source.key
     with materialized(silver.triage(bronze, source)) as rows:
         is_reject = F.col("reason").isNotNull()

@@ -18,12 +18,14 @@ BATCH_OUTCOMES = KeyedSummary(
         "orch",
         "batch_calls",
         "batch_id string, call_kind string, status string, called_at timestamp_ntz, call_no bigint",
+        key="batch_id",
     ),
     summary=TableSpec(
         "orch",
         "batch_outcomes",
         "batch_id string, registered_at timestamp_ntz, outcome string, decided_at timestamp_ntz",
         period="trunc(cast(registered_at as date), 'week')",
+        key="batch_id",
     ),
     summarize=control.batch_outcomes,
 )
@@ -45,7 +47,7 @@ def watch_loads(lake: Lake, bronze: runner.Feed, every: str | None = None) -> St
     table = lake.table(LOAD_WINDOWS)
     sums = [F.sum(name).alias(name) for name in LOAD_COUNTS]
 
-    def apply(batch: DataFrame, epoch: int) -> None:
+    def apply(batch: DataFrame, epoch: runner.Epoch) -> None:
         with materialized(load_windows(batch)) as counts:
 
             def add(stored: DataFrame) -> DataFrame:

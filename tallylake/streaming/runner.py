@@ -1,10 +1,13 @@
 """Starting a stream so that it resumes where it stopped, and applying each micro-batch once."""
 
+import json
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallylake.runtime.files import Folder
 from tallylake.runtime.scratch import tidy
 from tallylake.storage.lake import Lake
 from tallylake.storage.table import Notes, Table
@@ -13,29 +16,45 @@ from tallylake.storage.table import Notes, Table
 Feed = DataFrame | Table
 
 
+class Epoch(NamedTuple):
+    """A micro-batch: the id that Spark gave its stream's checkpoint, and its number, which counts from 0 in each."""
+
+    stream: str
+    number: int
+
+
+class CheckpointMismatch(RuntimeError):
+    """A table was filled under another checkpoint, so there is no telling which rows it already holds."""
+
+
 def start(
-    lake: Lake, name: str, feed: Feed, apply: Callable[[DataFrame, int], None], every: str | None
+    lake: Lake, name: str, feed: Feed, apply: Callable[[DataFrame, Epoch], None], every: str | None
 ) -> StreamingQuery:
     """Pass ``feed`` to ``apply``, at intervals such as ``every="5 minutes"`` or else until it is drained.
 
     Progress is kept in the lake under ``name``, beside the tables that it describes.
     """
-    follows_table = isinstance(feed, Table)
+    follows_table, checkpoint = isinstance(feed, Table), Folder(lake.spark, lake.path("orch", f"streams/{name}"))
 
-    def each_batch(batch: DataFrame, epoch: int) -> None:
+    def each_batch(batch: DataFrame, number: int) -> None:
+        epoch = Epoch(json.loads(checkpoint.read_text("metadata"))["id"], number)
         with tidy():
             apply(feed.read_appended(row.version for row in batch.collect()) if follows_table else batch, epoch)
 
     stream = feed.stream_versions() if follows_table else feed
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(each_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", lake.path("orch", f"streams/{name}")).start()
+    return writer.option("checkpointLocation", checkpoint.path).start()
 
 
-def once(table: Table, epoch: int, change: Callable[[Notes], None]) -> None:
+def once(table: Table, epoch: Epoch, change: Callable[[Notes], None]) -> None:
     """Call ``change`` unless ``table`` already holds this micro-batch, as it may after a restart.
 
-    ``change`` must commit the notes that it is given together with its rows.
+    ``change`` must commit the notes that it is given together with its rows. Raises
+    ``CheckpointMismatch`` if the stream's checkpoint was reset and the table was not.
     """
-    if table.head().notes.get("epoch", -1) < epoch:
-        change({"epoch": epoch})
+    notes = table.head().notes
+    if notes.get("stream", epoch.stream) != epoch.stream:
+        raise CheckpointMismatch(f"{table.folder.path} belongs to another checkpoint; restore that or start both anew")
+    if notes.get("epoch", -1) < epoch.number:
+        change({"stream": epoch.stream, "epoch": epoch.number})

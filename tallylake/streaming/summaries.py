@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallylake.operators.merge import narrow_to
 from tallylake.operators.skew import lookup
 from tallylake.runtime.scratch import materialized
 from tallylake.storage.lake import Lake
@@ -18,6 +19,7 @@ class KeyedSummary:
     """A table with one row per ``key``, computed by ``summarize`` from all the ``facts`` of that key.
 
     A micro-batch stores its facts and summarises only the keys that it mentions again.
+    Facts are stored in key order, so a small micro-batch reads few of them.
     ``summarize`` must ignore repeated facts.
     """
 
@@ -30,10 +32,11 @@ class KeyedSummary:
         """Keep the summary current from a ``stream`` of facts."""
         facts, summary = lake.table(self.facts), lake.table(self.summary)
 
-        def apply(batch: DataFrame, epoch: int) -> None:
+        def apply(batch: DataFrame, epoch: runner.Epoch) -> None:
             with materialized(batch.distinct()) as arrived:
                 runner.once(facts, epoch, lambda notes: facts.append(arrived, notes))
-                related = lookup(facts.read(), arrived.select(self.key).distinct(), self.key, "left_semi")
+                keys = arrived.select(self.key)
+                related = lookup(narrow_to(facts.read(), keys), keys.distinct(), self.key, "left_semi")
                 with materialized(self.summarize(related)) as revised:
                     summary.upsert(revised, self.key)
 

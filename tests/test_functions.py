@@ -1,7 +1,6 @@
 """Column expressions on hand-picked values. The broken JSON and the email address are made up for the tests."""
 
 import hashlib
-import json
 from decimal import Decimal
 
 import pytest
@@ -26,6 +25,10 @@ def test_member_as_text(check):
         '{"id": " a\\u00e9\\n"}': " aé\n",
         '{"id": 12}': "12",
         '{"id": true}': "true",
+        '{"a": "\\"1.5", "n": -7, "id": 12345678.5}': "12345678.5",
+        '{"id": -1e999}': "-1e999",
+        '{"id": [100.10, "2.50", 3]}': '[100.10,"2.50",3]',
+        '{"id": "v1.10"}': "v1.10",
         '{"id": "null"}': "null",
         '{"id": { "z": 1, "a": [ 2 ] }}': '{"z":1,"a":[2]}',
         ' {\n"id": ""} ': "",
@@ -43,35 +46,29 @@ def test_text_must_be_exactly_one_json_value(check):
     other_values = ["null", "5", '"a"', "[]", "[{}]"]
     broken = ["", " ", "{} x", "{}{}", "{},{}", "{}]", "{}]}", '{"a":1,}', "{'a':1}", '{"a":NaN}', '{"a":01}']
     broken += ['{"a":"\t"}', '{"a": [1', '{"skipped": [1,,2], "a": 1}', '{"skipped": "\\x", "a": 1}', '{}],"x":[{}']
+    broken += ['{"a":1},{"__end_of_text":true},{"a":2}']
     check(json_text.is_json, dict.fromkeys(objects + other_values, True) | dict.fromkeys(broken, False))
     is_object = dict.fromkeys(objects, True) | dict.fromkeys(other_values + broken, False)
     check(lambda given: json_text.members_as_text(given, "a").isNotNull(), is_object)
 
 
-@pytest.mark.parametrize(
-    "elements",
-    [
-        '{"b": 1.5, "a": "é"}, {}',
-        '{"p": 1.0049999999999999999}',
-        '{"p": 123456789012345.678901}',
-        'null, 5, "text", [1], {"a": 1}',
-        '"{\\"a\\": 1}"',
-        '"\\u007b}"',
-    ],
-)
-def test_elements_keep_their_exact_values(spark, elements):
-    given = F.col("given")
-    texts = json_text.element_texts(given, "data", json_text.parse_object(given, {"data": "array<string>"})["data"])
-    found = frame(spark, "given string", [(f'{{"data": [{elements}]}}',)]).select(texts).first()[0]
-    assert [json.loads(item, parse_float=Decimal) for item in found] == json.loads(f"[{elements}]", parse_float=Decimal)
-
-
-def test_a_record_reads_the_same_whatever_else_its_document_holds(check):
-    def first_element(given):
-        return json_text.element_texts(given, "data", json_text.parse_object(given, {"data": "array<string>"}).data)[0]
-
-    documents = [f'{{"data": [{{"id": 1.0, "a": 2}}{rest}]}}' for rest in ("", ", null", ", 0.123456789")]
-    check(first_element, dict.fromkeys(documents, '{"id":1.0,"a":2}'))
+@pytest.mark.parametrize("depth", [1, 9, 900])
+def test_elements_keep_their_exact_text_whatever_else_their_document_holds(check, depth):
+    def elements_of(given):
+        parsed = json_text.parse_object(given, {"data": "array<string>"})
+        return json_text.element_texts(given, "data", F.array_size(parsed["data"]))
+
+    nested = "[ " * depth + '"],"' + "]" * depth
+    elements = ['{"b": 100.10,\n "a": "\\u00e9😀"}', "{}", "12345678.5", "1e999", "-1e-400", "1.0049999999999999999"]
+    elements += ["null", '"text"', nested, '"{\\"a\\": 1}"', '"\\\\"', '{"data":[1, 2]}']
+    cases = {
+        f'{{"data":[{",".join(elements)}]}}': elements,
+        f' {{ "x": {{"data": [0]}}, "d\\u0061ta" : [\n{" , ".join(elements)} ], "y": [1, 2] }}\n': elements,
+        f'{{"x": {nested}, "data": [ ]}}': [],
+        f'{{"x": {nested}, "data": [7]}}': ["7"],
+        '{"data": [1': None,
+    }
+    check(elements_of, cases)
 
 
 def test_json_types(check):

@@ -29,7 +29,9 @@ def columns_read(plan: str) -> list[set[str]]:
 @pytest.mark.parametrize("build", [silver.triage, silver.latest_versions])
 def test_silver_parses_once_and_reduces_before_its_only_shuffle(table, build):
     plan = final_plan(build(table("raw_tickets"), TICKETS))
-    assert plan.count("from_json") == 1 and plan.count("Exchange") == 1
+    of_every_record, if_a_text_member_holds_a_decimal = plan.split("Infinity")
+    assert of_every_record.count("from_json") == if_a_text_member_holds_a_decimal.count("from_json") == 1
+    assert plan.count("Exchange") == 1
     assert re.search(r"WindowGroupLimit .* Partial", plan.split("Exchange")[1])
 
 
@@ -53,9 +55,15 @@ def test_counting_bronze_does_not_read_its_records(spark, query):
     assert not any("ticket_data" in scan for scan in columns_read(final_plan(query(spark, given_tables("sf0.001")))))
 
 
-def test_a_small_batch_filters_the_stored_keys_before_they_are_shuffled(spark, table):
+def test_a_few_keys_reach_the_scan_of_the_stored_ones(spark, table):
     batch = spark.range(3).select(F.col("id").cast("string").alias("ticket_id"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200", "spark.sql.adaptive.enabled": "false"}):
+    plan = final_plan(absent_from(batch, table("fact_tickets"), "ticket_id"))
+    assert re.search(r"PushedFilters: \[.*In\(ticket_id, \[0,1,2\]", plan)
+
+
+def test_a_larger_batch_filters_the_stored_keys_before_they_are_shuffled(spark, table):
+    batch = spark.range(3000).select(F.col("id").cast("string").alias("ticket_id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.adaptive.enabled": "false"}):
         plan = final_plan(absent_from(batch, table("fact_tickets"), "ticket_id"))
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan.split("FileScan")[0].split("Exchange hashpartitioning")[-1])
 

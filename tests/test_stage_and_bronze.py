@@ -12,7 +12,7 @@ from tallylake.jobs.control import AUDIT
 from tallylake.plans import documents
 from tallylake.queries import bronze as queries
 from tallylake.queries import control
-from tallylake.sources.stage import Stage, in_any_order, read_folder
+from tallylake.sources.stage import Stage, in_any_order
 from tallylake.tickets import TICKETS
 from tests.support import assert_rows, at, document, frame, given_tables, record, run_sql, values
 
@@ -35,7 +35,7 @@ def staged_ids(files):
 def test_a_large_batch_becomes_bounded_documents_in_order(spark, tmp_path, records):
     stage, ids = Stage(spark, str(tmp_path), document_bytes=1000), [f"T{number}" for number in range(25)]
     start = utc_now().replace(microsecond=0)
-    files = stage.uploaded_files(stage.upload(records("007", ids))).orderBy("relative_path").collect()
+    files = stage.files(stage.upload(records("007", ids))).orderBy("relative_path").collect()
     texts = [Path(file.path.removeprefix("file:")).read_text() for file in files]
     assert [ticket["ticket_id"] for text in texts for ticket in json.loads(text)["data"]] == ids
     assert [file.size_bytes for file in files] == [len(text) for text in texts] and max(map(len, texts)) < 1300
@@ -46,7 +46,7 @@ def test_the_number_of_files_follows_the_batch_size_and_not_the_input_partitions
     rows = spark.range(0, 50_050, 1, 30).selectExpr("if(id % 1001 = 0, 'small', 'copies') AS batch_id")
     sized = rows.selectExpr("batch_id", "'{}' AS record", "if(batch_id = 'small', 50, 50000) AS record_count")
     stage = Stage(spark, str(tmp_path))
-    files = documents.validate_files(stage.uploaded_files(stage.upload(in_any_order(sized))))
+    files = documents.validate_files(stage.files(stage.upload(in_any_order(sized))))
     per_batch = files.groupBy("batch_id").agg(F.count("*"), F.sum("record_count"))
     assert_rows(per_batch, [("small", 1, 50), ("copies", 3, 50_000)])
 
@@ -57,6 +57,19 @@ def test_a_second_upload_replaces_only_its_own_batch(spark, tmp_path, records):
     stage.upload(records("a", ["A1", "A2", "A3"]).union(records("b", ["B1"])))
     stage.upload(records("a", ["A4"]))
     assert staged_ids(stage.files()) == ["A4", "B1"]
+    listing = sorted(str(file.relative_to(tmp_path)) for file in tmp_path.rglob("*") if file.is_file())
+    assert listing == ["batch_id=a/00000000.json", "batch_id=b/00000000.json"]
+    [replaced] = stage.replaced_folders()
+    assert staged_ids(Stage(spark, replaced).files()) == ["A1", "A2", "A3"]
+
+
+def test_a_replay_opens_only_the_folders_of_its_batches(spark, lake, tmp_path, records):
+    stage = Stage(spark, str(tmp_path / "stage"))
+    stage.upload(records("a", ["A1"]).union(records("b", ["B1"])))
+    assert [Path(file).parent.name for file in stage.files(["a", "gone"]).inputFiles()] == ["batch_id=a"]
+    assert_rows(bronze.replay_batches(lake, TICKETS, stage, ["a"]).select("batch_id", "record_count"), [("a", 1)])
+    [landed] = lake.table(TICKETS.bronze).read().collect()
+    assert landed.ticket_data in (tmp_path / "stage" / landed.source_file).read_text()
 
 
 def test_a_failed_upload_leaves_the_batch_as_it_was(spark, tmp_path, records):
@@ -76,7 +89,7 @@ def test_the_parts_of_a_batch_land_together_and_only_once(spark, lake, tmp_path,
 
 
 def test_the_first_file_wins_and_records_are_kept_whole(spark, lake):
-    extra = record("T1", seat={"row": "B", "no": [1, 2]}, note="é\n")
+    extra = record("T1", seat={"row": "B", "no": [1, 2]}, note="é\n").replace("[1, 2]", "[100.10, 12345678.5, 1e999]")
     files = [
         ("batch_id=late/t.json", LATE, document(record("T1", status="refunded"), record("T2"), '"ping"')),
         ("batch_id=early/t.json", EARLY, document(extra, extra)),
@@ -84,9 +97,7 @@ def test_the_first_file_wins_and_records_are_kept_whole(spark, lake):
     bronze.land_files(lake, TICKETS, frame(spark, "stage_files", files))
     rows = lake.table(TICKETS.bronze).read().orderBy("source_file", "record_no").collect()
     expected = [("early", 0, extra), ("early", 1, extra), ("late", 1, record("T2")), ("late", 2, '"ping"')]
-    assert [(row.batch_id, row.record_no, json.loads(row.ticket_data)) for row in rows] == [
-        (batch_id, number, json.loads(text)) for batch_id, number, text in expected
-    ]
+    assert [(row.batch_id, row.record_no, row.ticket_data) for row in rows] == expected
 
 
 def test_load_times_increase_even_if_the_clock_goes_back(spark, lake, monkeypatch):
@@ -127,8 +138,10 @@ def test_files_of_another_tool_are_listed_by_their_path_in_the_folder(spark, tmp
     file = tmp_path / "drop zone" / "batch_id=007" / "a b.json"
     file.parent.mkdir(parents=True)
     file.write_text("é", encoding="utf-8")
-    files = read_folder(spark, str(file.parents[1])).select("relative_path", "batch_id", "size_bytes", "file_text")
-    assert_rows(files, [("batch_id=007/a b.json", "007", 2, "é")])
+    (file.parent / "empty é.json").touch()
+    (file.parent / "_SUCCESS").touch()
+    files = Stage(spark, str(file.parents[1])).files().select("relative_path", "batch_id", "size_bytes", "file_text")
+    assert_rows(files, [("batch_id=007/a b.json", "007", 2, "é"), ("batch_id=007/empty é.json", "007", 0, "")])
 
 
 @pytest.mark.parametrize("query", [control.batch_register, control.batch_status_update, control.watermark_advance])

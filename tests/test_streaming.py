@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallylake.jobs import ingest
 from tallylake.jobs.control import AUDIT
 from tallylake.queries import bronze, control, gold, monitoring, silver
 from tallylake.sources import datasets
@@ -142,10 +143,12 @@ def test_a_table_as_feed_delivers_committed_rows_once(spark, lake):
 
 
 def test_dropped_files_are_loaded_as_they_appear(spark, lake, tmp_path):
-    lake.table(AUDIT).append(frame(spark, "batch_id string", [("007",), ("008",)]))
+    lake.table(AUDIT).append(frame(spark, "batch_id string", [("007",), ("008",), ("009",), ("010",)]))
     arrivals = [
         {"batch_id=007/t.json": document(record("T1")), "batch_id=008/cut.json": '{"data": [{'},
         {"batch_id=008/t.json": document(record("T1"), record("T2")).replace(", ", ",\n")},
+        {"batch_id=009/empty.json": ""},
+        {"batch_id=010/t.json": document(), "batch_id=010/empty.json": ""},
     ]
     for files in arrivals:
         for name, text in files.items():
@@ -155,4 +158,39 @@ def test_dropped_files_are_loaded_as_they_appear(spark, lake, tmp_path):
     rows = lake.table(TICKETS.bronze).read().select(TICKETS.record_key(), "source_file")
     assert_rows(rows, [("T1", "batch_id=007/t.json"), ("T2", "batch_id=008/t.json")])
     outcomes = lake.table(AUDIT).read().select("batch_id", "status", "record_count_loaded")
-    assert_rows(outcomes, [("007", "BRONZE_COMPLETE", 1), ("008", "FAILED", 1)])
+    failed = [("008", "FAILED", 1), ("009", "FAILED", 0), ("010", "FAILED", 0)]
+    assert_rows(outcomes, [("007", "BRONZE_COMPLETE", 1), *failed])
+    assert values(lake.table(TICKETS.bad_files).read(), "verdict") == ["not_json", "zero_bytes", "zero_bytes"]
+
+
+def test_a_stage_folder_lands_once_across_a_stop_and_a_second_upload(spark, lake):
+    sales = [("T1", "2025-06-02"), (None, "2025-06-02"), ("T1", "2025-06-03"), ("T2", "2025-06-03"), ("T3", None)]
+    rows = [{"ticket_id": key, "purchase_timestamp": time and at(time)} for key, time in sales]
+    folder = ingest.stage_of(lake, TICKETS).folder.path
+    ingest.stage_by_day(lake, TICKETS, frame(spark, "source_tickets", rows[:2]))
+    with stopped_after_micro_batch():
+        load_dropped_files(lake, TICKETS, folder).awaitTermination()
+    ingest.stage_by_day(lake, TICKETS, frame(spark, "source_tickets", rows))
+    load_dropped_files(lake, TICKETS, folder).awaitTermination()
+    counts = {"20250602": (2, 2, 1), "20250603": (2, 1, 0), "undated": (1, 1, 0)}
+    assert_rows(ingest.stage_report(lake, TICKETS), [(batch, "BRONZE_COMPLETE", *row) for batch, row in counts.items()])
+
+
+def test_revenue_catches_up_with_a_silver_stream_that_ran_alone(spark, lake, awkward_tables):
+    silver.stream_silver_upsert(spark, awkward_tables, lake)
+    assert_matches_sql(gold.stream_revenue(spark, awkward_tables, lake), gold.STREAM_REVENUE_SQL, awkward_tables)
+
+
+def test_a_table_refuses_a_stream_whose_checkpoint_was_reset(spark, lake, awkward_tables):
+    table = lake.table(TICKETS.bronze)
+
+    def copy(checkpoint):
+        def apply(rows, epoch):
+            runner.once(table, epoch, lambda notes: table.append(rows, notes))
+
+        feed = datasets.stream(spark, awkward_tables, "raw_tickets")
+        runner.start(lake, checkpoint, feed, apply, None).awaitTermination()
+
+    copy("first")
+    with pytest.raises(StreamingQueryException, match="belongs to another checkpoint"):
+        copy("new")
