@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallylake import queries
 from tallylake.functions.times import utc_now
-from tallylake.jobs import bronze, ingest, models, setup
+from tallylake.jobs import bronze, ingest, models, platforms, schedule, setup
 from tallylake.jobs.silver import UnreadableRecord
 from tallylake.operators.checks import ChecksFailed
 from tallylake.plans import control, pages
@@ -22,7 +22,7 @@ from tallylake.runtime.scratch import tidy
 from tallylake.runtime.session import build_session
 from tallylake.sources import api
 from tallylake.sources.page_requests import Endpoint
-from tallylake.sources.stage import read_folder
+from tallylake.sources.stage import Stage
 from tallylake.storage.lake import Lake, MissingTable
 from tallylake.streaming.arrivals import load_dropped_files
 from tallylake.streaming.layers import keep_revenue
@@ -32,12 +32,23 @@ from tallylake.tickets import API_TICKETS, TICKETS
 TOKEN_VARIABLE = "TALLYLAKE_API_TOKEN"
 
 _SHOWN_ROWS = 50
+_OUTPUT_HELP = "write the whole result to this new Parquet folder instead of showing its first rows"
 
 
 class StepFailed(RuntimeError):
     """A command ran to its end, but part of its work failed."""
 
 
+_FAILURES = (
+    StepFailed,
+    MissingTable,
+    UnreadableRecord,
+    ChecksFailed,
+    ingest.InvalidBookmark,
+    platforms.PlatformNotLanded,
+)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
@@ -45,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with tidy():
             options.run(Lake(spark, options.lake) if "lake" in options else spark, options)
-    except (StepFailed, MissingTable, UnreadableRecord, ingest.InvalidBookmark, ChecksFailed) as error:
+    except _FAILURES as error:
         print(f"failed: {error}", file=sys.stderr)
         return 1
     return 0
@@ -66,14 +77,30 @@ def _ingest_table(lake: Lake, options: Namespace) -> None:
 def _ingest_api(lake: Lake, options: Namespace) -> None:
     """Run one ingest cycle from the paged API, or from a recorded request log."""
     if api.is_live(options.address):
-        endpoint = Endpoint(options.address, os.environ.get(TOKEN_VARIABLE))
-        requests = ingest.pull_api(lake, endpoint, options.entities, options.connections)
+        runs = ingest.ingest_api(lake, TICKETS, _endpoint(options), options.entities, options.connections)
     else:
-        requests = api.read_api(lake.spark, options.address)
-    runs = ingest.ingest_requests(lake, TICKETS, requests)
+        runs = ingest.ingest_requests(lake, TICKETS, api.read_api(lake.spark, options.address), options.max_attempts)
     _show_outcomes(runs.select("run_id", "outcome", "pages_read", "record_count"), "outcome", pages.FAILED)
 
 
+def _schedule(lake: Lake, options: Namespace) -> None:
+    """Ingest from the API or the vendor's table, refresh Silver and Gold, and test them."""
+    feed = _endpoint(options) if api.is_live(options.address) else lake.spark.read.parquet(options.address)
+    run = schedule.run_schedule(lake, feed, options.clock, options.entities, options.publish)
+    _show(run.ingest)
+    run.checks.require_passed()
+
+
+def _platforms(lake: Lake, options: Namespace) -> None:
+    """Land other platforms' deliveries and rebuild the unified Silver and Gold tables."""
+    platforms.unify_platforms(lake, lake.spark.read.parquet(options.table))
+
+
+def _publish(lake: Lake, _options: Namespace) -> None:
+    """Show the current Silver and Gold rows in Spark's catalog, under names like gold.fact_revenue."""
+    print(*models.publish_models(lake), sep="\n")
+
+
 def _load(lake: Lake, options: Namespace) -> None:
     """Load the JSON files that have appeared in a folder since the last call."""
     load_dropped_files(lake, TICKETS, options.folder, options.every).awaitTermination()
@@ -81,8 +108,8 @@ def _load(lake: Lake, options: Namespace) -> None:
 
 def _replay(lake: Lake, options: Namespace) -> None:
     """Load staged batches again, for example after a file was repaired."""
-    files = read_folder(lake.spark, options.folder) if options.folder else ingest.stage_of(lake, TICKETS).files()
-    _show_outcomes(bronze.replay_batches(lake, TICKETS, files, options.batches), "status", control.FAILED)
+    stage = Stage(lake.spark, options.folder) if options.folder else ingest.stage_of(lake, TICKETS)
+    _show_outcomes(bronze.replay_batches(lake, TICKETS, stage, options.batches), "status", control.FAILED)
 
 
 def _run(lake: Lake, options: Namespace) -> None:
@@ -117,25 +144,21 @@ def _compact(lake: Lake, _options: Namespace) -> None:
 
 
 def _unused(lake: Lake, options: Namespace) -> None:
-    """List the folders that no recent version of a table reads. Run it while no job is writing."""
-    for table in lake.tables():
-        for path in table.unused_folders(options.keep_versions):
-            print(path)
+    """List what no recent version of a table reads, and replaced uploads. Run it while no job is writing."""
+    of_tables = (path for table in lake.tables() for path in table.unused_folders(options.keep_versions))
+    for path in (*of_tables, *ingest.stage_of(lake, TICKETS).replaced_folders()):
+        print(path)
 
 
 def _sql(lake: Lake, options: Namespace) -> None:
     """Query the lake's tables, named like gold_fact_revenue."""
     lake.create_views()
-    _show(lake.spark.sql(options.statement))
+    _deliver(lake.spark.sql(options.statement), options.output)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = options.name(spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(options.name(spark, options.data_dir), options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -150,6 +173,15 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument("lake", help="the lake's root folder")
         return subparser.add_argument
 
+    def api_options(add: Callable, otherwise: str) -> None:
+        url = f"a URL, which may hold {{entity}} and is sent the token in ${TOKEN_VARIABLE}"
+        add("address", help=f"{url}; or {otherwise}")
+        add("--entities", nargs="+", default=[TICKETS.entity], help="the feeds to read from a URL")
+        add("--max-attempts", type=int, default=Endpoint.max_attempts, help="the most requests for one page")
+        add("--backoff-base", type=float, default=Endpoint.backoff_base, help="wait this to the n seconds after try n")
+        add("--page-size", type=int, default=Endpoint.page_size, help="the records per page after a bookmark")
+        add("--backfill-page-size", type=int, default=Endpoint.backfill_page_size, help="and without a bookmark")
+
     add = command("setup", _setup)
     add("data_dir", help="the folder of the existing tables")
 
@@ -158,10 +190,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--clock", type=datetime.fromisoformat, help="the source's time as ISO text (default: now)")
 
     add = command("ingest-api", _ingest_api)
-    add("address", help=f"a URL, which may hold {{entity}} and is sent the token in ${TOKEN_VARIABLE}; or a log's path")
-    add("--entities", nargs="+", default=[TICKETS.entity], help="the feeds to read from a URL")
+    api_options(add, "a log's path")
     add("--connections", type=int, default=api.DEFAULT_CONNECTIONS, help="the most requests at one time")
 
+    add = command("schedule", _schedule)
+    api_options(add, "a Parquet table")
+    add("--clock", type=datetime.fromisoformat, help="a table's time as ISO text (default: now)")
+    add("--publish", action="store_true", help="publish the tables if they pass the checks")
+
+    add = command("platforms", _platforms)
+    add("table", help="the Parquet table of the platforms' deliveries")
+
     add = command("load", _load)
     add("folder", help="where files arrive as batch_id=<id>/<name>")
     add("--every", help="keep running and look at this interval, such as '1 minute'")
@@ -180,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--every", help="keep running and look at this interval, such as '1 minute'")
 
     command("test", _test)
+    command("publish", _publish)
     command("compact", _compact)
 
     add = command("unused", _unused)
@@ -187,11 +227,12 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("sql", _sql)
     add("statement")
+    add("--output", help=_OUTPUT_HELP)
 
     add = command("query", _query, on_lake=False)
     add("name", type=_named_query, help="a function of tallylake.queries, such as fact_revenue")
     add("data_dir", help="the folder of the tables")
-    add("--output", help="write the whole result to this new Parquet folder instead of showing its first rows")
+    add("--output", help=_OUTPUT_HELP)
     return parser
 
 
@@ -203,6 +244,19 @@ def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     raise argparse.ArgumentTypeError(f"there is no query named {name}")
 
 
+def _endpoint(options: Namespace) -> Endpoint:
+    settings = ("max_attempts", "backoff_base", "page_size", "backfill_page_size")
+    policy = {name: getattr(options, name) for name in settings}
+    return Endpoint(options.address, os.environ.get(TOKEN_VARIABLE), **policy)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 

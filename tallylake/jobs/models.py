@@ -1,24 +1,34 @@
 """Running the ticket models in order, and testing the tables that they wrote."""
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tallylake.functions.times import utc_now
 from tallylake.jobs.ingest import ingest_requests
-from tallylake.jobs.silver import refresh_silver
+from tallylake.jobs.silver import newest_load, refresh_silver
 from tallylake.operators.checks import REPORT_SCHEMA, CheckResult, Suite, run_suite
 from tallylake.operators.merge import stack
 from tallylake.plans import gold
 from tallylake.runtime.scratch import materialized
 from tallylake.runtime.threads import together
 from tallylake.sources.declaration import Source
+from tallylake.storage.catalog import publish
 from tallylake.storage.lake import Lake, MissingTable
 from tallylake.storage.table import Table, TableSpec
 from tallylake.tickets import API_TICKETS, CHECKS, DIM_EVENTS, FACT_REVENUE, RUNNING_REVENUE, TICKETS
 
 MODEL_LAYERS = ("silver", "gold")
 CHECK_REPORT = TableSpec("orch", "check_report", REPORT_SCHEMA)
+RESTATEMENTS = TableSpec(
+    "gold",
+    "restated_revenue",
+    "revenue_date date, event_id string, event_name string, category string, "
+    "tickets_before bigint, tickets_after bigint, revenue_before decimal(20,2), revenue_after decimal(20,2)",
+)
+
+_MODELS = (TICKETS.silver, DIM_EVENTS, FACT_REVENUE)
 
 
 def run_models(
@@ -62,7 +72,7 @@ def rebuild_revenue(lake: Lake) -> Table:
 
 
 def adjust_revenue(lake: Lake, silver: Table) -> Table:
-    """Bring the running revenue table level with ``silver``, reading only the folders that changed since last time.
+    """Bring the running revenue table level with ``silver``, reading only the files that changed since last time.
 
     Replaced rows are taken back and written rows are added, so the table equals a full rebuild.
     It records the Silver version that it reflects, so no change is ever counted twice.
@@ -77,9 +87,37 @@ def adjust_revenue(lake: Lake, silver: Table) -> Table:
     return table
 
 
+def restate_revenue(lake: Lake) -> Table:
+    """Refresh Silver and the running revenue, and store which of the figures reported last time have changed.
+
+    The report records the revenue version that it ends at, and the next one starts from there.
+    A run that stops halfway therefore loses no restatement, and one with nothing new keeps the last report.
+    """
+    silver, report = lake.table(TICKETS.silver), lake.table(RESTATEMENTS)
+
+    def reported_now() -> dict:
+        until = newest_load(silver)
+        return {"revenue_version": adjust_revenue(lake, silver).head().version, "until": until and until.isoformat()}
+
+    if not report.exists():
+        report.replace(report.read(), reported_now())
+    last = report.head().notes
+    refresh_silver(lake, TICKETS)
+    if (now := reported_now()) != last:
+        before, after = (lake.table(RUNNING_REVENUE).read(notes["revenue_version"]) for notes in (last, now))
+        until = last["until"] and datetime.fromisoformat(last["until"])
+        report.replace(gold.restated_revenue(before, after, until), now)
+    return report
+
+
+def publish_models(lake: Lake) -> list[str]:
+    """Show the current Silver and Gold rows under their names in Spark's catalog, and return those names."""
+    return [publish(lake.open(spec.layer, spec.name)) for spec in _MODELS]
+
+
 def model_tables(lake: Lake) -> dict[str, DataFrame]:
     """The written Silver and Gold tables by name. Raises ``MissingTable`` if one has not been built."""
-    return {spec.name: lake.read(spec.layer, spec.name) for spec in (TICKETS.silver, DIM_EVENTS, FACT_REVENUE)}
+    return {spec.name: lake.read(spec.layer, spec.name) for spec in _MODELS}
 
 
 def run_checks(lake: Lake, suite: Suite = CHECKS) -> CheckResult:

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.binding import with_pinned
-from tallylake.functions.numbers import price_from_cents, price_from_dollars, total_or_zero
+from tallylake.functions.numbers import mean_to_cents, price_from_cents, price_from_dollars, total, total_or_zero
 from tallylake.functions.text import business_key, label_key, pseudonym
 from tallylake.functions.times import day_first_time, epoch_millis_time
 from tallylake.operators.dedupe import latest_per_key
 from tallylake.operators.skew import lookup
-from tallylake.plans.gold import earns_revenue
+from tallylake.plans.gold import earns_revenue, sold_tickets
+from tallylake.runtime.scratch import materialize
 from tallylake.runtime.sizing import spread
 from tallylake.tickets import TICKETS
 
@@ -64,7 +65,7 @@ def known_buyers(deliveries: DataFrame, tickets: DataFrame) -> DataFrame:
     """Each delivery's buyer as Silver's hash, and whether Silver knows that attendee."""
     attendee = "attendee_email_hash"
     buyers = deliveries.select("delivery_no", "platform", pseudonym(F.col("buyer_email")).alias(attendee))
-    known = tickets.select(attendee).distinct().withColumn("known_attendee", F.lit(True))
+    known = materialize(tickets.select(attendee).distinct()).withColumn("known_attendee", F.lit(True))
     return lookup(buyers, known, attendee).select(*buyers.columns, "known_attendee").fillna({"known_attendee": False})
 
 
@@ -97,5 +98,30 @@ def events_across_platforms(combined: DataFrame) -> DataFrame:
     )
 
 
+def unified_revenue(combined: DataFrame, groups: DataFrame) -> DataFrame:
+    """Daily revenue of the rows of ``all_tickets`` per real event and category, with the platforms that sold it.
+
+    ``groups`` gives each platform and event_id its ``group_id``. Tickets are summed before they meet it.
+    """
+    listing = F.struct("platform", "event_id").alias("listing")
+    per_listing = sold_tickets(combined).groupBy("revenue_date", listing, "category")
+    sums = per_listing.agg(
+        F.count("*").alias("tickets"), F.sum("price").alias("revenue"), F.count("price").alias("priced")
+    )
+    grouped = lookup(sums, groups.select(listing, "group_id"), "listing")
+    return grouped.groupBy("revenue_date", "group_id", "category").agg(
+        F.sort_array(F.collect_set("listing.platform")).alias("source_platforms"),
+        F.sum("tickets").alias("total_tickets"),
+        total("revenue").alias("total_revenue"),
+        mean_to_cents(total("revenue"), F.sum("priced")).alias("avg_ticket_price"),
+    )
+
+
+def unified_events(groups: DataFrame) -> DataFrame:
+    """One row per real event: its ``group_id``, the platforms that list it and its number of ``listings``."""
+    platforms = F.sort_array(F.collect_set("platform")).alias("source_platforms")
+    return groups.groupBy("group_id").agg(platforms, F.count("*").alias("listings"))
+
+
 def _by_platform(value: Callable[[Platform], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("platform") == name, value(platform)) for name, platform in PLATFORMS.items()))

@@ -110,7 +110,7 @@ def discarded_updates(files: DataFrame, bronze: DataFrame) -> DataFrame:
     records = silver.valid_versions(documents.flatten(files, source.record_column), source)
     staged = materialize(records.select("source_file", "record_no", *compared("new")))
     resent = narrow_to(silver.with_record_key(bronze, source), staged.select(F.col("ticket_id").alias("record_key")))
-    kept = silver.latest_versions(resent, source).select(*compared("kept"))
+    kept = materialize(silver.latest_versions(resent, source).select(*compared("kept")))
     return (
         lookup(staged, kept, "ticket_id", "inner")
         .where("new_status IS DISTINCT FROM kept_status OR new_price IS DISTINCT FROM kept_price")
@@ -122,10 +122,19 @@ def unextracted(source_rows: DataFrame, bookmarks: DataFrame, bronze: DataFrame)
     """The source's tickets that lie behind their entity's bookmark and are not in Bronze."""
     behind = extracts.behind_bookmark(source_rows, bookmarks, TICKETS).where(F.col("ticket_id").isNotNull())
     landed = silver.with_record_key(bronze, TICKETS).select(F.col("record_key").alias("ticket_id")).distinct()
-    missing = lookup(behind, landed, "ticket_id", "left_anti")
+    missing = lookup(behind, materialize(landed), "ticket_id", "left_anti")
     return missing.select("entity_name", "ticket_id", "event_id", "price", "purchase_timestamp", "since_utc")
 
 
+def known_and_new(landed: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per batch of ``landed`` Bronze rows: how many of its distinct ids are ``known`` to ``tickets``, and ``new``."""
+    ids = silver.with_record_key(landed, TICKETS).select("batch_id", F.col("record_key").alias("ticket_id"))
+    ids = materialize(ids.dropna().distinct())
+    stored = narrow_to(tickets, ids.select("ticket_id")).select("ticket_id", F.lit(True).alias("stored")).distinct()
+    counts = F.count("stored").alias("known"), F.count_if(F.col("stored").isNull()).alias("new")
+    return ids.join(stored, "ticket_id", "left").groupBy("batch_id").agg(*counts)
+
+
 def reused_ids(bronze: DataFrame) -> DataFrame:
     """The ticket ids whose records name more than one event or attendee."""
     versions = silver.valid_versions(bronze, TICKETS.narrowed("event_id", "attendee_email_hash"))

@@ -1,14 +1,16 @@
 """The Gold tables: rebuilding them, running all models, and keeping revenue right when data comes late."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallylake.functions.numbers import PRICE, total
 from tallylake.jobs import models
-from tallylake.jobs.silver import refresh_silver
-from tallylake.operators.merge import high_water_mark
+from tallylake.operators.merge import stack
 from tallylake.plans import gold
 from tallylake.queries import sql_parts as sql
 from tallylake.queries.silver import STREAM_SILVER_UPSERT_SQL
 from tallylake.queries.workspace import open_lake
+from tallylake.runtime.scratch import materialize
 from tallylake.sources.datasets import read, stream
 from tallylake.storage.lake import Lake
 from tallylake.streaming import layers
@@ -57,13 +59,42 @@ def model_run(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> D
 MODEL_RUN_SQL = f"SELECT * FROM {sql.revenue(sql.MERGED_SILVER)}"
 
 
+def publish_layers(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Publish Silver and Gold in the catalog as stored and again after merging Bronze, and count both by name."""
+    lake, releases = open_lake(spark, data_dir, lake, TICKETS.bronze), []
+    lake.table(TICKETS.silver).replace(read(spark, data_dir, "fact_tickets"))
+    for number, layers_to_run in enumerate([["gold"], models.MODEL_LAYERS], start=1):
+        models.run_models(lake, layers_to_run)
+        figures = stack(_published_figures(spark, name) for name in models.publish_models(lake))
+        releases.append(materialize(figures.select(F.lit(number).alias("release_no"), "*")))
+    return stack(releases)
+
+
+def _published_figures(spark: SparkSession, name: str) -> DataFrame:
+    amounts = {"silver.fact_tickets": "price", "gold.fact_revenue": "total_revenue"}
+    return spark.table(name).agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("event_id").alias("event_count"),
+        total(amounts.get(name, F.lit(None).cast(PRICE))).alias("total_amount"),
+    )
+
+
+PUBLISH_LAYERS_SQL = " UNION ALL ".join(
+    f"""SELECT {number} AS release_no, '{name}' AS table_name, count(*) AS row_count,
+    count(DISTINCT event_id) AS event_count, {sql.total(amount)} AS total_amount FROM {rows}"""
+    for number, silver in enumerate(["fact_tickets", sql.MERGED_SILVER], start=1)
+    for name, rows, amount in [
+        ("silver.fact_tickets", silver, "sum(price)"),
+        ("gold.dim_events", sql.dimension(silver), "NULL"),
+        ("gold.fact_revenue", sql.revenue(silver), "sum(total_revenue)"),
+    ]
+)
+
+
 def late_arrival_restatement(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Merge new Bronze rows, adjust the written revenue table, and return the already reported figures that changed."""
-    lake = open_lake(spark, data_dir, lake, TICKETS.bronze, TICKETS.silver)
-    silver = lake.table(TICKETS.silver)
-    before, reported_until = models.adjust_revenue(lake, silver).read(), high_water_mark(silver.read(), "loaded_at")
-    refresh_silver(lake, TICKETS)
-    return gold.restated_revenue(before, models.adjust_revenue(lake, silver).read(), reported_until)
+    return models.restate_revenue(open_lake(spark, data_dir, lake, TICKETS.bronze, TICKETS.silver)).read()
 
 
 LATE_ARRIVAL_RESTATEMENT_SQL = f"""

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from tallylake.jobs import setup
 from tallylake.jobs.control import AUDIT, BOOKMARKS
 from tallylake.jobs.ingest import ingest_table
+from tallylake.jobs.schedule import run_schedule
 from tallylake.jobs.silver import refresh_silver
 from tallylake.operators.merge import stack
 from tallylake.operators.skew import lookup
+from tallylake.plans.reconciliation import known_and_new
 from tallylake.queries import sql_parts as sql
 from tallylake.queries.extracts import EXTRACT_CLOCK
 from tallylake.queries.workspace import open_lake
 from tallylake.sources.datasets import read
 from tallylake.sources.declaration import INTEGER, TIME, Field, Source
 from tallylake.storage.lake import Lake
-from tallylake.tickets import TICKETS
+from tallylake.tickets import FACT_REVENUE, TICKETS
 
 RESTART_CLOCKS = (EXTRACT_CLOCK, datetime(2025, 6, 14), datetime(2025, 6, 16))
 
@@ -80,14 +82,60 @@ marks_{number} AS (
 
 
 _BEFORE_CYCLES = f"WITH marks_0 AS {sql.BOOKMARK_MODES}, ids_0 AS {sql.BRONZE_IDS}"
+_STATUS = """CASE WHEN extract_mode = 'invalid' THEN 'FAILED' WHEN record_count_expected = 0 THEN 'SKIPPED'
+    ELSE 'BRONZE_COMPLETE' END"""
 _CYCLE_RESULT = "record_count_expected, record_count_loaded, last_watermark"
 
 INGEST_CYCLE_SQL = f"""{_BEFORE_CYCLES}{_cycle(1, EXTRACT_CLOCK)}
-SELECT entity_name,
-    CASE WHEN extract_mode = 'invalid' THEN 'FAILED' WHEN record_count_expected = 0 THEN 'SKIPPED'
-        ELSE 'BRONZE_COMPLETE' END AS status,
-    {_CYCLE_RESULT}
-FROM marks_1
+SELECT entity_name, {_STATUS} AS status, {_CYCLE_RESULT} FROM marks_1
+"""
+
+
+def scheduled_run(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    clock: datetime = EXTRACT_CLOCK,
+    must_pass: bool = False,
+) -> DataFrame:
+    """Run the schedule once: ingest, refresh Silver and Gold, and test. ``must_pass`` raises if a check fails.
+
+    Each entity's row tells its ingest and how many of its landed ids Silver already knew, then the
+    size of Silver, the tickets in Gold, and whether a failed check has ``blocked`` downstream work.
+    """
+    lake = open_lake(spark, data_dir, lake, TICKETS.bronze, TICKETS.silver, AUDIT, BOOKMARKS)
+    bronze, silver = lake.table(TICKETS.bronze), lake.table(TICKETS.silver)
+    version_before, silver_before = bronze.head().version, silver.read()
+    run = run_schedule(lake, read(spark, data_dir, "source_tickets"), clock)
+    if must_pass:
+        run.checks.require_passed()
+
+    per_batch = known_and_new(bronze.read(without=version_before), silver_before)
+    per_entity = per_batch.join(lake.table(AUDIT).read(), "batch_id").select("entity_name", "known", "new")
+    gold_tickets = lake.table(FACT_REVENUE).read().agg(F.zeroifnull(F.sum("total_tickets")))
+    return run.ingest.join(per_entity, "entity_name", "left").select(
+        "entity_name",
+        "status",
+        "record_count_loaded",
+        "last_watermark",
+        F.zeroifnull("known").alias("tickets_known"),
+        F.zeroifnull("new").alias("tickets_new"),
+        silver.read().agg(F.count("*")).scalar().alias("silver_rows"),
+        gold_tickets.scalar().alias("gold_tickets"),
+        F.lit(not run.checks.passed).alias("blocked"),
+    )
+
+
+# All columns but gold_tickets and blocked, which depend on which of several landed records with one id reaches Silver.
+SCHEDULED_RUN_COUNTS_SQL = f"""{_BEFORE_CYCLES}{_cycle(1, EXTRACT_CLOCK)},
+landed AS (
+    SELECT DISTINCT entity_name, ticket_id, ticket_id IN (SELECT ticket_id FROM fact_tickets) IS TRUE AS known
+    FROM extract_1 WHERE lands),
+delta AS (SELECT ticket_id FROM landed UNION SELECT ticket_id FROM {sql.typed(sql.PENDING_BRONZE)})
+SELECT entity_name, {_STATUS} AS status, record_count_loaded, last_watermark,
+    count(ticket_id) FILTER (known) AS tickets_known, count(ticket_id) FILTER (NOT known) AS tickets_new,
+    (SELECT count(*) FROM delta) + (SELECT count(*) FROM fact_tickets ANTI JOIN delta USING (ticket_id)) AS silver_rows
+FROM marks_1 LEFT JOIN landed USING (entity_name) GROUP BY 1, 2, 3, 4
 """
 
 

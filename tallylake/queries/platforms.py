@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.jobs.exports import combine_platforms
+from tallylake.jobs.platforms import unify_platforms
 from tallylake.plans import identity, platforms
 from tallylake.queries import sql_parts as sql
 from tallylake.queries.workspace import open_lake
 from tallylake.sources.datasets import read
 from tallylake.storage.lake import Lake
+from tallylake.tickets import TICKETS
 
 _NORMALIZED_COLUMNS = (
     "delivery_no",
@@ -112,6 +114,21 @@ SELECT platform, event_id, min(listing) AS group_id, count(DISTINCT listing) AS
 """
 
 
+def platforms_to_gold(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Ingest the other platforms and return daily revenue in which each real event counts once across all of them."""
+    lake = open_lake(spark, data_dir, lake, TICKETS.silver)
+    return unify_platforms(lake, read(spark, data_dir, "platform_tickets")).read()
+
+
+PLATFORMS_TO_GOLD_SQL = f"""
+SELECT purchase_timestamp::DATE AS revenue_date, group_id, category,
+    list_sort(list(DISTINCT platform)) AS source_platforms, count(*) AS total_tickets,
+    {sql.total("sum(price)")} AS total_revenue, {sql.mean_price()} AS avg_ticket_price
+FROM ({MULTI_SOURCE_TICKETS_SQL}) LEFT JOIN ({EVENT_IDENTITY_GROUPS_SQL}) USING (platform, event_id)
+WHERE {sql.SOLD} GROUP BY 1, 2, 3
+"""
+
+
 def fuzzy_event_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each other platform's listing to a primary event, also if its title is misspelt or carries a suffix."""
     return identity.match_listings(*_both_sides(spark, data_dir))

@@ -3,8 +3,10 @@
 import io
 import json
 from collections import defaultdict
+from dataclasses import replace
 from email.message import Message
 from functools import partial
+from pathlib import Path
 from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, unquote, urlsplit
@@ -13,6 +15,7 @@ import pytest
 
 from tallylake.jobs import ingest, models
 from tallylake.jobs.control import AUDIT, BOOKMARKS
+from tallylake.jobs.schedule import run_schedule
 from tallylake.plans import documents, pages
 from tallylake.queries import api as queries
 from tallylake.sources import api
@@ -63,6 +66,18 @@ def test_retry_policy(answers, attempts, waits):
     assert slept == waits
 
 
+def test_attempts_back_off_and_page_size_are_settings(lake):
+    slept, outage = [], [Answer(503)] * 4
+    patient = replace(endpoint(), max_attempts=5, backoff_base=3, backfill_page_size=600)
+    unanswered = replace(patient, get=Mock(return_value=Answer()), sleep=slept.append)
+    assert len(list(unanswered.attempts("tickets", None, 100, 1))) == 5
+    assert slept == [3, 9, 27, 81]
+    recovering = replace(patient, get=lambda *request: outage.pop() if outage else vendor(*request))
+    run = run_schedule(lake, recovering, entities=["steady"])
+    assert_rows(run.ingest.select("outcome", "pages_read", "record_count"), [("staged", 2, 1200)])
+    assert run.checks.passed and lake.table(TICKETS.silver).read().count() == 1200
+
+
 def test_a_request_carries_bookmark_page_and_token():
     get = Mock(return_value=Answer(200))
     source = Endpoint(ADDRESS, TOKEN, timeout=5, get=get)
@@ -146,10 +161,12 @@ def test_only_complete_runs_are_staged_and_staging_again_doubles_nothing(spark,
     staged = runs.where("outcome = 'staged'")
     in_files = documents.flatten(ingest.stage_of(lake, TICKETS).files()).groupBy("batch_id").count()
     assert_rows(in_files, staged.select("batch_id", "record_count"))
-    assert_rows(
-        lake.table(AUDIT).read().select("run_id", "status", "stage_path", "record_count_expected"),
-        staged.selectExpr("run_id", "'UPLOADED'", "concat('@landing/batch_id=', batch_id, '/')", "record_count"),
-    )
+    audit = lake.table(AUDIT).read()
+    registered = staged.selectExpr("run_id", "'UPLOADED'", "record_count")
+    assert_rows(audit.select("run_id", "status", "record_count_expected"), registered)
+    for batch in audit.collect():
+        files = Path(batch.stage_path.removeprefix("file:")).iterdir()
+        assert sum(len(json.loads(file.read_text())["data"]) for file in files) == batch.record_count_expected
 
 
 def test_the_whole_flow_survives_a_stop_at_every_step(spark, lake, awkward_tables):

@@ -30,6 +30,10 @@ def test_a_day_in_the_life_of_a_lake(spark, lake, tmp_path, capsys):
     for table in ("bronze_raw_tickets", "gold_running_revenue"):
         assert main(["sql", lake.root, f"SELECT concat(count(*), ' rows') FROM {table}"]) == 0
         assert "2 rows" in capsys.readouterr().out
+    assert main(["sql", lake.root, "FROM range(80)", "--output", str(tmp_path / "all")]) == 0
+    assert spark.read.parquet(str(tmp_path / "all")).count() == 80
+    assert main(["schedule", lake.root, location(data_dir, "source_tickets"), "--clock", "2025-06-15"]) == 1
+    assert main(["publish", lake.root]) == 0 and spark.table("gold.fact_revenue").count() == 2
 
 
 def test_failed_runs_fail_the_command_but_the_others_still_land(spark, lake, awkward_tables, capsys):

@@ -131,6 +131,16 @@ def test_adjusted_revenue_equals_a_full_rebuild(spark, lake, awkward_tables):
     assert_matches_sql(lake.table(RUNNING_REVENUE).read().drop("priced_tickets"), gold.MODEL_RUN_SQL, awkward_tables)
 
 
+def test_a_restatement_is_reported_in_full_after_any_stop(spark, lake, awkward_tables):
+    for table in ("fact_tickets", "running_revenue", "restated_revenue"):
+        setup.attach(lake, awkward_tables, TICKETS.silver)
+        with stopped_before_commit(table):
+            gold.late_arrival_restatement(spark, awkward_tables, lake)
+    for _ in range(2):
+        report = gold.late_arrival_restatement(spark, awkward_tables, lake)
+        assert_matches_sql(report, gold.LATE_ARRIVAL_RESTATEMENT_SQL, awkward_tables)
+
+
 def test_a_weekly_import_goes_on_where_it_stopped(spark, lake, awkward_tables):
     for table, occurrence in [("fact_tickets", 2), ("imported_tickets", 2), ("raw_tickets", 1)]:
         with stopped_before_commit(table, occurrence):

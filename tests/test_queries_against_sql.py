@@ -4,6 +4,8 @@ import importlib
 import inspect
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
@@ -32,15 +34,12 @@ def comparisons(request, spark, awkward_tables, empty_tables):
     as_if_large = spark.newSession()
     for name, value in AS_IF_LARGE.items():
         as_if_large.conf.set(name, value)
-    places = {
-        "given": (spark, given_tables("sf0.01")),
-        "awkward": (as_if_large, awkward_tables),
-        "empty": (spark, empty_tables),
-    }
+    places, catalog = {"awkward": (as_if_large, awkward_tables), "empty": (spark, empty_tables)}, Lock()
 
     def compare(tables, query, statement):
-        session, data_dir = places[tables]
-        assert_matches_sql(query(session, data_dir), statement, data_dir)
+        session, data_dir = places.get(tables) or (spark, given_tables("sf0.01"))
+        with catalog if query is gold.publish_layers else nullcontext():
+            assert_matches_sql(query(session, data_dir), statement, data_dir)
 
     pool = ThreadPoolExecutor(max_workers=6)
     selected = (item for item in request.session.items if item.module is request.module)
