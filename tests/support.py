@@ -35,6 +35,8 @@ DUCKDB_TYPES = {"varchar": "string", "varchar[]": "array<string>", "integer": "i
 
 
 def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the given tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
