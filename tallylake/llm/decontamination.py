@@ -66,10 +66,12 @@ def find_leaks(
 
     While the benchmark's index is within ``broadcast_bytes``, only matching windows are shuffled.
     """
-    items = _tokenized(benchmark.select(F.struct("item_id", F.xxhash64("text")).alias("item"), "text").distinct(), "item")
+    item_key = F.struct("item_id", F.xxhash64("text")).alias("item")
+    items = _tokenized(benchmark.select(item_key, "text").distinct(), "item")
+    texts = _tokenized(documents.select(document_key().alias("document"), "text"), "document")
     with materialized(_item_windows(items.where(F.size("values") >= min_item_tokens), window)) as index:
         widths = sorted(row[0] for row in index.select(F.size("expected")).distinct().collect()) or [window]
-        windows = _document_windows(_tokenized(documents.select(document_key().alias("document"), "text"), "document"), widths)
+        windows = _document_windows(texts, widths)
         matches = windows.join(F.broadcast(index) if estimated_bytes(index) <= broadcast_bytes else index, "key")
         covered = _coverage(_alignments(matches))
         return materialize(covered.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens))))

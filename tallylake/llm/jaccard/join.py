@@ -126,7 +126,8 @@ def _choose_leaders(entries: DataFrame) -> DataFrame:
 def _leaders_and_followers(homes: DataFrame) -> DataFrame:
     followers = homes.where("row != leader AND NOT out_of_reach").select(F.col("leader").alias("group"), "row", "size")
     leaders = followers.select("group").distinct().withColumns({"row": F.col("group"), "size": F.lit(1)})
-    return followers.unionByName(leaders).withColumns({"is_host": F.col("row") == F.col("group"), "label": F.col("row")})
+    members = followers.unionByName(leaders)
+    return members.withColumns({"is_host": F.col("row") == F.col("group"), "label": F.col("row")})
 
 
 def _clusters(homes: DataFrame, links: DataFrame) -> DataFrame:
@@ -159,10 +160,11 @@ def _undecided_rows(entries: DataFrame) -> DataFrame:
         .where((cell["cluster"] != other["cluster"]) | open_inside)
         .where(_within_reach("cell.size", "cell.reach", "other.size", "other.reach"))
     )
-    both_ways = F.array(*(F.struct(a["cluster"].alias("cluster"), b.alias("other")) for a, b in ((cell, other), (other, cell))))
-    meetings = meetings.select("ngram", F.inline(both_ways)).distinct()
+    both_ways = (F.struct(a["cluster"].alias("cluster"), b.alias("other")) for a, b in ((cell, other), (other, cell)))
+    meetings = meetings.select("ngram", F.inline(F.array(*both_ways))).distinct()
 
-    met = entries.join(meetings, ["ngram", "cluster"]).where(_within_reach("size", "reach", "other.size", "other.reach"))
+    may_link = _within_reach("size", "reach", "other.size", "other.reach")
+    met = entries.join(meetings, ["ngram", "cluster"]).where(may_link)
     # The larger cluster hosts, so it is read once for all the small ones that meet it.
     own, theirs = F.col("cluster"), other["cluster"]
     roles = F.when(own == theirs, F.array(F.lit(True), F.lit(False))).otherwise(F.array(own > theirs))

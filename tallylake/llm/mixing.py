@@ -117,7 +117,8 @@ def _block_visits(sizes: DataFrame, seed: int) -> DataFrame:
     blocks = sizes.groupBy("origin", "block", "source_tokens", "budget").agg(F.sum("n_tokens").alias("n_tokens"))
     last_epoch = F.expr("budget div source_tokens")
     visits = blocks.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-    shuffled = Window.partitionBy("origin", "epoch").orderBy(F.xxhash64(F.lit(seed), "origin", "epoch", "block"), "block")
+    draw = F.xxhash64(F.lit(seed), "origin", "epoch", "block")
+    shuffled = Window.partitionBy("origin", "epoch").orderBy(draw, "block")
     offset = F.col("epoch") * F.col("source_tokens") + F.sum("n_tokens").over(shuffled) - F.col("n_tokens")
     reached = visits.withColumn("offset", offset).where(F.col("offset") < F.col("budget"))
     return reached.groupBy("origin", "block").agg(F.collect_list(F.struct("epoch", "offset")).alias("visits"))

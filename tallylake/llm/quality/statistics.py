@@ -75,8 +75,8 @@ def _repeat_words(tokens: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def words_covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+        steps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(REPEAT_WINDOW)))
 
     n_windows = F.size(tokens) - REPEAT_WINDOW + 1
     every_start = F.sequence(F.lit(0), n_windows - 1)

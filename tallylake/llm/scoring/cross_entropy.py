@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import runs, scramble, small_batches
 from tallylake.llm.corpus import short_lived_shuffles, whole_text
-from tallylake.llm.packed import pack, sum_by_key, sum_counters, unpack, unpack_all
+from tallylake.llm.packed import pack, sum_by_key, sum_counters, unpack_all
 from tallylake.llm.scoring.bigrams import FIRST_WORD, Vocabulary, add_margins, losses, tokens
 from tallylake.runtime.scratch import materialize
 from tallylake.runtime.sizing import estimated_bytes
@@ -28,15 +28,12 @@ TARGET, BACKGROUND = range(2)
 _FOLDS = 2
 _BYTES_PER_BATCH = 4 << 20
 _STORED_BYTES_PER_SHARD = 16 << 20
-_LOOKUPS_PER_TASK = 8 << 20
 # No shard can hold more than about this many bigrams, however much text there is.
 _POSSIBLE_BIGRAMS_PER_SHARD = 1 << 23
 # Losses are added as whole numbers of these units, so their sum does not depend on the order.
 _UNITS_PER_BIT = 1 << 20
 _NULL_ID = -(1 << 63)
 
-_Key = tuple[pa.Scalar, ...]
-
 
 @dataclass(frozen=True)
 class MatchedModels:
@@ -78,7 +75,7 @@ def fit_models(
     return MatchedModels(vocabulary, n_shards, counts, margins)
 
 
-def score_documents(documents: DataFrame, models: MatchedModels, lookups_per_task: int = _LOOKUPS_PER_TASK) -> DataFrame:
+def score_documents(documents: DataFrame, models: MatchedModels, lookups_per_task: int = 8 << 20) -> DataFrame:
     """One row per ``doc_id``: ``n_tokens``, mean ``target_bits`` and ``background_bits`` per token, and ``score``.
 
     ``score`` is target less background bits: the lower, the more the document is like the target.
@@ -96,17 +93,18 @@ def score_documents(documents: DataFrame, models: MatchedModels, lookups_per_tas
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _BYTES_PER_BATCH):
             keys, owners = vocabulary.bigrams(batch["text"])
-            origin, ids = batch["origin"][0].as_py(), batch["doc_id"].to_numpy()
+            origin, ids = batch["origin"][0].as_py(), batch["doc_id"].to_numpy()[owners]
             requests = [
-                (fold, shard, origin % replicas[fold, shard], origin, pack(np.stack([ids[owners[chosen]], keys[chosen]])))
+                (fold, shard, origin % replicas[fold, shard], origin, pack(np.stack([ids[chosen], keys[chosen]])))
                 for fold, shard, chosen in _by_shard(keys, 1 - batch["fold"].to_numpy()[owners], n_shards)
             ]
             yield _as_batch(requests, "fold", "shard", "replica", "origin", "bigrams")
 
-    def answer(key: _Key, requests: pa.Table, shard: pa.Table) -> pa.Table:
+    def answer(key: tuple[pa.Scalar, ...], requests: pa.Table, shard: pa.Table) -> pa.Table:
         # A last key above all others stands for the bigrams that neither model has seen.
         known = np.hstack([*unpack_all([shard], "counts"), [[np.iinfo(np.int64).max], [0], [0]]])
-        sums = [pack(_sum_losses(*unpack(blob.as_py()), known, margins[key[0].as_py()])) for blob in requests["bigrams"]]
+        asked = unpack_all([requests], "bigrams")
+        sums = [pack(_sum_losses(ids, keys, known, margins[key[0].as_py()])) for ids, keys in asked]
         return pa.table({"origin": requests["origin"], "sums": pa.array(sums, pa.binary())})
 
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)).alias("doc_id")
@@ -114,16 +112,18 @@ def score_documents(documents: DataFrame, models: MatchedModels, lookups_per_tas
     requests = texts.mapInArrow(ask, "fold bigint, shard bigint, replica bigint, origin bigint, bigrams binary")
     every_replica = F.explode(F.sequence(F.lit(0), F.expr(f"n_tokens div {lookups_per_task}")))
     shards, place = models.counts.withColumn("replica", every_replica), ("fold", "shard", "replica")
-    answers = requests.groupBy(*place).cogroup(shards.groupBy(*place)).applyInArrow(answer, "origin bigint, sums binary")
+    met = requests.groupBy(*place).cogroup(shards.groupBy(*place))
+    answers = met.applyInArrow(answer, "origin bigint, sums binary")
 
     schema = "doc_id bigint, n_tokens bigint, target bigint, background bigint"
     sums = answers.groupBy("origin").applyInArrow(_sum_answers, schema)
     bits = ((F.sum(model) / F.sum("n_tokens") / _UNITS_PER_BIT).alias(f"{model}_bits") for model in sums.columns[2:])
-    scored = sums.groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id")).agg(F.sum("n_tokens").alias("n_tokens"), *bits)
+    per_document = sums.groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"))
+    scored = per_document.agg(F.sum("n_tokens").alias("n_tokens"), *bits)
     return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
-def _folded(documents: DataFrame, *others) -> DataFrame:
+def _folded(documents: DataFrame, *others: Column) -> DataFrame:
     fold = F.pmod(F.xxhash64(whole_text()), F.lit(_FOLDS))
     return documents.select(whole_text().alias("text"), fold.alias("fold"), *others)
 
@@ -160,7 +160,8 @@ def _partial_counts(texts: DataFrame, model: int, vocabulary: Vocabulary, n_shar
         for batch in small_batches(batches, "text", _BYTES_PER_BATCH):
             keys, owners = vocabulary.bigrams(batch["text"])
             shards = _by_shard(keys, batch["fold"].to_numpy()[owners], n_shards)
-            yield _as_batch([(fold, shard, tally(keys[chosen])) for fold, shard, chosen in shards], "fold", "shard", "counts")
+            tallies = [(fold, shard, tally(keys[chosen])) for fold, shard, chosen in shards]
+            yield _as_batch(tallies, "fold", "shard", "counts")
 
     return texts.mapInArrow(count, "fold bigint, shard bigint, counts binary")
 

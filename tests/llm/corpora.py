@@ -16,7 +16,7 @@ SYLLABLES = {
 }
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "document row data start end size n_tokens score key words fold part epoch draw origin kept pii_spans a.b".split()
+CLASHING = "document row data start end size n_tokens score key fold epoch draw origin kept pii_spans a.b".split()
 
 
 def prose(seed: int, n_words: int, language: str = "north") -> str:

@@ -9,7 +9,7 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_rows, frame, given_tables
 
 BENCHMARK = "item_id bigint, text string"
-QUESTION = "{0} walks {3} {5} to the market and meets {1}, who tells {2} that the way back is only {4} {5} by the river."
+QUESTION = "{0} walks {3} {5} to the shop and meets {1}, who tells {2} that the way back is only {4} {5} by the sea."
 ITEM = QUESTION.format("Ada", "Ben", "Ada", 12, 7, "miles")
 
 
@@ -28,7 +28,8 @@ def test_copies_and_consistent_variants_leak_and_others_do_not(spark, as_if_larg
         (10, "1 2 3 4 5 6 7 8 9"),
         (11, "9 8 7 6 5 4 3 2 1 yes"),
     ]
-    items = [(1, ITEM), (1, ITEM), (None, "What is 6 times 7?"), (3, "1 2 3 4 5 6 7 8 9"), (4, "yes"), (5, None), (6, "")]
+    items = [(1, ITEM), (1, ITEM), (None, "What is 6 times 7?"), (3, "1 2 3 4 5 6 7 8 9")]
+    items += [(4, "yes"), (5, None), (6, "")]
     leaks = find_leaks(documents(spark, rows), frame(spark, BENCHMARK, items), broadcast_bytes=broadcast_bytes)
     assert_rows(
         leaks.select("document.doc_id", "item_id", "matched_tokens", "changed_slots"),

@@ -63,8 +63,8 @@ def test_copies_chains_boilerplate_and_the_exact_threshold(spark, as_if_large):
 
 @pytest.mark.parametrize(("n", "percent"), [(1, 70), (2, 40)])
 def test_random_sets_from_a_small_vocabulary(spark, n, percent):
-    chance = random.Random(n)
-    rows = [(i, " ".join(chance.choices("abcdefghijklmnopqrst"[: 20 // n], k=chance.randrange(14)))) for i in range(250)]
+    chance, vocabulary = random.Random(n), "abcdefghijklmnopqrst"[: 20 // n]
+    rows = [(doc_id, " ".join(chance.choices(vocabulary, k=chance.randrange(14)))) for doc_id in range(250)]
     result = similar_classes(documents(spark, rows), n, percent / 100, block_ngrams=2000)
     assert_rows(ids(result), by_brute_force(rows, n, percent))
 

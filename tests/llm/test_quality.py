@@ -51,7 +51,7 @@ def test_covering_finds_conjunctions_and_pruning_drops_the_noise():
     learned = learn(features, ~bad ^ (random.random(4000) < 0.02), min_precision=0.8, min_support=10)
     covered = np.any([rule.covers(features) for rule in learned.rules], axis=0)
     assert learned.default and (covered == bad).mean() > 0.99
-    assert {frozenset(x.feature for x in rule.conditions) for rule in learned.rules} == {frozenset("a"), frozenset("bc")}
+    assert {"".join(sorted({x.feature for x in rule.conditions})) for rule in learned.rules} == {"a", "bc"}
 
 
 def test_contradictory_rows_give_no_rule():
@@ -75,7 +75,8 @@ def test_rules_hold_on_documents_that_they_were_not_learned_from(spark):
 def test_odd_rows_and_labels(spark):
     clean = [(seed, prose(seed, 40)) for seed in range(40)]
     junk = [(100 + seed, prose(seed, 40).replace(" ", "$$ ")) for seed in range(20)]
-    labels = [*((doc_id, int(doc_id < 100)) for doc_id, _ in clean + junk[:15]), (100, 1), (0, None), (None, 0), (-1, 0)]
+    labels = [(doc_id, int(doc_id < 100)) for doc_id, _ in clean + junk[:15]]
+    labels += [(100, 1), (0, None), (None, 0), (-1, 0)]
     rows = clean + junk + odd_rows()
     table = documents(spark, rows)
     result = judge_quality(table, fit_quality_rules(table, frame(spark, LABELS, labels)))
