@@ -31,7 +31,8 @@ def words(text: Column) -> Column:
 
 def document_key() -> Column:
     """A join key that is never null. Rows share it only if they have the same ``doc_id`` and the same text."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # A nullable hash gives the key the type that it has when read back. A cast in a join would cost a shuffle.
+    return F.struct(F.col("doc_id"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"))
 
 
 @contextmanager

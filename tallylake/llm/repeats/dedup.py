@@ -1,8 +1,9 @@
 """Exact removal of repeated passages across a corpus.
 
 One suffix array of the whole corpus would fit no machine, and only windows that can be equal need to be sorted
-together. So windows are dealt out by an anchor that depends on their content alone, and each anchor's segments get a
-suffix array of their own. An anchor that occurs once can hold no repeat, and its text is never moved.
+together. So windows are dealt out by an anchor that depends on their content alone, to lanes that each get a
+suffix array of their own. Anchors that are neighbours in one copy share a lane, so a repeated passage is sorted in long
+stretches. An anchor that occurs once can hold no repeat, and its text is never sorted.
 
 An anchor with too much text for one lane is split. Identical segments are reduced to their earliest copy before the
 shuffle, and the distinct ones are dealt out again by longer anchors, at last by the whole window.
@@ -21,24 +22,26 @@ from tallylake.llm.arrays import portions, small_batches
 from tallylake.llm.corpus import document_key, short_lived_shuffles, whole_text
 from tallylake.llm.repeats.windows import anchored_segments, cut_out, repeated_spans
 from tallylake.operators.skew import lookup
-from tallylake.runtime.scratch import materialize, materialized, tidy
+from tallylake.runtime.scratch import materialize, tidy
 
 _ANCHOR_SHARES = (0.4, 0.8, 1.0)
 _PIECE_BYTES = 1 << 16
+_STRETCH_BITS = 9
+_BYTES_MARKED_AT_ONCE = 1 << 21
 _BYTES_SORTED_AT_ONCE = 1 << 19
 
-_MARKS = "anchor bigint, piece bigint, offset int, length int, periodic boolean"
+_MARKS = "anchor bigint, piece bigint, offset int, length int, lead int, periodic boolean"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _ARROW_CUT = pa.struct({"kept": pa.binary(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
 
 
-def remove_repeats(documents: DataFrame, window: int = 100, lane_bytes: int = 1024) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 100, crowd_bytes: int = 1024) -> DataFrame:
     """Remove each UTF-8 byte that lies in ``window`` bytes which also start earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, or the same document and a smaller offset. Matches may
     overlap but never cross documents, and are judged on the input. There is one row per input row:
     ``doc_id``, ``n_bytes``, the ``kept`` bytes and the ``removed`` spans (from 0, without ``end``).
-    A span may cut a character. ``lane_bytes`` bounds one suffix array and never changes the result.
+    A span may cut a character. An anchor with over ``crowd_bytes`` of text is split, to the same result.
 
     A null text is empty. Rows with the same id and text are one document and get the same result.
     A null id comes first, and different texts under one id are ordered by their hashes. Other
@@ -46,8 +49,9 @@ def remove_repeats(documents: DataFrame, window: int = 100, lane_bytes: int = 10
     """
     texts = documents.select(document_key().alias("document"), whole_text().cast("binary").alias("data"))
     with short_lived_shuffles(documents.sparkSession), tidy() as keep:
-        spans = _all_repeated_spans(_pieces(texts, window), window, lane_bytes)
-        edges = keep(spans.groupBy("document").agg(*(F.collect_list(edge).alias(edge) for edge in ("start", "end"))))
+        spans = _all_repeated_spans(_pieces(texts, window), window, crowd_bytes)
+        per_document = spans.repartition("document").groupBy("document")
+        edges = keep(per_document.agg(*(F.collect_list(edge).alias(edge) for edge in ("start", "end"))))
 
     @F.arrow_udf(f"struct<kept: binary, removed: {_SPANS}>")
     def cut_all(data: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -73,10 +77,12 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
     return pieces.withColumn("data", F.substring("data", F.col("start") + 1, _PIECE_BYTES + window - 1))
 
 
-def _all_repeated_spans(pieces: DataFrame, window: int, lane_bytes: int) -> DataFrame:
+def _all_repeated_spans(pieces: DataFrame, window: int, crowd_bytes: int) -> DataFrame:
     in_lanes, copies = [], []
     for share in _ANCHOR_SHARES:
-        segments = _shared_segments(pieces, window, max(1, round(share * window)), lane_bytes)
+        if (anchor_bytes := max(1, int(share * window))) == window:
+            in_lanes.append(pieces.withColumn("lane", F.xxhash64("document", "start")))
+        segments = _shared_segments(pieces, window, anchor_bytes, crowd_bytes)
         in_lanes.append(segments.where("NOT crowded").drop("crowded"))
         pieces, later = _earliest_copies(segments.where("crowded"))
         copies.append(later)
@@ -84,31 +90,49 @@ def _all_repeated_spans(pieces: DataFrame, window: int, lane_bytes: int) -> Data
     return reduce(DataFrame.unionByName, [sorted_out, *copies])
 
 
-def _shared_segments(pieces: DataFrame, window: int, anchor_bytes: int, lane_bytes: int) -> DataFrame:
-    """The segments whose ``anchor`` occurs more than once, and whether it is too ``crowded`` for a lane."""
+def _shared_segments(pieces: DataFrame, window: int, anchor_bytes: int, crowd_bytes: int) -> DataFrame:
+    """The segments whose anchor occurs more than once, with their ``lane`` and whether the anchor is ``crowded``."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (anchored_segments(some, window, anchor_bytes) for some in small_batches(batches, "data", _PIECE_BYTES))
+        for many in small_batches(batches, "data", _BYTES_MARKED_AT_ONCE):
+            few = small_batches([many], "data", _PIECE_BYTES)
+            yield pa.concat_batches([anchored_segments(some, window, anchor_bytes) for some in few])
 
     pieces = pieces.select("document", "start", "data", F.xxhash64("document", "start").alias("piece"))
+    place = F.col("piece").bitwiseAND(-2 * _PIECE_BYTES).bitwiseOR(F.col("offset") + F.col("lead"))
     with tidy() as keep:
         marks = materialize(pieces.select("piece", "data").mapInArrow(mark, _MARKS))
         totals = marks.groupBy("anchor").agg(
             (F.sum(F.col("periodic").cast("int") + 1) > 1).alias("shared"),
-            (F.sum("length") > lane_bytes).alias("crowded"),
+            (F.sum("length") > crowd_bytes).alias("crowded"),
+            F.min(place).alias("home"),
         )
-        with materialized(totals.where("shared").drop("shared")) as shared:
-            places = F.collect_list(F.struct("anchor", "offset", "length", "crowded")).alias("places")
-            wanted = keep(lookup(marks, shared, "anchor", "inner").distinct().groupBy("piece").agg(places))
+        shared = lookup(marks, materialize(totals.where("shared").drop("shared")), "anchor", "inner")
+        wanted = keep(_joined_up(shared))
     segments = pieces.join(wanted, "piece").select("document", "start", "data", F.inline("places"))
     start, data = F.col("start") + F.col("offset"), F.substring("data", F.col("offset") + 1, F.col("length"))
-    return materialize(segments.select("anchor", "crowded", "document", start.alias("start"), data.alias("data")))
+    return materialize(segments.select("lane", "crowded", "document", start.alias("start"), data.alias("data")))
+
+
+def _joined_up(marks: DataFrame) -> DataFrame:
+    """Per piece, the ``places`` of its segments. Those that lie as their anchors do at ``home`` become one.
+
+    A joined segment may take in windows between its parts. Those belong to other lanes, and do no harm in this one.
+    """
+    crowded, offset = F.col("crowded"), F.col("offset")
+    lane = F.when(crowded, F.col("anchor")).otherwise(F.shiftright("home", _STRETCH_BITS))
+    shift = F.when(crowded, offset).otherwise(offset + F.col("lead") - F.pmod("home", F.lit(2 * _PIECE_BYTES)))
+    dealt = marks.select("piece", lane.alias("lane"), "crowded", shift.alias("shift"), "offset", "length")
+    joined = dealt.repartition("piece").groupBy("piece", "lane", "crowded", "shift").agg(
+        F.min(offset).alias("offset"), (F.max(offset + F.col("length")) - F.min(offset)).alias("length")
+    )
+    return joined.groupBy("piece").agg(F.collect_list(F.struct("lane", "crowded", "offset", "length")).alias("places"))
 
 
 def _earliest_copies(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The earliest copy of each distinct segment, and the spans of the later ones, whose windows are all repeats."""
-    earliest = segments.groupBy("anchor", "data").agg(F.min(F.struct("document", "start")).alias("place"))
-    earliest = materialize(earliest.select("anchor", "place.*", "data"))
+    earliest = segments.groupBy("lane", "data").agg(F.min(F.struct("document", "start")).alias("place"))
+    earliest = materialize(earliest.select("lane", "place.*", "data"))
     spans = segments.select("document", "start", (F.col("start") + F.length("data")).alias("end"))
     return earliest, spans.join(earliest, ["document", "start"], "left_anti")
 
@@ -117,12 +141,11 @@ def _sort_lanes(segments: DataFrame, window: int) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(np.concatenate([[0], batch["size"].to_numpy().cumsum()]), _BYTES_SORTED_AT_ONCE):
-                yield repeated_spans(batch["lane"][rows], window)
+                yield repeated_spans(batch["segments"][rows], window)
 
-    lanes = segments.repartition("anchor").groupBy("anchor").agg(
-        F.array_distinct(F.sort_array(F.collect_list(F.struct("document", "start", "data")))).alias("lane"),
-        F.sum(F.length("data")).alias("size"),
-    )
+    segment = F.struct("document", F.xxhash64("document").alias("hash"), "start", "data")
+    contents = F.sort_array(F.collect_list(segment)).alias("segments"), F.sum(F.length("data")).alias("size")
+    lanes = segments.repartition("lane").groupBy("lane").agg(*contents)
     schema = StructType([segments.schema["document"], *StructType.fromDDL("start bigint, end bigint")])
     # Lanes that are sorted together take as many steps as the longest, so similar ones are put side by side.
     return lanes.sortWithinPartitions("size").mapInArrow(sort, schema)

@@ -1,6 +1,7 @@
 """The work inside the tasks: cutting text into anchored segments, and finding the repeated windows among them."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -10,14 +11,17 @@ from tallylake.llm.repeats.suffix_array import LANE_END, suffix_arrays
 _SEGMENT_END = LANE_END + 1
 _FIRST_BYTE = LANE_END + 2
 _WINDOWS_PER_SEGMENT = 128
-_POSITION_MASK = np.uint64((1 << 32) - 1)
+_POSITION_BITS = 32
+_POSITION_MASK = np.uint64((1 << _POSITION_BITS) - 1)
 
 
 def anchored_segments(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatch:
     """Cut each piece's ``data`` into runs of windows that have the same anchor: ``offset`` and ``length`` in bytes.
 
     A window's anchor is the least hash of any ``anchor_bytes`` in it, so equal windows have equal
-    anchors. ``periodic`` marks a segment that holds its anchor twice and may so repeat itself.
+    anchors. It lies ``lead`` bytes into the segment, and ``periodic`` tells that it comes again, so
+    that the segment may repeat itself. If the anchor is the whole window, a piece's later segments
+    with the same anchor are left out, and the piece must be searched for those on its own.
     """
     data, offsets = flat_bytes(pieces["data"])
     hashes = window_hashes(data, anchor_bytes)
@@ -33,41 +37,52 @@ def anchored_segments(pieces: pa.RecordBatch, window: int, anchor_bytes: int) ->
 
     starts = np.repeat(edges[:-1], parts) + ranges(np.zeros_like(parts), parts) * _WINDOWS_PER_SEGMENT
     lasts = np.minimum(starts + _WINDOWS_PER_SEGMENT, np.repeat(edges[1:], parts)) - 1
-    owners = np.repeat(owners, parts)
-    return pa.record_batch(
+    owners, anchors = np.repeat(owners, parts), hashes[chosen[starts]].view(np.int64)
+    segments = pa.record_batch(
         {
-            "anchor": hashes[chosen[starts]].view(np.int64),
+            "anchor": anchors,
             "piece": pieces["piece"].take(owners),
             "offset": (starts - offsets[owners]).astype(np.int32),
             "length": (lasts - starts + window).astype(np.int32),
+            "lead": (chosen[starts] - starts).astype(np.int32),
             "periodic": chosen[starts] != chosen[lasts],
         }
     )
+    if anchor_bytes < window:
+        return segments
+    return segments.filter(~pd.MultiIndex.from_arrays([owners, anchors]).duplicated())
 
 
 def repeated_spans(lanes: pa.ListArray, window: int) -> pa.RecordBatch:
     """The ``document``, ``start`` and ``end`` of every run of windows that also occur earlier in their lane.
 
-    A lane lists segments (``document``, ``start``, ``data``) from the earliest on.
+    A lane lists segments (``document``, its ``hash``, ``start``, ``data``) in document order. They may overlap.
     """
     segments = lanes.flatten()
     data, offsets = flat_bytes(segments.field("data"))
     symbols = np.insert(data.astype(np.int16) + _FIRST_BYTE, offsets[1:], _SEGMENT_END)
     firsts = offsets + np.arange(len(offsets))
-    symbols[firsts[lanes.value_lengths().to_numpy().cumsum()] - 1] = LANE_END
+    lane_lengths = lanes.value_lengths().to_numpy()
+    symbols[firsts[lane_lengths.cumsum()] - 1] = LANE_END
 
     n_windows = np.maximum(np.diff(offsets) - window + 1, 0)
     place_in_data = np.full(len(symbols), -1)
     place_in_data[ranges(firsts[:-1], n_windows)] = ranges(offsets[:-1], n_windows)
     places = (places := place_in_data[suffix_arrays(symbols)])[places >= 0]
 
+    owners = np.repeat(np.arange(len(segments)), np.diff(offsets))[places]
+    first_segments, n_segments = runs(segments.field("hash").to_numpy())
+    first_origins = np.repeat(first_segments, n_segments) << _POSITION_BITS | segments.field("start").to_numpy()
+    origins = (first_origins - offsets[:-1])[owners] + places
+
     # Equal windows are neighbours in a suffix array. All but the earliest of them are repeats.
-    classes, sizes = runs(_class_numbers(sliding_window_view(data, window)[places]))
-    repeats = np.sort(places[places != np.repeat(np.minimum.reduceat(places, classes), sizes)])
+    lane_of = np.repeat(np.arange(len(lanes)), lane_lengths)[owners]
+    classes, sizes = runs(_class_numbers(sliding_window_view(data, window)[places]) + lane_of)
+    repeats = np.sort(origins[origins > np.repeat(np.minimum.reduceat(origins, classes), sizes)])
+    repeats = repeats[runs(repeats)[0]]
     starts, lengths = runs(repeats - np.arange(len(repeats)))
-    owners = np.searchsorted(offsets, repeats[starts], side="right") - 1
-    start = segments.field("start").to_numpy()[owners] + repeats[starts] - offsets[owners]
-    documents = segments.field("document").take(owners)
+    owner, start = np.divmod(repeats[starts], 1 << _POSITION_BITS)
+    documents = segments.field("document").take(owner)
     return pa.record_batch({"document": documents, "start": start, "end": start + lengths + window - 1})
 
 

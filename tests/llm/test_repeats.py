@@ -53,11 +53,11 @@ def test_odd_rows_edges_periods_and_crowded_passages(spark, as_if_large):
     assert_rows(remove_repeats(documents(spark, rows)), by_brute_force(rows, 100))
 
 
-@pytest.mark.parametrize("lane_bytes", [1, 5000])
-def test_the_lane_size_does_not_matter_on_a_tiny_alphabet(spark, lane_bytes):
-    chance = random.Random(lane_bytes)
+@pytest.mark.parametrize("crowd_bytes", [1, 5000])
+def test_splitting_all_anchors_or_none_gives_the_same_on_a_tiny_alphabet(spark, crowd_bytes):
+    chance = random.Random(crowd_bytes)
     rows = [(doc_id, "".join(chance.choices("abé", k=chance.randrange(90)))) for doc_id in range(80)]
-    assert_rows(remove_repeats(documents(spark, rows), 11, lane_bytes), by_brute_force(rows, 11))
+    assert_rows(remove_repeats(documents(spark, rows), 11, crowd_bytes), by_brute_force(rows, 11))
 
 
 def test_an_empty_table(spark):
