@@ -8,13 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import flat_bytes, portions
+from tallylake.llm.arrays import flat_bytes, portions, runs
 from tallylake.llm.corpus import whole_text
 from tallylake.llm.language.network import PAD, Weights, initial_weights, label_probabilities, train
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 
+_PREDICTION = ("lang_pred", "score", "clarity")
 _EXCERPT_CHARS = 512
 _WINDOWS_PER_STEP = 96
 _LEARNING_RATE = 0.04
@@ -29,19 +30,31 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: Weights
 
-    def pooled_probabilities(self, texts: list[bytes]) -> np.ndarray:
-        """For each text and language, the mean probability over all the text's bytes; 0 for an empty text.
+    def pool(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, means over all its bytes: each language's probability, and that of each byte's likeliest one.
 
-        Every text starts a new window, so its result does not depend on its neighbours.
+        Every text starts a new window, so its result does not depend on its neighbours. An empty text gets zeros.
         """
         windows, owners = _windows(texts)
-        sums = np.zeros((len(texts), len(self.languages)))
+        sums, best = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        for some, probabilities in self._labelled(windows):
+            np.add.at(sums, owners[some], probabilities.sum(axis=0).T)
+            np.add.at(best, owners[some], probabilities.max(axis=1).sum(axis=0))
+        n_bytes = np.array([max(1, len(text)) for text in texts])
+        return sums / n_bytes[:, None], best / n_bytes
+
+    def spans(self, text: bytes) -> list[tuple[str, int, int]]:
+        """The language, start and end of each run of bytes with the same likeliest language."""
+        if not (text and self.languages):
+            return []
+        parts = [probabilities.argmax(axis=1).T.ravel() for _, probabilities in self._labelled(_windows([text])[0])]
+        labels = np.concatenate(parts)[: len(text)]
+        return [(self.languages[labels[low]], low, low + size) for low, size in zip(*runs(labels), strict=True)]
+
+    def _labelled(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         for low in range(0, len(windows), _WINDOWS_AT_ONCE):
             some = slice(low, low + _WINDOWS_AT_ONCE)
-            probabilities = label_probabilities(self.weights, windows[some])
-            probabilities *= (windows[some].T != PAD)[:, None]
-            np.add.at(sums, owners[some], probabilities.sum(axis=0).T)
-        return sums / np.array([max(1, len(text)) for text in texts])[:, None]
+            yield some, label_probabilities(self.weights, windows[some]) * (windows[some].T != PAD)[:, None]
 
 
 def fit_languages(
@@ -66,31 +79,48 @@ def fit_languages(
 
 
 def language_of(model: LanguageModel) -> Column:
-    """The likeliest language of the whole ``text`` (``lang_pred``) and its pooled probability (``score``).
+    """The likeliest language of all of ``text`` (``lang_pred``), its pooled probability (``score``) and ``clarity``.
 
-    A text that is null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
+    Clarity is how sure the network is of each byte's own language, on average. It stays high for a text
+    that mixes known languages. A text that is null or has no letter is ``und`` with zeros, as is any
+    text if the model knows no language.
     """
     names = pa.array([UNDETERMINED, *model.languages])
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, clarity: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        scores = np.zeros((len(texts), len(names)))
+        scores, clarity = np.zeros((len(texts), len(names))), np.zeros(len(texts))
         if model.languages:
             for rows in portions(flat_bytes(texts)[1], _BYTES_AT_ONCE):
-                scores[rows, 1:] = model.pooled_probabilities(texts[rows].to_pylist())
-        best = [names.take(scores.argmax(axis=1)), pa.array(scores.max(axis=1).round(4))]
-        return pa.StructArray.from_arrays(best, ["lang_pred", "score"])
+                scores[rows, 1:], clarity[rows] = model.pool(texts[rows].to_pylist())
+        figures = [names.take(scores.argmax(axis=1)), scores.max(axis=1).round(4), clarity.round(4)]
+        return pa.StructArray.from_arrays(figures, _PREDICTION)
 
-    return predict(F.when(_has_letter(), whole_text()).otherwise("").cast("binary"))
+    return predict(_bytes_to_label())
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (see ``language_of``) to every row, replacing columns of those names.
+    """Add the three columns of ``language_of`` to every row, replacing columns of those names.
 
     Only ``text`` is looked at, so repeated rows get equal results and other nulls do not matter. Nothing is shuffled.
     """
     prediction = language_of(model)
-    return documents.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
+    return documents.withColumns({name: prediction[name] for name in _PREDICTION})
+
+
+def language_spans(model: LanguageModel) -> Column:
+    """The label of every UTF-8 byte of ``text``, as runs of ``lang``, ``start`` and ``end``; none if it is ``und``."""
+    arrow_type = pa.list_(pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+
+    @F.arrow_udf("array<struct<lang: string, start: bigint, end: bigint>>")
+    def label(texts: pa.Array) -> pa.Array:
+        return pa.array((model.spans(text.as_py()) for text in texts), arrow_type)
+
+    return label(_bytes_to_label())
+
+
+def _bytes_to_label() -> Column:
+    return F.when(_has_letter(), whole_text()).otherwise("").cast("binary")
 
 
 def _has_letter() -> Column:

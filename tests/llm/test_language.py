@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallylake.llm.corpus import read
-from tallylake.llm.language.identify import fit_languages, identify_languages
+from tallylake.llm.language.identify import fit_languages, identify_languages, language_spans
 from tallylake.llm.language.network import PAD, Weights, initial_weights, label_probabilities, loss_and_gradients
 from tallylake.llm.queries import document_languages
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose
@@ -50,7 +50,15 @@ def test_unseen_texts_get_their_language_whatever_their_label(spark, model):
 def test_the_whole_text_is_pooled(spark, model):
     text = prose(1, 5_000, "north") + " " + prose(2, 20_000, "south")
     [row] = identify_languages(documents(spark, [(1, text)]), model).collect()
-    assert row.lang_pred == "south" and 0.7 < row.score < 0.85
+    assert row.lang_pred == "south" and 0.7 < row.score < 0.85 and row.clarity > 0.95
+
+
+def test_every_byte_gets_a_label(spark, model):
+    first, second = prose(1, 200, "north"), " " + prose(2, 200, "east")
+    rows = documents(spark, [(1, first + second), (2, None)]).orderBy("doc_id")
+    [[(north, start, change), (east, _, end)]], [nothing] = rows.select(language_spans(model)).collect()
+    assert (north, east, start, end, nothing) == ("north", "east", 0, len((first + second).encode()), [])
+    assert abs(change - len(first.encode())) < 64
 
 
 def test_odd_rows(spark, model):
