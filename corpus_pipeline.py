@@ -15,16 +15,18 @@ from tallylake.llm.mixing import mix_sources
 from tallylake.llm.pii.pseudonyms import pseudonymize, session_key
 from tallylake.runtime.scratch import tidy
 
-# A text in two languages in equal parts scores just under a half, and stays.
-MIN_LANGUAGE_SCORE = 0.4
+# The clarity (see ``language_of``) that a long text needs. One of n bytes shows less, and needs 1/sqrt(n) less.
+MIN_CLARITY = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop texts that are null, have no letter or are in none of them.
 
-    A row's own ``lang`` may be null. If no row has one, no language is known and nothing stays.
+    A text may mix known languages, and its own ``lang`` may be null.
+    If no row has one, no language is known and nothing stays.
     """
-    return docs.where(language_of(fit_languages(docs))["score"] >= MIN_LANGUAGE_SCORE)
+    clarity = language_of(fit_languages(docs))["clarity"]
+    return docs.where(clarity > F.greatest(MIN_CLARITY - F.pow(F.octet_length("text"), -0.5), F.lit(0)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
