@@ -57,7 +57,8 @@ def test_counting_bronze_does_not_read_its_records(spark, query):
 
 def test_a_few_keys_reach_the_scan_of_the_stored_ones(spark, table):
     batch = spark.range(3).select(F.col("id").cast("string").alias("ticket_id"))
-    plan = final_plan(absent_from(batch, table("fact_tickets"), "ticket_id"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = final_plan(absent_from(batch, table("fact_tickets"), "ticket_id"))
     assert re.search(r"PushedFilters: \[.*In\(ticket_id, \[0,1,2\]", plan)
 
 
