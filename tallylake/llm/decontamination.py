@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tallylake.llm.corpus import document_key, whole_text
 from tallylake.operators.skew import lookup
 from tallylake.runtime.scratch import materialize, materialized
-from tallylake.runtime.sizing import estimated_bytes
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
-# The largest index of benchmark windows, as stored, that is sent to every executor. A larger one is joined by shuffle.
-BROADCAST_BYTES = 32 << 20
+# The most benchmark windows that are sent to every executor, at under a kilobyte each.
+BROADCAST_WINDOWS = 50_000
+
+# For more, a Bloom filter is sent instead. It has at most this many 64-bit words, which suits 20 million windows.
+_FILTER_WORDS = 1 << 22
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -51,7 +53,7 @@ def find_leaks(
     window: int = 8,
     min_tokens: int = 13,
     min_item_tokens: int = 3,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_windows: int = BROADCAST_WINDOWS,
 ) -> DataFrame:
     """One row per document and leaked item of ``benchmark`` (``item_id``, ``text``).
 
@@ -64,15 +66,18 @@ def find_leaks(
     Within one alignment of item and document, equal slots must get equal values and different names
     different ones. An alignment that breaks this counts only its word-for-word windows.
 
-    While the benchmark's index is within ``broadcast_bytes``, only matching windows are shuffled.
+    Only matching windows are shuffled, and beyond ``broadcast_windows`` the few more that pass a Bloom filter.
     """
     item_key = F.struct("item_id", F.xxhash64("text")).alias("item")
     items = _tokenized(benchmark.select(item_key, "text").distinct(), "item")
     texts = _tokenized(documents.select(document_key().alias("document"), "text"), "document")
     with materialized(_item_windows(items.where(F.size("values") >= min_item_tokens), window)) as index:
-        widths = sorted(row[0] for row in index.select(F.size("expected")).distinct().collect()) or [window]
-        windows = _document_windows(texts, widths)
-        matches = windows.join(F.broadcast(index) if estimated_bytes(index) <= broadcast_bytes else index, "key")
+        per_width = dict(index.groupBy(F.size("expected")).count().collect())
+        windows = _document_windows(texts, sorted(per_width) or [window])
+        if sum(per_width.values()) <= broadcast_windows:
+            matches = windows.join(F.broadcast(index), "key")
+        else:
+            matches = _screened(windows, index).join(index.hint("merge"), "key")
         covered = _coverage(_alignments(matches))
         return materialize(covered.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens))))
 
@@ -148,6 +153,15 @@ def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
     return places.withColumn("key", F.explode_outer(keys)).select("key", "document", "start", found.alias("found"))
 
 
+def _screened(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``windows`` whose key may be in ``index``. A key sets three bits in one word of the filter."""
+    word = F.pmod(F.shiftright("key", 18), F.lit(_FILTER_WORDS))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {low}) & 63))" for low in (0, 6, 12)))
+    bloom = index.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return windows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """Join up the windows that put an item at the same place in a document, and keep the ``tokens`` that count."""
     paired = F.transform(

@@ -3,7 +3,7 @@
 import pytest
 
 from tallylake.llm.corpus import read
-from tallylake.llm.decontamination import BROADCAST_BYTES, drop_leaks, find_leaks, flag_leaks
+from tallylake.llm.decontamination import BROADCAST_WINDOWS, drop_leaks, find_leaks, flag_leaks
 from tallylake.llm.queries import benchmark_contamination
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_rows, frame, given_tables
@@ -13,8 +13,8 @@ QUESTION = "{0} walks {3} {5} to the shop and meets {1}, who tells {2} that the
 ITEM = QUESTION.format("Ada", "Ben", "Ada", 12, 7, "miles")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
-def test_copies_and_consistent_variants_leak_and_others_do_not(spark, as_if_large, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_windows", [BROADCAST_WINDOWS, 0])
+def test_copies_and_consistent_variants_leak_and_others_do_not(spark, as_if_large, broadcast_windows):
     rows = [
         (1, f"{prose(1, 50)} {ITEM} {prose(2, 50)}"),
         (2, ITEM.upper().replace(" ", " \n ").replace(",", ";")),
@@ -30,7 +30,7 @@ def test_copies_and_consistent_variants_leak_and_others_do_not(spark, as_if_larg
     ]
     items = [(1, ITEM), (1, ITEM), (None, "What is 6 times 7?"), (3, "1 2 3 4 5 6 7 8 9")]
     items += [(4, "yes"), (5, None), (6, "")]
-    leaks = find_leaks(documents(spark, rows), frame(spark, BENCHMARK, items), broadcast_bytes=broadcast_bytes)
+    leaks = find_leaks(documents(spark, rows), frame(spark, BENCHMARK, items), broadcast_windows=broadcast_windows)
     assert_rows(
         leaks.select("document.doc_id", "item_id", "matched_tokens", "changed_slots"),
         [(1, 1, 24, 0), (2, 1, 24, 0), (3, 1, 24, 0), (4, 1, 24, 7), (8, 1, 13, 0), (9, None, 5, 2), (10, 3, 9, 0)],
