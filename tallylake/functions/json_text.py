@@ -27,6 +27,7 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _PLAIN = r'[^"\[\]{}]*+'
 _SHALLOW_CONTAINER = rf"[\[{{]{_PLAIN}(?:(?:{_STRING}|" * 8 + "(?!)" + rf"){_PLAIN})*+[\]}}]" * 8
 _SHALLOW_VALUE = rf"(?>{_SHALLOW_CONTAINER}|{_STRING}|[\w.+-]++)"
+_DOUBLE = r"\.\d|Infinity"
 _NEXT_DECIMAL = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
 
 
@@ -36,30 +37,24 @@ def parse_object(text: Column, members: Mapping[str, str]) -> Column:
     Names are case-sensitive. A ``string`` member takes any value as text: a string's content,
     another value's compact JSON, or null if the member is missing or JSON null.
     """
-    fields = "".join(f"`{name}`: {data_type}, " for name, data_type in members.items())
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}{_END}: boolean>>, {_ERROR} string", _STRICT)
+    parsed = F.from_json(wrapped, f"items array<{_item_type(members)}>, {_ERROR} string", _STRICT)
     return let(parsed, lambda it: F.when(it[_ERROR].isNull() & F.get(it["items"], 1)[_END], F.get(it["items"], 0)))
 
 
-def members_as_text(text: Column, *names: str, as_doubles: Collection[str] = ()) -> Column:
+def members_as_text(text: Column, *names: str, decoded: Collection[str] = ()) -> Column:
     """A struct of the named members as text, or null unless ``text`` is one JSON object.
 
-    Numbers keep their spelling. That takes a second parse of the rare texts with a decimal in a named
-    member, which members listed in ``as_doubles`` spare by having theirs spelt as doubles.
+    Numbers keep their spelling, which takes a second parse of the rare texts with a decimal in a named
+    member. Members that will be ``decoded`` do not cause that, so theirs may be spelt as doubles.
     """
-    members, exact = dict.fromkeys(names, "string"), [name for name in names if name not in as_doubles]
-    decimals_quoted = F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_NUMBER}$2"')
-
-    def corrected(first: Column) -> Column:
-        def merged(second: Column) -> Column:
-            unquoted = (F.regexp_replace(second[name], f'"?{_NUMBER}([^"]*)"?', "$1").alias(name) for name in exact)
-            return F.struct(*unquoted, *(first[name].alias(name) for name in as_doubles))
+    members = dict.fromkeys(names, "string")
+    decimals_quoted = parse_object(F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_NUMBER}$2"'), members)
+    unquoted = F.regexp_replace(F.to_json(decimals_quoted), rf'\\"{_NUMBER}([^\\]*)\\"|{_NUMBER}', "$1")
 
-        may_be_respelt = F.concat_ws(" ", *(first[name] for name in exact)).rlike(r"\.\d|Infinity")
-        as_parsed = F.struct(*(first[name].alias(name) for name in (*exact, *as_doubles)))
-        again = let(parse_object(decimals_quoted, members), merged)
-        return F.when(first.isNull(), None).when(may_be_respelt, again).otherwise(as_parsed)
+    def corrected(parsed: Column) -> Column:
+        may_be_respelt = F.concat_ws(" ", *(parsed[name] for name in names if name not in decoded)).rlike(_DOUBLE)
+        return F.when(may_be_respelt, F.from_json(unquoted, _item_type(members))).otherwise(parsed)
 
     return let(parse_object(text, members), corrected)
 
@@ -123,15 +118,16 @@ def is_json_true(value: Column) -> Column:
     return F.to_json(value).eqNullSafe("true")
 
 
-def _children(container: Column) -> Column:
-    """The texts between the outermost commas of an array or object. NUL, which JSON cannot hold, marks the cuts."""
+def _item_type(members: Mapping[str, str]) -> str:
+    fields = "".join(f"`{name}`: {data_type}, " for name, data_type in members.items())
+    return f"struct<{fields}{_END}: boolean>"
 
-    def step(so_far: Column, token: Column) -> Column:
-        depth = so_far["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
-        is_cut = (so_far["depth"] == 0) | ((so_far["depth"] == 1) & token.isin(",", "]", "}"))
-        marked = F.concat(so_far["text"], F.when(is_cut, "\0").otherwise(token))
-        return F.struct(depth.alias("depth"), marked.alias("text"))
 
+def _children(container: Column) -> Column:
+    """The texts between the outermost commas of an array or object. NUL, which JSON cannot hold, marks the cuts."""
+    step = """(so_far, token) -> struct(
+        so_far.depth + int(token IN ('[', '{')) - int(token IN (']', '}')) AS depth,
+        so_far.text || if(so_far.depth = 0 OR so_far.depth = 1 AND token IN (',', ']', '}'), chr(0), token) AS text)"""
     tokens = F.regexp_extract_all(container, F.lit(rf"(?s)(?!\A){_SHALLOW_VALUE}|\s++|."), 0)
-    marked = F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS text)"), step)["text"]
+    marked = F.call_function("aggregate", tokens, F.expr("struct(0 AS depth, '' AS text)"), F.expr(step))["text"]
     return F.regexp_extract_all(marked, F.lit(r"[^\s\x00](?:[^\x00]*[^\s\x00])?"), 0)

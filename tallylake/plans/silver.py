@@ -22,7 +22,7 @@ def type_records(bronze: DataFrame, source: Source) -> DataFrame:
     """
     record, members = F.col(source.record_column), F.col("_members")
     fallible = [field for field in source.fields if field.kind.decode]
-    declared = members_as_text(record, *(f.member for f in source.fields), as_doubles=[f.member for f in fallible])
+    declared = members_as_text(record, *(f.member for f in source.fields), decoded=[f.member for f in fallible])
     parsed = with_pinned(spread(bronze, source.record_column), _members=declared)
 
     values = {f.column: f.kind.decode(members[f.member], member_as_variant(record, f.member)) for f in fallible}

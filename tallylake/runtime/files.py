@@ -38,9 +38,12 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
         return sorted("/".join(status.getPath().toString().split("/")[-levels:]) for status in found)
 
-    def files(self) -> dict[str, int]:
-        """The size of every file at any depth, by name. Like Spark, it skips names that start with ``_`` or a dot."""
-        sizes, folders = {}, [("", self._root)]
+    def file_sizes(self, *prefixes: str) -> dict[str, int]:
+        """The size of every file at any depth under ``prefixes``, which are empty or end with a slash.
+
+        Like Spark, it skips names that start with ``_`` or a dot.
+        """
+        sizes, folders = {}, [(prefix, self._child(prefix or ".")) for prefix in prefixes]
         for prefix, folder in folders:
             for status in self._fs.listStatus(folder):
                 if (name := status.getPath().getName()).startswith(("_", ".")):

@@ -95,8 +95,7 @@ class Stage:
 
     def _empty_files(self, folders: list[str]) -> DataFrame:
         root = self.folder.uri()
-        listings = ((folder, Folder(self.spark, f"{self.folder.path}/{folder}").files()) for folder in folders)
-        paths = [f"{root}/{folder}{name}" for folder, sizes in listings for name, size in sizes.items() if not size]
+        paths = [f"{root}/{name}" for name, size in self.folder.file_sizes(*folders).items() if not size]
         rows = self.spark.range(1).select(F.explode(F.lit(paths).cast("array<string>")).alias("path"))
         nothing = ("timestamp(NULL) AS modificationTime", "0L AS length", "X'' AS content")
         return self._described(rows.limit(len(paths)).selectExpr("path", *nothing))

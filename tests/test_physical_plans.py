@@ -29,9 +29,8 @@ def columns_read(plan: str) -> list[set[str]]:
 @pytest.mark.parametrize("build", [silver.triage, silver.latest_versions])
 def test_silver_parses_once_and_reduces_before_its_only_shuffle(table, build):
     plan = final_plan(build(table("raw_tickets"), TICKETS))
-    of_every_record, if_a_text_member_holds_a_decimal = plan.split("Infinity")
-    assert of_every_record.count("from_json") == if_a_text_member_holds_a_decimal.count("from_json") == 1
-    assert plan.count("Exchange") == 1
+    without_the_branch_for_respelt_decimals = re.sub(r"Infinity\) THEN from_json.* ELSE lambda", "", plan, count=1)
+    assert without_the_branch_for_respelt_decimals.count("from_json") == 1 and plan.count("Exchange") == 1
     assert re.search(r"WindowGroupLimit .* Partial", plan.split("Exchange")[1])
 
 
