@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.llm.corpus import read, short_lived_shuffles
+from tallylake.llm.corpus import read
 from tallylake.llm.decontamination import find_leaks, flag_leaks
 from tallylake.llm.jaccard.join import similar_classes
 from tallylake.llm.language.identify import fit_languages, identify_languages
@@ -12,8 +12,8 @@ from tallylake.llm.pii.pseudonyms import pseudonymize, session_key
 from tallylake.llm.quality.rules import fit_quality_rules, judge_quality
 from tallylake.llm.repeats.dedup import remove_repeats
 from tallylake.llm.scoring.cross_entropy import fit_models, score_documents
+from tallylake.llm.scoring.target import labelled_good
 from tallylake.llm.tokens.counts import count_tokens
-from tallylake.runtime.scratch import materialize
 
 CONTEXT_TOKENS = 1024
 
@@ -76,8 +76,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how much more it is like the ones labelled good and not toxic than like the corpus."""
-    documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
-    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1")
-    with short_lived_shuffles(spark):
-        target = materialize(documents.join(good, "doc_id", "left_semi").select("text"))
+    documents = read(spark, data_dir, "documents")
+    target = labelled_good(documents, read(spark, data_dir, "labels"))
     return score_documents(documents, fit_models(target, documents))
