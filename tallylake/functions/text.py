@@ -35,6 +35,11 @@ def file_name_of(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def first_name_of(path: Column) -> Column:
+    """A staged file's path without the digest that its name gains when a later upload changes its content."""
+    return F.regexp_replace(path, r"(/\d{8})-[0-9a-f]{32}\.json\z", "$1.json")
+
+
 def stage_path(relative_path: Column) -> Column:
     """A path within the stage, as the audit table records it."""
     return F.concat(F.lit(STAGE_PREFIX), relative_path)

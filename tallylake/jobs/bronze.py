@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallylake.functions.text import batch_id_of
+from tallylake.functions.text import batch_id_of, first_name_of
 from tallylake.functions.times import moment, utc_now
 from tallylake.jobs.control import update_batches
 from tallylake.operators.merge import high_water_mark, narrow_to, stack
@@ -30,6 +30,16 @@ def load_files(lake: Lake, source: Source, files: DataFrame) -> DataFrame:
     return close_batches(lake, source, land_files(lake, source, files))
 
 
+def load_from_stage(lake: Lake, source: Source, stage: Stage, files: DataFrame) -> DataFrame:
+    """``load_files`` for some of a stage's files. A bad file that has left its batch's folder no longer fails it."""
+    batches, quarantine = land_files(lake, source, files), lake.table(source.bad_files).read()
+    held = quarantine.where("batch_id != ''").join(batches, "batch_id", "left_semi")
+    if failing := [row.batch_id for row in held.select("batch_id").distinct().collect()]:
+        with materialized(held.join(stage.files(failing), "relative_path", "left_anti")) as gone:
+            quarantine_files(lake, source, gone.withColumn("verdict", F.lit(documents.GOOD)))
+    return close_batches(lake, source, batches)
+
+
 def replay_batches(
     lake: Lake, source: Source, files: Stage | DataFrame, batch_ids: Sequence[str] | None = None
 ) -> DataFrame:
@@ -38,7 +48,7 @@ def replay_batches(
     ``files`` is a stage, of which only the chosen batches' folders are opened, or a table of files.
     """
     if isinstance(files, Stage):
-        return load_files(lake, source, files.files(batch_ids))
+        return load_from_stage(lake, source, files, files.files(batch_ids))
     chosen = files if batch_ids is None else files.where(batch_id_of(F.col("relative_path")).isin(list(batch_ids)))
     return load_files(lake, source, chosen)
 
@@ -77,7 +87,8 @@ def land_files(lake: Lake, source: Source, files: DataFrame) -> DataFrame:
 def index_keys(lake: Lake, source: Source) -> Table:
     """Bring the table of landed keys up to date with Bronze. Each Bronze row is parsed for it only once."""
     index = lake.table(source.landed_keys)
-    index.follow(lake.table(source.bronze), lambda rows: with_record_key(rows, source))
+    file = first_name_of(F.col("source_file"))
+    index.follow(lake.table(source.bronze), lambda rows: with_record_key(rows, source).withColumn("source_file", file))
     return index
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.binding import with_pinned
 from tallylake.functions.json_text import element_texts, is_json, member_as_text, members_as_text, parse_object
-from tallylake.functions.text import batch_id_of, file_name_of, stage_path
+from tallylake.functions.text import batch_id_of, file_name_of, first_name_of, stage_path
 from tallylake.operators.merge import narrow_to, stack
 from tallylake.operators.skew import lookup
 from tallylake.runtime.scratch import materialize
@@ -101,11 +101,11 @@ def new_records(unpacked: DataFrame, landed: DataFrame) -> DataFrame:
     A record claims its key, or its file if it has no key. A claim that Bronze already holds lands
     nothing. Otherwise the earliest arrival wins it, with all its repeats.
     """
-    key = F.col("record_key")
-    claim = F.coalesce(_claim("key", key), _claim("file", F.col("relative_path")))
+    key, file = F.col("record_key"), first_name_of(F.col("relative_path"))
+    claim = F.coalesce(_claim("key", key), _claim("file", file))
     records = unpacked.where(F.col("record_no").isNotNull()).withColumn("claim", claim)
     # Each kind of claim is looked up by its own plain column, so that a small load skips most stored files.
-    paths = records.where(key.isNull()).select(F.col("relative_path").alias("source_file"))
+    paths = records.where(key.isNull()).select(file.alias("source_file"))
     held_keys = narrow_to(landed, records.select(key).dropna()).select(_claim("key", key).alias("claim"))
     held = held_keys.union(narrow_to(landed, paths).select(_claim("file", F.col("source_file"))))
     contest = stack([records.select("claim", "arrival"), held.withColumn("held", F.lit(True))])

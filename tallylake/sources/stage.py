@@ -39,14 +39,15 @@ class Stage:
         """Write any number of batches in one job, each in place of its earlier files, and return their ids.
 
         ``records`` has ``batch_id``, the JSON text ``record``, and a place in the batch: a ``section``
-        small enough for one task, and a ``position`` within it. Files are numbered in that order, so
-        a batch that is uploaded again has the same file names, which is how Bronze recognises them.
+        small enough for one task, and a ``position`` within it. Files are numbered in that order. When a
+        batch is uploaded again, an unchanged file keeps its name, and a changed one gains a digest so
+        that streams see it as new.
         """
         draft = OwnFolder(self.spark, f"{self.folder.path}_drafts")
         try:
             writer = _documents(records, self.document_bytes).write.option("maxRecordsPerFile", 1)
             writer.partitionBy("batch_id").text(draft.path, compression="none")
-            batches = _number_files(draft)
+            batches = _written_files(draft)
             self._move_in(draft, batches)
         finally:
             draft.remove()
@@ -80,14 +81,27 @@ class Stage:
         replaced = Folder(self.spark, f"{self.folder.path}_replaced")
         return [f"{replaced.path}/{name}" for name in replaced.glob("*")]
 
-    def _move_in(self, draft: Folder, batches: list[str]) -> None:
+    def _move_in(self, draft: Folder, batches: dict[str, list[str]]) -> None:
         replaced = Folder(self.spark, f"{self.folder.path}_replaced/{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
         self.folder.create()
-        for name in batches:
-            if self.folder.has(name):
+        again = {batch for batch in batches if self.folder.has(batch)}
+        digests = self._digests(draft, again)
+        old_names = {(_numbered_stem(name), digest): name for name, digest in self._digests(self.folder, again).items()}
+        for batch, files in batches.items():
+            for number, file in enumerate(files):
+                stem, digest = f"{batch}/{number:08}", digests.get(file)
+                name = old_names.get((stem, digest), f"{stem}-{digest}.json") if digest else f"{stem}.json"
+                draft.move(file, f"{draft.path}/{name}")
+            if batch in again:
                 replaced.create()
-                self.folder.move(name, f"{replaced.path}/{name}")
-            draft.move(name, f"{self.folder.path}/{name}")
+                self.folder.move(batch, f"{replaced.path}/{batch}")
+            draft.move(batch, f"{self.folder.path}/{batch}")
+
+    def _digests(self, folder: Folder, batches: set[str]) -> dict[str, str]:
+        if not batches:
+            return {}
+        files = Stage(self.spark, folder.path).files([batch.removeprefix(BATCH_MARKER) for batch in batches])
+        return dict(files.select("relative_path", F.md5("file_text")).collect())
 
     def _existing(self, batch_ids: Sequence[str] | None) -> list[str]:
         folders = [""] if batch_ids is None else [f"{BATCH_MARKER}{batch_id}/" for batch_id in sorted(set(batch_ids))]
@@ -124,15 +138,16 @@ def in_any_order(records: DataFrame) -> DataFrame:
     return records.withColumn("position", position).withColumn("section", F.pmod("position", sections))
 
 
-def _number_files(draft: Folder) -> list[str]:
-    """Name the documents of each batch 00000000.json onwards, in the order written. Returns the batches' folders."""
-    batches = defaultdict(list)
-    for written in map(_WRITTEN_FILE.fullmatch, draft.glob(f"{BATCH_MARKER}*/part-*")):
-        batches[written["batch"]].append((int(written["task"]), int(written["number"]), written[0]))
-    for batch, files in batches.items():
-        for number, (*_, name) in enumerate(sorted(files)):
-            draft.move(name, f"{draft.path}/{batch}/{number:08}.json")
-    return list(batches)
+def _written_files(draft: Folder) -> dict[str, list[str]]:
+    """Each batch's folder with its documents, in the order in which Spark wrote them."""
+    batches, files = defaultdict(list), map(_WRITTEN_FILE.fullmatch, draft.glob(f"{BATCH_MARKER}*/part-*"))
+    for file in sorted(files, key=lambda file: (int(file["task"]), int(file["number"]))):
+        batches[file["batch"]].append(file[0])
+    return batches
+
+
+def _numbered_stem(name: str) -> str:
+    return re.sub(r"(-[0-9a-f]{32})?\.json$", "", name)
 
 
 def _documents(records: DataFrame, document_bytes: int) -> DataFrame:

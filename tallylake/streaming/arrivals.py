@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.text import batch_id_of
-from tallylake.jobs.bronze import load_files
+from tallylake.jobs.bronze import load_files, load_from_stage
 from tallylake.operators.merge import absent_from, narrow_to
 from tallylake.plans.documents import announcements
 from tallylake.runtime.scratch import materialized
@@ -56,12 +56,12 @@ def load_announced_files(
 def load_dropped_files(lake: Lake, source: Source, folder: str, every: str | None = None) -> StreamingQuery:
     """Load each file that appears under ``folder``, for stages without a change feed. Files must appear whole.
 
-    A file that is replaced under its old name is not new; replay its batch to load it.
+    A file that another tool replaces under its old name is not new; replay its batch to load it.
     """
     stage = Stage(lake.spark, folder)
 
     def load(files: DataFrame, _epoch: runner.Epoch) -> None:
         empty = absent_from(stage.empty_files(), lake.table(source.bad_files).read(), "relative_path")
-        load_files(lake, source, files.unionByName(empty))
+        load_from_stage(lake, source, stage, files.unionByName(empty))
 
     return runner.start(lake, f"dropped_{source.entity}", stage.stream(), load, every)

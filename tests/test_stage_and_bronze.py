@@ -57,8 +57,8 @@ def test_a_second_upload_replaces_only_its_own_batch(spark, tmp_path, records):
     stage.upload(records("a", ["A1", "A2", "A3"]).union(records("b", ["B1"])))
     stage.upload(records("a", ["A4"]))
     assert staged_ids(stage.files()) == ["A4", "B1"]
-    listing = sorted(str(file.relative_to(tmp_path)) for file in tmp_path.rglob("*") if file.is_file())
-    assert listing == ["batch_id=a/00000000.json", "batch_id=b/00000000.json"]
+    listing = sorted(file for file in tmp_path.rglob("*") if file.is_file())
+    assert [file.parent for file in listing] == [tmp_path / "batch_id=a", tmp_path / "batch_id=b"]
     [replaced] = stage.replaced_folders()
     assert staged_ids(Stage(spark, replaced).files()) == ["A1", "A2", "A3"]
 

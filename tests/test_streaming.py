@@ -172,10 +172,21 @@ def test_a_stage_folder_lands_once_across_a_stop_and_a_second_upload(spark, lake
         load_dropped_files(lake, TICKETS, folder).awaitTermination()
     ingest.stage_by_day(lake, TICKETS, frame(spark, "source_tickets", rows))
     load_dropped_files(lake, TICKETS, folder).awaitTermination()
+    assert all(Path(folder, name).exists() for name in values(lake.table(TICKETS.bronze).read(), "source_file"))
     counts = {"20250602": (2, 2, 1), "20250603": (2, 1, 0), "undated": (1, 1, 0)}
     assert_rows(ingest.stage_report(lake, TICKETS), [(batch, "BRONZE_COMPLETE", *row) for batch, row in counts.items()])
 
 
+def test_a_batch_that_is_uploaded_again_repaired_or_longer_lands_what_is_new(spark, lake):
+    folder = ingest.stage_of(lake, TICKETS).folder
+    folder.publish_text("batch_id=undated/empty.json", "")
+    load_dropped_files(lake, TICKETS, folder.path).awaitTermination()
+    for ids in (["T1", None], ["T1", None, "T2"]):
+        ingest.stage_by_day(lake, TICKETS, frame(spark, "source_tickets", [{"ticket_id": key} for key in ids]))
+        load_dropped_files(lake, TICKETS, folder.path).awaitTermination()
+        assert_rows(ingest.stage_report(lake, TICKETS), [("undated", "BRONZE_COMPLETE", len(ids), len(ids), 1)])
+
+
 def test_revenue_catches_up_with_a_silver_stream_that_ran_alone(spark, lake, awkward_tables):
     silver.stream_silver_upsert(spark, awkward_tables, lake)
     assert_matches_sql(gold.stream_revenue(spark, awkward_tables, lake), gold.STREAM_REVENUE_SQL, awkward_tables)
