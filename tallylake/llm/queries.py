@@ -63,9 +63,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reading plan for as many tokens as the corpus has, with flattened source shares: one row per draw."""
-    drawn = mix_sources(read(spark, data_dir, "documents")).documents
-    return drawn.select("doc_id", "source", "n_tokens", "source_weight", "epoch", "mix_position")
+    """As many tokens as the corpus has, with flattened source shares: one row for each time a document is drawn."""
+    return mix_sources(read(spark, data_dir, "documents")).documents
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

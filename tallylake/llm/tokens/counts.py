@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.corpus import whole_text
 from tallylake.llm.tokens.byte_bpe import ByteLevelBpe
-from tallylake.runtime.scratch import materialize
+from tallylake.runtime.scratch import materialize, tidy
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -51,21 +51,25 @@ def count_tokens(
     texts = documents.select("doc_id", whole_text().alias("text"))
     texts = texts.withColumn("n_bytes", F.octet_length("text").cast("bigint"))
     is_long = F.col("n_bytes") > chunk_bytes + overlap_bytes
-    counted = [texts.where(~is_long).withColumns({"n_tokens": token_count("text"), "n_chunks": F.lit(1)})]
-
-    pending = materialize(texts.where(is_long).withColumn("row", F.monotonically_increasing_id()))
-    while not pending.isEmpty():
-        spliced = materialize(_splice(_encode_chunks(pending, tokenizer, chunk_bytes, overlap_bytes)))
-        counted.append(spliced.where("aligned"))
-        failed = spliced.where("NOT aligned")
-        if failed.isEmpty():
-            break
-        pending = materialize(pending.join(failed, "row", "left_semi"))
-        overlap_bytes *= _WIDENING
-        chunk_bytes = max(chunk_bytes, overlap_bytes)
+    short = texts.where(~is_long).withColumns({"n_tokens": token_count("text"), "n_chunks": F.lit(1)})
+    counted = [short, *_count_in_chunks(texts.where(is_long), tokenizer, chunk_bytes, overlap_bytes)]
     return reduce(DataFrame.union, (rows.select("doc_id", "n_bytes", "n_tokens", "n_chunks") for rows in counted))
 
 
+def _count_in_chunks(texts: DataFrame, tokenizer: ByteLevelBpe, stride: int, overlap: int) -> list[DataFrame]:
+    """The texts that could be spliced at each width of overlap. At the latest, a text ends up as one chunk."""
+    counted = []
+    with tidy() as keep:
+        pending = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+        while True:
+            spliced = keep(_splice(_encode_chunks(pending, tokenizer, max(stride, overlap), overlap)))
+            counted.append(spliced.where("aligned"))
+            failed = spliced.where("NOT aligned")
+            if failed.isEmpty():
+                return counted
+            pending, overlap = materialize(pending.join(failed, "row", "left_semi")), overlap * _WIDENING
+
+
 def _encode_chunks(texts: DataFrame, tokenizer: ByteLevelBpe, stride: int, overlap: int) -> DataFrame:
     """Per chunk, its ``n_tokens`` and where it could be spliced.
 
