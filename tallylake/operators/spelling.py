@@ -13,24 +13,22 @@ from tallylake.operators.skew import lookup
 from tallylake.runtime.scratch import materialize
 from tallylake.runtime.sizing import shuffle_partitions
 
-# A name may have one typo for this many characters, to the nearest whole number.
-CHARACTERS_PER_TYPO = 9
-
 
 def match_titles(titles: DataFrame, names: DataFrame) -> DataFrame:
     """For each distinct (``scope``, ``title``) that has one, the best ``name`` within the same scope.
 
     A title matches if, up to the end of one of its words, it is the name with few enough characters
     dropped, added, changed or moved. Digits are never typos, since they tell the parts of a series
-    apart. The rest of the title must be set off by punctuation or be shorter than the part that
-    matches. The least sum of ``suffix_length`` and ``typos`` wins, then the fewest typos.
+    apart, and neither is a word in front. The rest of the title must be set off by punctuation or be
+    shorter than the part that matches. The least sum of ``suffix_length`` and ``typos`` wins, then the fewest typos.
     """
     name, stem = F.col("name"), F.col("stem")
     names = names.select("scope", "name", F.length(name).alias("length")).distinct()
     indexed = materialize(_with_segments(names, name, leeway=F.lit(0)).select("segment", "name"))
     probes = _with_segments(_stems(titles, names), stem, leeway=_allowed_typos(F.col("length")))
     candidates = probes.join(indexed, "segment").select("scope", "title", "stem", "name").distinct()
-    scored = candidates.select(
+    word_in_front = stem.endswith(F.concat(F.lit(" "), name))
+    scored = candidates.where(~word_in_front).select(
         "scope",
         "title",
         name,
@@ -42,7 +40,8 @@ def match_titles(titles: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _allowed_typos(length: Column) -> Column:
-    return F.round(length / CHARACTERS_PER_TYPO).cast("int")
+    """One more typo for every fourfold length: one from 5 characters, two from 17 and three from 65."""
+    return F.floor(F.log(4.0, F.greatest(length - 0.5, F.lit(1)))).cast("int")
 
 
 def _typos(text: Column, name: Column) -> Column:
