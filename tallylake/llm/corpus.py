@@ -1,6 +1,6 @@
 """What the operators agree on: the corpus tables, a document's text, words and identity, and intermediate tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,10 @@ from tallylake.sources.datasets import location
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Whole texts make large buffers outside the heap: Arrow batches, and one for every thread of a vectored Parquet read.
+SMALL_BUFFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "parquet.hadoop.vectored.io.enabled": "false"}
+
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,15 +38,25 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"))
 
 
+def configure(spark: SparkSession, settings: Mapping[str, str | None]) -> dict[str, str | None]:
+    """Change settings of the session, and return what they were. None stands for unset."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+    return before
+
+
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark release each step's shuffle files when the step ends, not at some later garbage collection.
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """Settings for the length of a job whose steps each write a table: ``SMALL_BUFFERS``, and one shuffle at a time.
 
-    It suits jobs whose steps each write a table: the disk then holds one step's shuffle at a time.
+    A step's shuffle files are released when it ends, not at some later garbage collection.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = configure(spark, SMALL_BUFFERS | _SHUFFLE_CLEANUP)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        configure(spark, before)

@@ -12,7 +12,7 @@ from tallylake.operators.skew import lookup
 from tallylake.runtime.scratch import materialize
 
 # A row counts as at least this many n-grams, which bounds the rows of a block as well as its entries.
-_LEAST_ROW_WEIGHT = 256
+_LEAST_ROW_WEIGHT = 512
 
 
 def multiply(rows: DataFrame, texts: DataFrame, n: int, threshold: Fraction, block_ngrams: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from tallylake.llm.arrays import small_batches
-from tallylake.llm.corpus import document_key, short_lived_shuffles, whole_text
+from tallylake.llm.corpus import document_key, lean_steps, whole_text
 from tallylake.llm.jaccard.blocks import multiply
 from tallylake.llm.jaccard.incidence import SKETCH_SIZE, commonness, ngram_sets, rarest_prefix, sketch_cells
 from tallylake.llm.packed import sum_counters
@@ -29,7 +29,7 @@ from tallylake.operators.components import connected_components
 from tallylake.operators.skew import lookup
 from tallylake.runtime.scratch import materialize, materialized, tidy
 
-_BYTES_PER_BATCH = 4 << 20
+_BYTES_PER_BATCH = 1 << 20
 
 
 def similar_classes(documents: DataFrame, n: int = 5, threshold: float = 0.8, block_ngrams: int = 1 << 18) -> DataFrame:
@@ -48,7 +48,7 @@ def similar_classes(documents: DataFrame, n: int = 5, threshold: float = 0.8, bl
         raise ValueError("The threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
-    with short_lived_shuffles(documents.sparkSession), tidy() as keep:
+    with lean_steps(documents.sparkSession), tidy() as keep:
         profiles = materialize(_profiles(texts, n, ratio))
         rows = materialize(profiles.where("size > 0").dropDuplicates(["digest"]))
         entries = _shared_entries(rows, ratio)

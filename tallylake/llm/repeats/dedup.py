@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.llm.arrays import portions, small_batches
-from tallylake.llm.corpus import document_key, short_lived_shuffles, whole_text
+from tallylake.llm.corpus import document_key, lean_steps, whole_text
 from tallylake.llm.repeats.windows import anchored_segments, cut_out, repeated_spans
 from tallylake.operators.skew import lookup
 from tallylake.runtime.scratch import materialize, tidy
@@ -48,7 +48,7 @@ def remove_repeats(documents: DataFrame, window: int = 100, crowd_bytes: int = 1
     columns are ignored.
     """
     texts = documents.select(document_key().alias("document"), whole_text().cast("binary").alias("data"))
-    with short_lived_shuffles(documents.sparkSession), tidy() as keep:
+    with lean_steps(documents.sparkSession), tidy() as keep:
         spans = _all_repeated_spans(_pieces(texts, window), window, crowd_bytes)
         per_document = spans.repartition("document").groupBy("document")
         edges = keep(per_document.agg(*(F.collect_list(edge).alias(edge) for edge in ("start", "end"))))

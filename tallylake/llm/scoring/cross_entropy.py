@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import runs, scramble, small_batches
-from tallylake.llm.corpus import short_lived_shuffles, whole_text
+from tallylake.llm.corpus import lean_steps, whole_text
 from tallylake.llm.packed import pack, sum_by_key, sum_counters, unpack_all
 from tallylake.llm.scoring.bigrams import FIRST_WORD, Vocabulary, add_margins, losses, tokens
 from tallylake.runtime.scratch import materialize
@@ -54,7 +54,7 @@ def fit_models(
     ``vocabulary_size``. A model of an empty corpus finds all tokens equally likely. ``n_shards``
     follows the size of the corpora by default, and never changes a score.
     """
-    with short_lived_shuffles(target.sparkSession):
+    with lean_steps(target.sparkSession):
         vocabulary = _vocabulary(_folded(target), vocabulary_size)
         if n_shards is None:
             by_text = (estimated_bytes(target) + estimated_bytes(background)) // _STORED_BYTES_PER_SHARD

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.corpus import short_lived_shuffles
+from tallylake.llm.corpus import lean_steps
 from tallylake.runtime.scratch import materialize, materialized
 
 # The most ids that are sent to every executor: 32 MB of keys.
@@ -16,6 +16,6 @@ def labelled_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Up to ``BROADCAST_IDS`` such labels are broadcast, so that no text moves. More are joined by shuffle.
     """
     good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id").distinct()
-    with short_lived_shuffles(documents.sparkSession), materialized(good) as ids:
+    with lean_steps(documents.sparkSession), materialized(good) as ids:
         side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
         return materialize(documents.join(side, "doc_id", "left_semi").select("text"))
