@@ -4,10 +4,13 @@ Every stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet an
 All but the last return the columns that they were given, extra ones included.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.llm.corpus import read
+from tallylake.llm.corpus import SMALL_BUFFERS, configure, read
 from tallylake.llm.decontamination import drop_leaks, find_leaks
 from tallylake.llm.jaccard.join import keep_one_per_class, similar_classes
 from tallylake.llm.language.identify import fit_languages, language_of
@@ -18,7 +21,21 @@ from tallylake.runtime.scratch import tidy
 # The clarity (see ``language_of``) that a long text needs. One of n bytes shows less, and needs 1/sqrt(n) less.
 MIN_CLARITY = 0.6
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _with_small_buffers(stage: Stage) -> Stage:
+    """The settings stay in the session, since a stage's result is computed only when its caller writes it."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        configure(spark, SMALL_BUFFERS)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_with_small_buffers
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop texts that are null, have no letter or are in none of them.
 
@@ -29,16 +46,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where(clarity > F.greatest(MIN_CLARITY - F.pow(F.octet_length("text"), -0.5), F.lit(0)))
 
 
+@_with_small_buffers
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of every group linked by 80% Jaccard similarity of five-word shingles."""
     return keep_one_per_class(docs, similar_classes(docs))
 
 
+@_with_small_buffers
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's ``benchmark``. Null and empty texts stay."""
     return drop_leaks(docs, find_leaks(docs, read(spark, sf_dir, "benchmark")))
 
 
+@_with_small_buffers
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pseudonymise every text and bring the ``n_chars`` of a changed one up to date. No row is dropped."""
     n_chars = F.when(F.size("pii_spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -47,6 +67,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return rewritten.select(row.alias("row")).select("row.*")
 
 
+@_with_small_buffers
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw as many tokens as are left, with flattened source shares; see ``mix_sources`` for the added columns."""
     return mix_sources(docs).documents
