@@ -4,7 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet an
 All but the last return the columns that they were given, extra ones included.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tallylake.llm.language.identify import fit_languages, language_of
 from tallylake.llm.mixing import mix_sources
 from tallylake.llm.pii.pseudonyms import pseudonymize, session_key
 from tallylake.runtime.scratch import tidy
+from tallylake.runtime.session import build_session
 
 # The clarity (see ``language_of``) that a long text needs. One of n bytes shows less, and needs 1/sqrt(n) less.
 MIN_CLARITY = 0.6
@@ -89,3 +91,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with tidy() as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training mix of a folder of tables, in reading order."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder")
+    parser.add_argument("--cores", type=int, help="run locally on this many cores")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session(options.cores)
+    with tidy():
+        run(spark, options.tables).orderBy("mix_position").write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
