@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from tallylake.llm.corpus import SMALL_BUFFERS
 from tallylake.llm.pii.pseudonyms import KEY_SETTING
 from tallylake.runtime.scratch import materialize
 from tests.llm.corpora import SYLLABLES, documents, edited, odd_rows, prose
@@ -15,7 +16,7 @@ ADDRESS = "jo@example.org"
 @pytest.fixture
 def folder(spark, tmp_path):
     frame(spark, "item_id bigint, text string", [(1, ITEM)]).write.parquet(str(tmp_path / "benchmark.parquet"))
-    with settings(spark, {KEY_SETTING: "made up for the test"}):
+    with settings(spark, SMALL_BUFFERS | {KEY_SETTING: "made up for the test"}):
         yield str(tmp_path)
 
 
@@ -39,4 +40,5 @@ def test_each_stage_removes_or_changes_only_what_it_should(spark, folder):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
-    assert corpus_pipeline.run(spark, folder).collect() == []
+    corpus_pipeline.main([folder, f"{folder}/mix"])
+    assert spark.read.parquet(f"{folder}/mix").collect() == []
