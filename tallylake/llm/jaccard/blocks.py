@@ -1,9 +1,10 @@
 """Multiplying groups of matrix rows in blocks of bounded size."""
 
+from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,30 +14,50 @@ from tallylake.runtime.scratch import materialize
 
 # A row counts as at least this many n-grams, which bounds the rows of a block as well as its entries.
 _LEAST_ROW_WEIGHT = 512
+_TILE = ("group", "host_block", "visitor_block")
 
 
-def multiply(rows: DataFrame, texts: DataFrame, n: int, threshold: Fraction, block_ngrams: int) -> DataFrame:
-    """Find the links between the hosts and the visitors of each ``group``.
+@dataclass(frozen=True)
+class Matrix:
+    """The incidence matrix, kept as the ``texts`` of documents, which are smaller than their n-grams.
 
-    ``rows`` has ``group``, ``is_host``, ``row``, ``size`` and a ``label`` to report the row by. Both
-    sides are cut into blocks of about ``block_ngrams``, and each pair of blocks is one tile of work.
-    A tile returns no pairs, only each linked ``row`` with its ``label`` and the label ``linked_to``
-    of its class's first row, hosts first.
+    ``rows`` tells the ``document`` of each ``row``.
     """
 
-    def multiply_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("is_host", "descending"), ("label", "ascending")])
-        firsts = linked_classes(list(ngram_sets(tile["text"].combine_chunks(), n)), threshold)
-        linked = tile.select(["row", "label"]).append_column("linked_to", tile["label"].take(firsts))
-        return linked.filter(firsts != np.arange(len(firsts)))
-
-    is_host, weight = F.col("is_host"), F.least(F.greatest("size", F.lit(_LEAST_ROW_WEIGHT)), F.lit(block_ngrams))
-    sides = {"host": is_host, "visitor": ~is_host}
-    n_blocks = (F.ceil(F.sum(F.when(on, weight)) / block_ngrams).alias(f"{side}_blocks") for side, on in sides.items())
-    placed = lookup(rows, materialize(rows.groupBy("group").agg(*n_blocks)), "group", "inner").join(texts, "row")
-    for side, on_side in sides.items():
-        own, every = F.pmod(F.xxhash64("row"), f"{side}_blocks"), F.sequence(F.lit(0), F.col(f"{side}_blocks") - 1)
-        placed = placed.withColumn(f"{side}_block", F.explode(F.when(on_side, F.array(own)).otherwise(every)))
-    tile = ("group", "host_block", "visitor_block")
-    tiles = placed.select(*tile, "is_host", "row", "label", "text").groupBy(*tile)
-    return materialize(tiles.applyInArrow(multiply_tile, "row bigint, label bigint, linked_to bigint"))
+    texts: DataFrame
+    rows: DataFrame
+    n: int
+    threshold: Fraction
+    block_ngrams: int
+
+    def multiply(self, members: DataFrame) -> DataFrame:
+        """Find the links between the hosts and the visitors of each ``group``.
+
+        ``members`` has ``group``, ``is_host``, ``row``, ``size`` and a ``label`` to report the row by.
+        Both sides are cut into blocks of about ``block_ngrams``, and each pair of blocks is one tile
+        of work. A tile returns no pairs, only each linked ``row`` with its ``label`` and the label
+        ``linked_to`` of its class's first row, hosts first.
+        """
+        placed = materialize(self._tiles(members).join(self.rows.select("row", "document"), "row"))
+        tiles = placed.join(self.texts.dropDuplicates(["document"]), "document").drop("document").groupBy(*_TILE)
+        n, threshold = self.n, self.threshold
+
+        def multiply_tile(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by([("is_host", "descending"), ("label", "ascending")])
+            firsts = linked_classes(list(ngram_sets(tile["text"].combine_chunks(), n)), threshold)
+            linked = tile.select(["row", "label"]).append_column("linked_to", tile["label"].take(firsts))
+            return linked.filter(pc.field("label") != pc.field("linked_to"))
+
+        return materialize(tiles.applyInArrow(multiply_tile, "row bigint, label bigint, linked_to bigint"))
+
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """Put each member in one block of its own side, and pair that with every block of the other side."""
+        weight = F.least(F.greatest("size", F.lit(_LEAST_ROW_WEIGHT)) / self.block_ngrams, F.lit(1))
+        sides = {"host": F.col("is_host"), "visitor": ~F.col("is_host")}
+        counts = (F.ceil(F.sum(F.when(on_side, weight))).alias(f"{side}_blocks") for side, on_side in sides.items())
+        placed = lookup(members, materialize(members.groupBy("group").agg(*counts)), "group", "inner")
+        for side, on_side in sides.items():
+            n_blocks = F.col(f"{side}_blocks")
+            own, every = F.array(F.pmod(F.xxhash64("row"), n_blocks)), F.sequence(F.lit(0), n_blocks - 1)
+            placed = placed.withColumn(f"{side}_block", F.explode(F.when(on_side, own).otherwise(every)))
+        return placed.groupBy(*_TILE, "row", "label").agg(F.max("is_host").alias("is_host"))

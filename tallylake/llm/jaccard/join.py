@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from tallylake.llm.arrays import small_batches
 from tallylake.llm.corpus import document_key, lean_steps, whole_text
-from tallylake.llm.jaccard.blocks import multiply
+from tallylake.llm.jaccard.blocks import Matrix
 from tallylake.llm.jaccard.incidence import SKETCH_SIZE, commonness, ngram_sets, rarest_prefix, sketch_cells
 from tallylake.llm.packed import sum_counters
 from tallylake.operators.components import connected_components
@@ -49,24 +49,26 @@ def similar_classes(documents: DataFrame, n: int = 5, threshold: float = 0.8, bl
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = documents.select(document_key().alias("document"), whole_text().alias("text"))
     with lean_steps(documents.sparkSession), tidy() as keep:
-        profiles = materialize(_profiles(texts, n, ratio))
-        rows = materialize(profiles.where("size > 0").dropDuplicates(["digest"]))
-        entries = _shared_entries(rows, ratio)
+        members, rows = _distinct_sets(texts, n, ratio)
+        matrix, entries = Matrix(texts, rows, n, ratio, block_ngrams), _shared_entries(rows, ratio)
         homes = materialize(_choose_leaders(entries))
-        wanted = rows.join(homes, "row", "left_semi").select("row", "document")
-        texts = materialize(texts.join(wanted, "document").dropDuplicates(["document"]).drop("document"))
-
-        around_leaders = multiply(_leaders_and_followers(homes), texts, n, ratio, block_ngrams)
-        clusters = materialize(_clusters(homes, around_leaders))
-        remaining = multiply(_undecided_rows(entries.join(clusters, "row")), texts, n, ratio, block_ngrams)
-        return keep(_label_documents(profiles, rows, _components(clusters, remaining)))
+        clusters = materialize(_clusters(homes, matrix.multiply(_leaders_and_followers(homes))))
+        remaining = matrix.multiply(_undecided_rows(entries.join(clusters, "row")))
+        return keep(_label_documents(members, rows, _components(clusters, remaining)))
 
 
 def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """The ``first`` document of each of ``similar_classes``, with all its columns, and once if its row is repeated."""
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     firsts = classes.where(F.col("document") == F.col("first"))
-    return rows.join(firsts, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
+    return rows.dropDuplicates(["document"]).join(firsts.select("document").distinct(), "document").select("row.*")
+
+
+def _distinct_sets(texts: DataFrame, n: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Every document with its set's ``size`` and ``digest``, and one matrix row for each set that is not empty."""
+    with materialized(_profiles(texts, n, threshold)) as profiles:
+        members = materialize(profiles.select("document", "size", "digest"))
+        return members, materialize(profiles.where("size > 0").dropDuplicates(["digest"]))
 
 
 def _profiles(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
@@ -181,9 +183,9 @@ def _components(clusters: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(clusters, merged, "label").select("row", F.coalesce("component", "label").alias("component"))
 
 
-def _label_documents(profiles: DataFrame, rows: DataFrame, components: DataFrame) -> DataFrame:
+def _label_documents(members: DataFrame, rows: DataFrame, components: DataFrame) -> DataFrame:
     by_digest = rows.join(components, "row", "left").select("digest", F.coalesce("component", "row").alias("component"))
-    members = lookup(profiles.select("document", "size", "digest"), materialize(by_digest), "digest")
+    members = lookup(members, materialize(by_digest), "digest")
     alone = F.when(F.col("size") == 0, F.col("document")).alias("alone")
     members = materialize(members.select("document", "size", F.struct("component", alone).alias("class")))
     classes = members.groupBy("class").agg(F.min("document").alias("first"), F.count("*").alias("class_size"))
