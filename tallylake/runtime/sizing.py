@@ -17,6 +17,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from. Unlike the optimizer's size, it is not inflated by joins."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(number).computeStats().sizeInBytes()) for number in range(inputs.size()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
