@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.runtime.files import escape_glob
+from tallylake.runtime.scratch import materialize
+from tallylake.runtime.sizing import input_bytes, shuffle_partitions
 from tallylake.sources.datasets import location
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -14,6 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Whole texts make large buffers outside the heap: Arrow batches, and one for every thread of a vectored Parquet read.
 SMALL_BUFFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "parquet.hadoop.vectored.io.enabled": "false"}
 
+_WORTH_A_FILE_BYTES = 1 << 20
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -38,6 +41,21 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"))
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Deal out anew the result of a step that is far too small to write a file for every shuffle partition.
+
+    The step itself runs as before. Its rows must not depend on the order in which a task receives its input.
+    """
+    partitions, cores = shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism
+    too_many = partitions > 10 * cores and input_bytes(rows) < partitions * _WORTH_A_FILE_BYTES
+    return rows.repartition(cores) if too_many else rows
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """``materialize``, ``in_few_files``."""
+    return materialize(in_few_files(rows))
+
+
 def configure(spark: SparkSession, settings: Mapping[str, str | None]) -> dict[str, str | None]:
     """Change settings of the session, and return what they were. None stands for unset."""
     before = {name: spark.conf.get(name, None) for name in settings}

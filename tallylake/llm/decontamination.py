@@ -7,9 +7,9 @@ match counts if the document fills the item's slots consistently.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.corpus import document_key, whole_text
+from tallylake.llm.corpus import document_key, store, whole_text
 from tallylake.operators.skew import lookup
-from tallylake.runtime.scratch import materialize, materialized
+from tallylake.runtime.scratch import materialized
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -79,7 +79,7 @@ def find_leaks(
         else:
             matches = _screened(windows, index).join(index.hint("merge"), "key")
         covered = _coverage(_alignments(matches))
-        return materialize(covered.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens))))
+        return store(covered.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens))))
 
 
 def flag_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def flag_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     totals = leaks.groupBy("document").agg(
         F.count("*").alias("n_items"), *(F.sum(name).alias(name) for name in ("matched_tokens", "changed_slots"))
     )
-    rows = lookup(documents.select(document_key().alias("document")), materialize(totals), "document")
+    rows = lookup(documents.select(document_key().alias("document")), store(totals), "document")
     figures = (F.coalesce(name, F.lit(0)).alias(name) for name in totals.columns[1:])
     return rows.select("document.doc_id", F.col("n_items").isNotNull().alias("contaminated"), *figures)
 
@@ -99,7 +99,7 @@ def flag_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 def drop_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows that ``flag_leaks`` finds clean, with all their columns."""
     rows = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
-    return lookup(rows, materialize(leaks.select("document").distinct()), "document", "left_anti").select("row.*")
+    return lookup(rows, store(leaks.select("document").distinct()), "document", "left_anti").select("row.*")
 
 
 def _slot_or_word(token: Column, value: Column) -> Column:

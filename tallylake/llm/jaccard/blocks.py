@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.llm.corpus import store
 from tallylake.llm.jaccard.incidence import linked_classes, ngram_sets
 from tallylake.operators.skew import lookup
-from tallylake.runtime.scratch import materialize
 
 # A row counts as at least this many n-grams, which bounds the rows of a block as well as its entries.
 _LEAST_ROW_WEIGHT = 512
@@ -38,24 +38,24 @@ class Matrix:
         of work. A tile returns no pairs, only each linked ``row`` with its ``label`` and the label
         ``linked_to`` of its class's first row, hosts first.
         """
-        placed = materialize(self._tiles(members).join(self.rows.select("row", "document"), "row"))
+        placed = store(self._tiles(members).join(self.rows.select("row", "document"), "row"))
         tiles = placed.join(self.texts.dropDuplicates(["document"]), "document").drop("document").groupBy(*_TILE)
         n, threshold = self.n, self.threshold
 
         def multiply_tile(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by([("is_host", "descending"), ("label", "ascending")])
+            tile = tile.sort_by([("is_host", "descending"), ("label", "ascending"), ("row", "ascending")])
             firsts = linked_classes(list(ngram_sets(tile["text"].combine_chunks(), n)), threshold)
             linked = tile.select(["row", "label"]).append_column("linked_to", tile["label"].take(firsts))
             return linked.filter(pc.field("label") != pc.field("linked_to"))
 
-        return materialize(tiles.applyInArrow(multiply_tile, "row bigint, label bigint, linked_to bigint"))
+        return store(tiles.applyInArrow(multiply_tile, "row bigint, label bigint, linked_to bigint"))
 
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Put each member in one block of its own side, and pair that with every block of the other side."""
         weight = F.least(F.greatest("size", F.lit(_LEAST_ROW_WEIGHT)) / self.block_ngrams, F.lit(1))
         sides = {"host": F.col("is_host"), "visitor": ~F.col("is_host")}
         counts = (F.ceil(F.sum(F.when(on_side, weight))).alias(f"{side}_blocks") for side, on_side in sides.items())
-        placed = lookup(members, materialize(members.groupBy("group").agg(*counts)), "group", "inner")
+        placed = lookup(members, store(members.groupBy("group").agg(*counts)), "group", "inner")
         for side, on_side in sides.items():
             n_blocks = F.col(f"{side}_blocks")
             own, every = F.array(F.pmod(F.xxhash64("row"), n_blocks)), F.sequence(F.lit(0), n_blocks - 1)

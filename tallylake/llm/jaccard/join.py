@@ -21,11 +21,12 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from tallylake.llm.arrays import small_batches
-from tallylake.llm.corpus import document_key, lean_steps, whole_text
+from tallylake.llm.corpus import document_key, in_few_files, lean_steps, store, whole_text
 from tallylake.llm.jaccard.blocks import Matrix
 from tallylake.llm.jaccard.incidence import SKETCH_SIZE, commonness, ngram_sets, rarest_prefix, sketch_cells
 from tallylake.llm.packed import sum_counters
 from tallylake.operators.components import connected_components
+from tallylake.operators.dedupe import first_per_key
 from tallylake.operators.skew import lookup
 from tallylake.runtime.scratch import materialize, materialized, tidy
 
@@ -51,10 +52,10 @@ def similar_classes(documents: DataFrame, n: int = 5, threshold: float = 0.8, bl
     with lean_steps(documents.sparkSession), tidy() as keep:
         members, rows = _distinct_sets(texts, n, ratio)
         matrix, entries = Matrix(texts, rows, n, ratio, block_ngrams), _shared_entries(rows, ratio)
-        homes = materialize(_choose_leaders(entries))
-        clusters = materialize(_clusters(homes, matrix.multiply(_leaders_and_followers(homes))))
+        homes = store(_choose_leaders(entries))
+        clusters = store(_clusters(homes, matrix.multiply(_leaders_and_followers(homes))))
         remaining = matrix.multiply(_undecided_rows(entries.join(clusters, "row")))
-        return keep(_label_documents(members, rows, _components(clusters, remaining)))
+        return keep(in_few_files(_label_documents(members, rows, _components(clusters, remaining))))
 
 
 def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def _distinct_sets(texts: DataFrame, n: int, threshold: Fraction) -> tuple[DataF
     """Every document with its set's ``size`` and ``digest``, and one matrix row for each set that is not empty."""
     with materialized(_profiles(texts, n, threshold)) as profiles:
         members = materialize(profiles.select("document", "size", "digest"))
-        return members, materialize(profiles.where("size > 0").dropDuplicates(["digest"]))
+        return members, store(first_per_key(profiles.where("size > 0"), ["digest"], ["row"]))
 
 
 def _profiles(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
@@ -104,8 +105,8 @@ def _shared_entries(rows: DataFrame, threshold: Fraction) -> DataFrame:
     reach = F.expr(f"(size - rank) * {part + whole} div {part} - size").alias("reach")
     ranked = rows.select("row", "size", F.posexplode("prefix").alias("rank", "ngram"))
     entries = ranked.select("ngram", "row", "size", reach)
-    with materialized(entries.groupBy("ngram").count().where("count > 1").drop("count")) as shared:
-        return materialize(lookup(entries, shared, "ngram", "left_semi"))
+    shared = store(entries.groupBy("ngram").count().where("count > 1").drop("count"))
+    return store(lookup(entries, shared, "ngram", "left_semi"))
 
 
 def _within_reach(size: str, reach: str, other_size: str, other_reach: str) -> Column:
@@ -118,7 +119,7 @@ def _choose_leaders(entries: DataFrame) -> DataFrame:
     A column is led by the row in which it comes earliest: the row with the least of its own.
     """
     candidate = F.struct((F.col("size") / F.col("reach")).alias("lateness"), "row", "size", "reach")
-    leaders = materialize(entries.groupBy("ngram").agg(F.min(candidate).alias("best")))
+    leaders = store(entries.groupBy("ngram").agg(F.min(candidate).alias("best")))
     out_of_reach = ~_within_reach("size", "reach", "best.size", "best.reach")
     option = F.struct(out_of_reach.alias("out_of_reach"), "best.lateness", F.col("best.row").alias("leader"))
     chosen = lookup(entries, leaders, "ngram", "inner").groupBy("row", "size").agg(F.min(option).alias("option"))
@@ -135,7 +136,7 @@ def _leaders_and_followers(homes: DataFrame) -> DataFrame:
 def _clusters(homes: DataFrame, links: DataFrame) -> DataFrame:
     """Sort each leader's rows into those ``connected`` to it, which take it as their ``label``, and the rest."""
     connected = (F.col("row") == F.col("leader")) | F.col("linked_to").eqNullSafe(F.col("leader"))
-    sized = lookup(homes, materialize(homes.groupBy("leader").count()), "leader", "inner")
+    sized = lookup(homes, store(homes.groupBy("leader").count()), "leader", "inner")
     far = (F.col("out_of_reach") & ~connected).alias("far")
     return sized.join(links.drop("label"), "row", "left").select(
         "row",
@@ -150,11 +151,11 @@ def _undecided_rows(entries: DataFrame) -> DataFrame:
     Bounds are first tested between whole clusters within a column. The smaller row of a linked pair
     reaches at least its own size, so columns where no row does that, such as boilerplate, pair nothing.
     """
-    entries = materialize(entries)
+    entries = store(entries)
     cells = entries.groupBy("ngram", "cluster").agg(
         F.min("size").alias("size"), F.max("reach").alias("reach"), F.count("*").alias("n_rows")
     )
-    cells = materialize(cells.select("ngram", F.struct("cluster", "size", "reach", "n_rows").alias("cell")))
+    cells = store(cells.select("ngram", F.struct("cluster", "size", "reach", "n_rows").alias("cell")))
     cell, other = F.col("cell"), F.col("other")
     open_inside = ~cell["cluster"]["connected"] & (cell["n_rows"] > 1)
     meetings = (
@@ -171,7 +172,7 @@ def _undecided_rows(entries: DataFrame) -> DataFrame:
     own, theirs = F.col("cluster"), other["cluster"]
     roles = F.when(own == theirs, F.array(F.lit(True), F.lit(False))).otherwise(F.array(own > theirs))
     placed = met.select(F.greatest(own, theirs).alias("group"), "row", "size", "label", roles.alias("roles")).distinct()
-    return materialize(placed.withColumn("is_host", F.explode("roles")).drop("roles").distinct())
+    return store(placed.withColumn("is_host", F.explode("roles")).drop("roles").distinct())
 
 
 def _components(clusters: DataFrame, links: DataFrame) -> DataFrame:
@@ -179,15 +180,15 @@ def _components(clusters: DataFrame, links: DataFrame) -> DataFrame:
     followers = clusters.where("row != label")
     leading_too = followers.join(followers.select(F.col("label").alias("row")).distinct(), "row").select("row", "label")
     edges = links.select("label", "linked_to").union(leading_too).toDF("node", "neighbour")
-    merged = materialize(connected_components(edges).withColumnRenamed("node", "label"))
+    merged = store(connected_components(edges).withColumnRenamed("node", "label"))
     return lookup(clusters, merged, "label").select("row", F.coalesce("component", "label").alias("component"))
 
 
 def _label_documents(members: DataFrame, rows: DataFrame, components: DataFrame) -> DataFrame:
     by_digest = rows.join(components, "row", "left").select("digest", F.coalesce("component", "row").alias("component"))
-    members = lookup(members, materialize(by_digest), "digest")
+    members = lookup(members, store(by_digest), "digest")
     alone = F.when(F.col("size") == 0, F.col("document")).alias("alone")
-    members = materialize(members.select("document", "size", F.struct("component", alone).alias("class")))
+    members = store(members.select("document", "size", F.struct("component", alone).alias("class")))
     classes = members.groupBy("class").agg(F.min("document").alias("first"), F.count("*").alias("class_size"))
-    labelled = lookup(members, materialize(classes), "class", "inner")
+    labelled = lookup(members, store(classes), "class", "inner")
     return labelled.select("document", F.col("size").alias("n_shingles"), "first", "class_size")

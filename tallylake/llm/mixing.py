@@ -7,9 +7,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.llm.corpus import whole_text, words
+from tallylake.llm.corpus import store, whole_text, words
 from tallylake.operators.skew import lookup
-from tallylake.runtime.scratch import materialize, materialized
+from tallylake.runtime.scratch import materialized
 
 _BISECTIONS = 60
 
@@ -56,7 +56,7 @@ def mix_sources(
     )
     with materialized(rows.drop("document")) as sizes:
         exponent, budgets = _budgets(sizes, target_entropy, max_epochs, total_tokens)
-        visits = materialize(_block_visits(_in_blocks(sizes, budgets), seed))
+        visits = store(_block_visits(_in_blocks(sizes, budgets), seed))
     sources = budgets.select("origin.source", "source_tokens", "weight", "budget")
     return Mix(exponent, sources, _draw(_in_blocks(rows, budgets), visits))
 
@@ -96,7 +96,7 @@ def _budgets(
     totals = sizes.groupBy("origin").agg(
         F.sum("n_tokens").alias("source_tokens"), F.ceil(F.sqrt(F.count("*"))).alias("n_blocks")
     )
-    totals = materialize(totals)
+    totals = store(totals)
     # Sources may be many, but T tokens allow fewer than sqrt(2T) different totals.
     histogram = sorted(totals.groupBy("source_tokens").count().collect())
     source_tokens, sources = np.array(histogram, float).reshape(-1, 2).T
@@ -121,7 +121,8 @@ def _block_visits(sizes: DataFrame, seed: int) -> DataFrame:
     shuffled = Window.partitionBy("origin", "epoch").orderBy(draw, "block")
     offset = F.col("epoch") * F.col("source_tokens") + F.sum("n_tokens").over(shuffled) - F.col("n_tokens")
     reached = visits.withColumn("offset", offset).where(F.col("offset") < F.col("budget"))
-    return reached.groupBy("origin", "block").agg(F.collect_list(F.struct("epoch", "offset")).alias("visits"))
+    in_order = F.sort_array(F.collect_list(F.struct("epoch", "offset")))
+    return reached.groupBy("origin", "block").agg(in_order.alias("visits"))
 
 
 def _draw(rows: DataFrame, visits: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.llm.arrays import portions, small_batches
-from tallylake.llm.corpus import document_key, lean_steps, whole_text
+from tallylake.llm.corpus import document_key, in_few_files, lean_steps, store, whole_text
 from tallylake.llm.repeats.windows import anchored_segments, cut_out, repeated_spans
 from tallylake.operators.skew import lookup
 from tallylake.runtime.scratch import materialize, tidy
@@ -107,11 +107,11 @@ def _shared_segments(pieces: DataFrame, window: int, anchor_bytes: int, crowd_by
             (F.sum("length") > crowd_bytes).alias("crowded"),
             F.min(place).alias("home"),
         )
-        shared = lookup(marks, materialize(totals.where("shared").drop("shared")), "anchor", "inner")
-        wanted = keep(_joined_up(shared))
+        shared = lookup(marks, store(totals.where("shared").drop("shared")), "anchor", "inner")
+        wanted = keep(in_few_files(_joined_up(shared)))
     segments = pieces.join(wanted, "piece").select("document", "start", "data", F.inline("places"))
     start, data = F.col("start") + F.col("offset"), F.substring("data", F.col("offset") + 1, F.col("length"))
-    return materialize(segments.select("lane", "crowded", "document", start.alias("start"), data.alias("data")))
+    return store(segments.select("lane", "crowded", "document", start.alias("start"), data.alias("data")))
 
 
 def _joined_up(marks: DataFrame) -> DataFrame:
@@ -126,13 +126,14 @@ def _joined_up(marks: DataFrame) -> DataFrame:
     joined = dealt.repartition("piece").groupBy("piece", "lane", "crowded", "shift").agg(
         F.min(offset).alias("offset"), (F.max(offset + F.col("length")) - F.min(offset)).alias("length")
     )
-    return joined.groupBy("piece").agg(F.collect_list(F.struct("lane", "crowded", "offset", "length")).alias("places"))
+    places = F.sort_array(F.collect_list(F.struct("offset", "length", "lane", "crowded")))
+    return joined.groupBy("piece").agg(places.alias("places"))
 
 
 def _earliest_copies(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The earliest copy of each distinct segment, and the spans of the later ones, whose windows are all repeats."""
     earliest = segments.groupBy("lane", "data").agg(F.min(F.struct("document", "start")).alias("place"))
-    earliest = materialize(earliest.select("lane", "place.*", "data"))
+    earliest = store(earliest.select("lane", "place.*", "data"))
     spans = segments.select("document", "start", (F.col("start") + F.length("data")).alias("end"))
     return earliest, spans.join(earliest, ["document", "start"], "left_anti")
 

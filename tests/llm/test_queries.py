@@ -3,6 +3,7 @@
 import pytest
 
 from tallylake.llm import queries
+from tallylake.llm.corpus import store
 from tallylake.llm.pii.pseudonyms import KEY_SETTING
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import frame, settings
@@ -40,3 +41,9 @@ def test_no_document_is_lost(spark, tables, query):
     folder, ids = tables
     with settings(spark, {KEY_SETTING: "made up for the test"}):
         assert {row.doc_id for row in query(spark, folder).collect()} == ids
+
+
+def test_a_small_intermediate_table_is_not_scattered_over_many_files(spark, as_if_large):
+    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        counts = store(spark.range(1000).join(spark.range(2000), "id").groupBy("id").count())
+    assert counts.count() == 1000 and len(counts.inputFiles()) <= spark.sparkContext.defaultParallelism
