@@ -41,21 +41,27 @@ def refresh_silver(
     latest = bronze.head().version
     if latest == already_read and not (rebuild or taking_over):
         return table
-    mark = None if rebuild else high_water_mark(start_from, "loaded_at") if taking_over else newest_load(table)
-    pending = newer_than(bronze.read(latest, without=already_read), "loaded_at", mark)
 
-    with tidy():
-        first_write = [partial(table.replace, start_from)] if taking_over else []
-        delta, rejects, newest = together(lake.spark, partial(_triage, pending, source, strict), *first_write)[0]
-        newest = newest or mark
-        notes = {"bronze_version": latest, "newest_load": newest and newest.isoformat()}
-        # The quarantine goes first: once Silver has moved on, no later run reads these rows again.
+    def read_new_rows() -> tuple[datetime | None, DataFrame, DataFrame, datetime | None]:
+        mark = None if rebuild else high_water_mark(start_from, "loaded_at") if taking_over else newest_load(table)
+        pending = newer_than(bronze.read(latest, without=already_read), "loaded_at", mark)
+        return mark, *_triage(pending, source, strict)
+
+    def keep_rejects() -> None:
         if rebuild:
             quarantine.replace(rejects)
-            table.replace(delta, notes)
         else:
             quarantine.append(_of_other_loads(rejects, newer_than(quarantine.read(), "loaded_at", mark)))
-            table.upsert(delta, source.key, notes)
+
+    with tidy():
+        first_write = [partial(table.replace, start_from)] if taking_over else []
+        mark, delta, rejects, newest = together(lake.spark, read_new_rows, *first_write)[0]
+        newest = newest or mark
+        notes = {"bronze_version": latest, "newest_load": newest and newest.isoformat()}
+        merge = partial(table.replace, delta, notes) if rebuild else partial(table.upsert, delta, source.key, notes)
+        # The quarantine is committed first: once Silver has moved on, no later run reads these rows again.
+        with table.committing_last():
+            together(lake.spark, merge, keep_rejects)
     return table
 
 

@@ -14,7 +14,8 @@ keeps reading the version that it started with. Each table has one writer at a t
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -99,6 +100,7 @@ class Table:
         self.spec = spec
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(spec.schema)
+        self._waiting: list[Commit] | None = None
 
     def head(self) -> Commit:
         """The latest commit."""
@@ -173,6 +175,17 @@ class Table:
         keys = delta.select(key).where(F.col(key).isNotNull())
         self.rewrite(keys, lambda stored: merge.upsert(stored, delta.select(*stored.columns), key), notes)
 
+    @contextmanager
+    def committing_last(self) -> Iterator[None]:
+        """Let one change write its files within the block, but appear only once the whole block has succeeded."""
+        self._waiting = waiting = []
+        try:
+            yield
+        finally:
+            self._waiting = None
+        for commit in waiting:
+            self._publish(commit)
+
     def follow(self, upstream: "Table", derive: Callable[[DataFrame], DataFrame]) -> None:
         """Append ``derive`` of the rows that the append-only ``upstream`` has written since the last call."""
         seen, latest = self.head().notes.get("upstream_version", 0), upstream.head().version
@@ -258,7 +271,13 @@ class Table:
         notes = {**head.notes, **(notes or {})}
         commit = Commit(head.version + 1, self.spec.schema, self.spec.period, sorted(folders), notes, self.spec.key)
         if (commit.schema, commit.folders, commit.notes) != (head.schema, head.folders, head.notes):
+            self._publish(commit)
+
+    def _publish(self, commit: Commit) -> None:
+        if self._waiting is None:
             self.folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
+        else:
+            self._waiting.append(commit)
 
 
 def _typed(value: str, column: StructField) -> str:

@@ -72,6 +72,18 @@ def test_a_rerun_after_any_stop_gives_the_same_tables(spark, lake, awkward_table
     assert_rows(lake.table(TICKETS.rejects).read(), quarantined)
 
 
+@pytest.mark.parametrize("full_refresh", [False, True])
+def test_silver_does_not_move_on_until_its_rejects_are_safe(lake, load, full_refresh):
+    load("2025-06-01", record("T1"))
+    silver = refresh_silver(lake, TICKETS)
+    load("2025-06-02", record("T2"), record("T3", price="free"))
+    with stopped_before_commit("rejected_tickets"):
+        refresh_silver(lake, TICKETS, full_refresh)
+    assert values(silver.read(), "ticket_id") == ["T1"]
+    assert values(refresh_silver(lake, TICKETS, full_refresh).read(), "ticket_id") == ["T1", "T2"]
+    assert values(lake.table(TICKETS.rejects).read(), "reason") == ["bad_price"]
+
+
 def test_a_load_reaches_a_silver_table_that_was_stamped_by_a_clock_running_ahead(spark, lake):
     stored = {"ticket_id": "T1", "batch_id": "b", "loaded_at": utc_now() + timedelta(hours=9)}
     lake.table(TICKETS.silver).replace(frame(spark, "fact_tickets", [stored]))
