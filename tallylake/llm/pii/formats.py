@@ -1,9 +1,10 @@
 """The kinds of personal data: how each is recognised, validated and permuted within its own format."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from ipaddress import AddressValueError, IPv6Address
 from itertools import batched
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -30,6 +31,7 @@ _DATE_LAYOUTS = (
 _DATE_READERS = [re.compile(re.sub(r"\{(\w+)[:\d]*\}", r"(?P<\1>\\w+)", x.replace(".", r"\."))) for x in _DATE_LAYOUTS]
 
 _ALPHABET_OF = {letter: alphabet for alphabet in (digits, ascii_lowercase, ascii_uppercase) for letter in alphabet}
+_HEX_ALPHABET_OF = {letter: alphabet for alphabet in (digits, "abcdef", "ABCDEF") for letter in alphabet}
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that a US social security number can have.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -69,11 +71,13 @@ def _laid_out_like(value: str, compact: str) -> str:
     return "".join(next(characters) if character in _ALPHABET_OF else character for character in value)
 
 
-def _permute_characters(value: str, permutation: Permutation, tweak: str) -> str:
+def _permute_characters(
+    value: str, permutation: Permutation, tweak: str, alphabet_of: Mapping[str, str] = _ALPHABET_OF
+) -> str:
     """Digits become digits and ASCII letters become letters of the same case. Other characters stay."""
     permuted = []
     for part in batched(_compact(value), _CHARACTERS_PER_NUMBER):
-        alphabets = [_ALPHABET_OF[character] for character in part]
+        alphabets = [alphabet_of[character] for character in part]
         places = permutation.digits(list(map(str.index, alphabets, part)), list(map(len, alphabets)), tweak)
         permuted += (alphabet[place] for alphabet, place in zip(alphabets, places, strict=True))
     return _laid_out_like(value, "".join(permuted))
@@ -128,6 +132,21 @@ def _ipv4(value: str, permutation: Permutation) -> str | None:
     return permuted and _laid_out_like(value, permuted)
 
 
+def _ipv6(value: str, permutation: Permutation) -> str | None:
+    try:
+        IPv6Address(value)
+    except AddressValueError:
+        return None
+    # Code has valid look-alikes, such as the slice 1::2 and the name Face::add.
+    if len(re.findall("[^:]+", value)) < 3 or not re.search("[0-9]", value):
+        return None
+    return _permute_characters(value, permutation, "ipv6", _HEX_ALPHABET_OF)
+
+
+def _mac(value: str, permutation: Permutation) -> str:
+    return _permute_characters(value, permutation, "mac", _HEX_ALPHABET_OF)
+
+
 def _write_date(day: date, layout: str) -> str:
     return layout.format(year=day.year, month=day.month, day=day.day, name=_MONTHS[day.month - 1])
 
@@ -168,12 +187,16 @@ def _secret(value: str, permutation: Permutation) -> str | None:
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?[ \t]{0,8}"
 _END = r"(?![0-9A-Za-z])"
 _NO_FRACTION = r"(?<![0-9]\.)"
+_HEX = "[0-9A-Fa-f]"
 
 FORMATS = (
     Format("email", r"[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}[A-Za-z]{2,24}" + _END, _email),
     Format("access_key", r"(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})" + _END, _access_key),
     # After a colon only a quoted value or one with a digit counts, since prose has "the secret: patience".
     Format("secret", r"[^\s\"']{6,}", _secret, _SECRET_NAME + r"(?:=|:(?= ?(?:[\"']|\S{0,64}[0-9])))[ \t]{0,8}[\"']?"),
+    Format("secret", r"(?=[A-Za-z._~+/-]{0,64}[0-9])[0-9A-Za-z._~+/-]{15,}[0-9A-Za-z]", _secret, "Bearer "),
+    Format("ipv6", rf"{_HEX}{{1,4}}+(?:::?{_HEX}{{1,4}}+){{2,7}}+(?:::)?(?!\.[0-9])" + _END, _ipv6),
+    Format("mac", rf"{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})" + _END, _mac),
     Format("iban", r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9]{1,3})?)" + _END, _iban),
     Format("card", _NO_FRACTION + r"[0-9]{13,19}" + _END, _card),
     Format("card", r"[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})" + _END, _card),
@@ -187,4 +210,4 @@ FORMATS = (
 )
 
 # Every value of every format has a match of this, in Python's and in Java's dialect.
-HINT = rf"[0-9@]|A[KS]IA|gh._|{_SECRET_NAME}[=:]"
+HINT = rf"[0-9@]|[:-]{_HEX}{{2}}[:-]|A[KS]IA|gh._|{_SECRET_NAME}[=:]"

@@ -35,9 +35,9 @@ def session_key(spark: SparkSession) -> bytes:
 def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data and credentials in ``text``, and add ``pii_spans``: their kinds and places.
 
-    Emails, phone, card, account and social security numbers, IPv4 addresses, dates, access keys
-    and assigned secrets become other valid values of the same format. A pseudonym depends only on
-    ``key`` and the value, so equal values stay linked across documents and runs with no lookup
+    Emails, phone, card, account and social security numbers, IP and MAC addresses, dates, access keys,
+    bearer tokens and assigned secrets become other valid values of the same format. A pseudonym depends
+    only on ``key`` and the value, so equal values stay linked across documents and runs with no lookup
     table and no shuffle. Numbers that fail their validation, such as the Luhn check, stay.
 
     Spans count code points of the new text from 0, and exclude ``end``. Every row comes back with
