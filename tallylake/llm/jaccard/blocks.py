@@ -5,11 +5,11 @@ from fractions import Fraction
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.corpus import store
-from tallylake.llm.jaccard.incidence import linked_classes, ngram_sets
+from tallylake.llm.jaccard.incidence import link_matrix, linked_classes, ngram_sets
 from tallylake.operators.skew import lookup
 
 # A row counts as at least this many n-grams, which bounds the rows of a block as well as its entries.
@@ -38,8 +38,7 @@ class Matrix:
         of work. A tile returns no pairs, only each linked ``row`` with its ``label`` and the label
         ``linked_to`` of its class's first row, hosts first.
         """
-        placed = store(self._tiles(members).join(self.rows.select("row", "document"), "row"))
-        tiles = placed.join(self.texts.dropDuplicates(["document"]), "document").drop("document").groupBy(*_TILE)
+        tiles = self._with_texts(self._tiles(members)).groupBy(*_TILE)
         n, threshold = self.n, self.threshold
 
         def multiply_tile(tile: pa.Table) -> pa.Table:
@@ -50,9 +49,42 @@ class Matrix:
 
         return store(tiles.applyInArrow(multiply_tile, "row bigint, label bigint, linked_to bigint"))
 
+    def count_links(self, members: DataFrame) -> DataFrame:
+        """For each ``row``, the ``linked_copies``: the ``copies`` of all other rows of its ``group`` that it links to.
+
+        ``members`` has those three columns and ``size``. A group is cut into blocks, and a tile is one block with
+        itself or with a later one. It returns one sum for each of its rows, never the pairs.
+        """
+        blocks = members.groupBy("group").agg(F.ceil(F.sum(self._share_of_block())).alias("n_blocks"))
+        placed = lookup(members, store(blocks), "group", "inner").select(
+            "group",
+            "row",
+            "copies",
+            F.pmod(F.xxhash64("row"), "n_blocks").alias("block"),
+            F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("facing"),
+        )
+        corners = {"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
+        tiles = self._with_texts(placed.withColumns(corners)).groupBy("group", *corners)
+        n, threshold = self.n, self.threshold
+
+        def count_tile(tile: pa.Table) -> pa.Table:
+            links = link_matrix(list(ngram_sets(tile["text"].combine_chunks(), n)), threshold)
+            links &= tile["facing"].to_numpy()[:, None] == tile["block"].to_numpy()
+            return pa.table({"row": tile["row"], "copies": links @ tile["copies"].to_numpy()})
+
+        counts = tiles.applyInArrow(count_tile, "row bigint, copies bigint")
+        return store(counts.groupBy("row").agg(F.sum("copies").alias("linked_copies")))
+
+    def _with_texts(self, placed: DataFrame) -> DataFrame:
+        placed = store(placed.join(self.rows.select("row", "document"), "row"))
+        return placed.join(self.texts.dropDuplicates(["document"]), "document").drop("document")
+
+    def _share_of_block(self) -> Column:
+        return F.least(F.greatest("size", F.lit(_LEAST_ROW_WEIGHT)) / self.block_ngrams, F.lit(1))
+
     def _tiles(self, members: DataFrame) -> DataFrame:
         """Put each member in one block of its own side, and pair that with every block of the other side."""
-        weight = F.least(F.greatest("size", F.lit(_LEAST_ROW_WEIGHT)) / self.block_ngrams, F.lit(1))
+        weight = self._share_of_block()
         sides = {"host": F.col("is_host"), "visitor": ~F.col("is_host")}
         counts = (F.ceil(F.sum(F.when(on_side, weight))).alias(f"{side}_blocks") for side, on_side in sides.items())
         placed = lookup(members, store(members.groupBy("group").agg(*counts)), "group", "inner")

@@ -72,18 +72,24 @@ def overlap_counts(sets: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
+def link_matrix(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
+    """Which of the sets have a Jaccard similarity of at least ``threshold``. None is linked to itself."""
+    sizes, (part, whole) = np.array([len(own) for own in sets]), threshold.as_integer_ratio()
+    # Similarity t needs an overlap of t / (1 + t) times the sum of the two sizes.
+    links = overlap_counts(sets) >= -(-np.add.outer(sizes, sizes) * part // (part + whole))
+    np.fill_diagonal(links, False)
+    return links
+
+
 def linked_classes(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     """For each set, the first set that it reaches through links of at least ``threshold`` Jaccard similarity."""
-    counts, sizes = overlap_counts(sets), np.array([len(own) for own in sets])
-    firsts = np.full(len(sets), -1)
+    links, firsts = link_matrix(sets, threshold), np.full(len(sets), -1)
     for first in range(len(sets)):
         if firsts[first] >= 0:
             continue
         firsts[first], reached = first, [first]
         for row in reached:
-            # Similarity t needs an overlap of t / (1 + t) times the sum of the two sizes.
-            bounds = -(-(sizes + sizes[row]) * threshold.numerator // (threshold.numerator + threshold.denominator))
-            linked = ((counts[row] >= bounds) & (firsts < 0)).nonzero()[0]
+            linked = (links[row] & (firsts < 0)).nonzero()[0]
             firsts[linked] = first
             reached.extend(linked)
     return firsts

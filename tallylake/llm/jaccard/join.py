@@ -33,7 +33,9 @@ from tallylake.runtime.scratch import materialize, materialized, tidy
 _BYTES_PER_BATCH = 1 << 20
 
 
-def similar_classes(documents: DataFrame, n: int = 5, threshold: float = 0.8, block_ngrams: int = 1 << 18) -> DataFrame:
+def similar_classes(
+    documents: DataFrame, n: int = 5, threshold: float = 0.8, block_ngrams: int = 1 << 18, count_links: bool = False
+) -> DataFrame:
     """One row per input row: ``document`` (see ``document_key``), ``n_shingles``, ``first`` and ``class_size``.
 
     A document is its set of n-grams of words, with A-Z lower-cased; fewer than n words make one
@@ -41,9 +43,12 @@ def similar_classes(documents: DataFrame, n: int = 5, threshold: float = 0.8, bl
     the least document that links lead to. N-grams are compared by 64-bit codes. ``block_ngrams``
     bounds a task's work and never changes the result.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links to directly. Classes do
+    not need it, and its work grows with the square of the number of different sets within one class.
+
     A null text, or one without words, has an empty set and links with nothing. Repeated rows get
-    the same result and each count towards ``class_size``. A null id is the least. Other columns
-    are ignored.
+    the same result and each count towards ``class_size`` and ``n_links``. A null id is the least.
+    Other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -55,7 +60,11 @@ def similar_classes(documents: DataFrame, n: int = 5, threshold: float = 0.8, bl
         homes = store(_choose_leaders(entries))
         clusters = store(_clusters(homes, matrix.multiply(_leaders_and_followers(homes))))
         remaining = matrix.multiply(_undecided_rows(entries.join(clusters, "row")))
-        return keep(in_few_files(_label_documents(members, rows, _components(clusters, remaining))))
+        sets = rows.join(_components(clusters, remaining), "row", "left")
+        sets = store(sets.select("digest", F.coalesce("component", "row").alias("component")))
+        if count_links:
+            sets = store(_with_link_counts(sets, members, matrix))
+        return keep(in_few_files(_label_documents(members, sets)))
 
 
 def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
@@ -184,11 +193,21 @@ def _components(clusters: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(clusters, merged, "label").select("row", F.coalesce("component", "label").alias("component"))
 
 
-def _label_documents(members: DataFrame, rows: DataFrame, components: DataFrame) -> DataFrame:
-    by_digest = rows.join(components, "row", "left").select("digest", F.coalesce("component", "row").alias("component"))
-    members = lookup(members, store(by_digest), "digest")
+def _with_link_counts(sets: DataFrame, members: DataFrame, matrix: Matrix) -> DataFrame:
+    """Add ``n_links``: a set's other copies, and the copies of the sets that it links to, which share its component."""
+    copies = members.groupBy("digest").agg(F.count("*").alias("copies"))
+    sets = store(sets.join(copies, "digest").join(matrix.rows.select("digest", "row", "size"), "digest"))
+    varied = store(sets.groupBy("component").count().where("count > 1").drop("count"))
+    linked = matrix.count_links(lookup(sets, varied, "component", "left_semi").withColumnRenamed("component", "group"))
+    n_links = F.col("copies") - 1 + F.zeroifnull("linked_copies")
+    return sets.join(linked, "row", "left").select("digest", "component", n_links.alias("n_links"))
+
+
+def _label_documents(members: DataFrame, sets: DataFrame) -> DataFrame:
+    links = [F.zeroifnull("n_links").alias("n_links")] if "n_links" in sets.columns else []
+    members = lookup(members, sets, "digest")
     alone = F.when(F.col("size") == 0, F.col("document")).alias("alone")
-    members = store(members.select("document", "size", F.struct("component", alone).alias("class")))
+    members = store(members.select("document", "size", F.struct("component", alone).alias("class"), *links))
     classes = members.groupBy("class").agg(F.min("document").alias("first"), F.count("*").alias("class_size"))
     labelled = lookup(members, store(classes), "class", "inner")
-    return labelled.select("document", F.col("size").alias("n_shingles"), "first", "class_size")
+    return labelled.select("document", F.col("size").alias("n_shingles"), "first", "class_size", *links)

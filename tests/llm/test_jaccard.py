@@ -79,8 +79,20 @@ def test_odd_rows(spark):
     assert_rows(keep_one_per_class(table, classes), documents(spark, list(set(odd_rows()))))
 
 
-def test_an_empty_table(spark):
-    assert similar_classes(documents(spark, [])).collect() == []
+def test_every_direct_link_is_counted_across_blocks_and_copies(spark, as_if_large):
+    page = prose(1, 200)
+    texts = [*(edited(page, seed % 30, seed % 5) for seed in range(40)), prose(2, 50), "a b", "A  b", "", "", None]
+    rows = [*enumerate(texts), (0, texts[0]), (None, page)]
+    sets = [shingles(text, 5) for _, text in rows]
+    n_links = [sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    assert len(set(n_links)) > 5
+    counted = similar_classes(documents(spark, rows), block_ngrams=3000, count_links=True)
+    assert_rows(counted.select("document.doc_id", "n_links"), zip((row[0] for row in rows), n_links, strict=True))
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table(spark, count_links):
+    assert similar_classes(documents(spark, []), count_links=count_links).collect() == []
 
 
 def test_the_given_documents(spark):
