@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,9 @@ _STRETCH_BITS = 9
 _BYTES_MARKED_AT_ONCE = 1 << 21
 _BYTES_SORTED_AT_ONCE = 1 << 19
 
+# In UTF-8 bytes read as Latin-1: the rest of a character at the start, or the beginning of one at the end.
+_CUT_CHARACTER = r"\A[\x80-\xBF]+|(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
+
 _MARKS = "anchor bigint, piece bigint, offset int, length int, lead int, periodic boolean"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _ARROW_CUT = pa.struct({"kept": pa.binary(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
@@ -41,7 +44,8 @@ def remove_repeats(documents: DataFrame, window: int = 100, crowd_bytes: int = 1
     Earlier means a smaller ``doc_id``, or the same document and a smaller offset. Matches may
     overlap but never cross documents, and are judged on the input. There is one row per input row:
     ``doc_id``, ``n_bytes``, the ``kept`` bytes and the ``removed`` spans (from 0, without ``end``).
-    A span may cut a character. An anchor with over ``crowd_bytes`` of text is split, to the same result.
+    A span may cut a character, so ``text`` holds the characters that were kept whole. An anchor with
+    over ``crowd_bytes`` of text is split, to the same result.
 
     A null text is empty. Rows with the same id and text are one document and get the same result.
     A null id comes first, and different texts under one id are ordered by their hashes. Other
@@ -67,9 +71,21 @@ def remove_repeats(documents: DataFrame, window: int = 100, crowd_bytes: int = 1
         F.length("data").cast("bigint").alias("n_bytes"),
         F.coalesce(cut["kept"], "data").alias("kept"),
         cut["removed"].alias("removed"),
+        _whole_characters(F.col("data"), cut["removed"]).alias("text"),
     )
 
 
+def _whole_characters(data: Column, removed: Column) -> Column:
+    """Each stretch between the spans is trimmed on its own, so two halves never join into a new character."""
+
+    def trimmed(start: Column, end: Column) -> Column:
+        stretch = F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
+        return F.regexp_replace(F.decode(stretch, "ISO-8859-1"), _CUT_CHARACTER, "")
+
+    starts, ends = F.array_prepend(removed["end"], 0), F.array_append(removed["start"], F.length(data))
+    return F.encode(F.array_join(F.zip_with(starts, ends, trimmed), ""), "ISO-8859-1").cast("string")
+
+
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
     """Pieces (``document``, ``start``, ``data``) of bounded length that hold every window once."""
     starts = F.explode(F.sequence(F.lit(0), F.length("data") - window, F.lit(_PIECE_BYTES)))

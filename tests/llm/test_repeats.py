@@ -27,7 +27,8 @@ def by_brute_force(rows, window):
                 removed[start : start + window] = b"x" * window
             seen.add(data[start : start + window])
         kept = bytes(byte for byte, gone in zip(data, removed, strict=True) if not gone)
-        results[doc_id, text] = (doc_id, len(data), kept, [run.span() for run in re.finditer(b"x+", removed)])
+        whole = "".join(data[slice(*run.span())].decode(errors="ignore") for run in re.finditer(b"[^x]+", removed))
+        results[doc_id, text] = (doc_id, len(data), kept, [run.span() for run in re.finditer(b"x+", removed)], whole)
     return [results[row] for row in rows]
 
 
@@ -60,6 +61,12 @@ def test_splitting_all_anchors_or_none_gives_the_same_on_a_tiny_alphabet(spark,
     assert_rows(remove_repeats(documents(spark, rows), 11, crowd_bytes), by_brute_force(rows, 11))
 
 
+def test_halves_of_cut_characters_are_left_out_of_the_text(spark):
+    rows = [(1, "Ã repeated 😀"), (2, "€Ń repeated 😁€")]
+    later = remove_repeats(documents(spark, rows), window=8).where("doc_id = 2").first()
+    assert later.kept.decode() == "€Ł€" and later.text == "€€"
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
@@ -68,6 +75,6 @@ def test_the_given_documents(spark):
     rows = [tuple(row) for row in read(spark, given_tables("sf0.01"), "documents").select("doc_id", "text").collect()]
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, kept, spans in by_brute_force(rows, 100)
+        for doc_id, size, kept, spans, _ in by_brute_force(rows, 100)
     ]
     assert_rows(repeated_passages(spark, given_tables("sf0.01")), expected)
