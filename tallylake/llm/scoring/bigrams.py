@@ -1,15 +1,13 @@
 """The work inside the tasks: tokens as bigram keys, and interpolated Kneser-Ney probabilities."""
 
-from dataclasses import dataclass
-from functools import cached_property
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from tallylake.llm.arrays import ASCII_SPACE, token_hashes
+from tallylake.llm.packed import sum_by_key
 
-BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
+# A lookup gives zero for a missing key, which makes that the id of all tokens outside the vocabulary.
+UNKNOWN, BOUNDARY, FIRST_WORD = range(3)
 DISCOUNT = 0.75
 
 # A token is a run of letters, digits and non-ASCII characters, or a run of punctuation.
@@ -25,44 +23,42 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), offsets
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The tokens that both models know, by hash. Any other token is ``UNKNOWN``."""
+def word_ids(counts: np.ndarray, shard: int, n_shards: int) -> np.ndarray:
+    """Ids for the words of one shard, which is their remainder by ``n_shards``. Common words get small ones."""
+    if (FIRST_WORD + len(counts)) * n_shards > 1 << _ID_BITS:
+        raise OverflowError(f"The vocabulary needs ids of more than {_ID_BITS} bits")
+    return (FIRST_WORD + (-counts).argsort(kind="stable").argsort()) * n_shards + shard
 
-    hashes: np.ndarray
 
-    def __len__(self) -> int:
-        return FIRST_WORD + len(self.hashes)
+def bigram_keys(ids: np.ndarray) -> np.ndarray:
+    """A key for every token with the one before it."""
+    return ids[:-1] << _ID_BITS | ids[1:]
 
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A key for every token with the one before it, and the text that it is in. A boundary surrounds each text."""
-        hashes, offsets = tokens(texts)
-        ids = np.insert(self._index.get_indexer(hashes) + FIRST_WORD, offsets, BOUNDARY)
-        return ids[:-1] << _ID_BITS | ids[1:], np.repeat(np.arange(len(texts)), np.diff(offsets) + 1)
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.hashes)
+def margins_of(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ids in distinct bigrams, then their totals as a context, followers and predecessors.
 
+    ``counts`` has a row for each model, and so has each of the three margins.
+    """
+    context, token = _ids(keys)
+    seen = (counts > 0).astype(np.int64)
+    before, after = sum_by_key([np.vstack([context, counts, seen])]), sum_by_key([np.vstack([token, seen])])
+    return sum_by_key([np.pad(before, ((0, len(counts)), (0, 0))), np.insert(after, [1] * 2 * len(counts), 0, axis=0)])
 
-def add_margins(margins: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Add distinct bigrams to a model's three figures per token: its total as a context, followers and predecessors."""
-    context, token = _ids(keys[counts > 0])
-    totals, followers, predecessors = margins
-    np.add.at(totals, context, counts[counts > 0])
-    followers += np.bincount(context, minlength=len(followers))
-    predecessors += np.bincount(token, minlength=len(predecessors))
 
+def losses(margins: np.ndarray, places: np.ndarray, counts: np.ndarray, n_bigrams: int, n_words: int) -> np.ndarray:
+    """The bits that a model of ``n_bigrams`` distinct bigrams over ``n_words`` needs for each token but the first.
 
-def losses(margins: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The bits that a model needs for the second token of each bigram, which it has seen ``counts`` times."""
-    context, token = _ids(keys)
+    Tokens are given by their ``places`` in ``margins``. The model has seen each ``counts`` times after the one before.
+    """
+    context, token = places[:-1], places[1:]
     totals, followers, predecessors = margins
-    continuation = (predecessors + 1) / (predecessors.sum() + len(predecessors))
+    continuation = (predecessors + 1) / (n_bigrams + n_words)
     scale = 1 / np.maximum(totals, 1)
     held_back = np.where(totals > 0, DISCOUNT * followers * scale, 1)
     return -np.log2(np.maximum(counts - DISCOUNT, 0) * scale[context] + held_back[context] * continuation[token])
 
 
 def _ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return keys >> _ID_BITS, keys & ((1 << _ID_BITS) - 1)
+    mask = (1 << _ID_BITS) - 1
+    return keys >> _ID_BITS & mask, keys & mask

@@ -1,186 +1,275 @@
 """Cross-entropy difference (Moore and Lewis, "Intelligent selection of language model training data", 2010).
 
-Both models are bigram models with the same vocabulary and smoothing. Their exact counts over all text stay on the
-executors, in shards by bigram; only the vocabulary and a few figures per token are collected. Bigrams travel to their
-shard in compressed arrays, and losses travel back summed by document.
+Both models are bigram models with the same vocabulary and smoothing. The vocabulary and each word's margins stay on the
+executors in shards by token, and the exact counts over all text in shards by bigram; only a few totals are collected.
+Texts are tokenized in chunks, and a chunk asks the shards once for each of its distinct words and bigrams.
 
 A model would favour any text that it was counted on. So texts fall into two folds by their hash, each fold is counted
 separately, and a text is scored by the counts of the other fold, which holds none of its exact copies.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import runs, scramble, small_batches
+from tallylake.llm.arrays import runs, small_batches
 from tallylake.llm.corpus import lean_steps, whole_text
-from tallylake.llm.packed import pack, sum_by_key, sum_counters, unpack_all
-from tallylake.llm.scoring.bigrams import FIRST_WORD, Vocabulary, add_margins, losses, tokens
-from tallylake.runtime.scratch import materialize
-from tallylake.runtime.sizing import estimated_bytes
-
-TARGET, BACKGROUND = range(2)
+from tallylake.llm.packed import pack, sum_by_key, unpack, unpack_all
+from tallylake.llm.scoring.bigrams import (
+    BOUNDARY,
+    FIRST_WORD,
+    UNKNOWN,
+    bigram_keys,
+    losses,
+    margins_of,
+    tokens,
+    word_ids,
+)
+from tallylake.llm.scoring.shards import SHARDS, deal, distinct_by_shard, find, gather, look_up, shard_of
+from tallylake.runtime.scratch import materialize, materialized, tidy
+from tallylake.runtime.sizing import input_bytes
+
+TARGET, BACKGROUND = _MODELS = range(2)
 
 _FOLDS = 2
-_BYTES_PER_BATCH = 4 << 20
+_MARGINS = 3 * len(_MODELS)
+_BYTES_PER_BATCH = 1 << 20
+_TOKENS_PER_CHUNK = 3 << 18
 _STORED_BYTES_PER_SHARD = 16 << 20
-# No shard can hold more than about this many bigrams, however much text there is.
-_POSSIBLE_BIGRAMS_PER_SHARD = 1 << 23
+_LOOKUPS_PER_TASK = 8 << 20
 # Losses are added as whole numbers of these units, so their sum does not depend on the order.
 _UNITS_PER_BIT = 1 << 20
 _NULL_ID = -(1 << 63)
 
 
+@dataclass(frozen=True)
+class Fold:
+    """Both models of one fold, as one packed array per shard.
+
+    ``words`` has each word's hash, id and margins, and ``counts`` each bigram's key and counts.
+    ``marks`` has the margins of ``UNKNOWN`` and ``BOUNDARY``, and ``n_bigrams`` each model's distinct bigrams.
+    """
+
+    words: DataFrame
+    counts: DataFrame
+    marks: np.ndarray
+    n_bigrams: np.ndarray
+
+
 @dataclass(frozen=True)
 class MatchedModels:
-    """``counts`` has one packed array per fold and shard. ``margins`` is indexed by fold, model, figure and token."""
+    """``n_words`` is the size of the vocabulary that all ``folds`` share, with ``UNKNOWN`` and ``BOUNDARY``."""
 
-    vocabulary: Vocabulary
+    n_words: int
     n_shards: int
-    counts: DataFrame
-    margins: np.ndarray
+    folds: tuple[Fold, ...]
 
 
-def fit_models(
-    target: DataFrame, background: DataFrame, vocabulary_size: int = 1 << 16, n_shards: int | None = None
-) -> MatchedModels:
+def fit_models(target: DataFrame, background: DataFrame, *, n_shards: int | None = None) -> MatchedModels:
     """Count every bigram in the ``text`` of both corpora. Repeated rows count each time, and a null text is empty.
 
-    The vocabulary is the most frequent tokens that occur at least twice in the target, up to
-    ``vocabulary_size``. A model of an empty corpus finds all tokens equally likely. ``n_shards``
-    follows the size of the corpora by default, and never changes a score.
+    The vocabulary is every token that occurs at least twice in either corpus. The two counts are not
+    added, since the target may be part of the background. A model of an empty corpus finds all tokens
+    equally likely. ``n_shards`` follows the size of the corpora by default, and never changes a score.
     """
-    with lean_steps(target.sparkSession):
-        vocabulary = _vocabulary(_folded(target), vocabulary_size)
-        if n_shards is None:
-            by_text = (estimated_bytes(target) + estimated_bytes(background)) // _STORED_BYTES_PER_SHARD
-            n_shards = 1 + min(by_text, len(vocabulary) ** 2 // _POSSIBLE_BIGRAMS_PER_SHARD)
-        partial = _partial_counts(_folded(target), TARGET, vocabulary, n_shards).union(
-            _partial_counts(_folded(background), BACKGROUND, vocabulary, n_shards)
-        )
-        schema = "fold bigint, shard bigint, n_tokens bigint, counts binary"
-        counts = materialize(partial.groupBy("fold", "shard").applyInArrow(_sum_counts, schema))
-
-    def count_margins(batches: Iterator[pa.RecordBatch], margins: np.ndarray) -> None:
-        for batch in batches:
-            for fold, (keys, *seen) in zip(batch["fold"].to_pylist(), unpack_all([batch], "counts"), strict=True):
-                for model in (TARGET, BACKGROUND):
-                    add_margins(margins[fold, model], keys, seen[model])
-
-    margins = sum_counters(counts, count_margins, (_FOLDS, 2, 3, len(vocabulary)))
-    return MatchedModels(vocabulary, n_shards, counts, margins)
-
-
-def score_documents(documents: DataFrame, models: MatchedModels, lookups_per_task: int = 8 << 20) -> DataFrame:
+    if n_shards is None:
+        n_shards = 1 + (input_bytes(target) + input_bytes(background)) // _STORED_BYTES_PER_SHARD
+    texts = _folded(target, F.lit(TARGET)).union(_folded(background, F.lit(BACKGROUND)))
+    with lean_steps(target.sparkSession), materialized(_vocabulary(texts, n_shards)) as vocabulary:
+        folds = tuple(_fit_fold(texts.where(F.col("fold") == fold), vocabulary, n_shards) for fold in range(_FOLDS))
+        return MatchedModels(FIRST_WORD + vocabulary.agg(F.sum("n_words")).first()[0], n_shards, folds)
+
+
+def score_documents(
+    documents: DataFrame, models: MatchedModels, lookups_per_task: int = _LOOKUPS_PER_TASK
+) -> DataFrame:
     """One row per ``doc_id``: ``n_tokens``, mean ``target_bits`` and ``background_bits`` per token, and ``score``.
 
     ``score`` is target less background bits: the lower, the more the document is like the target.
     The end of the text counts as a token, so a null or empty text has one. Rows that share an id,
     or have none, are pooled as one document. Other columns are ignored.
 
-    A shard is repeated for every ``lookups_per_task`` tokens that the background has in it, which
-    spreads the lookups of a very common bigram over many tasks.
+    Shards are repeated for every ``lookups_per_task`` tokens that the documents have per shard, which
+    spreads the lookups of a large corpus in a small model over many tasks.
     """
-    vocabulary, n_shards, margins = models.vocabulary, models.n_shards, models.margins
-    replicas = np.ones((_FOLDS, n_shards), np.int64)
-    for fold, shard, n_tokens in models.counts.select("fold", "shard", "n_tokens").collect():
-        replicas[fold, shard] += n_tokens // lookups_per_task
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", _BYTES_PER_BATCH):
-            keys, owners = vocabulary.bigrams(batch["text"])
-            origin, ids = batch["origin"][0].as_py(), batch["doc_id"].to_numpy()[owners]
-            requests = [
-                (fold, shard, origin % replicas[fold, shard], origin, pack(np.stack([ids[chosen], keys[chosen]])))
-                for fold, shard, chosen in _by_shard(keys, 1 - batch["fold"].to_numpy()[owners], n_shards)
-            ]
-            yield _as_batch(requests, "fold", "shard", "replica", "origin", "bigrams")
-
-    def answer(key: tuple[pa.Scalar, ...], requests: pa.Table, shard: pa.Table) -> pa.Table:
-        # A last key above all others stands for the bigrams that neither model has seen.
-        known = np.hstack([*unpack_all([shard], "counts"), [[np.iinfo(np.int64).max], [0], [0]]])
-        asked = unpack_all([requests], "bigrams")
-        sums = [pack(_sum_losses(ids, keys, known, margins[key[0].as_py()])) for ids, keys in asked]
-        return pa.table({"origin": requests["origin"], "sums": pa.array(sums, pa.binary())})
-
-    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)).alias("doc_id")
-    texts = _folded(documents, doc_id).withColumn("origin", F.spark_partition_id())
-    requests = texts.mapInArrow(ask, "fold bigint, shard bigint, replica bigint, origin bigint, bigrams binary")
-    every_replica = F.explode(F.sequence(F.lit(0), F.expr(f"n_tokens div {lookups_per_task}")))
-    shards, place = models.counts.withColumn("replica", every_replica), ("fold", "shard", "replica")
-    met = requests.groupBy(*place).cogroup(shards.groupBy(*place))
-    answers = met.applyInArrow(answer, "origin bigint, sums binary")
-
-    schema = "doc_id bigint, n_tokens bigint, target bigint, background bigint"
-    sums = answers.groupBy("origin").applyInArrow(_sum_answers, schema)
+    texts = _folded(documents, F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)))
+    with lean_steps(documents.sparkSession):
+        by_fold = [
+            _score_fold(texts.where(F.col("fold") == own), models, models.folds[1 - own], lookups_per_task)
+            for own in range(_FOLDS)
+        ]
+    sums = reduce(DataFrame.union, by_fold)
     bits = ((F.sum(model) / F.sum("n_tokens") / _UNITS_PER_BIT).alias(f"{model}_bits") for model in sums.columns[2:])
     per_document = sums.groupBy(F.nullif("doc_id", F.lit(_NULL_ID)).alias("doc_id"))
     scored = per_document.agg(F.sum("n_tokens").alias("n_tokens"), *bits)
     return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
-def _folded(documents: DataFrame, *others: Column) -> DataFrame:
+def _folded(documents: DataFrame, owner: Column) -> DataFrame:
     fold = F.pmod(F.xxhash64(whole_text()), F.lit(_FOLDS))
-    return documents.select(whole_text().alias("text"), fold.alias("fold"), *others)
+    return documents.select(whole_text().alias("text"), fold.alias("fold"), owner.cast("bigint").alias("owner"))
 
 
-def _vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", _BYTES_PER_BATCH):
-            yield pa.record_batch(list(np.unique(tokens(batch["text"])[0], return_counts=True)), ["token", "n"])
+def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Chunks of whole texts: the hashes of their tokens, and each text's ``owner`` and number of tokens."""
+    held, size = [], 0
+    for batch in small_batches(batches, "text", _BYTES_PER_BATCH):
+        hashes, offsets = tokens(batch["text"])
+        held.append((hashes, batch["owner"].to_numpy().copy(), np.diff(offsets)))
+        size += len(hashes) + len(batch)
+        if size >= _TOKENS_PER_CHUNK:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
-    totals = texts.mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
-    frequent = materialize(totals.where("n > 1").orderBy(F.desc("n"), "token").limit(size - FIRST_WORD))
-    return Vocabulary(frequent.toArrow().sort_by([("n", "descending"), ("token", "ascending")])["token"].to_numpy())
 
+def _chunks(texts: DataFrame, n_shards: int) -> DataFrame:
+    """Each ``chunk``'s distinct ``words``, its tokens as ``places`` among them, and its ``texts``' owners and lengths.
 
-def _by_shard(keys: np.ndarray, folds: np.ndarray, n_shards: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Each fold and shard that has any of ``keys``, with their ascending indexes."""
-    places = (scramble(keys.view(np.uint64)) >> 32).view(np.int64) * n_shards >> 32
-    places = (places + folds * n_shards).astype(np.min_scalar_type(_FOLDS * n_shards))
-    order = places.argsort(kind="stable")
-    for start, length in zip(*runs(places[order]), strict=True):
-        yield *divmod(int(places[order[start]]), n_shards), order[start : start + length]
+    Places count from 1, and 0 is the boundary that surrounds each text. Chunk numbers are stable only once stored.
+    """
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, owners, lengths in _tokenized(batches):
+            words, places = distinct_by_shard(hashes, n_shards)
+            places = np.insert(places + 1, np.append(0, lengths.cumsum()), 0)
+            sizes = pack(np.stack([owners, lengths + 1]))
+            yield _one_row(n_tokens=len(places) - 1, words=pack(words[None]), places=pack(places[None]), texts=sizes)
 
-def _as_batch(rows: list[tuple], *names: str) -> pa.RecordBatch:
-    return pa.record_batch([list(column) for column in zip(*rows, strict=True)], list(names))
+    chunks = texts.mapInArrow(cut, "n_tokens bigint, words binary, places binary, texts binary")
+    return chunks.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _partial_counts(texts: DataFrame, model: int, vocabulary: Vocabulary, n_shards: int) -> DataFrame:
-    def tally(keys: np.ndarray) -> bytes:
-        keys, counts = np.unique(keys, return_counts=True)
-        return pack(np.stack([keys, counts * (model == TARGET), counts * (model == BACKGROUND)]))
+def _vocabulary(texts: DataFrame, n_shards: int) -> DataFrame:
+    """The hash and id of every word, and each shard's ``n_words``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", _BYTES_PER_BATCH):
-            keys, owners = vocabulary.bigrams(batch["text"])
-            shards = _by_shard(keys, batch["fold"].to_numpy()[owners], n_shards)
-            tallies = [(fold, shard, tally(keys[chosen])) for fold, shard, chosen in shards]
-            yield _as_batch(tallies, "fold", "shard", "counts")
+        for hashes, models, lengths in _tokenized(batches):
+            yield from _tallies(hashes, np.repeat(models, lengths), n_shards)
+
+    def number(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, totals = key[0].as_py(), sum_by_key(unpack_all(batches, "entries"))
+        counts = totals[1:].max(axis=0)
+        ids = word_ids(counts[counts > 1], shard, n_shards)
+        yield _one_row(shard=shard, entries=pack(np.stack([totals[0, counts > 1], ids])), n_words=len(ids))
+
+    tallies = _in_every_shard(texts.mapInArrow(count, SHARDS), n_shards)
+    return tallies.groupBy("shard").applyInArrow(number, f"{SHARDS}, n_words bigint")
+
+
+def _fit_fold(texts: DataFrame, vocabulary: DataFrame, n_shards: int) -> Fold:
+    def count(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        ids = _words(answers, [BOUNDARY])[0, _array(chunk, "places")[0]]
+        return pa.Table.from_batches(_tallies(bigram_keys(ids), np.repeat(*_array(chunk, "texts")), n_shards))
+
+    def count_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in unpack_all(batches, "entries"):
+            margins = margins_of(entries[0], entries[1:])
+            yield deal(margins, margins[0] % n_shards)
+
+    with materialized(_chunks(texts, n_shards)) as chunks:
+        replicas = _replicas(chunks, n_shards, _LOOKUPS_PER_TASK)
+        tallies = _with_words(chunks, vocabulary, n_shards, replicas, count, SHARDS)
+        counts = materialize(_in_every_shard(tallies, n_shards).groupBy("shard").applyInArrow(_sum_counts, SHARDS))
+    met = vocabulary.groupBy("shard").cogroup(counts.mapInArrow(count_margins, SHARDS).groupBy("shard"))
+    words = materialize(met.applyInArrow(_sum_margins, f"{SHARDS}, totals array<bigint>"))
+    totals = words.agg(*(F.sum(F.col("totals")[place]) for place in range(_MARGINS * (FIRST_WORD + 1)))).first()
+    totals = np.array(totals).reshape(_MARGINS, -1)
+    return Fold(words, counts, totals[:, :FIRST_WORD], totals[-len(_MODELS) :, FIRST_WORD])
 
-    return texts.mapInArrow(count, "fold bigint, shard bigint, counts binary")
+
+def _score_fold(texts: DataFrame, models: MatchedModels, fold: Fold, lookups_per_task: int) -> DataFrame:
+    """For each text: its ``doc_id``, its number of bigrams and their loss under either model of ``fold``."""
+    n_words, n_shards, marks, n_bigrams = models.n_words, models.n_shards, fold.marks, fold.n_bigrams
+
+    def describe(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        words = _words(answers, [BOUNDARY, *marks[:, BOUNDARY]])
+        words[1:, words[0] == UNKNOWN] = marks[:, [UNKNOWN]]
+        return chunk.append_column("ids", [[pack(words[:1])]]).append_column("margins", [[pack(words[1:])]])
+
+    def distinct_bigrams(chunk: pa.RecordBatch) -> np.ndarray:
+        keys = np.sort(bigram_keys(_array(chunk, "ids")[0, _array(chunk, "places")[0]]))
+        return keys[runs(keys)[0]]
+
+    def sum_losses(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        (places,), (doc_ids, lengths) = _array(chunk, "places"), _array(chunk, "texts")
+        _, which = distinct_by_shard(bigram_keys(_array(chunk, "ids")[0, places]), n_shards)
+        margins, counts = _array(chunk, "margins").reshape(3, len(_MODELS), -1), gather(answers)
+        bits = (losses(margins[:, model], places, counts[model, which], n_bigrams[model], n_words) for model in _MODELS)
+        starts = lengths.cumsum() - lengths
+        sums = (np.add.reduceat(np.rint(loss * _UNITS_PER_BIT).astype(np.int64), starts) for loss in bits)
+        return pa.table([doc_ids, lengths, *sums], ["doc_id", "n_tokens", "target", "background"])
+
+    with tidy() as keep:
+        with materialized(_chunks(texts, n_shards)) as chunks:
+            replicas = _replicas(chunks, n_shards, lookups_per_task)
+            schema = "chunk bigint, places binary, texts binary, ids binary, margins binary"
+            described = materialize(_with_words(chunks, fold.words, n_shards, replicas, describe, schema))
+        asking = described.select("chunk", "places", "ids")
+        answers = look_up(asking, distinct_bigrams, fold.counts, n_shards, replicas)
+        schema = "doc_id bigint, n_tokens bigint, target bigint, background bigint"
+        return keep(_with_answers(described, answers, sum_losses, schema))
+
+
+def _replicas(chunks: DataFrame, n_shards: int, lookups_per_task: int) -> int:
+    return 1 + (chunks.agg(F.sum("n_tokens")).first()[0] or 0) // (n_shards * lookups_per_task)
+
+
+def _with_words(
+    chunks: DataFrame, words: DataFrame, n_shards: int, replicas: int, step: Callable, schema: str
+) -> DataFrame:
+    """Apply ``step`` to each chunk and what ``words`` holds on its distinct words."""
+    asking = chunks.select("chunk", "words")
+    answers = look_up(asking, lambda chunk: _array(chunk, "words")[0], words, n_shards, replicas)
+    return _with_answers(chunks.select("chunk", "places", "texts"), answers, step, schema)
+
+
+def _with_answers(chunks: DataFrame, answers: DataFrame, step: Callable, schema: str) -> DataFrame:
+    # Both sides come from one table, and Spark tells their columns apart only by fresh aliases.
+    chunks = chunks.select(*(F.col(name).alias(name) for name in chunks.columns))
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(step, schema)
+
+
+def _words(answers: pa.Table, boundary: list[int]) -> np.ndarray:
+    """The figures for each place of a chunk. One that holds only empty texts has no answers."""
+    return np.column_stack([boundary, gather(answers)] if len(answers) else [boundary])
+
+
+def _tallies(keys: np.ndarray, models: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
+    """The distinct ``keys`` with their count in either model, by shard."""
+    for model in np.unique(models):
+        distinct, counts = np.unique(keys[models == model], return_counts=True)
+        entries = np.stack([distinct, counts * (model == TARGET), counts * (model == BACKGROUND)])
+        yield deal(entries, shard_of(distinct, n_shards))
+
+
+def _in_every_shard(tallies: DataFrame, n_shards: int) -> DataFrame:
+    nothing = pack(np.empty((1 + len(_MODELS), 0), np.int64))
+    return tallies.union(tallies.sparkSession.range(0, n_shards, 1, 1).select("id", F.lit(nothing)))
 
 
 def _sum_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = sum_by_key(unpack_all(batches, "counts"))
-    yield _as_batch([(*key, counts[1 + BACKGROUND].sum(), pack(counts))], "fold", "shard", "n_tokens", "counts")
+    yield _one_row(shard=key[0], entries=pack(sum_by_key(unpack_all(batches, "entries"))))
+
+
+def _sum_margins(vocabulary: pa.Table, parts: pa.Table) -> pa.Table:
+    """One shard's words with their margins. ``totals`` has those of ``UNKNOWN``, of ``BOUNDARY`` and of all ids."""
+    margins = sum_by_key(unpack_all([parts], "entries")) if len(parts) else np.empty((1 + _MARGINS, 0), np.int64)
+    hashes, ids = _array(vocabulary, "entries")
+    entries = pack(np.vstack([hashes, ids, find(margins, ids)]))
+    totals = np.column_stack([find(margins, np.arange(FIRST_WORD)), margins[1:].sum(axis=1)])
+    return pa.table({"shard": vocabulary["shard"], "entries": [entries], "totals": [totals.ravel()]})
 
 
-def _sum_losses(ids: np.ndarray, keys: np.ndarray, known: np.ndarray, margins: np.ndarray) -> np.ndarray:
-    """For each run of ``ids``: the id, its number of bigrams and their loss under either model."""
-    distinct, which = np.unique(keys, return_inverse=True)
-    places = np.searchsorted(known[0], distinct)
-    places[known[0, places] != distinct] = -1
-    starts, lengths = runs(ids)
-    bits = (losses(margins[model], distinct, known[1 + model, places]) for model in (TARGET, BACKGROUND))
-    sums = (np.add.reduceat(np.rint(loss * _UNITS_PER_BIT).astype(np.int64)[which], starts) for loss in bits)
-    return np.stack([ids[starts], lengths, *sums])
+def _array(row: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
+    return unpack(row[column][0].as_py())
 
 
-def _sum_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch(list(sum_by_key(unpack_all(batches, "sums"))), ["doc_id", "n_tokens", "target", "background"])
+def _one_row(**values: object) -> pa.RecordBatch:
+    return pa.record_batch({name: [value] for name, value in values.items()})

@@ -24,6 +24,11 @@ def bigrams(text, vocabulary):
     return list(zip(known, known[1:], strict=False))
 
 
+def repeated_tokens(*corpora):
+    counts = (Counter(token for _, text in rows for token in tokens(text)) for rows in corpora)
+    return {token for count in counts for token, n in count.items() if n > 1}
+
+
 def kneser_ney(texts, vocabulary):
     counts = Counter(pair for text in texts for pair in bigrams(text, vocabulary))
     totals = Counter(context for context, _ in counts.elements())
@@ -38,18 +43,10 @@ def kneser_ney(texts, vocabulary):
     return bits
 
 
-def test_packed_arrays_come_back_and_add_up():
-    table = np.array([[5, -(1 << 63), 5], [1, 2, 1 << 40]])
-    assert np.array_equal(unpack(pack(table)), table)
-    assert sum_by_key([table, table]).tolist() == [[-(1 << 63), 5], [4, 2 + (2 << 40)]]
-
-
-def test_scores_equal_those_of_plain_models_of_the_other_fold(spark):
-    target = [(seed, prose(seed, 80).title() + "!? it's.") for seed in range(20)]
-    corpus = [*target, *((seed, prose(seed, 80, "south")) for seed in range(20, 40)), *odd_rows()]
+def assert_plain_scores(spark, target, corpus, **options):
     table = documents(spark, corpus)
     fold = dict(table.selectExpr("text", "pmod(xxhash64(coalesce(text, '')), 2)").collect())
-    vocabulary = {token for token, n in Counter(token for _, text in target for token in tokens(text)).items() if n > 1}
+    vocabulary = repeated_tokens(target, corpus)
     losses = {doc_id: [] for doc_id, _ in corpus}
     for own in (0, 1):
         pair = [kneser_ney([text for _, text in rows if fold[text] != own], vocabulary) for rows in (target, corpus)]
@@ -57,7 +54,7 @@ def test_scores_equal_those_of_plain_models_of_the_other_fold(spark):
             if fold[text] == own:
                 losses[doc_id] += [[bits(*bigram) for bits in pair] for bigram in bigrams(text, vocabulary)]
 
-    scored = score_documents(table, fit_models(documents(spark, target), table, n_shards=3), lookups_per_task=2000)
+    scored = score_documents(table, fit_models(documents(spark, target), table, n_shards=3), **options)
     assert len(rows := scored.collect()) == len(losses)
     for doc_id, n_tokens, *figures in rows:
         target_bits, background_bits = np.mean(losses[doc_id], axis=0)
@@ -65,13 +62,36 @@ def test_scores_equal_those_of_plain_models_of_the_other_fold(spark):
         assert figures == pytest.approx([target_bits, background_bits, target_bits - background_bits], abs=1e-5)
 
 
+def test_packed_arrays_come_back_and_add_up():
+    table = np.array([[5, -(1 << 63), 5], [1, 2, 1 << 40]])
+    assert np.array_equal(unpack(pack(table)), table)
+    assert sum_by_key([table, table]).tolist() == [[-(1 << 63), 5], [4, 2 + (2 << 40)]]
+
+
+def test_scores_equal_those_of_plain_models_of_the_other_fold(spark):
+    target = [(seed, prose(seed, 80).title() + "!? it's.") for seed in range(20)]
+    corpus = [*target, *((seed, prose(seed, 80, "south")) for seed in range(20, 40)), *odd_rows()]
+    assert_plain_scores(spark, target, corpus, lookups_per_task=2000)
+
+
+def test_every_repeated_word_of_a_large_vocabulary_is_modelled(spark):
+    def listing(first):
+        return " ".join(f"w{number}" for number in range(first, first + 10_000))
+
+    target = [(first, listing(first)) for first in range(0, 75_000, 5000)]
+    corpus = [*target, *((first, listing(first)) for first in range(100_000, 120_000, 5000))]
+    assert 1 << 16 < len(repeated_tokens(target)) < len(repeated_tokens(target, corpus))
+    assert_plain_scores(spark, target, corpus)
+
+
 def test_unseen_texts_like_the_target_score_lower(spark):
     target = [(seed, prose(seed, 300)) for seed in range(30)]
     others = [(seed, prose(seed, 300, "south")) for seed in range(90)]
-    models = fit_models(documents(spark, target), documents(spark, target + others), vocabulary_size=100)
+    models = fit_models(documents(spark, target), documents(spark, target + others))
     unseen = [(seed, prose(seed, 200, "north" if seed < 110 else "south")) for seed in range(100, 120)]
     ranked = score_documents(documents(spark, unseen), models).orderBy("score").collect()
-    assert len(models.vocabulary) == 100 and {row.doc_id for row in ranked[:10]} == set(range(100, 110))
+    assert models.n_words == len(repeated_tokens(target, target + others)) + 2
+    assert {row.doc_id for row in ranked[:10]} == set(range(100, 110))
 
 
 def test_empty_corpora(spark):
