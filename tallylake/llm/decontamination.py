@@ -1,15 +1,16 @@
 """Finding benchmark items in documents, also with other numbers, names or units. Built-in functions only.
 
-Both sides become templates, in which such words are typed slots. Hashed windows of the templates are joined, and a
-match counts if the document fills the item's slots consistently.
+Both sides become templates, in which such words are typed slots. Hashed windows of the templates are joined to
+find where an item may lie in a document. There its whole template is compared, and a match counts if the document
+fills the item's slots consistently.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.corpus import document_key, store, whole_text
+from tallylake.llm.corpus import document_key, in_few_files, store, whole_text
 from tallylake.operators.skew import lookup
-from tallylake.runtime.scratch import materialized
+from tallylake.runtime.scratch import materialize, tidy
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -62,24 +63,33 @@ def find_leaks(
     leaked if matching windows cover ``min_tokens`` of its tokens, or all of a shorter one. Items
     of fewer than ``min_item_tokens``, null ones included, identify nothing and are not looked for.
 
-    Windows match word for word, or as templates if at least half of their tokens are fixed words.
-    Within one alignment of item and document, equal slots must get equal values and different names
-    different ones. An alignment that breaks this counts only its word-for-word windows.
+    A window is a seed if it matches word for word, or as a template of which at least half is fixed
+    words. A seed aligns the item with the document, and there every window that matches as a template
+    counts, however many slots it has. An item without such a telling window is found by its whole
+    template, if that has a fixed word and half a window of tokens other than names. Less than that,
+    such as a bare row of numbers, fits unrelated text and needs a word-for-word seed.
 
-    Only matching windows are shuffled, and beyond ``broadcast_windows`` the few more that pass a Bloom filter.
+    Within one alignment, equal slots must get equal values and different names different ones.
+    An alignment that breaks this counts only its word-for-word windows.
+
+    Only seeds and their documents are shuffled, and the few more that pass a Bloom filter. The benchmark's
+    windows are broadcast up to ``broadcast_windows``.
     """
     item_key = F.struct("item_id", F.xxhash64("text")).alias("item")
     items = _tokenized(benchmark.select(item_key, "text").distinct(), "item")
-    texts = _tokenized(documents.select(document_key().alias("document"), "text"), "document")
-    with materialized(_item_windows(items.where(F.size("values") >= min_item_tokens), window)) as index:
-        per_width = dict(index.groupBy(F.size("expected")).count().collect())
-        windows = _document_windows(texts, sorted(per_width) or [window])
+    texts = documents.select(document_key().alias("document"), "text")
+    with tidy() as keep:
+        items = store(items.where(F.size("values") >= min_item_tokens))
+        index = materialize(_item_windows(items, window))
+        per_width = dict(index.groupBy(F.least("item_tokens", F.lit(window))).count().collect())
+        windows = _document_windows(_tokenized(texts, "document"), sorted(per_width) or [window])
         if sum(per_width.values()) <= broadcast_windows:
             matches = windows.join(F.broadcast(index), "key")
         else:
             matches = _screened(windows, index).join(index.hint("merge"), "key")
-        covered = _coverage(_alignments(matches))
-        return store(covered.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens))))
+        passages = store(_passages(texts, store(_seeds(matches))))
+        covered = _coverage(_alignments(lookup(passages, items, "item", "inner"), window))
+        return keep(in_few_files(covered.where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(min_tokens)))))
 
 
 def flag_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -116,11 +126,11 @@ def _is_slot(word: Column) -> Column:
     return word.isin(NUMBER, NAME, UNIT)
 
 
-def _tokenized(rows: DataFrame, key: str) -> DataFrame:
+def _tokenized(rows: DataFrame, *kept: str) -> DataFrame:
     """The lower-case ``values`` of each text's tokens, and its ``template``."""
-    tokens = rows.select(key, F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0).alias("tokens"))
+    tokens = rows.select(*kept, F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0).alias("tokens"))
     values = tokens.withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
-    return values.select(key, "values", F.zip_with("tokens", "values", _slot_or_word).alias("template"))
+    return values.select(*kept, "values", F.zip_with("tokens", "values", _slot_or_word).alias("template"))
 
 
 def _window_key(array: str, start: str, width: int) -> Column:
@@ -129,53 +139,90 @@ def _window_key(array: str, start: str, width: int) -> Column:
 
 
 def _item_windows(items: DataFrame, width: int) -> DataFrame:
+    """The ``key`` of every seed. One that is ``weak`` stands in for an item's whole template."""
+
+    def n_fixed(start: Column) -> Column:
+        return F.size(F.filter(F.slice("template", start + 1, width), lambda word: ~_is_slot(word)))
+
+    def telling(fixed: str) -> Column:
+        return 2 * F.col(fixed) >= F.least(F.size("template"), F.lit(width))
+
     starts = F.sequence(F.lit(0), F.greatest(F.size("values") - width, F.lit(0)))
-    template, values = (F.slice(name, F.col("item_start") + 1, width) for name in ("template", "values"))
-    expected = F.zip_with(template, values, lambda word, value: F.struct(word.alias("word"), value.alias("value")))
-    telling = 2 * F.size(F.filter(template, _is_slot)) <= F.size(template)
-    keys = F.array(
-        _window_key("values", "item_start", width), F.when(telling, _window_key("template", "item_start", width))
+    distinctive = (F.col("most_fixed") > 0) & (2 * F.size(F.array_remove("template", NAME)) >= width)
+    best_start = F.array_position("fixed", F.col("most_fixed")) - 1
+    windows = (
+        items.withColumn("fixed", F.transform(starts, n_fixed))
+        .withColumn("most_fixed", F.array_max("fixed"))
+        .withColumn("weak_start", F.when(distinctive & ~telling("most_fixed"), best_start))
+        .select("*", F.posexplode("fixed").alias("item_start", "n_fixed"))
     )
-    return items.withColumn("item_start", F.explode(starts)).select(
-        F.explode(F.array_distinct(F.array_compact(keys))).alias("key"),
-        "item",
-        F.size("values").alias("item_tokens"),
-        "item_start",
-        expected.alias("expected"),
+    literal, typed = (_window_key(array, "item_start", width) for array in ("values", "template"))
+    seeds = F.array(
+        F.struct(literal.alias("key"), F.lit(False).alias("weak")),
+        F.when(
+            telling("n_fixed") | (F.col("item_start") == F.col("weak_start")),
+            F.struct(typed.alias("key"), (~telling("n_fixed")).alias("weak")),
+        ),
     )
+    distinct_seeds = F.inline(F.array_distinct(F.array_compact(seeds)))
+    return windows.select(distinct_seeds, "item", F.size("values").alias("item_tokens"), "item_start")
 
 
 def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
     # Outer generators, since Spark would guard the others with a filter that tokenizes every text a second time.
     places = documents.select("*", F.posexplode_outer("values").alias("start", "first_value"))
     keys = F.array(*(_window_key(array, "start", width) for array in ("values", "template") for width in widths))
-    found = F.slice("values", F.col("start") + 1, max(widths))
-    return places.withColumn("key", F.explode_outer(keys)).select("key", "document", "start", found.alias("found"))
+    return places.withColumn("key", F.explode_outer(keys)).select("key", "document", "start")
 
 
-def _screened(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """The ``windows`` whose key may be in ``index``. A key sets three bits in one word of the filter."""
+def _screened(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``rows`` whose key may be in ``index``. A key sets three bits in one word of the filter."""
     word = F.pmod(F.shiftright("key", 18), F.lit(_FILTER_WORDS))
     mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {low}) & 63))" for low in (0, 6, 12)))
     bloom = index.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
     passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask)
-    return windows.join(F.broadcast(bloom), passes, "left_semi")
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
 
 
-def _alignments(matches: DataFrame) -> DataFrame:
-    """Join up the windows that put an item at the same place in a document, and keep the ``tokens`` that count."""
-    paired = F.transform(
-        "expected",
-        lambda token, offset: token.withField("place", F.col("item_start") + offset).withField(
-            "found", F.get("found", offset)
-        ),
-    )
-    verbatim = F.forall("paired", lambda token: token["value"] == token["found"])
-    aligned = (
-        matches.withColumn("paired", paired)
-        .groupBy("document", "item", "item_tokens", F.col("start") - F.col("item_start"))
-        .agg(_union_of(F.col("paired")).alias("tokens"), _union_of(F.when(verbatim, F.col("paired"))).alias("verbatim"))
+def _seeds(matches: DataFrame) -> DataFrame:
+    """Each document's ``seeds``: one for every ``item`` and ``offset`` at which windows place it."""
+    offset = (F.col("start") - F.col("item_start")).alias("offset")
+    placed = matches.groupBy("document", "item", "item_tokens", offset).agg(F.bool_and("weak").alias("weak"))
+    return placed.groupBy("document").agg(F.collect_list(F.struct(*placed.columns[1:])).alias("seeds"))
+
+
+def _passages(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """For each seed, the ``passage`` of the document that faces the item. Tokens beyond either end are null."""
+    key = F.xxhash64("document").alias("key")
+    seeded = _screened(texts.select("*", key), seeds.select(key)).dropDuplicates(["document"]).join(seeds, "document")
+    placed = _tokenized(seeded, "document", "seeds").select("document", "values", "template", F.inline_outer("seeds"))
+    passage = F.transform(
+        F.sequence("offset", F.col("offset") + F.col("item_tokens") - 1),
+        lambda place: F.struct(F.get("template", place).alias("word"), F.get("values", place).alias("value")),
     )
+    return placed.select("document", "item", "item_tokens", "weak", passage.alias("passage"))
+
+
+def _alignments(passages: DataFrame, window: int) -> DataFrame:
+    """Compare each passage with its whole item, and keep the ``tokens`` that count."""
+
+    def pair(found: Column, place: Column) -> Column:
+        word, value = F.get("template", place), F.get("values", place)
+        same = value.eqNullSafe(found["value"])
+        fields = {"place": place, "word": word, "value": value, "found": found["value"], "same": same}
+        fits = same | word.eqNullSafe(found["word"])
+        return F.struct(*(field.alias(name) for name, field in fields.items()), fits.alias("fits"))
+
+    def in_windows(field: str) -> Column:
+        width = F.least("item_tokens", F.lit(window))
+        starts = F.sequence(F.lit(1), F.col("item_tokens") - width + 1)
+        full = F.filter(starts, lambda start: F.forall(F.slice("paired", start, width), lambda token: token[field]))
+        places = F.array_distinct(F.flatten(F.transform(full, lambda start: F.sequence(start, start + width - 1))))
+        return F.transform(places, lambda place: F.element_at("paired", place))
+
+    paired = passages.withColumn("paired", F.transform("passage", pair))
+    trusted = paired.where(~F.col("weak") | F.forall("paired", lambda token: token["fits"]))
+    aligned = trusted.withColumns({"tokens": in_windows("fits"), "verbatim": in_windows("same")})
 
     def distinct(tokens: Column, *fields: str) -> Column:
         spelt = F.transform(tokens, lambda token: F.concat_ws(" ", *(token[field] for field in fields)))

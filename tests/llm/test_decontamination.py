@@ -37,6 +37,35 @@ def test_copies_and_consistent_variants_leak_and_others_do_not(spark, as_if_larg
     )
 
 
+@pytest.mark.parametrize("broadcast_windows", [BROADCAST_WINDOWS, 0])
+def test_stretches_full_of_slots_count_and_must_be_consistent(spark, broadcast_windows):
+    items = [
+        (1, "If Tom runs 5 km in 30 minutes, how far does he run?"),
+        (2, "Tom buys 3 kg for $12 and Ann buys 5 kg for $20. Who pays more?"),
+        (3, "What is the mean of 2, 4, 6, 8, 10, 12, 14, 16 and 18?"),
+        (4, "Compute 1 + 2 + 3 + 4 + 5 + 6 + 7 + 8 + 9"),
+        (5, "Find the value that occurs more often than any other one in this list: 4, 1, 2, 3, 5, 6, 4"),
+        (6, "Tom and Ann"),
+    ]
+    rows = [
+        (1, "If Max runs 8 miles in 45 minutes, how far does he run?"),
+        (2, f"{prose(1, 30)} Max buys 4 lb for €15 and Eva buys 6 lb for €21. Who pays more? {prose(2, 30)}"),
+        (3, "What is the mean of 1, 3, 5, 7, 9, 11, 13, 15 and 17?"),
+        (4, "Compute 11 + 12 + 13 + 14 + 15 + 16 + 17 + 18 + 19"),
+        (5, "4 lb for €15 and Eva buys 6 lb for €21. Who pays more?"),
+        (6, "Max buys 4 lb for €15 and Max buys 6 lb for €21. Who pays more?"),
+        (7, "If Max swims 8 miles in 45 minutes, how far does he run?"),
+        (8, "Compute 11 + 12 + 13 + 14 + 15 + 16 + 17 by hand"),
+        (9, "Find the value that occurs more often than any other two in this list: 9, 8, 7, 6, 3, 2, 1"),
+        (10, "Max and Eva"),
+    ]
+    leaks = find_leaks(documents(spark, rows), frame(spark, BENCHMARK, items), broadcast_windows=broadcast_windows)
+    assert_rows(
+        leaks.select("document.doc_id", "item_id", "matched_tokens", "changed_slots"),
+        [(1, 1, 13, 4), (2, 2, 18, 10), (3, 3, 15, 9), (4, 4, 10, 9), (5, 2, 16, 9)],
+    )
+
+
 def test_odd_rows_are_judged_each_by_its_own_text(spark):
     leaking = [(-5, ITEM), (-5, ITEM), (None, ITEM), (1, f"{prose(3, 40_000)} {ITEM}")]
     table = documents(spark, odd_rows() + leaking)
