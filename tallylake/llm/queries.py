@@ -57,9 +57,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the least id that it reaches through 85% Jaccard similarity of four-word shingles."""
-    classes = similar_classes(read(spark, data_dir, "documents"), n=4, threshold=0.85)
-    return classes.select("document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "class_size")
+    """For every document, the least id that it reaches through 85% Jaccard similarity of four-word shingles.
+
+    ``n_links`` is the number of other documents that it is that similar to directly.
+    """
+    classes = similar_classes(read(spark, data_dir, "documents"), n=4, threshold=0.85, count_links=True)
+    component_id = F.col("first.doc_id").alias("component_id")
+    return classes.select("document.doc_id", "n_shingles", component_id, "class_size", "n_links")
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,4 +97,14 @@ def test_an_empty_table(spark, count_links):
 
 def test_the_given_documents(spark):
     rows = read(spark, given_tables("sf0.01"), "documents").select("doc_id", "text").collect()
-    assert_rows(near_duplicate_classes(spark, given_tables("sf0.01")).drop("class_size"), by_brute_force(rows, 4, 85))
+    classes = near_duplicate_classes(spark, given_tables("sf0.01"))
+    assert_rows(classes.drop("class_size", "n_links"), by_brute_force(rows, 4, 85))
+    sets = {doc_id: shingles(text, 4) for doc_id, text in rows}
+    n_links = dict.fromkeys(sets, 0)
+    for a, b in combinations(sets, 2):
+        shared = len(sets[a] & sets[b])
+        if shared and 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared):
+            n_links[a] += 1
+            n_links[b] += 1
+    assert any(n_links.values())
+    assert_rows(classes.select("doc_id", "n_links"), n_links.items())
