@@ -16,6 +16,9 @@ FILTER_SCHEMA = "blocks bigint, block_no bigint, " + ", ".join(f"{word} bigint"
 # At this load about 0.15% of the absent keys are reported as present.
 KEYS_PER_BLOCK = 16
 
+# The largest filter that is broadcast: 16 MB of bits. More keys than it is made for only let more absent ones through.
+_BROADCAST_BLOCKS = 1 << 19
+
 
 def build_filter(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     """The non-empty blocks of a filter that holds the non-null keys of ``rows``."""
@@ -33,9 +36,26 @@ def probe_filters(rows: DataFrame, key: str, filters: DataFrame, sizes: list[int
     """Add the boolean ``name`` to ``rows``, one per key: false only if no filter of these ``sizes`` holds the key."""
     every_size = F.explode_outer(F.lit(sizes).cast("array<bigint>"))
     probes = rows.withColumn("blocks", every_size).select("*", _block_no(key))
-    all_set = reduce(and_, (F.col(word).bitwiseOR(_mask(key, i)) == F.col(word) for i, word in enumerate(WORDS)))
     answers = probes.join(merge_filters(filters), ["blocks", "block_no"], "left")
-    return answers.groupBy(*rows.columns).agg((F.count_if(all_set) > 0).alias(name))
+    return answers.groupBy(*rows.columns).agg((F.count_if(_all_set(key)) > 0).alias(name))
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may have one of ``keys`` and those that surely do not.
+
+    ``keys`` has one column, named and typed as in ``rows``, and is read several times. A null key may always match.
+    """
+    [key] = keys.columns
+    blocks = min(keys.count() // KEYS_PER_BLOCK + 1, _BROADCAST_BLOCKS)
+    words = build_filter(keys.toDF("key"), "key", blocks).drop("blocks")
+    probes = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.lit(blocks).alias("blocks"))
+    answers = probes.select("*", _block_no("key")).join(F.broadcast(words), "block_no", "left")
+    may_match = F.col("key").isNull() | _all_set("key").eqNullSafe(True)
+    return answers.where(may_match).select("row.*"), answers.where(~may_match).select("row.*")
+
+
+def _all_set(key: str) -> Column:
+    return reduce(and_, (F.col(word).bitwiseOR(_mask(key, i)) == F.col(word) for i, word in enumerate(WORDS)))
 
 
 def _block_no(key: str) -> Column:

@@ -92,7 +92,7 @@ def split_by(rows: DataFrame, column: str) -> Iterator[dict[str, DataFrame]]:
     """``materialized``, as one DataFrame per value of ``column``, in order. Suits a few plain values such as dates."""
     folder = new_folder(rows.sparkSession)
     try:
-        rows.write.options(**_QUICK_PARQUET).partitionBy(column).parquet(folder.path)
+        rows.write.options(**_QUICK_PARQUET).partitionBy(column).parquet(folder.path, compression="zstd")
         names = folder.glob(f"{column}=*")
         yield {name.partition("=")[2]: _read_back(rows.drop(column), f"{folder.path}/{name}") for name in names}
     finally:

@@ -1,5 +1,6 @@
 """Decisions that depend on how large Spark expects a DataFrame to be."""
 
+import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,10 @@ from pyspark.sql import functions as F
 
 from tallylake.runtime.files import escape_glob
 
+# How many bytes of compressed input one task is given to sort. In memory they take some fifteen times as much.
+BYTES_PER_TASK_SETTING = "spark.tallylake.bytesPerTask"
+DEFAULT_BYTES_PER_TASK = 16 << 20
+
 _WORTH_A_TASK_BYTES = 256 << 10
 _WORTH_COUNTING_BYTES = 16 << 20
 _ROW_GROUP_BYTES = 128 << 20
@@ -33,6 +38,14 @@ def is_tiny(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _WORTH_A_TASK_BYTES
 
 
+def tasks_filled(rows: DataFrame) -> int:
+    """How many tasks of ``spark.tallylake.bytesPerTask`` the input of ``rows`` fills; 0 if its size is unknown."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size >= spark._jconf.defaultSizeInBytes():
+        return 0
+    return math.ceil(size / int(spark.conf.get(BYTES_PER_TASK_SETTING, str(DEFAULT_BYTES_PER_TASK))))
+
+
 def unsplit(rows: DataFrame) -> DataFrame:
     """Tiny ``rows`` as one partition, so that grouping them takes no shuffle. Others are returned as they are."""
     return rows.coalesce(1) if is_tiny(rows) else rows

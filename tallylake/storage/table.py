@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallylake.operators import merge
+from tallylake.operators import bloom, merge
 from tallylake.operators.skew import lookup
 from tallylake.runtime.files import Folder, escape_glob
-from tallylake.runtime.sizing import estimated_bytes
+from tallylake.runtime.scratch import materialized
+from tallylake.runtime.sizing import estimated_bytes, tasks_filled
 
 Notes = Mapping[str, Any]
 
@@ -36,6 +37,9 @@ CURRENT_UTC_TIME = "convert_timezone('UTC', localtimestamp())"
 ROWS_PER_FILE_SETTING = "spark.tallylake.rowsPerFile"
 DEFAULT_ROWS_PER_FILE = 500_000
 
+# Spark cannot split a row group, so small ones let several tasks read a file without shuffling it first.
+_PARQUET = {"compression": "zstd", "parquet.block.size": str(8 << 20)}
+
 _OWN_NAME_OF_FILE = "'data/' || substring_index(_metadata.file_path, '/data/', -1)"
 
 
@@ -163,9 +167,16 @@ class Table:
         """Replace the files that hold any of ``keys`` by ``change`` of their rows.
 
         ``keys`` has distinct values of one of the table's columns; null equals null. Other files stay as they are.
+        ``change`` must leave the rows of other keys alone: in a large table, most of them are copied past it.
         """
         head = self.head()
-        self._swap(head, self._files_holding(keys, head.folders), change, notes)
+        if not (self.spec.period and keys.columns == [self.spec.key] and tasks_filled(self._scan(head.folders)) > 1):
+            names = _files_of(self._locate(keys, head.folders), head.folders) if head.folders else set()
+            self._swap(head, names, self._write(change(self._scan(sorted(names)))), notes)
+            return
+        with materialized(self._locate(keys, head.folders)) as matches:
+            names = _files_of(matches, head.folders)
+            self._swap(head, names, self._write_changed(names, matches.drop("_file"), change), notes)
 
     def upsert(self, delta: DataFrame, key: str, notes: Notes | None = None) -> None:
         """Replace the rows whose key is in ``delta`` and insert the rest of it. A null key matches nothing.
@@ -198,7 +209,7 @@ class Table:
         head = self.head()
         small = {name for name in head.folders if estimated_bytes(self._scan([name])) < below_bytes}
         if len(small) > 1:
-            self._swap(head, small, lambda rows: rows.hint("rebalance"))
+            self._swap(head, small, self._write(self._scan(sorted(small)).hint("rebalance")))
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """The paths that none of the last ``keep_versions`` versions reads: replaced rows and stopped writes.
@@ -212,11 +223,9 @@ class Table:
         inside = (name for folder in sorted(partly_used) for name in self.folder.glob(f"{folder}/[^_.]*"))
         return [f"{self.folder.path}/{name}" for name in inside if name not in used and name not in partly_used]
 
-    def _swap(
-        self, head: Commit, names: set[str], change: Callable[[DataFrame], DataFrame], notes: Notes | None = None
-    ) -> None:
+    def _swap(self, head: Commit, names: set[str], written: list[str], notes: Notes | None = None) -> None:
         kept = self._as_files(head.folders, {_parent(name) for name in names if _is_file(name)}) - names
-        self._commit(head, [*kept, *self._write(change(self._scan(sorted(names))))], notes)
+        self._commit(head, [*kept, *written], notes)
 
     def _as_files(self, names: Iterable[str], folders: set[str]) -> set[str]:
         """``names``, with each of ``folders`` among them replaced by its files."""
@@ -228,27 +237,34 @@ class Table:
         paths = (escape_glob(f"{self.folder.path}/{name}" if _is_own(name) else name) for name in folders)
         return self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", True).parquet(*paths)
 
-    def _files_holding(self, keys: DataFrame, folders: Sequence[str]) -> set[str]:
-        """An attached data set counts as one file."""
-        if not folders:
-            return set()
+    def _locate(self, keys: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """The key and ``_file`` of every stored row that has one of ``keys``."""
         located = self._scan(folders).select(*keys.columns, F.expr(_OWN_NAME_OF_FILE).alias("_file"))
         if (listed := merge.listed_keys(keys)) is not None:
-            matches = located.where(listed)
-        else:
-            key = F.struct(*keys.columns).alias("key")
-            matches = lookup(located.select(key, "_file"), keys.select(key), "key", "left_semi")
-        found, listed_names = {row[0] for row in matches.select("_file").distinct().collect()}, set(folders)
-        own = {name for name in found if {name, _parent(name)} & listed_names}
-        return own if own == found else own | {name for name in folders if not _is_own(name)}
-
-    def _write(self, rows: DataFrame, keep_empty: bool = False) -> list[str]:
+            return located.where(listed)
+        key = F.struct(*keys.columns).alias("key")
+        return lookup(located.select(key, "_file"), keys.select(key), "key", "left_semi").select("key.*", "_file")
+
+    def _write_changed(self, names: set[str], keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Write these files anew, passing only the rows that may have one of ``keys`` through ``change``."""
+        stored = self._scan(sorted(names))
+        if tasks_filled(stored) <= 1:
+            return self._write(change(stored))
+        candidates, others = bloom.sift(stored, keys)
+        if all(map(_is_own, names)):
+            return self._write(change(candidates), filed=others)
+        return self._write(self._conform(change(candidates)).unionByName(others))
+
+    def _write(self, rows: DataFrame, keep_empty: bool = False, filed: DataFrame | None = None) -> list[str]:
+        """``filed`` are further rows, which come from this table's periods and so need no shuffle."""
         name, rows, written = f"data/{uuid.uuid4().hex}", self._conform(rows), Observation()
         periods = ["period"] if self.spec.period else []
         if periods:
             # Rebalancing gathers small periods into few files and splits a hot period over many tasks.
             rows = rows.withColumn("period", F.expr(self.spec.period)).hint("rebalance", "period")
-        options = {}
+        if filed is not None:
+            rows = rows.unionByName(filed.withColumn("period", F.expr(self.spec.period)))
+        options = dict(_PARQUET)
         if self.spec.key:
             rows = rows.sortWithinPartitions(*periods, self.spec.key)
             options["maxRecordsPerFile"] = self.spark.conf.get(ROWS_PER_FILE_SETTING, str(DEFAULT_ROWS_PER_FILE))
@@ -284,6 +300,13 @@ def _typed(value: str, column: StructField) -> str:
     return f"CAST({value} AS {column.dataType.simpleString()}) AS `{column.name}`"
 
 
+def _files_of(matches: DataFrame, folders: Sequence[str]) -> set[str]:
+    """The files within ``folders`` that hold ``matches``. An attached data set counts as one file."""
+    found, listed_names = {row[0] for row in matches.select("_file").distinct().collect()}, set(folders)
+    own = {name for name in found if {name, _parent(name)} & listed_names}
+    return own if own == found else own | {name for name in folders if not _is_own(name)}
+
+
 def _is_own(folder: str) -> bool:
     """Whether the table wrote this folder. An attached data set is listed by its full address instead."""
     return folder.startswith("data/")

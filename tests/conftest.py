@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Some tests add up stage metrics. Beyond this limit Spark forgets stages, even the newest skipped ones.
+            "spark.ui.retainedStages": "20000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
