@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.functions.binding import with_pinned
+from tallylake.operators.skew import with_pieces
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -26,3 +29,26 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the ``order`` columns, null being least. Null keys form one group."""
     return top_per_key(rows, keys, [F.desc_nulls_last(name) for name in order], 1, "_rank").drop("_rank")
+
+
+def leaders(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The rows of each key that come first in ``order``; all of them if several tie."""
+    ranked = rows.withColumn("_rank", F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
+def leaders_in_tasks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], tasks: int, hot: DataFrame | None
+) -> DataFrame:
+    """``leaders`` for input partitions too large to sort: the rows are sorted only once they are dealt to ``tasks``.
+
+    ``hot`` lists the ``oversized_keys`` of the first key column. Their rows are dealt out in pieces,
+    and only the leaders of each piece meet in one task.
+    """
+    if hot is None:
+        return leaders(rows.repartition(tasks, *keys), keys, order)
+    salted = with_pieces(rows, keys[0], hot, "_pieces").withColumn("_salt", F.spark_partition_id() % F.col("_pieces"))
+    # Pinning keeps both filters above the shuffle, so that the two sides share it and ``rows`` are computed once.
+    dealt = with_pinned(salted.repartition(tasks, *keys, "_salt"), _split=F.col("_pieces") > 1)
+    whole = leaders(dealt.where(~F.col("_split")), [*keys, "_salt"], order)
+    return whole.unionByName(leaders(dealt.where("_split"), keys, order)).select(*rows.columns)

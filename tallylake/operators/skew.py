@@ -22,8 +22,7 @@ def hot_keys(rows: DataFrame, key: Column) -> DataFrame | None:
     Keys are counted on a sample. That decides only how rows are laid out, never which are returned.
     """
     partitions = shuffle_partitions(rows)
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    hot_rows, fraction = _sampling(rows)
     counts = rows.sample(fraction, seed=0).groupBy(key.alias("hot_key")).count()
     hot = checkpoint(counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(2 * partitions))
     hot_total = hot.agg(F.sum("count")).first()[0]
@@ -32,6 +31,14 @@ def hot_keys(rows: DataFrame, key: Column) -> DataFrame | None:
     return hot.select("hot_key", F.ceil(F.col("count") * partitions / hot_total).cast("int").alias("pieces"))
 
 
+def oversized_keys(rows: DataFrame, key: Column, tasks: int) -> DataFrame | None:
+    """``hot_keys`` for a shuffle into ``tasks``: the keys that alone hold more than one task's share of the rows."""
+    sample = rows.sample(_sampling(rows)[1], seed=0)
+    counts = sample.groupBy(key.alias("hot_key")).count()
+    hot = checkpoint(counts.where(F.col("count") * tasks > sample.count()))
+    return None if hot.isEmpty() else hot.select("hot_key", F.lit(tasks).alias("pieces"))
+
+
 def with_pieces(rows: DataFrame, key: str, hot: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the number of pieces of the row's key, which is 1 unless it is in ``hot``."""
     listed = hot.select(F.col("hot_key").alias("_hot_key"), F.col("pieces").alias(name))
@@ -56,3 +63,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
     repeated = with_pieces(table, key, hot, "_salt").withColumn("_salt", every_salt)
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _sampling(rows: DataFrame) -> tuple[int, float]:
+    """The number of rows that make a key hot, and the fraction of all rows in which such a key shows."""
+    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    return hot_rows, min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)

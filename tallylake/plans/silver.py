@@ -1,12 +1,15 @@
 """From Bronze to Silver: typing records, rejecting unreadable ones and keeping each key's latest version."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.binding import with_pinned
 from tallylake.functions.json_text import has_member, member_as_variant, members_as_text
-from tallylake.operators.dedupe import latest_per_key
-from tallylake.runtime.sizing import spread
+from tallylake.operators.dedupe import latest_per_key, leaders, leaders_in_tasks
+from tallylake.operators.skew import oversized_keys
+from tallylake.runtime.sizing import shuffle_partitions, spread, tasks_filled
 from tallylake.sources.declaration import Source
 
 
@@ -59,12 +62,25 @@ def latest_versions(bronze: DataFrame, source: Source) -> DataFrame:
 def triage(bronze: DataFrame, source: Source) -> DataFrame:
     """The rows of ``type_records`` that are a latest version or a reject, so that one parse serves both.
 
-    The rejects of an input partition form a group of their own in which all rows tie for first place.
+    Rejects that are equal in the version order form a group of their own, in which all tie for first place.
+    Bronze columns that neither order versions nor enter Silver are kept only for rejects.
+    An input that is too large for one task per core is sorted in more tasks, not in larger ones.
     """
     valid = F.col("reason").isNull()
+    unused = set(bronze.columns) - {*source.version_order, *source.silver_columns}
     typed = type_records(bronze, source).withColumns(
-        {"_reject_group": F.when(~valid, F.spark_partition_id()), "_copy": F.monotonically_increasing_id()}
+        {
+            **{name: F.when(~valid, F.col(name)) for name in unused},
+            "_reject_group": F.when(~valid, F.struct(F.spark_partition_id(), *source.version_order)),
+            "_copy": F.when(valid, F.monotonically_increasing_id()),
+        }
     )
-    order = [F.when(valid, F.col(name)).desc_nulls_last() for name in (*source.version_order, "_copy")]
-    ranked = typed.withColumn("_rank", F.rank().over(Window.partitionBy(source.key, "_reject_group").orderBy(*order)))
-    return ranked.where(F.col("_rank") == 1).drop("_reject_group", "_copy", "_rank")
+    # Spark copies an ordering expression into every row, so only plain columns are ordered by.
+    keys, order = [source.key, "_reject_group"], [F.desc_nulls_last(name) for name in (*source.version_order, "_copy")]
+    tasks, cores = tasks_filled(bronze), bronze.sparkSession.sparkContext.defaultParallelism
+    if tasks <= min(cores, shuffle_partitions(bronze)):
+        kept = leaders(typed, keys, order)
+    else:
+        tasks = math.ceil(tasks / cores) * cores
+        kept = leaders_in_tasks(typed, keys, order, tasks, oversized_keys(bronze, source.record_key(), tasks))
+    return kept.drop("_reject_group", "_copy")
