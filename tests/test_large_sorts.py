@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.plans import silver as plans
-from tallylake.queries import ingest
+from tallylake.queries import ingest, silver
 from tallylake.runtime.scratch import materialize
 from tallylake.runtime.sizing import BYTES_PER_TASK_SETTING, estimated_bytes, shuffle_partitions, tasks_filled
 from tallylake.tickets import TICKETS
-from tests.support import AS_IF_LARGE, assert_rows, at, final_plan, frame, record, settings, values
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, at, final_plan, frame, record, settings, values
 
 
 def bronze_of(spark, records):
@@ -73,3 +73,15 @@ def test_a_scheduled_run_sorts_in_small_tasks(spark, awkward_tables):
     expected = ingest.scheduled_run(spark, awkward_tables).drop("gold_tickets").collect()
     with sorting_in_small_tasks(spark, awkward_tables):
         assert_rows(ingest.scheduled_run(spark, awkward_tables).drop("gold_tickets"), expected)
+
+
+@pytest.mark.parametrize(
+    ("module", "name"),
+    [
+        (silver, "silver_full_refresh"),
+    ],
+)
+def test_sorting_in_small_tasks_gives_the_stated_rows(spark, awkward_tables, module, name):
+    query, statement = getattr(module, name), getattr(module, f"{name.upper()}_SQL")
+    with sorting_in_small_tasks(spark, awkward_tables):
+        assert_matches_sql(query(spark, awkward_tables), statement, awkward_tables)
