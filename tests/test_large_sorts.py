@@ -80,6 +80,7 @@ def test_a_scheduled_run_sorts_in_small_tasks(spark, awkward_tables):
     [
         (silver, "silver_full_refresh"),
         (quality, "tested_full_refresh"),
+        (silver, "silver_incremental"),
     ],
 )
 def test_sorting_in_small_tasks_gives_the_stated_rows(spark, awkward_tables, module, name):
