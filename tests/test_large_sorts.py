@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.plans import silver as plans
-from tallylake.queries import ingest, quality, silver
+from tallylake.queries import gold, ingest, quality, silver
 from tallylake.runtime.scratch import materialize
 from tallylake.runtime.sizing import BYTES_PER_TASK_SETTING, estimated_bytes, shuffle_partitions, tasks_filled
 from tallylake.tickets import TICKETS
@@ -81,6 +81,7 @@ def test_a_scheduled_run_sorts_in_small_tasks(spark, awkward_tables):
         (silver, "silver_full_refresh"),
         (quality, "tested_full_refresh"),
         (silver, "silver_incremental"),
+        (gold, "stream_revenue"),
     ],
 )
 def test_sorting_in_small_tasks_gives_the_stated_rows(spark, awkward_tables, module, name):
