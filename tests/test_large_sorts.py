@@ -82,6 +82,7 @@ def test_a_scheduled_run_sorts_in_small_tasks(spark, awkward_tables):
         (quality, "tested_full_refresh"),
         (silver, "silver_incremental"),
         (gold, "stream_revenue"),
+        (silver, "stream_silver_upsert"),
     ],
 )
 def test_sorting_in_small_tasks_gives_the_stated_rows(spark, awkward_tables, module, name):
