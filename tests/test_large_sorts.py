@@ -84,6 +84,7 @@ def test_a_scheduled_run_sorts_in_small_tasks(spark, awkward_tables):
         (gold, "stream_revenue"),
         (silver, "stream_silver_upsert"),
         (gold, "publish_layers"),
+        (gold, "late_arrival_restatement"),
     ],
 )
 def test_sorting_in_small_tasks_gives_the_stated_rows(spark, awkward_tables, module, name):
