@@ -85,6 +85,7 @@ def test_a_scheduled_run_sorts_in_small_tasks(spark, awkward_tables):
         (silver, "stream_silver_upsert"),
         (gold, "publish_layers"),
         (gold, "late_arrival_restatement"),
+        (gold, "model_run"),
     ],
 )
 def test_sorting_in_small_tasks_gives_the_stated_rows(spark, awkward_tables, module, name):
