@@ -12,11 +12,13 @@ keeps reading the version that it started with. Each table has one writer at a t
 """
 
 import json
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -237,6 +239,11 @@ class Table:
         paths = (escape_glob(f"{self.folder.path}/{name}" if _is_own(name) else name) for name in folders)
         return self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def _scan_in_small_tasks(self, names: Sequence[str]) -> DataFrame:
+        """``_scan`` for tasks that sort what they read. Spark cuts a scan by cores, so more files take more scans."""
+        scans = math.ceil(tasks_filled(self._scan(names)) / self.spark.sparkContext.defaultParallelism)
+        return merge.stack(map(self._scan, batched(names, math.ceil(len(names) / scans))))
+
     def _locate(self, keys: DataFrame, folders: Sequence[str]) -> DataFrame:
         """The key and ``_file`` of every stored row that has one of ``keys``."""
         located = self._scan(folders).select(*keys.columns, F.expr(_OWN_NAME_OF_FILE).alias("_file"))
@@ -250,7 +257,7 @@ class Table:
         stored = self._scan(sorted(names))
         if tasks_filled(stored) <= 1:
             return self._write(change(stored))
-        candidates, others = bloom.sift(stored, keys)
+        candidates, others = bloom.sift(self._scan_in_small_tasks(sorted(names)), keys)
         if all(map(_is_own, names)):
             return self._write(change(candidates), filed=others)
         return self._write(self._conform(change(candidates)).unionByName(others))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallylake.operators import bloom
 from tallylake.queries import silver
-from tallylake.runtime.sizing import BYTES_PER_TASK_SETTING
-from tallylake.storage.table import TableSpec
+from tallylake.runtime.sizing import BYTES_PER_TASK_SETTING, estimated_bytes
+from tallylake.storage.table import ROWS_PER_FILE_SETTING, TableSpec
 from tallylake.streaming import layers
 from tallylake.tickets import TICKETS
 from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, at, frame, record, settings, values
@@ -64,3 +64,18 @@ def test_a_large_streamed_table_keeps_the_newer_version(spark, lake):
 def test_a_large_weekly_import_logs_the_same_counts(spark, lake, awkward_tables):
     log = silver.silver_weekly_increments(spark, awkward_tables, lake)
     assert_matches_sql(log, silver.SILVER_WEEKLY_INCREMENTS_SQL, awkward_tables)
+
+
+def sales_of(spark, count: int, note: str):
+    return spark.range(count).selectExpr("sha2(string(id), 256) AS id", "date'2025-06-02' AS day", f"'{note}' AS note")
+
+
+def test_the_kept_rows_of_many_files_are_sorted_in_small_tasks(spark, lake):
+    table = lake.table(SALES)
+    with settings(spark, {ROWS_PER_FILE_SETTING: "500"}):
+        table.replace(sales_of(spark, 12_000, "old"))
+    with settings(spark, {BYTES_PER_TASK_SETTING: str(estimated_bytes(table.read()) // 23)}):
+        table.upsert(sales_of(spark, 240, "new"), "id")
+    # All rows lie in one period, so each task writes one file.
+    assert max(values(table.read().groupBy("_metadata.file_path").count(), "count")) <= 1000
+    assert_rows(table.read(), sales_of(spark, 240, "new").union(sales_of(spark, 12_000, "old").offset(240)))
