@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.runtime.scratch import checkpoint
-from tallylake.runtime.sizing import fits_broadcast, shuffle_partitions
+from tallylake.runtime.sizing import fits_broadcast, joined_in, shuffle_partitions
 
 HOT_ROWS_SETTING = "spark.tallylake.hotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
@@ -46,23 +46,24 @@ def with_pieces(rows: DataFrame, key: str, hot: DataFrame, name: str) -> DataFra
     return joined.drop("_hot_key").fillna({name: 1})
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", tasks: int | None = None) -> DataFrame:
     """Join ``rows``, where any key may be hot, to a ``table`` that has at most one row per key.
 
     A table within the broadcast threshold is broadcast, so ``rows`` are not shuffled at all.
     Otherwise the rows of hot keys are salted and only their table rows are repeated.
     ``how`` is inner, left, left_semi or left_anti. A null key matches nothing.
+    ``tasks`` is the least number of tasks for a join that shuffles.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     hot = hot_keys(rows, F.col(key))
     if hot is None:
-        return rows.join(table, key, how)
+        return rows.join(joined_in(table, tasks, key), key, how)
     # The input partition makes a salt that also separates identical rows and stays the same when a task is retried.
     salted = with_pieces(rows, key, hot, "_salt").withColumn("_salt", F.spark_partition_id() % F.col("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
     repeated = with_pieces(table, key, hot, "_salt").withColumn("_salt", every_salt)
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(joined_in(repeated, tasks, key, "_salt"), [key, "_salt"], how).drop("_salt")
 
 
 def _sampling(rows: DataFrame) -> tuple[int, float]:

@@ -1,7 +1,5 @@
 """From Bronze to Silver: typing records, rejecting unreadable ones and keeping each key's latest version."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from tallylake.functions.binding import with_pinned
 from tallylake.functions.json_text import has_member, member_as_variant, members_as_text
 from tallylake.operators.dedupe import latest_per_key, leaders, leaders_in_tasks
 from tallylake.operators.skew import oversized_keys
-from tallylake.runtime.sizing import shuffle_partitions, spread, tasks_filled
+from tallylake.runtime.sizing import sorting_tasks, spread
 from tallylake.sources.declaration import Source
 
 
@@ -77,10 +75,8 @@ def triage(bronze: DataFrame, source: Source) -> DataFrame:
     )
     # Spark copies an ordering expression into every row, so only plain columns are ordered by.
     keys, order = [source.key, "_reject_group"], [F.desc_nulls_last(name) for name in (*source.version_order, "_copy")]
-    tasks, cores = tasks_filled(bronze), bronze.sparkSession.sparkContext.defaultParallelism
-    if tasks <= min(cores, shuffle_partitions(bronze)):
+    if (tasks := sorting_tasks(bronze)) is None:
         kept = leaders(typed, keys, order)
     else:
-        tasks = math.ceil(tasks / cores) * cores
         kept = leaders_in_tasks(typed, keys, order, tasks, oversized_keys(bronze, source.record_key(), tasks))
     return kept.drop("_reject_group", "_copy")

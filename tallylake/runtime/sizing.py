@@ -46,6 +46,20 @@ def tasks_filled(rows: DataFrame) -> int:
     return math.ceil(size / int(spark.conf.get(BYTES_PER_TASK_SETTING, str(DEFAULT_BYTES_PER_TASK))))
 
 
+def sorting_tasks(*inputs: DataFrame) -> int | None:
+    """The tasks that ``inputs`` fill, rounded up to keep all cores busy; None if the session's own are enough."""
+    tasks, cores = sum(map(tasks_filled, inputs)), inputs[0].sparkSession.sparkContext.defaultParallelism
+    return None if tasks <= min(cores, shuffle_partitions(inputs[0])) else math.ceil(tasks / cores) * cores
+
+
+def joined_in(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``rows`` as the right side of a join on ``keys`` in at least ``tasks``. Spark deals the left side to match.
+
+    Left alone, Spark sizes a join's tasks by compressed bytes, and keys compress too well for that.
+    """
+    return rows if tasks is None else rows.repartition(max(tasks, shuffle_partitions(rows)), *keys)
+
+
 def unsplit(rows: DataFrame) -> DataFrame:
     """Tiny ``rows`` as one partition, so that grouping them takes no shuffle. Others are returned as they are."""
     return rows.coalesce(1) if is_tiny(rows) else rows

@@ -29,7 +29,7 @@ from tallylake.operators import bloom, merge
 from tallylake.operators.skew import lookup
 from tallylake.runtime.files import Folder, escape_glob
 from tallylake.runtime.scratch import materialized
-from tallylake.runtime.sizing import estimated_bytes, tasks_filled
+from tallylake.runtime.sizing import estimated_bytes, sorting_tasks, tasks_filled
 
 Notes = Mapping[str, Any]
 
@@ -250,7 +250,8 @@ class Table:
         if (listed := merge.listed_keys(keys)) is not None:
             return located.where(listed)
         key = F.struct(*keys.columns).alias("key")
-        return lookup(located.select(key, "_file"), keys.select(key), "key", "left_semi").select("key.*", "_file")
+        found = lookup(located.select(key, "_file"), keys.select(key), "key", "left_semi", sorting_tasks(located, keys))
+        return found.select("key.*", "_file")
 
     def _write_changed(self, names: set[str], keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Write these files anew, passing only the rows that may have one of ``keys`` through ``change``."""

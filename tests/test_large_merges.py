@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.operators import bloom
+from tallylake.operators.skew import HOT_ROWS_SETTING
 from tallylake.queries import silver
+from tallylake.runtime.scratch import materialize
 from tallylake.runtime.sizing import BYTES_PER_TASK_SETTING, estimated_bytes
 from tallylake.storage.table import ROWS_PER_FILE_SETTING, TableSpec
 from tallylake.streaming import layers
@@ -79,3 +81,16 @@ def test_the_kept_rows_of_many_files_are_sorted_in_small_tasks(spark, lake):
     # All rows lie in one period, so each task writes one file.
     assert max(values(table.read().groupBy("_metadata.file_path").count(), "count")) <= 1000
     assert_rows(table.read(), sales_of(spark, 240, "new").union(sales_of(spark, 12_000, "old").offset(240)))
+
+
+def rows_per_task(rows) -> list[int]:
+    return values(rows.groupBy(F.spark_partition_id()).count(), "count")
+
+
+@pytest.mark.parametrize("copies", [0, 200])
+def test_the_files_of_many_keys_are_found_in_small_tasks(spark, lake, copies):
+    table, keys = lake.table(SALES), materialize(sales_of(spark, 8000, "new").select("id"))
+    table.replace(sales_of(spark, 9000, "old").union(sales_of(spark, 1, "copy").join(spark.range(copies).select())))
+    with settings(spark, {BYTES_PER_TASK_SETTING: str(estimated_bytes(keys) // 15), HOT_ROWS_SETTING: "100"}):
+        sizes = rows_per_task(table._locate(keys, table.head().folders))
+    assert sum(sizes) == 8000 + copies and max(sizes) < 800
