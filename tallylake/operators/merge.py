@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.times import moment
 from tallylake.operators.skew import lookup
-from tallylake.runtime.sizing import fits_broadcast, is_tiny
+from tallylake.runtime.sizing import fits_broadcast, is_tiny, sorting_tasks
 
 _LISTED_KEYS = 2000
 
@@ -70,7 +70,7 @@ def absent_from(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame
 
 def upsert(stored: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """``delta``, one row per key, plus the ``stored`` rows whose key it does not hold. Null matches nothing."""
-    return delta.unionByName(lookup(stored, delta.select(key), key, "left_anti"))
+    return delta.unionByName(lookup(stored, delta.select(key), key, "left_anti", sorting_tasks(stored, delta)))
 
 
 def upsert_latest(stored: DataFrame, delta: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.operators import bloom
+from tallylake.operators import bloom, merge
 from tallylake.operators.skew import HOT_ROWS_SETTING
 from tallylake.queries import silver
 from tallylake.runtime.scratch import materialize
@@ -94,3 +94,10 @@ def test_the_files_of_many_keys_are_found_in_small_tasks(spark, lake, copies):
     with settings(spark, {BYTES_PER_TASK_SETTING: str(estimated_bytes(keys) // 15), HOT_ROWS_SETTING: "100"}):
         sizes = rows_per_task(table._locate(keys, table.head().folders))
     assert sum(sizes) == 8000 + copies and max(sizes) < 800
+
+
+def test_many_replaced_rows_are_dropped_in_small_tasks(spark):
+    stored, delta = materialize(sales_of(spark, 12_000, "old")), materialize(sales_of(spark, 4000, "new"))
+    with settings(spark, {BYTES_PER_TASK_SETTING: str(estimated_bytes(stored) // 15)}):
+        sizes = rows_per_task(merge.upsert(stored, delta, "id").where("note = 'old'"))
+    assert sum(sizes) == 8000 and max(sizes) < 800
