@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.times import moment
 from tallylake.operators.skew import lookup
-from tallylake.runtime.sizing import fits_broadcast, is_tiny, sorting_tasks
+from tallylake.runtime.sizing import fits_broadcast, is_tiny, joined_in, sorting_tasks
 
 _LISTED_KEYS = 2000
 
@@ -76,7 +76,7 @@ def upsert(stored: DataFrame, delta: DataFrame, key: str) -> DataFrame:
 def upsert_latest(stored: DataFrame, delta: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """``upsert`` for versions that arrive in any order: a stored row gives way only to one greater in ``order``."""
     version = F.struct(*order)
-    contested = stored.join(delta.select(key), key, "left_semi")
+    contested = stored.join(joined_in(delta.select(key), sorting_tasks(delta), key), key, "left_semi")
     rivals = contested.select(F.col(key).alias("_rival_key"), version.alias("_rival"))
     beaten = (F.col(key) == F.col("_rival_key")) & (version <= F.col("_rival"))
     return upsert(stored, delta.join(rivals, beaten, "left_anti"), key)

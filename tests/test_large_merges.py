@@ -101,3 +101,11 @@ def test_many_replaced_rows_are_dropped_in_small_tasks(spark):
     with settings(spark, {BYTES_PER_TASK_SETTING: str(estimated_bytes(stored) // 15)}):
         sizes = rows_per_task(merge.upsert(stored, delta, "id").where("note = 'old'"))
     assert sum(sizes) == 8000 and max(sizes) < 800
+
+
+def test_many_arriving_versions_meet_the_stored_ones_in_small_tasks(spark):
+    stored, delta = materialize(sales_of(spark, 1000, "second")), materialize(sales_of(spark, 9000, "first"))
+    with settings(spark, {BYTES_PER_TASK_SETTING: str(estimated_bytes(delta) // 19)}):
+        merged = merge.upsert_latest(stored, delta, "id", ["note"])
+        assert max(rows_per_task(merged)) < 800
+        assert_rows(merged.groupBy("note").count(), [("first", 8000), ("second", 1000)])
