@@ -159,11 +159,11 @@ class Table:
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows."""
         head = self.head()
-        self._commit(head, [*head.folders, *self._write(rows)], notes)
+        self._commit(head, [*head.folders, *self._write(rows, sized_by=[rows])], notes)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Replace all rows and all notes. ``rows`` may be computed from the table itself."""
-        self._commit(Commit(self.head().version), self._write(rows, keep_empty=True), notes)
+        self._commit(Commit(self.head().version), self._write(rows, keep_empty=True, sized_by=[rows]), notes)
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
         """Replace the files that hold any of ``keys`` by ``change`` of their rows.
@@ -263,13 +263,21 @@ class Table:
             return self._write(change(candidates), filed=others)
         return self._write(self._conform(change(candidates)).unionByName(others))
 
-    def _write(self, rows: DataFrame, keep_empty: bool = False, filed: DataFrame | None = None) -> list[str]:
-        """``filed`` are further rows, which come from this table's periods and so need no shuffle."""
+    def _write(
+        self,
+        rows: DataFrame,
+        keep_empty: bool = False,
+        filed: DataFrame | None = None,
+        sized_by: Sequence[DataFrame] = (),
+    ) -> list[str]:
+        """``filed`` are further rows, which come from this table's periods and so need no shuffle.
+
+        The inputs of ``sized_by`` are together about as large as ``rows``.
+        """
         name, rows, written = f"data/{uuid.uuid4().hex}", self._conform(rows), Observation()
         periods = ["period"] if self.spec.period else []
         if periods:
-            # Rebalancing gathers small periods into few files and splits a hot period over many tasks.
-            rows = rows.withColumn("period", F.expr(self.spec.period)).hint("rebalance", "period")
+            rows = self._by_period(rows, sized_by)
         if filed is not None:
             rows = rows.unionByName(filed.withColumn("period", F.expr(self.spec.period)))
         options = dict(_PARQUET)
@@ -283,6 +291,16 @@ class Table:
             return self.folder.glob(f"{name}/period=*")
         return [name] if keep_empty or written.get["rows"] else []
 
+    def _by_period(self, rows: DataFrame, sized_by: Sequence[DataFrame]) -> DataFrame:
+        """``rows`` with their ``period``, dealt to the tasks that will sort and write them."""
+        rows = rows.withColumn("period", F.expr(self.spec.period))
+        if not (self.spec.key and sized_by and (tasks := sorting_tasks(*sized_by))):
+            # Rebalancing gathers small periods into few files and splits a hot period over many tasks.
+            return rows.hint("rebalance", "period")
+        # Ranges are even however the rows fall into periods. The input partition lets a repeated key span several.
+        ranges = rows.withColumn("_origin", F.spark_partition_id())
+        return ranges.repartitionByRange(tasks, "period", self.spec.key, "_origin").drop("_origin")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         values = {**self.spec.defaults, **{name: f"`{name}`" for name in rows.columns}}
         if missing := set(self.schema.names) - set(values):

@@ -13,7 +13,18 @@ from tallylake.queries import gold, ingest, quality, silver
 from tallylake.runtime.scratch import materialize
 from tallylake.runtime.sizing import BYTES_PER_TASK_SETTING, estimated_bytes, shuffle_partitions, tasks_filled
 from tallylake.tickets import TICKETS
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, at, final_plan, frame, record, settings, values
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    final_plan,
+    frame,
+    record,
+    settings,
+    values,
+    write_tables,
+)
 
 
 def bronze_of(spark, records):
@@ -92,3 +103,32 @@ def test_sorting_in_small_tasks_gives_the_stated_rows(spark, awkward_tables, mod
     query, statement = getattr(module, name), getattr(module, f"{name.upper()}_SQL")
     with sorting_in_small_tasks(spark, awkward_tables):
         assert_matches_sql(query(spark, awkward_tables), statement, awkward_tables)
+
+
+@pytest.fixture
+def busy_week(tmp_path):
+    """Bronze has 4,000 tickets that were all bought in one week, and Silver has an older version of every other one."""
+    bronze = [("new", record(f"T{number}"), "f", at("2025-06-03")) for number in range(4000)]
+    older = {"batch_id": "old", "purchase_timestamp": at("2025-06-02"), "loaded_at": at("2025-06-02")}
+    stored = [{"ticket_id": f"T{number}", **older} for number in range(0, 4000, 2)]
+    return write_tables(tmp_path, {"raw_tickets": bronze, "fact_tickets": stored})
+
+
+def assert_written_in_small_tasks(table):
+    # All rows lie in one period, so each task writes one file.
+    sizes = values(table.read().groupBy("_metadata.file_path").count(), "count")
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
+def test_a_rebuild_sorts_a_busy_week_in_small_tasks(spark, lake, busy_week):
+    with tasks_of(spark, 8000):
+        rows = silver.silver_full_refresh(spark, busy_week, lake)
+    assert_matches_sql(rows, silver.SILVER_FULL_REFRESH_SQL, busy_week)
+    assert_written_in_small_tasks(lake.table(TICKETS.silver))
+
+
+def test_rows_without_a_key_or_period_are_written_in_small_tasks(spark, lake):
+    rows = spark.range(0, 4000, numPartitions=16).selectExpr("'b' AS batch_id")
+    with tasks_of(spark, 2000):
+        lake.table(TICKETS.silver).append(rows.unionByName(frame(spark, "fact_tickets", []), True))
+    assert_written_in_small_tasks(lake.table(TICKETS.silver))
