@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.grouping import aggregate
 from tallylake.operators.merge import stack
 
 REPORT_SCHEMA = "table_name string, column_name string, check_name string, failures bigint, passed boolean"
@@ -48,7 +49,7 @@ class Unique:
 
     def repeated_values(self, rows: DataFrame) -> DataFrame:
         """Each value that breaks the rule, as text, with its number of ``occurrences``."""
-        counts = rows.where(F.col(self.column).isNotNull()).groupBy(self.column).agg(F.count("*").alias("occurrences"))
+        counts = aggregate(rows.where(F.col(self.column).isNotNull()), [self.column], F.count("*").alias("occurrences"))
         value = F.col(self.column).cast("string").alias("repeated_value")
         return counts.where(F.col("occurrences") > 1).select(value, "occurrences")
 
