@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.numbers import mean_to_cents, total
 from tallylake.functions.times import day_of, moment
+from tallylake.operators.grouping import aggregate
 from tallylake.operators.merge import stack
 from tallylake.operators.numbering import number_rows
 from tallylake.tickets import LOST_STATUSES
@@ -68,7 +69,9 @@ def revenue_entries(tickets: DataFrame, sign: int = 1) -> DataFrame:
 
 def net_entries(entries: DataFrame) -> DataFrame:
     """Revenue entries summed to one per group."""
-    return entries.groupBy(*REVENUE_GRAIN).agg(
+    return aggregate(
+        entries,
+        REVENUE_GRAIN,
         F.sum("total_tickets").alias("total_tickets"),
         total("total_revenue").alias("total_revenue"),
         F.sum("priced_tickets").alias("priced_tickets"),

@@ -174,7 +174,8 @@ class Table:
         head = self.head()
         if not (self.spec.period and keys.columns == [self.spec.key] and tasks_filled(self._scan(head.folders)) > 1):
             names = _files_of(self._locate(keys, head.folders), head.folders) if head.folders else set()
-            self._swap(head, names, self._write(change(self._scan(sorted(names)))), notes)
+            stored = self._scan(sorted(names))
+            self._swap(head, names, self._write(change(stored), sized_by=[stored, keys]), notes)
             return
         with materialized(self._locate(keys, head.folders)) as matches:
             names = _files_of(matches, head.folders)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.operators.checks import Unique
+from tallylake.plans import gold
 from tallylake.runtime.sizing import BYTES_PER_TASK_SETTING
 from tests.support import AS_IF_LARGE, assert_rows, settings
 
@@ -46,3 +47,21 @@ def test_few_values_are_counted_before_they_are_shuffled(spark):
     repeated = Unique("id").repeated_values(spark.range(10_000).selectExpr("id % 100 AS id"))
     assert shuffled_rows(repeated) <= 400
     assert_rows(repeated, [(str(number), 100) for number in range(100)])
+
+
+@pytest.mark.parametrize("without_event", [2, 3000])
+def test_many_revenue_groups_are_adjusted_in_small_tasks(spark, without_event):
+    def tickets(count):
+        return spark.range(count).selectExpr(
+            "IF(id < 8000, string(id), NULL) AS event_id",
+            "string(NULL) AS event_name",
+            "'VIP' AS category",
+            "CAST(10 AS decimal(10,2)) AS price",
+            "'confirmed' AS ticket_status",
+            "timestamp_ntz'2025-06-02' AS purchase_timestamp",
+        )
+
+    entries = gold.revenue_adjustments(tickets(8000 + without_event), tickets(1000))
+    expected = [(None, without_event, 10 * without_event), *((str(number), 1, 10) for number in range(1000, 8000))]
+    assert_rows(entries.select("event_id", "total_tickets", "total_revenue"), expected)
+    assert largest_task(entries) < 600

@@ -12,6 +12,7 @@ from tallylake.plans import silver as plans
 from tallylake.queries import gold, ingest, quality, silver
 from tallylake.runtime.scratch import materialize
 from tallylake.runtime.sizing import BYTES_PER_TASK_SETTING, estimated_bytes, shuffle_partitions, tasks_filled
+from tallylake.streaming import layers
 from tallylake.tickets import TICKETS
 from tests.support import (
     AS_IF_LARGE,
@@ -132,3 +133,10 @@ def test_rows_without_a_key_or_period_are_written_in_small_tasks(spark, lake):
     with tasks_of(spark, 2000):
         lake.table(TICKETS.silver).append(rows.unionByName(frame(spark, "fact_tickets", []), True))
     assert_written_in_small_tasks(lake.table(TICKETS.silver))
+
+
+def test_a_large_micro_batch_sorts_a_busy_week_in_small_tasks(spark, lake, busy_week):
+    with tasks_of(spark, 8000):
+        rows = gold.stream_revenue(spark, busy_week, lake)
+    assert_matches_sql(rows, gold.STREAM_REVENUE_SQL, busy_week)
+    assert_written_in_small_tasks(layers.live_silver(lake, TICKETS))
