@@ -179,7 +179,7 @@ class Table:
             return
         with materialized(self._locate(keys, head.folders)) as matches:
             names = _files_of(matches, head.folders)
-            self._swap(head, names, self._write_changed(names, matches.drop("_file"), change), notes)
+            self._swap(head, names, self._write_changed(names, keys, matches.drop("_file"), change), notes)
 
     def upsert(self, delta: DataFrame, key: str, notes: Notes | None = None) -> None:
         """Replace the rows whose key is in ``delta`` and insert the rest of it. A null key matches nothing.
@@ -254,15 +254,17 @@ class Table:
         found = lookup(located.select(key, "_file"), keys.select(key), "key", "left_semi", sorting_tasks(located, keys))
         return found.select("key.*", "_file")
 
-    def _write_changed(self, names: set[str], keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Write these files anew, passing only the rows that may have one of ``keys`` through ``change``."""
+    def _write_changed(
+        self, names: set[str], keys: DataFrame, found: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> list[str]:
+        """Write these files anew. Only rows that may have one of the ``keys`` ``found`` in them pass ``change``."""
         stored = self._scan(sorted(names))
         if tasks_filled(stored) <= 1:
-            return self._write(change(stored))
-        candidates, others = bloom.sift(self._scan_in_small_tasks(sorted(names)), keys)
+            return self._write(change(stored), sized_by=[stored, keys])
+        candidates, others = bloom.sift(self._scan_in_small_tasks(sorted(names)), found)
         if all(map(_is_own, names)):
-            return self._write(change(candidates), filed=others)
-        return self._write(self._conform(change(candidates)).unionByName(others))
+            return self._write(change(candidates), filed=others, sized_by=[keys])
+        return self._write(self._conform(change(candidates)).unionByName(others), sized_by=[stored, keys])
 
     def _write(
         self,

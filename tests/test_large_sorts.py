@@ -12,6 +12,7 @@ from tallylake.plans import silver as plans
 from tallylake.queries import gold, ingest, quality, silver
 from tallylake.runtime.scratch import materialize
 from tallylake.runtime.sizing import BYTES_PER_TASK_SETTING, estimated_bytes, shuffle_partitions, tasks_filled
+from tallylake.sources.datasets import read
 from tallylake.streaming import layers
 from tallylake.tickets import TICKETS
 from tests.support import (
@@ -140,3 +141,13 @@ def test_a_large_micro_batch_sorts_a_busy_week_in_small_tasks(spark, lake, busy_
         rows = gold.stream_revenue(spark, busy_week, lake)
     assert_matches_sql(rows, gold.STREAM_REVENUE_SQL, busy_week)
     assert_written_in_small_tasks(layers.live_silver(lake, TICKETS))
+
+
+@pytest.mark.parametrize("attached", [True, False])
+def test_a_large_merge_sorts_a_busy_week_in_small_tasks(spark, lake, busy_week, attached):
+    if not attached:
+        lake.table(TICKETS.silver).replace(read(spark, busy_week, "fact_tickets"))
+    with tasks_of(spark, 8000):
+        rows = gold.model_run(spark, busy_week, lake)
+    assert_matches_sql(rows, gold.MODEL_RUN_SQL, busy_week)
+    assert_written_in_small_tasks(lake.table(TICKETS.silver))
